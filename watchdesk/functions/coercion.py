@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchdesk.functions.text import matches
-
 HIGHEST_CODE = 255
 HIGHEST_BIGINT = 2**63 - 1
 
@@ -16,25 +14,18 @@ _DOTTED_DATE = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def is_number(text: Column) -> Column:
-    """Whether text is a decimal number. ``7d`` and ``1F`` are not, though a cast to double takes them."""
-    return matches(text, _NUMBER)
-
-
 def to_integer(text: Column) -> Column:
     """Read ``7``, ``+7``, ``07`` or ``7.0`` as a bigint; junk, fractions and overflow give null."""
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 
 
-def to_unsigned(text: Column, highest: int) -> Column:
-    """Like ``to_integer``, but also null outside ``0..highest``."""
-    value = to_integer(text)
-    return F.when(value.between(0, highest), value)
-
-
 def to_code(text: Column) -> Column:
-    """Read a one-byte code."""
-    return to_unsigned(text, HIGHEST_CODE).cast("smallint")
+    """``to_integer`` for codes, which are never negative: null for junk, and -1 for a fraction or overflow.
+
+    A range check thus tells a number that does not fit from no number at all. ``7d`` and ``1F`` are junk,
+    though a cast to double would take them.
+    """
+    return F.coalesce(to_integer(text), F.when(text.rlike(_NUMBER), -1))
 
 
 def strict_integer(value: Column, name: str) -> Column:

@@ -15,26 +15,19 @@ ID_DIGITS = 8
 SHA256_DIGITS = 64
 
 
-def object_id(group: Column, cell: Column, digits: int = ID_DIGITS, salt: str | None = None) -> Column:
-    """The leading hex digits of SHA-256 over ``[<salt>:]<group>-<cell>``, or one of the two sentinels.
-
-    The expression is not nullable, so joins on it add no null check that would hash every row twice.
-    """
+def row_object_id(digits: int = ID_DIGITS, salt: str | None = None) -> Column:
+    """A source row's id: the leading hex digits of SHA-256 over ``[<salt>:]<grp>-<mdm>``, or a sentinel."""
     if not 1 <= digits <= SHA256_DIGITS:
         raise ValueError(f"an id has 1 to {SHA256_DIGITS} digits, not {digits}")
-    group_text = group.cast("string")
-    key = F.concat(group_text, F.lit("-"), cell.cast("string"))
-    hashed = F.concat(F.lit(f"{salt}:"), key) if salt else key
-    return F.coalesce(
-        F.when((group_text == "0") & cell.isNotNull(), SYSTEM_ID),
-        F.substring(F.sha2(hashed, 256), 1, digits),
-        F.lit(UNKNOWN_ID),
-    )
+    group = F.col("grp").cast("string")
+    salted_group = F.concat(F.lit(f"{salt}:"), group) if salt else group
+    return _object_id(F.col("grp") == 0, salted_group, F.col("mdm"), digits)
 
 
-def row_object_id() -> Column:
-    """The id of a source row, from its ``grp`` and ``mdm`` columns."""
-    return object_id(F.col("grp"), F.col("mdm")).alias(OBJECT_ID)
+def line_object_id() -> Column:
+    """The id of a dump line, whose key is text. The group is read as a number, the cell hashed as written."""
+    group = _group_from_text(F.col("grp"))
+    return _object_id(group == "0", group, F.col("mdm"), ID_DIGITS)
 
 
 def has_object_key() -> Column:
@@ -47,7 +40,14 @@ def is_sentinel(object_id_anon: Column) -> Column:
     return object_id_anon.isin(UNKNOWN_ID, SYSTEM_ID)
 
 
-def group_from_text(text: Column) -> Column:
+def _object_id(is_system: Column, group: Column, cell: Column, digits: int) -> Column:
+    """Spark can see that this is never null, so joins on it add no null check that hashes every row twice."""
+    digest = F.sha2(F.concat(group, F.lit("-"), cell.cast("string")), 256)
+    sentinel_or_hash = F.when(is_system & cell.isNotNull(), SYSTEM_ID).otherwise(F.substring(digest, 1, digits))
+    return F.coalesce(sentinel_or_hash, F.lit(UNKNOWN_ID)).alias(OBJECT_ID)
+
+
+def _group_from_text(text: Column) -> Column:
     """A hand-typed group in plain decimal, however long; text that is no integer counts as group -1."""
     typed = F.trim(text)
     return (

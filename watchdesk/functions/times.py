@@ -1,7 +1,7 @@
 """Arithmetic on local clock times (``timestamp_ntz``).
 
 ``date_trunc`` and ``timestampdiff`` go through the session's time zone and so move times that fall
-into a daylight-saving gap. These use intervals instead and give the same result in every zone.
+into a daylight-saving gap. These give the same result in every zone.
 """
 
 from __future__ import annotations
@@ -32,17 +32,14 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def second_number(moment: Column) -> Column:
-    """Whole seconds since the start of year 1, so that dividing it always goes back in time."""
-    return seconds_between(local_time(datetime.min), moment)
-
-
 def floor_time(moment: Column, step_seconds: int = 1) -> Column:
-    """Cut a time to a multiple of the step, by default to whole seconds."""
-    number = second_number(moment)
-    if step_seconds > 1:
-        number = number - number % step_seconds
-    return local_time(datetime.min) + seconds(number)
+    """Cut a time to a multiple of the step, by default to whole seconds; null stays null.
+
+    The start of a tumbling window is plain integer arithmetic, far cheaper than any calendar function.
+    Spark allows one such window per ``select``, and would drop rows on which it is null.
+    """
+    window = F.window(F.coalesce(moment, local_time(datetime.min)), f"{step_seconds} seconds")
+    return F.when(moment.isNotNull(), window.start)
 
 
 def month_key(moment: Column) -> Column:

@@ -28,6 +28,7 @@ DAILY_SUMMARY = TableSpec(
         Field("orphans", "bigint"),
         Field("objects", "bigint"),
     ),
+    key=("event_day", "mess_low"),
     month_of="event_day",
 )
 
@@ -108,8 +109,7 @@ def refresh_daily_summary(warehouse: Warehouse, months: Collection[int] | None =
             F.count_distinct(OBJECT_ID).alias("objects"),
         )
     )
-    # A month has at most 31 x 256 rows here, so it goes to one file.
-    summary.replace(counts.repartition(F.trunc("event_day", "month")))
+    summary.replace(counts)
     return summary.read().drop(MONTH_KEY)
 
 

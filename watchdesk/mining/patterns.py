@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.coercion import HIGHEST_CODE
 from watchdesk.functions.keys import OBJECT_ID
-from watchdesk.operators.sequences import last_before
+from watchdesk.operators.sequences import with_previous
 from watchdesk.plans.star import Star
 from watchdesk.runtime import materialize, small_frame
 
@@ -43,8 +43,8 @@ def precursor_scores(star: Star, discount: float = 0.8) -> DataFrame:
     Spark counts the transitions; as codes are one byte, they form a system of 256 equations.
     """
     events = star.object_events().select(OBJECT_ID, "dttm", "event_id", "mess_low")
-    steps = last_before(events, [OBJECT_ID], ["dttm", "event_id"], F.col("mess_low"), "previous")
-    counted = steps.groupBy("previous", "mess_low").count().collect()
+    steps = with_previous(events, [OBJECT_ID], ["dttm", "event_id"], ["mess_low"])
+    counted = steps.groupBy("previous_mess_low", "mess_low").count().collect()
 
     size = HIGHEST_CODE + 1
     transitions = np.zeros((size, size), dtype=np.int64)

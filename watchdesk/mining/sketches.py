@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import MONTH_KEY, seconds_between
-from watchdesk.operators.sequences import last_before
+from watchdesk.operators.sequences import with_previous
 from watchdesk.plans.star import Star
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import TableSpec
@@ -54,13 +54,13 @@ def active_objects_between(sketches: DataFrame, first_day: date, last_day: date)
 def signal_gap_quantiles(star: Star) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the silence that follows each event type."""
     events = star.object_events().select(OBJECT_ID, "dttm", "event_id", "mess_low")
-    steps = last_before(events, [OBJECT_ID], ["dttm", "event_id"], F.struct("mess_low", "dttm"), "previous")
-    gap = seconds_between(F.col("previous.dttm"), F.col("dttm"))
+    steps = with_previous(events, [OBJECT_ID], ["dttm", "event_id"], ["mess_low", "dttm"])
+    gap = seconds_between(F.col("previous_dttm"), F.col("dttm"))
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(gap, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        steps.dropna(subset="previous")
-        .groupBy(F.col("previous.mess_low").alias("mess_low"))
+        steps.dropna(subset="previous_dttm")
+        .groupBy(F.col("previous_mess_low").alias("mess_low"))
         .agg(F.count("*").alias("gaps"), *(quantiles[no].alias(f"p{p}_seconds") for no, p in enumerate(percents)))
     )
 

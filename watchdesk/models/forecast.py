@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import total_where
 from watchdesk.plans.facts import FIRST_YEAR
 from watchdesk.plans.star import Star
 
@@ -36,7 +37,7 @@ def daily_events(
     day = F.col("day")
 
     def events_on(chosen: Column) -> Column:
-        return F.sum(F.when(chosen, F.col("count")).otherwise(0))
+        return total_where(chosen, "count")
 
     def in_earlier_years(start: int, length: int) -> Column:
         years_back = range(YEAR_DAYS, history_days - level_days + 1, YEAR_DAYS)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions.keys import OBJECT_ID
+from watchdesk.functions.aggregates import total_where
+from watchdesk.functions.coercion import HIGHEST_CODE
+from watchdesk.functions.keys import OBJECT_ID, is_sentinel
 from watchdesk.plans.star import Star
 from watchdesk.runtime import materialize, store
 
@@ -21,12 +25,14 @@ def cluster_objects(star: Star, profiles_dir: str, clusters: int = 4, min_events
     back with its cluster and its distance from that cluster's mean.
     """
     # One-byte event codes leave at most 256 categories; ``None`` stands for an unknown one.
-    known = {row.category_id for row in star.signal_types("category_id").collect()}
-    categories = [*sorted(known - {None}), None]
-    shares = [F.count_if(F.col("category_id").eqNullSafe(category)) / F.count("*") for category in categories]
-    per_object = star.with_signal_type(star.object_events(), "category_id").groupBy(OBJECT_ID)
-    profiled = per_object.agg(F.count("*").alias("events"), F.array(*shares).alias("profile"))
-    profiles = materialize(profiled.where(F.col("events") >= min_events), "profiles")
+    known = dict(star.signal_types("category_id").collect())
+    categories = [*sorted(set(known.values()) - {None}), None]
+    category_of_code = _bigints([known.get(code) for code in range(HIGHEST_CODE + 1)])
+    category = F.col("category_id")
+    shares = [total_where(category.eqNullSafe(value), "events") / F.sum("events") for value in categories]
+    per_object = star.activity(category_of_code[F.col("mess_low")].alias("category_id")).groupBy(OBJECT_ID)
+    profiled = per_object.agg(F.sum("events").alias("events"), F.array(*shares).alias("profile"))
+    profiles = materialize(profiled.where((F.col("events") >= min_events) & ~is_sentinel(F.col(OBJECT_ID))), "profiles")
 
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
@@ -38,10 +44,14 @@ def cluster_objects(star: Star, profiles_dir: str, clusters: int = 4, min_events
     mean_profile = F.array(*(F.avg(F.col("profile")[no]) for no in range(len(categories))))
     means = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("objects"),
-        F.lit(categories).cast("array<bigint>").alias("categories"),
+        _bigints(categories).alias("categories"),
         mean_profile.alias("mean_profile"),
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     placed = assigned.join(F.broadcast(store(means, profiles_dir)), "cluster_no")
     return placed.select(OBJECT_ID, "events", "cluster_no", distance.alias("distance"))
+
+
+def _bigints(values: list[int | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

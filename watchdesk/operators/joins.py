@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join facts to a computed dimension of any size, even if one key holds most of the facts.
+    """Join facts to a dimension of any size, even if one key holds most of the facts.
 
-    Spark broadcasts the dimension while it is small, and otherwise splits oversized partitions of
-    the shuffled join. It can split them only when both sides come straight from a shuffle, which
-    is not so for a dimension just aggregated by the join key; rebalancing it restores that.
+    Spark broadcasts the dimension while it is small, and otherwise splits the oversized partitions of
+    the shuffled join. It does not split them if an aggregation before or after the join shares that
+    shuffle, so the key's hash is made a second join column, which gives the join a shuffle of its own.
     """
-    return facts.join(dimension.hint("rebalance"), on, how)
+    key = [on] if isinstance(on, str) else on
+    left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (facts, dimension))
+    return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
 def flag_membership(facts: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:

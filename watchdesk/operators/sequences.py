@@ -2,11 +2,11 @@
 
 A plain window sorts all rows of a key in one task, and one faulty object can send a large share of
 all events. Here a small sample finds such keys, and *fences* in their order that cut them into
-slices of similar size. The window runs per slice, and what earlier slices contribute, one value
-per slice, is joined back. The sample decides only where the cuts lie: results are exact.
+slices of similar size. The window runs per slice, and each slice is handed the one row or value
+that it needs from those before it. The sample decides only where the cuts lie: results are exact.
 
-Key and order columns must not be null. ``rows`` is scanned several times, so it should be a scan
-with light work on top, or materialized.
+Key and order columns must not be null, and must together identify a row. ``rows`` is scanned several
+times, so it should be a scan with light work on top, or materialized.
 """
 
 from __future__ import annotations
@@ -42,11 +42,26 @@ _TOTAL = _Accumulator(
 )
 
 
-def last_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the last non-null ``value`` among the key's earlier rows, or null.
+def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous_<column>`` for each of the ``columns``, from the key's directly preceding row, or null."""
+
+    def lagged(*group: str) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(Window.partitionBy(*group).orderBy(*order)) for name in columns}
+
+    sliced = _slice_hot_keys(rows, list(key), list(order))
+    if sliced is None:
+        return rows.withColumns(lagged(*key))
 
-    With a value on every row this is ``lag``; with a value on only some it is an as-of join.
-    """
+    # A fence is the last row of its slice, and also goes to the next slice to stand before its first row.
+    own = F.col("_slice")
+    is_fence = F.get("_fences", own) == F.struct(*order)
+    visits = F.explode(F.when(is_fence, F.array(own, own + 1)).otherwise(F.array(own))).alias("_visited")
+    paired = sliced.select(*rows.columns, own, visits).withColumns(lagged(*key, "_visited"))
+    return paired.where(F.col("_visited") == own).drop("_slice", "_visited")
+
+
+def last_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the last non-null ``value`` among the key's earlier rows, or null: an as-of join within one frame."""
     return _accumulate(rows.withColumn(name, value), list(key), list(order), name, _LAST)
 
 
@@ -61,7 +76,7 @@ def _accumulate(rows: DataFrame, key: list[str], order: list[str], name: str, ho
         earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return how.along_window(F.col(name)).over(earlier)
 
-    sliced = _slice_hot_keys(rows, key, F.struct(*order))
+    sliced = _slice_hot_keys(rows, key, order)
     if sliced is None:
         return rows.withColumn(name, so_far(key, order))
 
@@ -87,7 +102,7 @@ def _most_slices(spark: SparkSession) -> int:
     return SLICES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _slice_hot_keys(rows: DataFrame, key: list[str], place: Column) -> DataFrame | None:
+def _slice_hot_keys(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame | None:
     """Add ``_fences`` (null for ordinary keys) and ``_slice``; ``None`` if no key fills two slices."""
     spark = rows.sparkSession
     total = rows.count()
@@ -95,9 +110,12 @@ def _slice_hot_keys(rows: DataFrame, key: list[str], place: Column) -> DataFrame
     if total < 2 * slice_rows:
         return None
 
-    # The sample holds about SAMPLES_PER_SLICE rows per slice, whatever the size of the input.
+    # The sample holds about SAMPLES_PER_SLICE rows per slice, whatever the size of the input. Drawn by a
+    # hash, it is taken at the scan, before any work on the rows.
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*key, place.alias("place")).sample(step / slice_rows, seed=0)
+    drawn = F.shiftrightunsigned(F.xxhash64(*order), 2) < 2**62 * step // slice_rows
+    place = F.struct(*order)
+    sample = rows.where(drawn).select(*key, place.alias("place"))
     cuts = F.sequence(F.lit(step), F.size("places") - step, F.lit(step))
     found = (
         sample.groupBy(*key)
@@ -113,9 +131,9 @@ def _slice_hot_keys(rows: DataFrame, key: list[str], place: Column) -> DataFrame
     fences = spark.createDataFrame(found)
     fenced = rows.join(F.broadcast(fences), key, "left") if key else rows.withColumn("_fences", fences.scalar())
     sliced = fenced.withColumn("_slice", F.lit(0))
-    # A row's slice is the number of fences at or before it, found by binary search.
+    # A row's slice is the number of fences before it, found by binary search.
     for bit in reversed(range(max(map(len, found["_fences"])).bit_length())):
         further = F.col("_slice") + 2**bit
-        passed = F.get("_fences", further - 1) <= place
+        passed = F.get("_fences", further - 1) < place
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
     return sliced

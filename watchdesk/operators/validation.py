@@ -11,49 +11,34 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions import coercion
-
 BROKEN_RULE = "broken_rule"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """What a column must hold: a value if ``required``, and one in ``0..highest`` if that is set."""
+    """What a column must hold: a value if ``required``, and one in ``0..highest`` if that is set.
+
+    ``parse`` gives the value of a column that is kept as text.
+    """
 
     column: str
     highest: int | None = None
     required: bool = True
+    parse: Callable[[Column], Column] | None = None
 
     def missing(self) -> Column:
         """Whether a required value is absent. Never null."""
-        return self._absent(F.col(self.column)) if self.required else F.lit(False)
+        return self._value().isNull() if self.required else F.lit(False)
 
     def out_of_range(self) -> Column:
         """Whether a value is there but does not fit. Never null."""
-        return F.lit(False) if self.highest is None else self._unfit(F.col(self.column))
-
-    def _absent(self, value: Column) -> Column:
-        return value.isNull()
-
-    def _unfit(self, value: Column) -> Column:
+        if self.highest is None:
+            return F.lit(False)
+        value = self._value()
         return value.isNotNull() & ~value.between(0, self.highest)
 
-
-class NumberTextRule(Rule):
-    """A rule for a number kept as text. Junk counts as absent; a fraction does not fit."""
-
-    def _absent(self, value: Column) -> Column:
-        return ~coercion.is_number(value)
-
-    def _unfit(self, value: Column) -> Column:
-        return coercion.is_number(value) & coercion.to_unsigned(value, self.highest).isNull()
-
-
-class TimeTextRule(Rule):
-    """A rule for a time kept as text. Junk and impossible dates count as absent."""
-
-    def _absent(self, value: Column) -> Column:
-        return coercion.to_local_time(value).isNull()
+    def _value(self) -> Column:
+        return self.parse(F.col(self.column)) if self.parse else F.col(self.column)
 
 
 class Screened(NamedTuple):

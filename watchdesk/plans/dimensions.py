@@ -11,7 +11,7 @@ from watchdesk.functions import coercion, keys
 from watchdesk.functions.coercion import HIGHEST_BIGINT, HIGHEST_CODE
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import local_time
-from watchdesk.operators.validation import NumberTextRule, Rule, Screened, screen
+from watchdesk.operators.validation import Rule, Screened, screen
 from watchdesk.operators.versions import latest
 from watchdesk.privacy.masking import Masks
 from watchdesk.sources import dumps
@@ -22,7 +22,7 @@ CARD_RULES = (
     Rule("kodorg", HIGHEST_BIGINT),
     Rule("kateg", HIGHEST_CODE),
     Rule("guard", HIGHEST_CODE),
-    NumberTextRule("blkhardware", HIGHEST_CODE, required=False),
+    Rule("blkhardware", HIGHEST_CODE, required=False, parse=coercion.to_code),
     Rule("created"),
 )
 EVENT_TYPE_RULES = (Rule("messlow", HIGHEST_CODE), Rule("category", HIGHEST_CODE))
@@ -42,7 +42,7 @@ def typed_cards(source: Source, loaded_at: datetime) -> Screened:
             "client_id": F.col("kodorg"),
             "kateg_code": F.col("kateg").try_cast("smallint"),
             "guard_code": F.col("guard").try_cast("smallint"),
-            "hardware_code": coercion.to_code(F.col("blkhardware")),
+            "hardware_code": coercion.to_code(F.col("blkhardware")).try_cast("smallint"),
             "created_date": F.col("created").cast("timestamp_ntz"),
             "contract_date": F.col("datazakl"),
             LOADED_AT: local_time(loaded_at),
@@ -53,9 +53,8 @@ def typed_cards(source: Source, loaded_at: datetime) -> Screened:
 
 def typed_dump_cards(lines: DataFrame) -> Screened:
     """Valid dump lines in the shape of ``typed_cards``, every version, loaded as of its dump."""
-    object_id = keys.object_id(keys.group_from_text(F.col("grp")), F.col("mdm"))
-    cards = screen(lines, dumps.FIELD_RULES).then(dumps.with_typed_fields)
-    return cards.then(lambda rows: rows.withColumns({OBJECT_ID: object_id, LOADED_AT: F.col("dumped_at")}))
+    identity = {OBJECT_ID: keys.line_object_id(), LOADED_AT: F.col("dumped_at")}
+    return dumps.screen_lines(lines).then(lambda cards: cards.withColumns(identity))
 
 
 def published_cards(typed: DataFrame, source: Source, masks: Masks) -> DataFrame:

@@ -35,15 +35,18 @@ def screen_events(signals: DataFrame, first_year: int) -> Screened:
 def events(signals: DataFrame, first_year: int, loaded_at: Column) -> Screened:
     """Rows of ``raw_events`` from the event table or its extracts, still without ``has_object_ref``."""
     screened = screen_events(signals, first_year)
-    rows = screened.accepted.select(
+    rows = screened.accepted.select(row_object_id(), *event_columns(), loaded_at.alias(LOADED_AT))
+    return Screened(rows, screened.rejected)
+
+
+def event_columns() -> list[Column]:
+    """An accepted source event's id, time, code and month, with the warehouse's names and types."""
+    return [
         F.col("eventid").alias("event_id"),
-        row_object_id(),
         floor_time(F.col("dttm")).alias("dttm"),
         F.col("messlow").try_cast("smallint").alias("mess_low"),
-        loaded_at.alias(LOADED_AT),
         month_key(F.col("dttm")),
-    )
-    return Screened(rows, screened.rejected)
+    ]
 
 
 def with_object_ref(rows: DataFrame, card_ids: DataFrame) -> DataFrame:
@@ -54,11 +57,16 @@ def with_object_ref(rows: DataFrame, card_ids: DataFrame) -> DataFrame:
 def alarms(incidents: DataFrame, first_year: int, loaded_at: datetime) -> Screened:
     """Rows of ``raw_alarms``. Times that are out of order stay so; the quality checks report them."""
     screened = screen(incidents.where(since_year(F.col("created"), first_year)), ALARM_RULES)
-    times = {"created": "created", "closed_at": "processed", "dispatched_at": "sent", "arrived_at": "arrived"}
-    rows = screened.accepted.select(
+    incidents = screened.accepted
+    for name in ("created", "processed", "sent", "arrived"):
+        incidents = incidents.withColumn(name, floor_time(F.col(name)))
+    rows = incidents.select(
         F.col("alarmid").alias("alarm_id"),
         row_object_id(),
-        *(floor_time(F.col(source_name)).alias(name) for name, source_name in times.items()),
+        "created",
+        F.col("processed").alias("closed_at"),
+        F.col("sent").alias("dispatched_at"),
+        F.col("arrived").alias("arrived_at"),
         F.col("result").alias("result_code"),
         local_time(loaded_at).alias(LOADED_AT),
         month_key(F.col("created")),

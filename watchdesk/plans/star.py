@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchdesk.functions.keys import OBJECT_ID, has_object_key, is_sentinel
+from watchdesk.functions.keys import OBJECT_ID, has_object_key, is_sentinel, row_object_id
 from watchdesk.functions.times import local_time
+from watchdesk.operators.joins import lookup
 from watchdesk.plans import dimensions, facts
 from watchdesk.plans.facts import ARCHIVE_END, FIRST_YEAR
 from watchdesk.plans.vocabulary import ARMED, DISARMED
@@ -22,6 +23,8 @@ from watchdesk.warehouse import specs
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import TableSpec
 
+_OBJECT_CODES = (OBJECT_ID, "client_id", "kateg_code", "guard_code", "hardware_code")
+
 
 class Star(ABC):
     """The six tables, and narrower views of them that can be had for less."""
@@ -38,6 +41,21 @@ class Star(ABC):
         """``events`` of single objects, without those of the desk itself or of no known sender."""
         return self.events().where(~is_sentinel(F.col(OBJECT_ID)))
 
+    def orphan_events(self) -> DataFrame:
+        """``object_events`` whose object has no card."""
+        return self.object_events().where(~F.col("has_object_ref"))
+
+    def activity(self, *by: Column | str) -> DataFrame:
+        """Partial counts per id and the ``by`` columns: ``events``, and their latest time ``last_seen``.
+
+        An id can have several rows for the same ``by`` values, so aggregate the result further.
+        """
+        return self.events().groupBy(OBJECT_ID, *by).agg(*_activity_measures())
+
+    def flagged_activity(self) -> DataFrame:
+        """``activity`` by ``has_object_ref``."""
+        return self.activity("has_object_ref")
+
     def alarms(self) -> DataFrame:
         """All alarms."""
         return self.table(specs.RAW_ALARMS)
@@ -86,7 +104,8 @@ class Star(ABC):
         return F.when(code.isin(codes[ARMED]), "armed").when(code.isin(codes[DISARMED]), "disarmed")
 
 
-_OBJECT_CODES = (OBJECT_ID, "client_id", "kateg_code", "guard_code", "hardware_code")
+def _activity_measures() -> tuple[Column, Column]:
+    return F.count("*").alias("events"), F.max("dttm").alias("last_seen")
 
 
 @dataclass(frozen=True)
@@ -136,6 +155,21 @@ class SourceStar(Star):
     def object_events(self) -> DataFrame:
         return self._events_of(self.source.table("event_data").where(has_object_key()))
 
+    def orphan_events(self) -> DataFrame:
+        """Events whose very key has a card are dropped before they are hashed."""
+        signals = self.source.table("event_data").where(has_object_key())
+        cardless = signals.join(self.source.table("defobj"), ["grp", "mdm"], "left_anti")
+        return lookup(self._events_of(cardless), dimensions.card_ids(self.source), OBJECT_ID, "left_anti")
+
+    def activity(self, *by: Column | str) -> DataFrame:
+        """Counting by the source's key first hashes each key once, not once per event."""
+        signals = facts.screen_events(self.source.table("event_data"), self.first_year).accepted
+        per_key = signals.select("grp", "mdm", *facts.event_columns()).groupBy("grp", "mdm", *by)
+        return per_key.agg(*_activity_measures()).select(row_object_id(), "*").drop("grp", "mdm")
+
+    def flagged_activity(self) -> DataFrame:
+        return facts.with_object_ref(self.activity(), dimensions.card_ids(self.source))
+
     def object_alarms(self) -> DataFrame:
         incidents = self.source.table("alarm").where(has_object_key())
         return facts.alarms(incidents, self.first_year, self.loaded_at).accepted

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions.keys import OBJECT_ID, object_id, row_object_id
+from watchdesk.functions.keys import OBJECT_ID, row_object_id
 from watchdesk.runtime import require_settings, run_together, union_all
 from watchdesk.sources.schemas import Source
 
@@ -34,7 +34,7 @@ def rekey(source: Source, output_dir: str, salt: str, digits: int = SALTED_ID_DI
     collide at some ten thousand objects. The salt reaches no output.
     """
     require_settings(salt=salt)
-    salted = object_id(F.col("grp"), F.col("mdm"), digits, salt).alias(SALTED_ID)
+    salted = row_object_id(digits, salt).alias(SALTED_ID)
     _copy_with_key(source, output_dir, salted)
     both_ids = rows_per_key(source).select("*", salted, row_object_id())
     return both_ids.groupBy(SALTED_ID, OBJECT_ID).agg(*(F.sum(name).alias(name) for name in KEYED_TABLES.values()))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions.keys import OBJECT_ID, SYSTEM_ID, UNKNOWN_ID, is_sentinel
+from watchdesk.functions.aggregates import total_where
+from watchdesk.functions.keys import OBJECT_ID, SYSTEM_ID, UNKNOWN_ID
 from watchdesk.functions.times import seconds, seconds_between
-from watchdesk.operators.sequences import last_before, total_before
+from watchdesk.operators.sequences import total_before, with_previous
 from watchdesk.plans.star import Star
 from watchdesk.runtime import union_all
 from watchdesk.warehouse import specs
@@ -34,27 +35,26 @@ TIME_ORDER_RULES = {
 
 def orphan_events(star: Star) -> DataFrame:
     """One row: how many events have no card, and how many come from the desk or from no known sender."""
-    counts = star.table(RAW_EVENTS).agg(
-        F.count("*").alias("events"),
-        F.count_if(~F.col("has_object_ref")).alias("orphans"),
-        F.count_if(F.col(OBJECT_ID) == SYSTEM_ID).alias("system_events"),
-        F.count_if(F.col(OBJECT_ID) == UNKNOWN_ID).alias("unknown_events"),
+    counts = star.flagged_activity().agg(
+        total_where(F.lit(True), "events").alias("events"),
+        total_where(~F.col("has_object_ref"), "events").alias("orphans"),
+        total_where(F.col(OBJECT_ID) == SYSTEM_ID, "events").alias("system_events"),
+        total_where(F.col(OBJECT_ID) == UNKNOWN_ID, "events").alias("unknown_events"),
     )
     return counts.withColumn("orphan_share", F.try_divide("orphans", "events"))
 
 
 def orphan_keys(star: Star) -> DataFrame:
     """The objects that send events but have no card, so that their cards can be restored."""
-    orphans = star.table(RAW_EVENTS).where(~F.col("has_object_ref"))
+    senders = star.orphan_events().groupBy(OBJECT_ID)
     # Both sets are bounded, by the calendar and by the one-byte code.
-    senders = orphans.groupBy(OBJECT_ID).agg(
-        F.count_if(~is_sentinel(F.col(OBJECT_ID))).alias("events"),
+    return senders.agg(
+        F.count("*").alias("events"),
         F.min("dttm").alias("first_seen"),
         F.max("dttm").alias("last_seen"),
         F.size(F.collect_set(F.col("dttm").cast("date"))).cast("bigint").alias("active_days"),
         F.size(F.collect_set("mess_low")).cast("bigint").alias("event_types"),
     )
-    return senders.where(F.col("events") > 0)
 
 
 def alarm_fill_rates(star: Star) -> DataFrame:
@@ -67,22 +67,31 @@ def alarm_fill_rates(star: Star) -> DataFrame:
 
 def dangling_references(star: Star) -> DataFrame:
     """Null and unmatched values of each foreign key. Children are counted per value before any join."""
-    tables = {spec: star.table(spec) for spec in specs.STAR_TABLES}
+    tables = {
+        specs.DIM_OBJECTS: star.object_codes(),
+        specs.DIM_EVENT_TYPES: star.table(specs.DIM_EVENT_TYPES),
+        specs.DIM_OUTCOMES: star.table(specs.DIM_OUTCOMES),
+        RAW_EVENTS: star.events(),
+        RAW_ALARMS: star.alarms(),
+        specs.FACT_ALARM_EVENTS: star.table(specs.FACT_ALARM_EVENTS),
+    }
+
+    def rows_per_value(child: TableSpec, column: str) -> DataFrame:
+        if (child, column) == (RAW_EVENTS, OBJECT_ID):
+            return star.activity().groupBy(OBJECT_ID).agg(F.sum("events").alias("count"))
+        return tables[child].groupBy(column).count()
 
     def check(child: TableSpec, parent: TableSpec, column: str) -> DataFrame:
-        parents = tables[parent].groupBy(column).agg(F.lit(True).alias("matched"))
-        values = tables[child].groupBy(column).count().join(parents, column, "left")
+        # Stacked, both sides meet in one aggregation; a join would first have to make the parent's ids distinct.
+        both = union_all([rows_per_value(child, column), tables[parent].select(column, F.lit(True).alias("matched"))])
+        values = both.groupBy(column).agg(F.sum("count").alias("count"), F.max("matched").alias("matched"))
         dangling = F.col(column).isNotNull() & F.col("matched").isNull()
-
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
         return values.agg(
             F.lit(child.name).alias("child_table"),
             F.lit(parent.name).alias("parent_table"),
-            rows_where(F.lit(True)).alias("child_rows"),
-            rows_where(F.col(column).isNull()).alias("null_refs"),
-            rows_where(dangling).alias("dangling_rows"),
+            total_where(F.lit(True), "count").alias("child_rows"),
+            total_where(F.col(column).isNull(), "count").alias("null_refs"),
+            total_where(dangling, "count").alias("dangling_rows"),
             F.count_if(dangling).alias("dangling_keys"),
         )
 
@@ -107,10 +116,10 @@ def alarm_time_order(star: Star) -> DataFrame:
 def late_events(star: Star, tolerance_seconds: int = 60) -> DataFrame:
     """Events dated well before the one that arrived just ahead of them from the same object."""
     events = star.object_events().select("event_id", OBJECT_ID, "dttm")
-    stepped = last_before(events, [OBJECT_ID], ["event_id"], F.struct("event_id", "dttm"), "previous").select(
+    stepped = with_previous(events, [OBJECT_ID], ["event_id"], ["event_id", "dttm"]).select(
         *events.columns,
-        F.col("previous.event_id").alias("previous_event_id"),
-        seconds_between(F.col("dttm"), F.col("previous.dttm")).alias("seconds_back"),
+        "previous_event_id",
+        seconds_between(F.col("dttm"), F.col("previous_dttm")).alias("seconds_back"),
     )
     return stepped.where(F.col("seconds_back") > tolerance_seconds)
 

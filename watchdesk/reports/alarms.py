@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import DAY_SECONDS, MONTH_KEY, seconds_between
-from watchdesk.operators.sequences import last_before
+from watchdesk.operators.sequences import last_before, with_previous
 from watchdesk.plans.star import Star
 from watchdesk.warehouse.specs import DIM_EVENT_TYPES, DIM_OUTCOMES
 
@@ -62,13 +62,12 @@ def top_objects(star: Star, places: int = 10) -> DataFrame:
 def repeats(star: Star, within_seconds: int = DAY_SECONDS) -> DataFrame:
     """Alarms that soon follow another of the same object, with the outcome that failed to settle it."""
     alarms = star.object_alarms().select("alarm_id", OBJECT_ID, "created", "result_code")
-    own = F.struct("alarm_id", "result_code", "created")
-    paired = last_before(alarms, [OBJECT_ID], ["created", "alarm_id"], own, "previous").select(
+    paired = with_previous(alarms, [OBJECT_ID], ["created", "alarm_id"], ["alarm_id", "result_code", "created"]).select(
         "alarm_id",
         OBJECT_ID,
-        F.col("previous.alarm_id").alias("previous_alarm_id"),
-        F.col("previous.result_code").alias("previous_result_code"),
-        seconds_between(F.col("previous.created"), F.col("created")).alias("gap_seconds"),
+        "previous_alarm_id",
+        "previous_result_code",
+        seconds_between(F.col("previous_created"), F.col("created")).alias("gap_seconds"),
     )
     return paired.where(F.col("gap_seconds") <= within_seconds)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.times import MONTH_KEY, seconds_between
 from watchdesk.plans.star import Star
 from watchdesk.runtime import union_all
@@ -75,17 +76,15 @@ def daily_trend(star: Star) -> DataFrame:
     lags = F.explode(F.lit([*range(WEEK_DAYS), SAME_WEEKDAY_A_YEAR_ON])).alias("lag")
     handed = daily.select("*", lags).withColumn("alarm_day", F.date_add("day", "lag"))
 
-    def alarms_at(lagged: Column) -> Column:
-        return F.sum(F.when(lagged, F.col("count")).otherwise(0))
-
     lag, day_no = F.col("lag"), F.col("day_no")
+    year_ago = F.when(day_no >= SAME_WEEKDAY_A_YEAR_ON, total_where(lag == SAME_WEEKDAY_A_YEAR_ON, "count"))
     return (
         calendar.join(handed, "alarm_day", "left")
         .groupBy("alarm_day", "day_no")
         .agg(
-            alarms_at(lag == 0).alias("alarms"),
-            (alarms_at(lag < WEEK_DAYS) / F.least(day_no + 1, F.lit(WEEK_DAYS))).alias("mean_7d"),
-            F.when(day_no >= SAME_WEEKDAY_A_YEAR_ON, alarms_at(lag == SAME_WEEKDAY_A_YEAR_ON)).alias("alarms_year_ago"),
+            total_where(lag == 0, "count").alias("alarms"),
+            (total_where(lag < WEEK_DAYS, "count") / F.least(day_no + 1, F.lit(WEEK_DAYS))).alias("mean_7d"),
+            year_ago.alias("alarms_year_ago"),
         )
         .drop("day_no")
     )

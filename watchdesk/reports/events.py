@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.keys import OBJECT_ID, is_sentinel
 from watchdesk.functions.times import MONTH_KEY, seconds_between
 from watchdesk.operators.sequences import last_before
@@ -54,20 +55,36 @@ def alarm_conversion(star: Star) -> DataFrame:
 
 
 def volume_rollup(star: Star) -> DataFrame:
-    """Events, alarm signals and distinct objects in total, per year, per month, and per month and category."""
+    """Events, alarm signals and distinct objects in total, per year, per month, and per month and category.
+
+    An object is counted in a group by its first row there. That turns the distinct counts into sums, so
+    the rollup runs on a few hundred rows instead of four copies of the data.
+    """
     dimensions = ["event_year", MONTH_KEY, "category_name"]
-    # Counting per object first means that the rollup multiplies these rows, not the events.
+    # An object has one row per month and category here, however many events it sends.
     per_object = (
         star.with_signal_type(star.events(), "category_name", "is_alarm")
         .groupBy(MONTH_KEY, "category_name", OBJECT_ID)
         .agg(F.count("*").alias("events"), F.count_if("is_alarm").alias("alarm_signals"))
         .withColumn("event_year", (F.col(MONTH_KEY) / 100).cast("int"))
     )
-    totals = per_object.rollup(*dimensions).agg(
-        F.get(F.lit(list(GRAINS)), F.bit_count(F.grouping_id())).alias("grain"),
-        F.sum("events").alias("events"),
-        F.sum("alarm_signals").alias("alarm_signals"),
-        F.count_distinct(F.when(~is_sentinel(F.col(OBJECT_ID)), F.col(OBJECT_ID))).alias("objects"),
+    in_time = Window.partitionBy(OBJECT_ID).orderBy(MONTH_KEY)
+    # The coarsest grain, as a position in GRAINS, at which the row is its object's first.
+    first_at = (
+        F.when(is_sentinel(F.col(OBJECT_ID)), -1)
+        .when(F.lag(MONTH_KEY).over(in_time) == F.col(MONTH_KEY), 0)
+        .when(F.lag("event_year").over(in_time) == F.col("event_year"), 1)
+        .when(F.lag("event_year").over(in_time).isNotNull(), 2)
+        .otherwise(3)
+    )
+    sums = [F.sum(name).alias(name) for name in ("events", "alarm_signals")]
+    cells = per_object.withColumn("first_at", first_at).groupBy(*dimensions, "first_at")
+    counted = cells.agg(*sums, F.count("*").alias("rows"))
+
+    grain_no = F.bit_count(F.grouping_id())
+    objects = F.array(*(total_where(F.col("first_at") >= no, "rows") for no in range(len(GRAINS))))
+    totals = counted.rollup(*dimensions).agg(
+        F.get(F.lit(list(GRAINS)), grain_no).alias("grain"), *sums, F.get(objects, grain_no).alias("objects")
     )
     return totals.select("grain", *dimensions, "events", "alarm_signals", "objects")
 

@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.keys import OBJECT_ID
-from watchdesk.functions.times import DAY_SECONDS, local_time, second_number, seconds_between
+from watchdesk.functions.times import DAY_SECONDS, local_time, seconds_between
 from watchdesk.plans.facts import ARCHIVE_END
 from watchdesk.plans.star import Star
 from watchdesk.plans.vocabulary import LINK_LOST
@@ -27,7 +28,8 @@ def age_profile(star: Star, as_of: datetime = ARCHIVE_END) -> DataFrame:
     created, now = F.col("created_date"), local_time(as_of)
 
     def place_in_year(moment: Column) -> Column:
-        return (F.month(moment) * 100 + F.day(moment)) * DAY_SECONDS + second_number(moment) % DAY_SECONDS
+        time_of_day = seconds_between(moment.cast("date").cast("timestamp_ntz"), moment)
+        return (F.month(moment) * 100 + F.day(moment)) * DAY_SECONDS + time_of_day
 
     years = as_of.year - F.year(created) - (place_in_year(created) > place_in_year(now)).cast("int")
     return star.objects().groupBy(F.when(created <= now, years).alias("age_years")).agg(F.count("*").alias("objects"))
@@ -46,7 +48,8 @@ def contract_profile(star: Star) -> DataFrame:
 def hardware_reliability(star: Star) -> DataFrame:
     """Lost radio links and alarms per object for each hardware model; silent objects count too."""
     lost = F.col("mess_low").isin(star.codes_worded(LINK_LOST)[LINK_LOST])
-    signals = star.events().groupBy(OBJECT_ID).agg(F.count("*").alias("events"), F.count_if(lost).alias("link_losses"))
+    senders = star.activity(lost.alias("lost")).groupBy(OBJECT_ID)
+    signals = senders.agg(F.sum("events").alias("events"), total_where(F.col("lost"), "events").alias("link_losses"))
     incidents = star.alarms().groupBy(OBJECT_ID).agg(F.count("*").alias("alarms"))
     counts = ["events", "link_losses", "alarms"]
     return (
@@ -64,7 +67,8 @@ def hardware_reliability(star: Star) -> DataFrame:
 def silent(star: Star, as_of: datetime = ARCHIVE_END, quiet_days: int = 30) -> DataFrame:
     """Objects under guard that have sent nothing in the last ``quiet_days`` before ``as_of``, or ever."""
     now = local_time(as_of)
-    heard = star.events().where(F.col("dttm") < now).groupBy(OBJECT_ID).agg(F.max("dttm").alias("last_seen"))
+    earlier = star.activity((F.col("dttm") < now).alias("earlier")).where("earlier")
+    heard = earlier.groupBy(OBJECT_ID).agg(F.max("last_seen").alias("last_seen"))
     guarded = star.object_codes().where(F.col("guard_code") == UNDER_GUARD).join(heard, OBJECT_ID, "left")
     last_seen = F.col("last_seen")
     quiet = guarded.where(last_seen.isNull() | (last_seen < local_time(as_of - timedelta(days=quiet_days))))

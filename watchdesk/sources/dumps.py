@@ -5,25 +5,25 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions import charsets, coercion
 from watchdesk.functions.coercion import HIGHEST_BIGINT, HIGHEST_CODE
 from watchdesk.functions.text import null_if_empty
-from watchdesk.operators.validation import NumberTextRule, TimeTextRule
+from watchdesk.operators.validation import BROKEN_RULE, Rule, Screened, screen
 
 FIELDS = "grp mdm naimobj adrobj kodorg kateg tipobj guard blkhardware created datazakl ndog".split()
 
 OK = "ok"
 
-FIELD_RULES = (
-    NumberTextRule("kodorg", HIGHEST_BIGINT),
-    NumberTextRule("kateg", HIGHEST_CODE),
-    NumberTextRule("guard", HIGHEST_CODE),
-    NumberTextRule("blkhardware", HIGHEST_CODE, required=False),
-    TimeTextRule("created"),
+CODE_RULES = (
+    Rule("client_id", HIGHEST_BIGINT),
+    Rule("kateg_code", HIGHEST_CODE),
+    Rule("guard_code", HIGHEST_CODE),
+    Rule("hardware_code", HIGHEST_CODE, required=False),
 )
+LINE_RULES = (*CODE_RULES, Rule("created_date"))
 
 
 def parse_lines(dump: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def parse_lines(dump: DataFrame) -> DataFrame:
     lines have fields, as untrimmed text.
     """
     split = F.split(charsets.decode(F.col("raw_line"), F.col("charset")), r"\|")
-    # Spark would copy a projected expression into every later filter; a generator's output is computed once.
-    decoded = dump.select("*", F.explode(F.array(split)).alias("fields"))
+    decoded = _with_computed_once(dump, split.alias("fields"))
     whole = F.size("fields") == len(FIELDS)
     status = (
         F.when(F.coalesce(F.length("raw_line"), F.lit(0)) == 0, "empty")
@@ -61,14 +60,36 @@ def with_typed_fields(lines: DataFrame) -> DataFrame:
 
     Junk becomes null. So do numbers that their column cannot hold, which ``unfit_numbers`` counts.
     """
-    return lines.withColumns(
-        {
-            "client_id": coercion.to_unsigned(F.col("kodorg"), HIGHEST_BIGINT),
-            "kateg_code": coercion.to_code(F.col("kateg")),
-            "guard_code": coercion.to_code(F.col("guard")),
-            "hardware_code": coercion.to_code(F.col("blkhardware")),
-            "created_date": coercion.to_local_time(F.col("created")),
-            "contract_date": coercion.to_date(F.col("datazakl")),
-            "unfit_numbers": reduce(operator.add, (rule.out_of_range().cast("int") for rule in FIELD_RULES)),
-        }
+    unfit = reduce(operator.add, (rule.out_of_range().cast("int") for rule in CODE_RULES))
+    return _narrowed(_with_parsed_fields(lines).withColumn("unfit_numbers", unfit))
+
+
+def screen_lines(lines: DataFrame) -> Screened:
+    """Good lines with their numbers and dates, apart from those with an unfit number or a required value missing."""
+    accepted, rejected = screen(_with_parsed_fields(lines), LINE_RULES)
+    return Screened(_narrowed(accepted), rejected.select(*lines.columns, BROKEN_RULE))
+
+
+def _with_parsed_fields(lines: DataFrame) -> DataFrame:
+    return _with_computed_once(
+        lines,
+        coercion.to_code(F.col("kodorg")).alias("client_id"),
+        coercion.to_code(F.col("kateg")).alias("kateg_code"),
+        coercion.to_code(F.col("guard")).alias("guard_code"),
+        coercion.to_code(F.col("blkhardware")).alias("hardware_code"),
+        coercion.to_local_time(F.col("created")).alias("created_date"),
+        coercion.to_date(F.col("datazakl")).alias("contract_date"),
     )
+
+
+def _narrowed(parsed: DataFrame) -> DataFrame:
+    def fitting(rule: Rule) -> Column:
+        value = F.when(~rule.out_of_range(), F.col(rule.column))
+        return value.cast("smallint") if rule.highest == HIGHEST_CODE else value
+
+    return parsed.withColumns({rule.column: fitting(rule) for rule in CODE_RULES})
+
+
+def _with_computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add costly columns through a generator; Spark would copy projected ones into every later filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))

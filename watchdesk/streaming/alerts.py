@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID, has_object_key
@@ -48,8 +48,8 @@ class EventBursts(LiveAggregate):
     def combine(self, partials: DataFrame) -> DataFrame:
         # Runs that start within one gap-long slot of the clock always join. Merging them first leaves an
         # object a few thousand rows per month, however many events it sends.
-        slot = floor_time(F.col("started_at"), self.gap_seconds)
-        runs = self._join_close_runs(_merge_runs(partials, OBJECT_ID, MONTH_KEY, slot), OBJECT_ID, MONTH_KEY)
+        slotted = partials.withColumn("slot", floor_time(F.col("started_at"), self.gap_seconds))
+        runs = self._join_close_runs(_merge_runs(slotted, OBJECT_ID, MONTH_KEY, "slot"), OBJECT_ID, MONTH_KEY)
         gap = seconds(self.gap_seconds)
         at_month_end = month_key(F.col("started_at") - gap) != month_key(F.col("ended_at") + gap)
         return runs.withColumn("notable", (F.col("events") >= self.min_events) | at_month_end)
@@ -69,7 +69,7 @@ class EventBursts(LiveAggregate):
         return _merge_runs(marked.withColumn("run_no", run_no), *group, "run_no").drop("run_no")
 
 
-def _merge_runs(runs: DataFrame, *group: Column | str) -> DataFrame:
+def _merge_runs(runs: DataFrame, *group: str) -> DataFrame:
     return runs.groupBy(*group).agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events")
     )

@@ -102,11 +102,12 @@ class LiveTable(ABC):
         self.table.set_property(f"{self.name}.merged", delivery)
         return self.read()
 
-    def follow(self, pause_seconds: float, stop: threading.Event) -> None:
-        """Catch up again and again until ``stop`` is set."""
+    def follow(self, pause_seconds: float, stop: threading.Event) -> DataFrame:
+        """Catch up again and again until ``stop`` is set, and return the table."""
         self.catch_up()
         while not stop.wait(pause_seconds):
             self.catch_up()
+        return self.read()
 
     def _land(self, delivery: int) -> dict[str, DataFrame]:
         home = f"{self.warehouse.location}/streams/{self.name}"

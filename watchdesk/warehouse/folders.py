@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +46,17 @@ class Folders:
         path = self._path(folder)
         return [child.getPath().getName() for child in path.getFileSystem(self._hadoop_settings).listStatus(path)]
 
-    def release(self, folder_uris: Iterable[str]) -> None:
+    def behind(self, scan: DataFrame) -> set[str]:
+        """The folders that hold the files of a scan."""
+        uris = {file.rpartition("/")[0] for file in scan.inputFiles()}
+        return {self._path(self._uri(uri)).toString() for uri in uris}
+
+    def release(self, folders: Iterable[str]) -> None:
         """Delete the folders that this run made, and list the others."""
-        for uri in sorted(folder_uris):
-            if self._made.isdisjoint(uri.split("/")):
-                log.info("no table uses %s any more", uri)
-                self.detached.append(uri)
+        for folder in sorted(folders):
+            if self._made.isdisjoint(folder.split("/")):
+                log.info("no table uses %s any more", folder)
+                self.detached.append(folder)
             else:
-                path = self._path(self._uri(uri))
+                path = self._path(folder)
                 path.getFileSystem(self._hadoop_settings).delete(path, True)

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.times import MONTH_KEY
 from watchdesk.operators.versions import latest
+from watchdesk.runtime import union_all
 from watchdesk.warehouse.folders import Folders
 from watchdesk.warehouse.specs import TableSpec
 
 # A table without partitions is treated as one month with this number.
 WHOLE_TABLE = 0
 
+# Ids that differ only in this many low bits are stored together, so that lookups skip the other files.
+ID_BLOCK_BITS = 24
+
 KEY_PROPERTY = "key"
 UNMERGED_PROPERTY = "unmerged_months"
 
@@ -100,19 +104,22 @@ class Table:
 
         The greater ``loaded_at`` wins, and the delivery wins a tie.
         """
-        delivery = self.spec.conform(rows)
-        stored_months = self.months()
-        shared = stored_months and stored_months & self.months_in(delivery)
-        if not shared:
-            return self._rewrite(self._in_key_ranges(delivery))
-        both = self.read(shared).withColumn("_new", F.lit(False)).unionByName(delivery.withColumn("_new", F.lit(True)))
-        # A key has two rows at most, so the shuffle that lays out the files also serves the merge.
-        merged = latest(self._in_key_ranges(both), self.spec.row_identity, [*self.spec.version, "_new"])
-        return self._rewrite(merged.drop("_new"))
+        folder, touched = self._write(self._clustered(self.spec.conform(rows)))
+        shared = touched & self.months()
+        self._switch(folder, touched - shared)
+        if shared:
+            delivered = self.spark.read.schema(self.stored().schema).parquet(folder).where(self.month.isin(*shared))
+            sides = (side.withColumn("_side", F.lit(no)) for no, side in enumerate([self.read(shared), delivered]))
+            # A key has two rows at most, so the shuffle that lays out the files also serves the merge.
+            ranges = union_all(sides).repartitionByRange(*self.spec.row_identity)
+            merged = latest(ranges, self.spec.row_identity, [*self.spec.version, "_side"])
+            self._switch(*self._write(merged.drop("_side")))
+            self._folders.release(self._month_folder(folder, month) for month in shared)
+        return touched
 
     def replace(self, rows: DataFrame) -> set[int]:
         """Make the rows, one per key, the whole content of the months that they fall into."""
-        return self._rewrite(self._in_key_ranges(self.spec.conform(rows)))
+        return self._switch(*self._write(self._clustered(self.spec.conform(rows))))
 
     def compact(self) -> set[int]:
         """Rewrite the unmerged months without their superseded versions."""
@@ -123,7 +130,7 @@ class Table:
         """Take whole months out of a monthly table without reading or rewriting any rows."""
         if not months:
             return
-        unused = _folders_of(self.stored(months))
+        unused = self._folders.behind(self.stored(months))
         partitions = ", ".join(f"PARTITION ({MONTH_KEY} = {month})" for month in sorted(months))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
         self._mark_merged(months)
@@ -138,9 +145,19 @@ class Table:
         text = quoted("" if value is None else value)
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('watchdesk.{name}' = {text})")
 
-    def _in_key_ranges(self, rows: DataFrame, *then_by: str) -> DataFrame:
-        """Give each task an equal, contiguous share, so a large month is written by many tasks."""
-        return rows.repartitionByRange(*self.spec.row_identity, *then_by) if self.spec.key else rows
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that files come out well sized and hold neighbouring keys.
+
+        Range partitioning computes its input twice, once to sample it. The large, monthly tables are
+        therefore rebalanced by month and block of ids: Spark cuts whatever is too large for one task,
+        be it a hot month or the copies of one key, and combines what is small.
+        """
+        if not self.spec.partition:
+            return rows.repartitionByRange(*self.spec.key) if self.spec.key else rows
+        if self.spec.key and dict(rows.dtypes)[self.spec.key[0]] == "bigint":
+            blocks = rows.withColumn("_block", F.shiftright(self.spec.key[0], ID_BLOCK_BITS))
+            return blocks.hint("rebalance", MONTH_KEY, "_block").drop("_block")
+        return rows.hint("rebalance", MONTH_KEY)
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.spec.row_identity) if self.spec.key else rows
@@ -148,46 +165,48 @@ class Table:
     def _add(self, delivery: DataFrame, may_repeat: bool) -> set[int]:
         stored_months = self.months()
         if not stored_months and not may_repeat:
-            return self._rewrite(self._in_key_ranges(delivery))
+            return self._switch(*self._write(self._clustered(delivery)))
         touched = self.months_in(delivery)
-        if not touched:
-            return touched
         if may_repeat:
             # Marked first: a stop after this costs readers a shuffle, but never shows them a row twice.
             self._set_unmerged(self.unmerged_months() | touched)
-        self._point_at(self._folders.fresh(self._location), new=touched - stored_months, existing=set())
-        # Copies of one key are spread by the partition that they came from.
-        spread = self._in_key_ranges(delivery.withColumn("_origin", F.spark_partition_id()), "_origin")
-        self._in_key_order(spread.drop("_origin")).write.insertInto(self.name)
+        self._switch(self._folders.fresh(self._location), touched - stored_months)
+        self._in_key_order(self._clustered(delivery)).write.insertInto(self.name)
         return touched
 
-    def _rewrite(self, ranges: DataFrame) -> set[int]:
+    def _write(self, rows: DataFrame) -> tuple[str, set[int]]:
+        """Write rows to a fresh folder that no reader sees yet; return it and the months in it."""
         folder = self._folders.fresh(self._location)
-        self._in_key_order(ranges).write.partitionBy(*self.spec.partition).parquet(folder)
-        written = {WHOLE_TABLE}
-        if self.spec.partition:
-            written = {_month_in(name) for name in self._folders.children(folder) if name.startswith(MONTH_KEY)}
-
-        replaced = written & self.months()
-        unused = _folders_of(self.stored(replaced)) if replaced else set()
-        self._point_at(folder, new=written - replaced, existing=replaced)
-        if replaced:
-            self._mark_merged(replaced)
-            self._folders.release(unused)
-        return written
+        self._in_key_order(rows).write.partitionBy(*self.spec.partition).parquet(folder)
+        if not self.spec.partition:
+            return folder, {WHOLE_TABLE}
+        return folder, {_month_in(name) for name in self._folders.children(folder) if name.startswith(MONTH_KEY)}
+
+    def _switch(self, folder: str, months: set[int]) -> set[int]:
+        """Point the months at their part of a folder, and give up the folders that they had."""
+        if not months:
+            return months
+        replaced = months & self.months()
+        unused = self._folders.behind(self.stored(replaced)) if replaced else set()
 
-    def _point_at(self, folder: str, new: set[int], existing: set[int]) -> None:
         def clause(month: int, keyword: str) -> str:
-            return f"PARTITION ({MONTH_KEY} = {month}) {keyword} " + quoted(f"{folder}/{MONTH_KEY}={month}")
+            return f"PARTITION ({MONTH_KEY} = {month}) {keyword} {quoted(self._month_folder(folder, month))}"
 
         if not self.spec.partition:
-            changes = [f"SET LOCATION {quoted(folder)}"] if new or existing else []
+            changes = [f"SET LOCATION {quoted(folder)}"]
         else:
-            changes = [clause(month, "SET LOCATION") for month in sorted(existing)]
-            if new:
-                changes.append("ADD " + " ".join(clause(month, "LOCATION") for month in sorted(new)))
+            changes = [clause(month, "SET LOCATION") for month in sorted(replaced)]
+            if added := sorted(months - replaced):
+                changes.append("ADD " + " ".join(clause(month, "LOCATION") for month in added))
         for change in changes:
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        if replaced:
+            self._mark_merged(replaced)
+            self._folders.release(unused)
+        return months
+
+    def _month_folder(self, folder: str, month: int) -> str:
+        return f"{folder}/{MONTH_KEY}={month}" if self.spec.partition else folder
 
     def _mark_merged(self, months: Collection[int]) -> None:
         unmerged = self.unmerged_months()
@@ -200,7 +219,3 @@ class Table:
 
 def _month_in(partition_name: str) -> int:
     return int(partition_name.removeprefix(f"{MONTH_KEY}="))
-
-
-def _folders_of(scan: DataFrame) -> set[str]:
-    return {file.rpartition("/")[0] for file in scan.inputFiles()}
