@@ -216,7 +216,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one subcommand. Any failure is raised, so the process ends with a non-zero status."""
     run = build_parser().parse_args(arguments, namespace=Run())
     uses_warehouse = "database" in run
-    run.spark = spark or start_session(persistent_catalog=uses_warehouse)
+    # A warehouse needs a catalog that lasts: the cluster's metastore, or else one in the working folder.
+    builder = SparkSession.builder.enableHiveSupport() if uses_warehouse else SparkSession.builder
+    run.spark = spark or start_session(builder)
     result = run.job(run)
     if result is not None and run.output:
         result.write.parquet(run.output)

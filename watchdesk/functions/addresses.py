@@ -23,9 +23,9 @@ _AFTER_STREET_NAME = r"""(?s)(?<=[А-Яа-яЁё]) ?[\p{Nd}()"'«»/\\].*"""
 
 
 def tidy(address: Column) -> Column:
-    """Even out spacing, with one space after each punctuation mark, and fix a Latin ``c.`` for ``с.``."""
-    spaced = F.regexp_replace(single_spaced(address), " ?([.,:;]) ?", "$1 ")
-    return F.replace(F.replace(spaced, F.lit("c."), F.lit("с.")), F.lit("C."), F.lit("С."))
+    """Fix a Latin ``c.`` typed for ``с.``, then even out spacing, with one space after each punctuation mark."""
+    cyrillic = F.replace(F.replace(address, F.lit("c."), F.lit("с.")), F.lit("C."), F.lit("С."))
+    return F.regexp_replace(single_spaced(cyrillic), " ?([.,:;]) ?", "$1 ")
 
 
 def normalized(address: Column) -> Column:

@@ -38,7 +38,8 @@ def cluster_objects(star: Star, profiles_dir: str, clusters: int = 4, min_events
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(k=clusters, seed=0, maxIter=MAX_PASSES, predictionCol="cluster_no")
+        # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=0, maxIter=MAX_PASSES, solver="row", predictionCol="cluster_no")
         assigned = k_means.fit(points).transform(points)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[no]) for no in range(len(categories))))

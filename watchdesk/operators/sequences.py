@@ -122,17 +122,17 @@ def _slice_hot_keys(rows: DataFrame, key: list[str], order: list[str]) -> DataFr
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
         .where(F.size("places") >= 2 * step)
         .select(*key, F.transform(cuts, lambda cut: F.get("places", cut)).alias("_fences"))
-        .toArrow()
     )
-    if found.num_rows == 0:
+    fixed = found.toArrow()
+    if fixed.num_rows == 0:
         return None
 
-    # The fences are now fixed, so a retried task cuts exactly where the first attempt did.
-    fences = spark.createDataFrame(found)
+    # There is at most one fence per slice, which bounds the broadcast.
+    fences = spark.createDataFrame(fixed, found.schema)
     fenced = rows.join(F.broadcast(fences), key, "left") if key else rows.withColumn("_fences", fences.scalar())
     sliced = fenced.withColumn("_slice", F.lit(0))
     # A row's slice is the number of fences before it, found by binary search.
-    for bit in reversed(range(max(map(len, found["_fences"])).bit_length())):
+    for bit in reversed(range(max(map(len, fixed["_fences"])).bit_length())):
         further = F.col("_slice") + 2**bit
         passed = F.get("_fences", further - 1) < place
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))

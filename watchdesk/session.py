@@ -1,26 +1,29 @@
-"""The Spark session of the command line. The library itself runs in any session and changes no setting."""
+"""A session tuned for these jobs. The rest of the library runs in any session and changes no setting."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+TUNING = {
     # Split skewed joins even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few years of monthly partitions are listed faster in place than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# These shorten the many small steps of a load, and can be set only at start.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def start_session(persistent_catalog: bool) -> SparkSession:
-    """Start a session in which ``spark-submit`` and ``spark-defaults.conf`` override ``DEFAULTS``.
 
-    The persistent catalog is the cluster's Hive metastore, or without one ``metastore_db`` in the
-    working folder.
-    """
-    builder = SparkSession.builder.appName("watchdesk").config("spark.ui.enabled", "false")
-    spark = (builder.enableHiveSupport() if persistent_catalog else builder).getOrCreate()
+def start_session(builder: SparkSession.Builder) -> SparkSession:
+    """Start a session in which the builder, ``spark-submit`` and ``spark-defaults.conf`` override ``TUNING``."""
+    spark = builder.appName("watchdesk").config(map=AT_START).getOrCreate()
     given = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
+    for name, value in TUNING.items():
         spark.conf.set(name, given.get(name, value))
     return spark

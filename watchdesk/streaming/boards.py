@@ -14,7 +14,7 @@ from watchdesk.warehouse.specs import Field, TableSpec
 class HourlyCounts(LiveAggregate):
     """Events and alarm signals per hour and event category."""
 
-    name = "hourly_counts"
+    name = "counts_per_hour"
     spec = TableSpec(
         "hourly_event_counts",
         (

@@ -141,7 +141,10 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(f"watchdesk.{name}") or None
 
     def set_property(self, name: str, value: object | None) -> None:
-        """Keep a note with the table, or clear it with ``None``."""
+        """Keep a note with the table, or clear it with ``None``.
+
+        Spark hides properties that look secret, so the name must not contain ``url``, ``token`` or the like.
+        """
         text = quoted("" if value is None else value)
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('watchdesk.{name}' = {text})")
 
