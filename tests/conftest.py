@@ -48,7 +48,7 @@ def tiny_tasks(monkeypatch) -> None:
     """Make a few hundred rows take the paths meant for keys and graphs that overflow a task."""
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(sequences, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 60)
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 60)
     monkeypatch.setattr(duplicates, "CARDS_PER_TILE", 2)
 
 

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import alarm, at, card, dump_line, event, files_of, rows, write_source
-from watchdesk.jobs import incremental, load, maintenance, publish, reload
+from tests.support import (
+    alarm,
+    assert_same_rows,
+    at,
+    card,
+    dump_line,
+    event,
+    files_of,
+    rows,
+    run_sql,
+    sql_rows,
+    write_source,
+)
+from watchdesk.jobs import incremental, load, maintenance, publish, queries, reload
 from watchdesk.plans.facts import ARCHIVE_END, FIRST_YEAR
 from watchdesk.plans.star import SourceStar
 from watchdesk.runtime import small_frame
 from watchdesk.sources.files import ParquetSource
+from watchdesk.sqlfiles import statement
 from watchdesk.warehouse.specs import DIM_OBJECTS, FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS, STAR_TABLES
 from watchdesk.warehouse.table import Table
 
@@ -68,6 +83,14 @@ def test_a_missing_setting_fails_before_any_work(spark, source, warehouse):
     assert not spark.catalog.databaseExists(warehouse.database)
 
 
+def test_an_extract_without_a_column_fails_before_any_work(spark, source, warehouse):
+    (extract,) = files_of(source.table("event_data"))
+    pq.write_table(pq.read_table(extract).drop_columns("dttm"), extract)
+    with pytest.raises(ValueError, match="event_data.dttm"):
+        load.load_warehouse(source, warehouse, FIRST_YEAR, ARCHIVE_END)
+    assert not spark.catalog.databaseExists(warehouse.database)
+
+
 def test_a_stopped_load_is_repaired_by_running_it_again(source, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         stop_writing(patch, "upsert", RAW_ALARMS)
@@ -89,6 +112,8 @@ def test_a_stopped_load_is_repaired_by_running_it_again(source, warehouse, monke
     for spec in STAR_TABLES:
         assert rows(warehouse.table(spec).stored()) == rows(SourceStar(source, FIRST_YEAR, NEXT_DAY).table(spec))
 
+    versions = rows(maintenance.version_report(warehouse), "repeated_keys", "oldest_load", "newest_load")
+    assert versions == [(0, NEXT_DAY, NEXT_DAY)] * 6
     assert rows(publish.publish_dashboards(warehouse)) == rows(publish.publish_dashboards(warehouse))
 
 
@@ -157,6 +182,22 @@ def test_dumps_replace_whole_cards_and_loading_them_twice_changes_nothing(spark,
     }
 
 
+def test_dumped_cards_are_published_like_the_same_cards_in_the_card_table(spark, sample_dir, tmp_path):
+    lines = run_sql(statement("valid_dump_cards"), sample_dir).sort_by([("dumped_at", "ascending"), ("line_id", "ascending")])
+    winners = list({line["object_id_anon"]: line for line in lines.to_pylist()}.values())
+    fields = "naimobj adrobj client_id kateg_code tipobj guard_code blkhardware created_date contract_date ndog".split()
+    as_cards = [(1, no, *(line[field] for field in fields)) for no, line in enumerate(winners)]
+    lookups = {name: sql_rows(f"FROM {name}", sample_dir) for name in load.LOOKUP_SOURCES}
+    published = {row[0]: row for row in sql_rows(statement("dim_objects"), write_source(tmp_path, defobj=as_cards, **lookups))}
+
+    wanted = {row[0]: row for row in sql_rows(statement("dim_objects"), sample_dir)}
+    for no, line in enumerate(winners):
+        row = published[hashlib.sha256(f"1-{no}".encode()).hexdigest()[:8]]
+        object_id = line["object_id_anon"]
+        wanted[object_id] = (object_id, *row[1:11], line["created_date"], *row[12:14], line["dumped_at"])
+    assert_same_rows(rows(queries.reload_dim_objects(spark, sample_dir)), wanted.values())
+
+
 def test_orphan_repair_rewrites_only_months_that_change(spark, warehouse, archived_events):
     others = files_of(archived_events.stored([201701, 201702]))
     ids = small_frame(spark, rows(archived_events.read(), "object_id_anon"), "object_id_anon string")

@@ -124,6 +124,11 @@ def upsert_cards(run: Run) -> DataFrame:
     return maintenance.adopt_orphans(run.warehouse, reload.valid_dump_cards(run.tables))
 
 
+def status(run: Run) -> DataFrame:
+    """Show each table's rows, repeated keys, and oldest and newest load."""
+    return maintenance.version_report(run.warehouse)
+
+
 def summarize(run: Run) -> DataFrame:
     """Bring the daily event summary up to date."""
     return maintenance.refresh_daily_summary(run.warehouse, run.months)
@@ -200,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_new_alarms, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at")
     add(upsert_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--append-only")
     add(upsert_cards, ANY_SOURCE, *WAREHOUSE, "--strict-masks")
+    add(status, *WAREHOUSE)
     add(summarize, *WAREHOUSE, "--months")
     add(compact, *WAREHOUSE)
     add(expire, *WAREHOUSE, "--before")

@@ -11,7 +11,7 @@ from watchdesk.operators.validation import Screened
 from watchdesk.plans.star import SourceStar
 from watchdesk.privacy.masking import Masks, with_standard_masks
 from watchdesk.runtime import count_rows, require_settings, run_together, small_frame
-from watchdesk.sources.schemas import Source
+from watchdesk.sources.schemas import Source, require_columns
 from watchdesk.warehouse import specs
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import TableSpec
@@ -25,6 +25,7 @@ MAIN_SOURCES = {
     specs.RAW_ALARMS: "alarm",
     specs.FACT_ALARM_EVENTS: "alarm_event",
 }
+LOOKUP_SOURCES = ("sp_property", "sp_status", "sp_blkhard", "mess_cat")
 
 # Tables are written after those that they point to; those of one stage are written side by side.
 STAGES = (
@@ -45,6 +46,7 @@ def load_warehouse(
     the load again.
     """
     require_settings(source=source, warehouse=warehouse, first_year=first_year, loaded_at=loaded_at)
+    require_columns(source, [*MAIN_SOURCES.values(), *LOOKUP_SOURCES])
     rejected = load_star(SourceStar(source, first_year, loaded_at, masks), warehouse)
 
     frames = {(spec, "rejected"): rows for spec, rows in rejected.items() if rows is not None}

@@ -1,6 +1,6 @@
 """Upkeep of the stored warehouse: compaction, retention, orphan repair and the daily summary.
 
-Each job rewrites only the months that it changes, and returns a report with one row per month.
+Each job rewrites only the months that it changes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from watchdesk.functions.times import MONTH_KEY, local_time
 from watchdesk.operators.joins import flag_membership
 from watchdesk.runtime import materialize, small_frame, union_all
 from watchdesk.warehouse.database import Warehouse
-from watchdesk.warehouse.specs import LOADED_AT, RAW_ALARMS, RAW_EVENTS, Field, TableSpec
+from watchdesk.warehouse.specs import LOADED_AT, RAW_ALARMS, RAW_EVENTS, STAR_TABLES, Field, TableSpec
 from watchdesk.warehouse.table import Table
 
 DAILY_SUMMARY = TableSpec(
@@ -113,6 +113,26 @@ def refresh_daily_summary(warehouse: Warehouse, months: Collection[int] | None =
     return summary.read().drop(MONTH_KEY)
 
 
+def version_report(warehouse: Warehouse) -> DataFrame:
+    """Per table, what readers see: rows, keys that occur more than once, and the oldest and newest load.
+
+    Tables with different newest loads show a load that stopped. A key repeats when its row moved to another month.
+    """
+
+    def measured(spec: TableSpec) -> DataFrame:
+        per_key = warehouse.table(spec).read().groupBy(*spec.key)
+        keys = per_key.agg(F.count("*").alias("rows"), F.min(LOADED_AT).alias("old"), F.max(LOADED_AT).alias("new"))
+        return keys.agg(
+            F.lit(spec.name).alias("table_name"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("stored_rows"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+            F.min("old").alias("oldest_load"),
+            F.max("new").alias("newest_load"),
+        )
+
+    return union_all(map(measured, STAR_TABLES))
+
+
 def _measured_now(per_month: DataFrame) -> DataFrame:
     """Fix a report of one row per month before the files behind it change."""
     return small_frame(per_month.sparkSession, per_month.collect(), per_month.schema)

@@ -1,10 +1,6 @@
 -- The dump lines that a reload accepts, with their ids.
--- uses: dump_lines, typed_dump_fields
-SELECT *,
-       CASE WHEN regexp_full_match(grp, ' *[+-]?[0-9]+ *') THEN trim(grp, ' ')::BIGNUM::VARCHAR ELSE '-1' END AS group_no,
-       CASE WHEN grp IS NULL OR mdm IS NULL THEN 'unknown_id'
-            WHEN group_no IN ('0', '-0') THEN 'system_id'
-            ELSE left(sha256(group_no || '-' || mdm), 8) END AS object_id_anon
-FROM dump_lines JOIN typed_dump_fields USING (line_id)
+-- uses: dump_line_keys, typed_dump_fields
+SELECT *
+FROM dump_line_keys JOIN typed_dump_fields USING (line_id)
 WHERE unfit_numbers = 0 AND client_id IS NOT NULL AND kateg_code IS NOT NULL AND guard_code IS NOT NULL
   AND created_date IS NOT NULL

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from watchdesk.operators.joins import lookup
 from watchdesk.runtime import materialize
 
-EDGES_PER_TASK = 1_000_000
+# A task holds its edges in memory. Below the minimum, more tasks would cost more than they save.
+MIN_EDGES_PER_TASK = 100_000
+MAX_EDGES_PER_TASK = 1_000_000
 
 
 def group_by_shared_value(
@@ -49,7 +51,9 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     arcs = materialize(edges.where(F.col("src") != F.col("dst")).select(F.inline(both_ways)).distinct(), "arcs")
-    tasks = math.ceil(arcs.count() / EDGES_PER_TASK)
+    size = arcs.count()
+    fair_share = size / edges.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(size / min(max(fair_share, MIN_EDGES_PER_TASK), MAX_EDGES_PER_TASK))
     if tasks == 0:
         return arcs.toDF("node", "root")
 

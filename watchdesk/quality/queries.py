@@ -24,6 +24,11 @@ def reconcile_feed_with_archive(spark: SparkSession, source_dir: str) -> DataFra
     return source_checks.feed_against_archive(ParquetSource(spark, source_dir))
 
 
+def dump_card_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cards that appeared in or vanished from each dump."""
+    return source_checks.card_turnover(ParquetSource(spark, source_dir))
+
+
 def duplicate_object_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of cards with the same address and nearly the same name."""
     return duplicates.duplicate_cards(ParquetSource(spark, source_dir))
@@ -59,6 +64,11 @@ def dq_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_checks.late_events(archive(spark, source_dir))
 
 
+def dq_repeated_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signals of one object, second and type that are stored under several ids."""
+    return star_checks.repeated_signals(archive(spark, source_dir))
+
+
 def dq_links_against_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each alarm's recorded links beside its object's events within five minutes."""
     return star_checks.links_against_time(archive(spark, source_dir))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.functions.keys import OBJECT_ID, line_object_id
 from watchdesk.functions.times import month_key
-from watchdesk.operators.sequences import last_before
+from watchdesk.operators.sequences import last_before, with_previous
 from watchdesk.plans import dimensions, facts
-from watchdesk.runtime import union_all
+from watchdesk.runtime import materialize, union_all
+from watchdesk.sources import dumps
 from watchdesk.sources.schemas import Source
 
 LOAD_RULES = {
@@ -41,18 +43,46 @@ def schema_violations(source: Source) -> DataFrame:
 
 def event_id_gaps(source: Source) -> DataFrame:
     """Runs of ids that the archive lacks, and how many of them later extracts delivered."""
-    archived = source.table("event_data").select("eventid", F.lit(False).alias("from_feed"))
-    extracted = source.table("event_feed").select("eventid").distinct().withColumn("from_feed", F.lit(True))
-    event_id, from_feed = F.col("eventid"), F.col("from_feed")
-    ids = last_before(archived.unionByName(extracted), [], ["eventid", "from_feed"], F.when(~from_feed, event_id), "below")
-
-    # What shares one archived id below it is the feed's ids inside a gap, and the archived id that ends it.
-    in_or_after_gap = ids.where(F.when(from_feed, event_id).otherwise(event_id - 1) > F.col("below"))
-    gaps = in_or_after_gap.groupBy((F.col("below") + 1).alias("gap_start")).agg(
-        F.max(F.when(~from_feed, event_id - 1)).alias("gap_end"), F.count_if(from_feed).alias("recovered_ids")
+    landmarks = materialize(_id_landmarks(source), "id_landmarks")
+    event_id = F.col("eventid")
+    placed = last_before(landmarks, [], ["eventid"], F.when(F.col("ends_run"), event_id + 1), "gap_start")
+
+    # A gap holds the recovered ids after the end of one run, and ends where the next run starts.
+    gaps = (
+        placed.where(F.col("starts_run") | F.col("recovered"))
+        .groupBy("gap_start")
+        .agg(
+            F.max(F.when(F.col("starts_run"), event_id - 1)).alias("gap_end"),
+            F.count_if("recovered").alias("recovered_ids"),
+        )
+        .withColumn("missing_ids", F.col("gap_end") - F.col("gap_start") + 1)
+    )
+    return gaps.where(F.col("missing_ids") > 0).select("gap_start", "gap_end", "missing_ids", "recovered_ids")
+
+
+def _id_landmarks(source: Source) -> DataFrame:
+    """The ids that start or end a run of archived ids, and those below the archive's last that only the feed has.
+
+    Ids are packed into 64-bit words before the shuffle. Runs are cut at the ends of words, which only adds
+    gaps of no length.
+    """
+    archived, extracted = source.table("event_data"), source.table("event_feed")
+    extracted = extracted.where(F.col("eventid") < archived.agg(F.max("eventid")).scalar())
+    word, bit = F.shiftright("eventid", 6).alias("word"), F.expr("shiftleft(1L, int(eventid & 63))")
+    ids = union_all([archived.select(word, bit.alias("archived")), extracted.select(word, bit.alias("extracted"))])
+    words = ids.groupBy("word").agg(*(F.bit_or(name).alias(name) for name in ("archived", "extracted"))).fillna(0)
+
+    held = F.col("archived")
+    masks = {
+        "starts_run": held.bitwiseAND(F.bitwise_not(F.shiftleft(held, 1))),
+        "ends_run": held.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(held, 1))),
+        "recovered": F.col("extracted").bitwiseAND(F.bitwise_not(held)),
+    }
+    unpacked = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63)))).select(
+        (F.shiftleft("word", 6) + F.col("place")).alias("eventid"),
+        *((F.getbit(mask, "place") == 1).alias(name) for name, mask in masks.items()),
     )
-    missing = F.col("gap_end") - F.col("gap_start") + 1
-    return gaps.dropna(subset="gap_end").select("gap_start", "gap_end", missing.alias("missing_ids"), "recovered_ids")
+    return unpacked.where(" OR ".join(masks))
 
 
 def feed_against_archive(source: Source) -> DataFrame:
@@ -81,3 +111,20 @@ def feed_against_archive(source: Source) -> DataFrame:
     return newest.join(recent, "eventid", "left").select(
         F.col("eventid").alias("event_id"), "extracted_at", "versions", change.alias("change_kind")
     )
+
+
+def card_turnover(source: Source) -> DataFrame:
+    """The cards that appeared in or vanished from each dump, compared with the dump before.
+
+    Upserts keep a vanished card for ever, so this is the only place where one shows.
+    """
+    lines = dumps.good_lines(dumps.parse_lines(source.table("defobj_dump")))
+    present = materialize(lines.select(line_object_id(), "dumped_at").distinct(), "dumped_cards")
+    times = materialize(present.select("dumped_at").distinct(), "dump_times")
+    successions = with_previous(times, [], ["dumped_at"], ["dumped_at"]).dropna()
+
+    now = present.join(successions, "dumped_at").withColumn("change_kind", F.lit("appeared"))
+    before = present.withColumnRenamed("dumped_at", "previous_dumped_at").join(successions, "previous_dumped_at")
+    sightings = now.unionByName(before.withColumn("change_kind", F.lit("vanished"))).groupBy(OBJECT_ID, "dumped_at")
+    counted = sightings.agg(F.max("change_kind").alias("change_kind"), F.count("*").alias("dumps"))
+    return counted.where(F.col("dumps") == 1).drop("dumps")

@@ -124,6 +124,13 @@ def late_events(star: Star, tolerance_seconds: int = 60) -> DataFrame:
     return stepped.where(F.col("seconds_back") > tolerance_seconds)
 
 
+def repeated_signals(star: Star) -> DataFrame:
+    """Signals stored more than once under different ids, which every count of events takes for several."""
+    signals = star.object_events().groupBy(OBJECT_ID, "dttm", "mess_low")
+    counted = signals.agg(F.min("event_id").alias("first_event_id"), F.count("*").alias("copies"))
+    return counted.where(F.col("copies") > 1)
+
+
 def links_against_time(star: Star, within_seconds: int = 300) -> DataFrame:
     """Per alarm: its linked events, its object's events close in time, and those that are both.
 

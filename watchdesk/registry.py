@@ -12,7 +12,7 @@ from watchdesk.mining import groups, patterns, sketches
 from watchdesk.plans.star import Star
 from watchdesk.privacy import audits
 from watchdesk.quality import star_checks
-from watchdesk.reports import alarms, desk, events, objects
+from watchdesk.reports import alarms, desk, events, objects, states
 from watchdesk.streaming.alerts import EventBursts, GroupOutages
 from watchdesk.streaming.boards import HourlyCounts, ObjectStates
 from watchdesk.streaming.ingest import ArrivingEvents, ExtractedEvents
@@ -30,7 +30,8 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "events_enriched": events.enriched,
     "event_alarm_conversion": events.alarm_conversion,
     "event_volume_rollup": events.volume_rollup,
-    "outage_intervals": events.outages,
+    "outage_intervals": states.outages,
+    "monthly_service_time": states.monthly_service_time,
     "object_day_anomalies": events.day_anomalies,
     "alarms_enriched": alarms.enriched,
     "alarm_outcomes": alarms.outcomes,
@@ -53,6 +54,7 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "dq_dangling_references": star_checks.dangling_references,
     "dq_alarm_time_order": star_checks.alarm_time_order,
     "dq_late_events": star_checks.late_events,
+    "dq_repeated_signals": star_checks.repeated_signals,
     "dq_links_against_time": star_checks.links_against_time,
     "audit_mask_leaks": audits.mask_leaks,
     "audit_anonymity_groups": audits.anonymity_groups,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchdesk.plans.star import archive
-from watchdesk.reports import alarms, desk, events, objects
+from watchdesk.reports import alarms, desk, events, objects, states
 
 
 def events_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def event_volume_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outage_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Radio link and mains outages of each object."""
-    return events.outages(archive(spark, source_dir))
+    return states.outages(archive(spark, source_dir))
 
 
 def object_day_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def object_day_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.day_anomalies(archive(spark, source_dir))
 
 
+def monthly_service_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seconds of each month for which an object was armed, without radio link and without mains."""
+    return states.monthly_service_time(archive(spark, source_dir))
+
+
 def alarms_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every alarm with its masked object, outcome, handling time and first signal."""
     return alarms.enriched(archive(spark, source_dir))

@@ -25,6 +25,10 @@ class ParquetSource:
         """The table as it is now."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def found_columns(self, name: str) -> list[str]:
+        """The columns of one of the table's files."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, ``files_per_batch`` at a time if that is set."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -1,10 +1,15 @@
-"""Declared schemas of the source tables. Nothing is inferred, so a changed extract fails at once."""
+"""Declared schemas of the source tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from watchdesk.runtime import run_together
 
 _EVENT = "eventid bigint, dttm timestamp_ntz, grp bigint, mdm bigint, messlow bigint"
 
@@ -42,3 +47,19 @@ class Source(Protocol):
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
+
+    def found_columns(self, name: str) -> list[str]:
+        """The columns that the table really has."""
+
+
+def require_columns(source: Source, tables: Sequence[str]) -> None:
+    """Fail if a table is absent or lacks a declared column, which a Parquet scan would read as nulls."""
+    found = run_together(source.spark, [partial(source.found_columns, name) for name in tables])
+    missing = [
+        f"{name}.{column}"
+        for name, columns in zip(tables, found, strict=True)
+        for column in StructType.fromDDL(SCHEMAS[name]).names
+        if column not in map(str.lower, columns)
+    ]
+    if missing:
+        raise ValueError(f"the source lacks the columns {', '.join(missing)}")

@@ -32,8 +32,10 @@ class _EventLoad(LiveTable):
     def _screened(self) -> Screened:
         return facts.events(self.source.stream(self.source_table), self.first_year, self.loaded_at())
 
-    def _flagged(self, events: DataFrame) -> DataFrame:
-        return facts.with_object_ref(events.drop(DELIVERY), dimensions.card_ids(self.source))
+    def _store(self, events: DataFrame) -> None:
+        """Another job, or a stopped attempt of this one, may have stored the same events already."""
+        write = self.table.append if self.table.months() else self.table.insert
+        write(facts.with_object_ref(events.drop(DELIVERY), dimensions.card_ids(self.source)))
 
 
 class ArrivingEvents(_EventLoad):
@@ -46,8 +48,7 @@ class ArrivingEvents(_EventLoad):
         return floor_time(F.localtimestamp())
 
     def merge(self, arrivals: Arrivals) -> None:
-        write = self.table.append if arrivals.resumed else self.table.insert
-        write(self._flagged(arrivals.new("events")))
+        self._store(arrivals.new("events"))
 
 
 class ExtractedEvents(_EventLoad):
@@ -63,6 +64,4 @@ class ExtractedEvents(_EventLoad):
         return F.col("extracted_at")
 
     def merge(self, arrivals: Arrivals) -> None:
-        newest = self._flagged(latest(arrivals.new("events"), RAW_EVENTS.row_identity, [LOADED_AT]))
-        write = self.table.append if self.table.months() else self.table.insert
-        write(newest)
+        self._store(latest(arrivals.new("events"), RAW_EVENTS.row_identity, [LOADED_AT]))
