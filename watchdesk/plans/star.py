@@ -37,9 +37,10 @@ class Star(ABC):
         """All events; ``has_object_ref`` may be absent."""
         return self.table(specs.RAW_EVENTS)
 
-    def object_events(self) -> DataFrame:
-        """``events`` of single objects, without those of the desk itself or of no known sender."""
-        return self.events().where(~is_sentinel(F.col(OBJECT_ID)))
+    def object_events(self, codes: list[int] | None = None) -> DataFrame:
+        """``events`` of single objects, not of the desk itself or an unknown sender; all, or those with some codes."""
+        events = self.events().where(~is_sentinel(F.col(OBJECT_ID)))
+        return events if codes is None else events.where(F.col("mess_low").isin(codes))
 
     def orphan_events(self) -> DataFrame:
         """``object_events`` whose object has no card."""
@@ -152,8 +153,9 @@ class SourceStar(Star):
     def events(self) -> DataFrame:
         return self._events_of(self.source.table("event_data"))
 
-    def object_events(self) -> DataFrame:
-        return self._events_of(self.source.table("event_data").where(has_object_key()))
+    def object_events(self, codes: list[int] | None = None) -> DataFrame:
+        signals = self.source.table("event_data").where(has_object_key())
+        return self._events_of(signals if codes is None else signals.where(F.col("messlow").isin(codes)))
 
     def orphan_events(self) -> DataFrame:
         """Events whose very key has a card are dropped before they are hashed."""

@@ -81,8 +81,7 @@ def _state_signals(star: Star, states: dict[str, tuple[str, str]]) -> DataFrame:
     codes = star.codes_worded(*(wording for pair in states.values() for wording in pair))
     about = {state: codes[begin] + codes[end] for state, (begin, end) in states.items()}
     code = F.col("mess_low")
-    chosen = star.object_events().where(code.isin([one for several in about.values() for one in several]))
-    return chosen.select(
+    return star.object_events([one for several in about.values() for one in several]).select(
         OBJECT_ID,
         F.coalesce(*(F.when(code.isin(several), state) for state, several in about.items())).alias("state"),
         "dttm",
