@@ -19,6 +19,8 @@ PLAIN_KEYS = [(group, cell) for group in (-1, 1, 2) for cell in range(1, 17)]
 ANCHORS = ["2017-01-01", "2017-02-01", "2018-01-01", "2018-11-15 12:00", "2019-03-31 02:30", "2019-07-01", "2019-12-02"]
 OFFSETS = [-601, -600, -300.5, -300, -61, -1, -0.001, 0, 0, 0.999, 1, 60, 299, 300, 301, 600, 86400, 86401]
 
+ODD_TYPES = [(11, "Канал потерян", 400, "*"), (12, "Объект взят", None, " *"), (13, None, 9, "*"), (999, "?", 1, "*")]
+
 NAMES = [
     *(None, "", " \t", "Петров А.Б.", "Петров\xa0А. Б.", "петров а.б.", "Петрова А.В.", "А.Б. Петров"),
     *("ИП Юдин", "Магазин Юдин В.Г.", " ООО Зюйд\r\n", "ООО Зюд", "ООО Норд", "Типография", "Я"),
@@ -65,7 +67,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     event_ids = draw.sample(range(-20, 1500), 1200)
     events = [(event_id, *signal()) for event_id in event_ids]
-    events += [(2000 + cell, at("2018-01-01") + timedelta(seconds=40 * cell - 90), 1, cell, LINK_LOSS) for cell in range(9)]
+    jamming = at("2017-12-31 23:58:30")
+    events += [(2000 + cell, jamming + timedelta(seconds=40 * cell), 1, cell, LINK_LOSS) for cell in range(9)]
 
     def incident(alarm_id):
         created = moment()
@@ -93,10 +96,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         fields[9] = rarely(pick(["2015-01-01", "2019-03-31 02:30:00", " 29.02.2016"]), "29.02.2015", "0000-00-00", "?")
         dumped_at = pick(["2020-02-01", "2020-03-01", "2020-04-01"])
         lines.append(dump_line(line_id, dumped_at, fields, pick(["WIN1251", "UTF8", None])))
-    broken = [(None, None), ("UTF8", b""), ("WIN1251", b"\x98" + b"|" * 11), (None, b"\xff" + b"|" * 11), (None, b"1|2")]
+    bars = b"|" * 11
+    broken = [(None, None), ("UTF8", b""), ("WIN1251", b"\x98" + bars), (None, b"\xff" + bars), (None, b"1|2")]
     lines += [(line_id, at("2020-02-01"), *line) for line_id, line in enumerate(broken, 500)]
 
-    odd_types = [(11, "Канал потерян", 400, "*"), (12, "Объект взят", None, " *"), (13, None, 9, "*"), (999, "?", 1, "*")]
     return {
         "defobj": cards,
         "event_data": events,
@@ -104,5 +107,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "alarm_event": links + links[:30],
         "event_feed": feed + feed[:30],
         "defobj_dump": lines,
-        "mess": LOOKUPS["mess"] + odd_types,
+        "mess": LOOKUPS["mess"] + ODD_TYPES,
     }

@@ -139,7 +139,8 @@ def assert_same_rows(got: Iterable[tuple], wanted: Iterable[tuple]) -> None:
         return Counter(tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row) for row in records)
 
     got, wanted = bag(got), bag(wanted)
-    assert {"unexpected": list(got - wanted)[:5], "missing": list(wanted - got)[:5]} == {"unexpected": [], "missing": []}
+    unexpected, missing = list(got - wanted), list(wanted - got)
+    assert not (unexpected or missing), f"unexpected: {unexpected[:5]}, missing: {missing[:5]}"
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -98,7 +98,8 @@ def test_any_other_charset_means_strict_utf8(spark):
     # The cut, overlong and surrogate sequences are corrupted on purpose.
     cases = {("я".encode(), charset): "я" for charset in ("UTF8", None, "win1251")}
     cases |= {(raw, None): None for raw in (b"\xd1", b"\xc0\xaf", b"\xed\xa0\x80")}
-    assert evaluate(spark, charsets.decode(F.col("raw"), F.col("charset")), "raw binary, charset string", cases) == cases
+    decoded = charsets.decode(F.col("raw"), F.col("charset"))
+    assert evaluate(spark, decoded, "raw binary, charset string", cases) == cases
 
 
 @pytest.mark.parametrize("step, cut", [(1, {"microsecond": 0}), (3600, {"minute": 0, "second": 0, "microsecond": 0})])

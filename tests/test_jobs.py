@@ -135,6 +135,9 @@ def test_an_event_load_that_stored_only_its_highest_id_resumes_from_the_old_mark
     assert rows(archived_events.read(), "event_id", "mess_low") == [(2, 0), (3, 0), (4, 0), (7, 0), (8, 0)]
     assert archive_files < files_of(archived_events.stored())
 
+    archived_events.drop_months([202001])
+    assert rows(incremental.load_new_events(source, warehouse, FIRST_YEAR, NEXT_DAY), "event_id") == [(7,), (8,)]
+
 
 def test_an_empty_table_takes_the_whole_feed(source, warehouse):
     assert rows(incremental.load_new_events(source, warehouse, FIRST_YEAR, NEXT_DAY), "event_id") == [(3,), (7,), (8,)]
@@ -145,10 +148,12 @@ def test_a_stop_between_alarms_and_links_loses_and_doubles_nothing(source, wareh
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         stop_writing(patch, "insert", stopped_table)
         incremental.load_new_alarms(source, warehouse, FIRST_YEAR, ARCHIVE_END)
-    assert rows(incremental.load_new_alarms(source, warehouse, FIRST_YEAR, ARCHIVE_END), "alarm_id", "links") == [(10, 1)]
+    added = incremental.load_new_alarms(source, warehouse, FIRST_YEAR, ARCHIVE_END)
+    assert rows(added, "alarm_id", "links") == [(10, 1)]
 
     assert incremental.load_new_alarms(source, warehouse, FIRST_YEAR, NEXT_DAY).isEmpty()
-    assert rows(warehouse.table(FACT_ALARM_EVENTS).read()) == [(*link, ARCHIVE_END) for link in [(1, 9), (2, 10), (77, 13)]]
+    links = rows(warehouse.table(FACT_ALARM_EVENTS).read())
+    assert links == [(1, 9, ARCHIVE_END), (2, 10, ARCHIVE_END), (77, 13, ARCHIVE_END)]
     assert rows(warehouse.table(RAW_ALARMS).read(), "alarm_id", "loaded_at") == [(10, ARCHIVE_END)]
 
 
@@ -183,12 +188,13 @@ def test_dumps_replace_whole_cards_and_loading_them_twice_changes_nothing(spark,
 
 
 def test_dumped_cards_are_published_like_the_same_cards_in_the_card_table(spark, sample_dir, tmp_path):
-    lines = run_sql(statement("valid_dump_cards"), sample_dir).sort_by([("dumped_at", "ascending"), ("line_id", "ascending")])
+    lines = run_sql(statement("valid_dump_cards") + " ORDER BY dumped_at, line_id", sample_dir)
     winners = list({line["object_id_anon"]: line for line in lines.to_pylist()}.values())
     fields = "naimobj adrobj client_id kateg_code tipobj guard_code blkhardware created_date contract_date ndog".split()
     as_cards = [(1, no, *(line[field] for field in fields)) for no, line in enumerate(winners)]
     lookups = {name: sql_rows(f"FROM {name}", sample_dir) for name in load.LOOKUP_SOURCES}
-    published = {row[0]: row for row in sql_rows(statement("dim_objects"), write_source(tmp_path, defobj=as_cards, **lookups))}
+    cards_dir = write_source(tmp_path, defobj=as_cards, **lookups)
+    published = {row[0]: row for row in sql_rows(statement("dim_objects"), cards_dir)}
 
     wanted = {row[0]: row for row in sql_rows(statement("dim_objects"), sample_dir)}
     for no, line in enumerate(winners):

@@ -111,6 +111,7 @@ def test_strict_addresses(spark):
         ("г.Энск, улица 8 Марта", SHOP): "г. Энск, ***",
         ("г.Энск, ул.Ленина 5", None): "г. Энск, ***",
         ("г.Энск Ленина 5 кв.3", FLAT): "г. Энск, ***",
+        ("с.Энское рынок «Юг», 3", FLAT): "с. Энское, ***",
         ("Ленина 5 кв.3", FLAT): "***, ***",
         ("ул.Ленина, 5", FLAT): "***, ***",
         ("ул.Ленина, 5", SHOP): "***, ул. Ленина",

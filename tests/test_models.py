@@ -71,16 +71,15 @@ def test_traits_do_not_depend_on_how_alarms_were_handled(spark, awkward_dir, tmp
 )
 def test_little_or_no_training_data_gives_one_answer_for_all(spark, tmp_path, query, untrained, one_sided):
     later = [alarm(8, "2019-01-01", (None, None), seconds=-5, result=None), alarm(9, "2019-06-01 12:00")]
-    earlier = [alarm(no, f"2018-01-01 {hour}:00", sent=at("2018-01-02"), result=-3) for no, hour in enumerate(["01", "12"])]
+    earlier = [alarm(no, f"2018-01-01 {no:02}:00", sent=at("2018-01-02"), result=-3) for no in (1, 12)]
     for name, alarms, answer in (("none", later, untrained), ("alike", earlier + later, one_sided)):
         scored = query(spark, write_source(tmp_path / name, alarm=alarms))
         assert rows(scored, "alarm_id", scored.columns[-1]) == [(8, answer), (9, answer)]
 
 
 def test_clusters_halve_the_spread_and_distances_are_to_their_means(spark, sample_dir, tmp_path):
-    events = run_sql(
-        f"SELECT object_id_anon, category FROM ({statement('object_events')}) LEFT JOIN mess ON messlow = mess_low", sample_dir
-    ).to_pandas()
+    sql = f"SELECT object_id_anon, category FROM ({statement('object_events')}) LEFT JOIN mess ON messlow = mess_low"
+    events = run_sql(sql, sample_dir).to_pandas()
     counts = events.groupby(["object_id_anon", "category"], dropna=False).size().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -121,5 +120,6 @@ def test_the_forecast_beats_the_long_run_mean(spark):
 def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tables["event_data"] += [event(5000 + no, f"2019-12-{4 + no % 28:02}") for no in range(500)]
-    plain, flooded = (queries.forecast_daily_events(spark, folder) for folder in (awkward_dir, write_source(tmp_path, **tables)))
+    plain = queries.forecast_daily_events(spark, awkward_dir)
+    flooded = queries.forecast_daily_events(spark, write_source(tmp_path, **tables))
     assert_same_rows(rows(flooded.drop("events")), rows(plain.drop("events")))

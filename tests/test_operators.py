@@ -31,7 +31,8 @@ def test_screening_puts_each_row_on_one_side_with_all_its_reasons(spark):
 def test_membership_flag_neither_loses_nor_doubles_rows(spark):
     facts = small_frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")
     members = small_frame(spark, [("a",), ("a",), (None,)], "key string")
-    assert rows(flag_membership(facts, members, "key", "known")) == [(None, False), ("a", True), ("a", True), ("b", False)]
+    flagged = flag_membership(facts, members, "key", "known")
+    assert rows(flagged) == [(None, False), ("a", True), ("a", True), ("b", False)]
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, set_conf):
@@ -43,7 +44,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, set_conf)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    facts = spark.range(40_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    facts = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
     flagged = flag_membership(facts, spark.range(100).toDF("key"), "key", "known")
     assert "skew=true" in executed_plan(flagged.groupBy("key").agg(F.sum("id"), F.max("known")))
 
@@ -51,9 +52,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, set_conf)
 @pytest.fixture
 def sequence_rows():
     """Half the rows have one key, and most of those the same time."""
-    draw = random.Random(1)
+    pick = random.Random(1).choice
     keys = ["hot"] * 10 + list("abcdefghij")
-    return [(draw.choice(keys), draw.choice([5, 5, 5, no % 9]), no, draw.choice([None] * 20 + [no])) for no in range(600)]
+    return [(pick(keys), pick([5, 5, 5, no % 9]), no, pick([None] * 20 + [no])) for no in range(600)]
 
 
 @pytest.mark.parametrize("key", [["key"], []])

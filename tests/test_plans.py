@@ -59,7 +59,8 @@ def test_a_key_is_hashed_once(spark, awkward_dir, query):
 
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job_")
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

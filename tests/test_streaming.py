@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -51,7 +52,8 @@ def test_shuffled_files_and_a_stop_give_the_batch_result(spark, warehouse, tmp_p
     source_dir = write_source(tmp_path, **(tables | {name: tables[name][0::4] for name in STREAMED}))
 
     def restart():
-        return job(ParquetSource(spark, source_dir, files_per_batch=1), Warehouse(spark, warehouse.database, warehouse.location))
+        source = ParquetSource(spark, source_dir, files_per_batch=1)
+        return job(source, Warehouse(spark, warehouse.database, warehouse.location))
 
     def arrive(quarter):
         for name in STREAMED:
@@ -87,7 +89,8 @@ def test_a_late_event_joins_runs_across_months_even_after_a_stop_between_the_mon
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(spark, "sql", fail_on_february)
         job.catch_up()
-    assert rows(job.catch_up(), "started_at", "ended_at", "events") == [(at("2019-01-31 23:50"), at("2019-02-01 00:05"), 10)]
+    bursts = rows(job.catch_up(), "started_at", "ended_at", "events")
+    assert bursts == [(at("2019-01-31 23:50"), at("2019-02-01 00:05"), 10)]
 
 
 def test_each_file_is_loaded_and_quarantined_once_however_old_it_looks(spark, warehouse, tmp_path):
@@ -100,3 +103,4 @@ def test_each_file_is_loaded_and_quarantined_once_however_old_it_looks(spark, wa
     threading.Timer(3, stop.set).start()
     assert rows(job.follow(0.1, stop), "event_id") == [(1,), (4,)]
     assert rows(warehouse.quarantined("streamed_event_data"), "eventid", "broken_rule") == [(2, "messlow is missing")]
+    assert not list(Path(warehouse.location.removeprefix("file:"), "streams").rglob("*.parquet"))

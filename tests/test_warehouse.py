@@ -20,9 +20,8 @@ JANUARY, FEBRUARY, MARCH = "2019-01-10", "2019-02-10", "2019-03-10"
 def delivery(spark, *versions):
     """Events from ``(id, time, code, day of loading)``."""
     records = [(no, "a", at(moment), code, datetime(2020, 1, day)) for no, moment, code, day in versions]
-    return small_frame(
-        spark, records, "event_id bigint, object_id_anon string, dttm timestamp_ntz, mess_low int, loaded_at timestamp_ntz"
-    )
+    schema = "event_id bigint, object_id_anon string, dttm timestamp_ntz, mess_low int, loaded_at timestamp_ntz"
+    return small_frame(spark, records, schema)
 
 
 def seen(table):
@@ -63,7 +62,8 @@ def test_the_newest_version_wins_within_its_month_and_the_later_delivery_on_a_ti
     older, tie, moved, new = (3, FEBRUARY, 1, 1), (4, FEBRUARY, 1, 2), (1, MARCH, 1, 3), (5, FEBRUARY, 1, 1)
     for _ in range(2):
         assert getattr(events, write)(delivery(spark, older, tie, moved, new)) == {201902, 201903}
-    assert seen(events) == [(201901, 1, 0), (201901, 2, 0), (201902, 3, 0), (201902, 4, 1), (201902, 5, 1), (201903, 1, 1)]
+    february = [(201902, 3, 0), (201902, 4, 1), (201902, 5, 1)]
+    assert seen(events) == [(201901, 1, 0), (201901, 2, 0), *february, (201903, 1, 1)]
     assert files_of(events.stored([201901])) == january
 
 
@@ -75,7 +75,8 @@ def test_compaction_leaves_only_current_rows_in_key_order(spark, events):
     assert events.compact() == {201901}
     assert rows(events.stored(), "month_key", "event_id", "mess_low") == before
     assert not any(file.exists() for file in old_files)
-    assert [pq.ParquetFile(file).read()["event_id"].to_pylist() for file in files_of(events.stored([201901]))] == [[0, 1, 2]]
+    (new_file,) = files_of(events.stored([201901]))
+    assert pq.ParquetFile(new_file).read()["event_id"].to_pylist() == [0, 1, 2]
     assert "Exchange" not in executed_plan(events.read())
     assert events.compact() == set()
 

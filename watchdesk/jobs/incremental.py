@@ -24,6 +24,7 @@ from watchdesk.warehouse.specs import FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS
 from watchdesk.warehouse.table import Table
 
 OPEN_MARK_PROPERTY = "open_mark"
+LAST_MARK_PROPERTY = "last_mark"
 _NOTHING_STORED = "none"
 
 
@@ -53,12 +54,23 @@ def held_mark(table: Table) -> Iterator[Mark]:
     if noted := table.get_property(OPEN_MARK_PROPERTY):
         mark = Mark(None if noted == _NOTHING_STORED else int(noted), resumed=True)
     else:
-        mark = Mark(table.stored().agg(F.max(*table.spec.key)).first()[0], resumed=False)
+        mark = Mark(_greatest_id(table), resumed=False)
         table.set_property(OPEN_MARK_PROPERTY, _NOTHING_STORED if mark.greatest_id is None else mark.greatest_id)
     yield mark
+    table.set_property(LAST_MARK_PROPERTY, mark.greatest_id)
     table.set_property(OPEN_MARK_PROPERTY, None)
 
 
+def _greatest_id(table: Table) -> int | None:
+    """Look from the last load's mark on first, which skips all older files by their statistics."""
+    key = F.col(*table.spec.key)
+    if last_mark := table.get_property(LAST_MARK_PROPERTY):
+        (recent,) = table.stored().where(key >= int(last_mark)).agg(F.max(key)).first()
+        if recent is not None:
+            return recent
+    return table.stored().agg(F.max(key)).first()[0]
+
+
 def load_new_events(source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime) -> DataFrame:
     """Append the feed's events beyond the mark, each in its latest extracted version, and return them."""
     table = warehouse.create_table(RAW_EVENTS)

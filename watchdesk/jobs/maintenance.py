@@ -89,7 +89,8 @@ def adopt_orphans(warehouse: Warehouse, card_ids: DataFrame) -> DataFrame:
         table.replace(events.withColumn("has_object_ref", ~orphan | F.col("has_card")).drop("has_card"))
 
     after = table.read().groupBy(MONTH_KEY).agg(F.count("*").alias("events"), F.count_if(orphan).alias("orphans_after"))
-    return before.join(after, MONTH_KEY).select(MONTH_KEY, "events", "orphans_before", "orphans_after", "adopted_objects")
+    report = before.join(after, MONTH_KEY)
+    return report.select(MONTH_KEY, "events", "orphans_before", "orphans_after", "adopted_objects")
 
 
 def refresh_daily_summary(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:

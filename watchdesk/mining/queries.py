@@ -32,7 +32,8 @@ def alarm_precursor_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate reporting objects per day and over the trailing 30 days."""
-    return sketches.active_objects(sketches.store_daily_sketches(archive(spark, source_dir), Warehouse.in_scratch(spark)))
+    daily = sketches.store_daily_sketches(archive(spark, source_dir), Warehouse.in_scratch(spark))
+    return sketches.active_objects(daily)
 
 
 def approx_signal_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

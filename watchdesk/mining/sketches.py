@@ -27,7 +27,8 @@ TRACKED_SENDERS = 10_000
 def store_daily_sketches(star: Star, warehouse: Warehouse) -> DataFrame:
     """Store each day's event count and a sketch of its reporting objects, and return that table."""
     per_day = star.object_events().groupBy(F.col("dttm").cast("date").alias("event_day"))
-    sketches = per_day.agg(F.count("*").alias("events"), F.hll_sketch_agg(OBJECT_ID, SKETCH_REGISTER_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg(OBJECT_ID, SKETCH_REGISTER_BITS)
+    sketches = per_day.agg(F.count("*").alias("events"), sketch.alias("sketch"))
     table = warehouse.create_table(TableSpec.like("daily_object_sketches", sketches))
     table.replace(sketches)
     return table.read()

@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchdesk.runtime import full_width
+
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
@@ -81,7 +83,7 @@ def _accumulate(rows: DataFrame, key: list[str], order: list[str], name: str, ho
         return rows.withColumn(name, so_far(key, order))
 
     slice_key = [*key, "_slice"]
-    # One row per slice of a hot key, so at most ``_most_slices`` rows.
+    # One row per slice of a hot key, so a few per partition of the session.
     carried = (
         sliced.where(F.col("_fences").isNotNull())
         .groupBy(*slice_key)
@@ -97,16 +99,11 @@ def _accumulate(rows: DataFrame, key: list[str], order: list[str], name: str, ho
     )
 
 
-def _most_slices(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return SLICES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _slice_hot_keys(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame | None:
     """Add ``_fences`` (null for ordinary keys) and ``_slice``; ``None`` if no key fills two slices."""
     spark = rows.sparkSession
     total = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS, total // _most_slices(spark))
+    slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * full_width(spark)))
     if total < 2 * slice_rows:
         return None
 

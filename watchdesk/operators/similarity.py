@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.runtime import spread
+
 MAX_EDITS = 2
 PIECES = 8
 
@@ -32,6 +34,7 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
 
     ``texts`` must hold each text of a block once.
     """
+    texts = spread(texts, block, text)
     longer = _signatures(texts, block, text, [(0, 0)]).withColumnRenamed(text, "text_a")
     shorter = _signatures(texts, block, text, _ALIGNMENTS).withColumnRenamed(text, "text_b")
     one_way = (F.length("text_a") > F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
@@ -64,4 +67,4 @@ def _signatures(texts: DataFrame, block: str, text: str, alignments: list[tuple[
 
 
 def _each(pairs: list[tuple[int, int]]) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(left), F.lit(right)) for left, right in pairs)))
+    return F.inline(F.expr(f"array({', '.join(f'struct{pair}' for pair in pairs)})"))

@@ -47,7 +47,9 @@ def rows_per_key(source: Source) -> DataFrame:
 
 
 def _keyed_rows(source: Source) -> DataFrame:
-    return union_all(source.table(name).select(F.lit(name).alias("source_table"), "grp", "mdm") for name in KEYED_TABLES)
+    return union_all(
+        source.table(name).select(F.lit(name).alias("source_table"), "grp", "mdm") for name in KEYED_TABLES
+    )
 
 
 def _copy_with_key(source: Source, output_dir: str, key: Column) -> None:

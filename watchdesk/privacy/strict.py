@@ -37,7 +37,7 @@ _THREE_CAPITALIZED_WORDS = rf"{_START}(?:\p{{Lu}}[\p{{L}}-]++ ){{2}}\p{{Lu}}"
 
 _SETTLEMENT_KIND = any_of((*SETTLEMENT_WORDS, "пос", "ст", "г", "д", "п", "с", "х"))
 _STREET_KIND = any_of((*STREET_WORDS, *addresses.STREET_MARKERS))
-_FROM_FIRST_NUMBER = r"""[\p{N}№()"'«»/\;:].*"""
+_FROM_FIRST_DETAIL = r"""[\p{N}№()"'«»/\;:].*"""
 
 
 def with_strict_masks(cards: DataFrame) -> DataFrame:
@@ -77,14 +77,14 @@ def _address_halves(address: Column) -> Column:
 
 
 def _settlement(halves: Column) -> Column:
-    """The left half. If a number is in it, so is a street, and only ``<kind> <word>`` can be trusted."""
+    """The left half. If it holds a number or a quoted name, only ``<kind> <word>`` can be trusted."""
     left = F.trim(F.get(halves, 0))
     opening = F.regexp_extract(left, rf"(?iu)\A{_SETTLEMENT_KIND}\.? [\p{{L}}-]+", 0)
-    trusted = F.when(left.rlike(r"\p{N}"), opening).otherwise(left)
+    trusted = F.when(left.rlike(_FROM_FIRST_DETAIL), opening).otherwise(left)
     return F.when(trusted == "", addresses.HIDDEN).otherwise(trusted)
 
 
 def _street(halves: Column) -> Column:
     segment = F.substring_index(F.trim(F.get(halves, 1)), ",", 1)
-    name = F.rtrim(F.regexp_replace(segment, _FROM_FIRST_NUMBER, ""), F.lit(". "))
+    name = F.rtrim(F.regexp_replace(segment, _FROM_FIRST_DETAIL, ""), F.lit(". "))
     return F.regexp_replace(name, rf"(?iu)(?:\A| ){any_of(NUMBER_WORDS)}\z|\A{_STREET_KIND}\z", "")

@@ -9,7 +9,7 @@ from watchdesk.functions import addresses
 from watchdesk.functions.text import strip
 from watchdesk.operators.joins import lookup
 from watchdesk.operators.similarity import near_pairs
-from watchdesk.runtime import materialize
+from watchdesk.runtime import materialize, spread
 from watchdesk.sources.schemas import Source
 
 CARDS_PER_TILE = 500
@@ -19,7 +19,7 @@ def duplicate_cards(source: Source) -> DataFrame:
     """Pairs of cards with the same numbered address and names at most two edits apart, ignoring case.
 
     Names are compared once per spelling, not once per card, and only with likely partners. Cards are
-    paired only after their spellings have matched, so every pair formed is a row of the result.
+    paired only after their spellings have matched.
     """
     cards = source.table("defobj").where(F.col("adrobj").rlike("[0-9]"))
     spelled = cards.select(
@@ -48,12 +48,13 @@ def duplicate_cards(source: Source) -> DataFrame:
 
 
 def _card_pairs(matched: DataFrame, spelled: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Expand matched spellings into their cards. A spelling with many copies is cut into tiles, a task's worth each."""
-    tiles = spellings.select("address", F.col("name").alias("text_a"), F.ceil(F.col("copies") / CARDS_PER_TILE).alias("tiles"))
-    side_a = lookup(spelled.toDF("card_a", "address", "text_a"), tiles, ["address", "text_a"], "inner")
-    side_b = matched.join(tiles, ["address", "text_a"]).join(spelled.toDF("card_b", "address", "text_b"), ["address", "text_b"])
-    own_tile = F.pmod(F.xxhash64("card_a"), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    return side_a.withColumn("tile", own_tile).join(
-        side_b.withColumn("tile", every_tile).hint("merge"), ["address", "text_a", "tile"]
-    )
+    """Expand matched spellings into their cards. Many copies of one spelling are cut into tiles for separate tasks."""
+    spelling_a, spelling_b = ["address", "text_a"], ["address", "text_b"]
+    tiles = spellings.select("address", "name", F.ceil(F.col("copies") / CARDS_PER_TILE)).toDF(*spelling_a, "tiles")
+    side_a = lookup(spelled.toDF("card_a", *spelling_a), tiles, spelling_a, "inner")
+    side_b = matched.join(tiles, spelling_a).join(spelled.toDF("card_b", *spelling_b), spelling_b)
+
+    in_own_tile = side_a.withColumn("tile", F.pmod(F.xxhash64("card_a"), F.col("tiles")))
+    in_every_tile = side_b.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tile = [*spelling_a, "tile"]
+    return spread(in_own_tile, *tile).join(spread(in_every_tile, *tile).hint("merge"), tile)

@@ -74,13 +74,13 @@ def repeats(star: Star, within_seconds: int = DAY_SECONDS) -> DataFrame:
 
 def guard_state(star: Star) -> DataFrame:
     """Whether each alarm's object was armed, by its last arming or disarming signal up to that second."""
-    switches = star.object_events().withColumn("state", star.guard_state()).where(F.col("state").isNotNull())
-    # Alarms and switches share one timeline per object, in which a switch precedes an alarm of the same second.
-    timeline = switches.select(OBJECT_ID, "dttm", F.lit(False).alias("is_alarm"), F.col("event_id").alias("id"), "state")
+    states = star.object_events().withColumn("state", star.guard_state()).dropna(subset="state")
+    switches = states.select(OBJECT_ID, "dttm", F.lit(False).alias("is_alarm"), F.col("event_id").alias("id"), "state")
     alarms = star.object_alarms().select(
         OBJECT_ID, F.col("created").alias("dttm"), F.lit(True).alias("is_alarm"), F.col("alarm_id").alias("id")
     )
-    timeline = timeline.unionByName(alarms, allowMissingColumns=True)
+    # Alarms and switches share one timeline per object, in which a switch precedes an alarm of the same second.
+    timeline = switches.unionByName(alarms, allowMissingColumns=True)
     switch = F.when(~F.col("is_alarm"), F.struct("state", "id", "dttm"))
     return (
         last_before(timeline, [OBJECT_ID], ["dttm", "is_alarm", "id"], switch, "switch")

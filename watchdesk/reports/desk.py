@@ -50,8 +50,8 @@ def response_times(star: Star) -> DataFrame:
 def load_by_hour(star: Star) -> DataFrame:
     """Alarms and dispatches in each of the week's 168 hours; Monday is weekday 1."""
     alarms = star.alarms()
-    hour_of_week = (F.weekday("created") * 24 + F.hour("created")).alias("id")
-    counts = alarms.groupBy(hour_of_week).agg(F.count("*").alias("alarms"), F.count("dispatched_at").alias("dispatched"))
+    per_hour = alarms.groupBy((F.weekday("created") * 24 + F.hour("created")).alias("id"))
+    counts = per_hour.agg(F.count("*").alias("alarms"), F.count("dispatched_at").alias("dispatched"))
     week = alarms.sparkSession.range(0, WEEK_DAYS * 24, numPartitions=1)
     return (
         week.join(counts, "id", "left")

@@ -47,6 +47,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions that the session is set up for, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Partition rows that are about to multiply; by their present size Spark would give them too few tasks."""
+    return rows.repartition(full_width(rows.sparkSession), *by)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

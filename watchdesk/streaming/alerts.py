@@ -97,7 +97,8 @@ class GroupOutages(LiveAggregate):
 
     def partials(self) -> DataFrame:
         signals = facts.screen_events(self.source.stream("event_data"), self.first_year).accepted
-        losses = signals.where(has_object_key() & F.col("messlow").isin(self.lookups.codes_worded(LINK_LOST)[LINK_LOST]))
+        loss_codes = self.lookups.codes_worded(LINK_LOST)[LINK_LOST]
+        losses = signals.where(has_object_key() & F.col("messlow").isin(loss_codes))
         window_start = F.window("dttm", self.window, self.slide).start
         return losses.select("grp", window_start.alias("window_start"), "mdm", F.lit(1).alias("losses"))
 

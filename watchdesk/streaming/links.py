@@ -15,10 +15,11 @@ from watchdesk.warehouse.specs import Field, TableSpec
 class AlarmMatches(LiveTable):
     """Appends each linked pair once, as soon as the last of its alarm, event and link has arrived.
 
-    The three may be any time apart, so the landed rows are this job's state and must be kept.
+    The three may be any time apart, so the landed rows are this job's state.
     """
 
     name = "alarm_matches"
+    keeps_landed = True
     spec = TableSpec(
         "alarm_event_matches",
         (

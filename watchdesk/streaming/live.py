@@ -17,11 +17,11 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from watchdesk.functions.keys import has_object_key
 from watchdesk.plans import facts
@@ -57,10 +57,14 @@ class Arrivals:
 
 
 class LiveTable(ABC):
-    """A job, called ``name``, that keeps the table ``spec`` current."""
+    """A job, called ``name``, that keeps the table ``spec`` current.
+
+    Landed rows are given up once they are merged, unless the job ``keeps_landed`` rows as its state.
+    """
 
     name: str
     spec: TableSpec
+    keeps_landed = False
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse, first_year: int = FIRST_YEAR) -> None:
         self.source = source
@@ -68,6 +72,7 @@ class LiveTable(ABC):
         self.first_year = first_year
         self.lookups = SourceStar(source, first_year)
         self.table = warehouse.create_table(self.spec)
+        self._home = f"{warehouse.location}/streams/{self.name}"
 
     @abstractmethod
     def streams(self) -> dict[str, DataFrame]:
@@ -96,10 +101,18 @@ class LiveTable(ABC):
         begun, merged = (int(self.table.get_property(f"{self.name}.{step}") or 0) for step in ("begun", "merged"))
         delivery = begun + 1
         self.table.set_property(f"{self.name}.begun", delivery)
-        arrivals = Arrivals(self._land(delivery), merged, delivery)
-        if not all(arrivals.new(stream).isEmpty() for stream in arrivals.landed):
+
+        streams = self.streams()
+        for name in streams:
+            self.warehouse.folders.claim(self._landing(name, delivery))
+        arrivals = Arrivals(self._land(streams, delivery), merged, delivery)
+        if not all(arrivals.new(name).isEmpty() for name in streams):
             self.merge(arrivals)
         self.table.set_property(f"{self.name}.merged", delivery)
+
+        if not self.keeps_landed:
+            done = range(merged + 1, delivery + 1)
+            self.warehouse.folders.release(self._landing(name, number) for name in streams for number in done)
         return self.read()
 
     def follow(self, pause_seconds: float, stop: threading.Event) -> DataFrame:
@@ -109,29 +122,32 @@ class LiveTable(ABC):
             self.catch_up()
         return self.read()
 
-    def _land(self, delivery: int) -> dict[str, DataFrame]:
-        home = f"{self.warehouse.location}/streams/{self.name}"
-        streams = self.streams()
-        sinks = {f"{home}/landed/{name}": (name, rows) for name, rows in streams.items()}
+    def _landing(self, stream: str, delivery: int | None = None) -> str:
+        folder = f"{self._home}/landed/{stream}"
+        return folder if delivery is None else f"{folder}/{DELIVERY}={delivery}"
+
+    def _land(self, streams: Mapping[str, DataFrame], delivery: int) -> dict[str, DataFrame]:
+        """Run all streams side by side up to the newest file, and return scans of all that they have landed."""
+        numbered = {name: rows.withColumn(DELIVERY, F.lit(delivery)) for name, rows in streams.items()}
+        writers = {
+            name: rows.writeStream.partitionBy(DELIVERY).option("path", self._landing(name))
+            for name, rows in numbered.items()
+        }
         for source_table, rows in self.rejects().items():
-            sinks[self.warehouse.quarantine_folder(f"streamed_{source_table}")] = (f"rejected_{source_table}", rows)
-
-        queries: list[StreamingQuery] = []
-        try:
-            for folder, (name, rows) in sinks.items():
-                writer = rows.withColumn(DELIVERY, F.lit(delivery)).writeStream.format("parquet").partitionBy(DELIVERY)
-                queries.append(writer.trigger(availableNow=True).start(folder, checkpointLocation=f"{home}/{name}"))
+            name = f"streamed_{source_table}"
+            writers[name] = rows.writeStream.option("path", self.warehouse.quarantine_folder(name))
+
+        with ExitStack() as running:
+            queries = []
+            for name, writer in writers.items():
+                checkpoint = f"{self._home}/checkpoints/{name}"
+                queries.append(writer.trigger(availableNow=True).start(format="parquet", checkpointLocation=checkpoint))
+                running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-        def landed(name: str) -> DataFrame:
-            schema = streams[name].withColumn(DELIVERY, F.lit(delivery)).schema
-            return self.warehouse.spark.read.schema(schema).parquet(f"{home}/landed/{name}")
 
-        return {name: landed(name) for name in streams}
+        spark = self.warehouse.spark
+        return {name: spark.read.schema(rows.schema).parquet(self._landing(name)) for name, rows in numbered.items()}
 
 
 class LiveAggregate(LiveTable):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,6 @@ class Folders:
     def __init__(self, spark: SparkSession) -> None:
         self._hadoop_settings = spark._jsc.hadoopConfiguration()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._uri = spark._jvm.java.net.URI
         self._made: set[str] = set()
         self.detached: list[str] = []
 
@@ -32,9 +32,15 @@ class Folders:
 
     def fresh(self, parent: str) -> str:
         """Name a folder under ``parent`` that nothing has used before."""
-        name = f"write-{uuid.uuid4().hex}"
-        self._made.add(name)
-        return f"{parent}/{name}"
+        folder = f"{parent}/write-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def claim(self, folder: str) -> None:
+        """Note that this run is about to make a folder, unless it is there already."""
+        path = self._path(folder)
+        if not path.getFileSystem(self._hadoop_settings).exists(path):
+            self._made.add(folder)
 
     def make(self, folder: str) -> None:
         """Create a folder unless it exists."""
@@ -47,16 +53,16 @@ class Folders:
         return [child.getPath().getName() for child in path.getFileSystem(self._hadoop_settings).listStatus(path)]
 
     def behind(self, scan: DataFrame) -> set[str]:
-        """The folders that hold the files of a scan."""
-        uris = {file.rpartition("/")[0] for file in scan.inputFiles()}
-        return {self._path(self._uri(uri)).toString() for uri in uris}
+        """The folders that hold the files of a scan, written as ``qualified`` writes them."""
+        uris = {urlsplit(file.rpartition("/")[0]) for file in scan.inputFiles()}
+        return {f"{uri.scheme}:{'//' if uri.netloc else ''}{uri.netloc}{unquote(uri.path)}" for uri in uris}
 
     def release(self, folders: Iterable[str]) -> None:
         """Delete the folders that this run made, and list the others."""
         for folder in sorted(folders):
-            if self._made.isdisjoint(folder.split("/")):
-                log.info("no table uses %s any more", folder)
-                self.detached.append(folder)
-            else:
+            if folder in self._made or folder.rpartition("/")[0] in self._made:
                 path = self._path(folder)
                 path.getFileSystem(self._hadoop_settings).delete(path, True)
+            else:
+                log.info("nothing uses %s any more", folder)
+                self.detached.append(folder)
