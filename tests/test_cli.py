@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, rows
-from watchdesk.cli import main
+from tests.support import assert_matches_sql, at, rows
+from watchdesk.cli import main, typed_parameters
+from watchdesk.reports import events, objects
 from watchdesk.sqlfiles import statement
 
 
@@ -24,6 +25,16 @@ def test_bad_settings_end_the_run_before_spark_starts(arguments):
     assert stop.value.code == 2
 
 
+def test_report_parameters_take_the_type_of_their_default():
+    assert typed_parameters(objects.silent, ["as_of=2019-06-01", "quiet_days=7"]) == {
+        "as_of": at("2019-06-01"),
+        "quiet_days": 7,
+    }
+    assert typed_parameters(events.enriched, ["include_orphans=false"]) == {"include_orphans": False}
+    with pytest.raises(ValueError, match="quiet_days"):
+        typed_parameters(objects.silent, ["days=7"])
+
+
 def test_a_warehouse_from_creation_to_retention(spark, awkward_dir, tmp_path, capsys):
     def run(command):
         main([*command.split(), "--database", "cli_desk", "--location", str(tmp_path / "warehouse")], spark)
@@ -40,6 +51,12 @@ def test_a_warehouse_from_creation_to_retention(spark, awkward_dir, tmp_path, ca
     run(f"report alarm_outcomes --output {tmp_path / 'outcomes'}")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "outcomes")), statement("outcome_counts"), awkward_dir)
 
+    run(f"report top_alarm_objects --set places=1 --output {tmp_path / 'top'}")
+    assert set(rows(spark.read.parquet(str(tmp_path / "top")), "rank_no")) == {(1,)}
+    run(f"train handling_time --model {tmp_path / 'model'} --score-from 2019-01-01")
+    run(f"score handling_time --model {tmp_path / 'model'} --score-from 2019-12-01")
+    assert capsys.readouterr().out.count("predicted_seconds") == 2
+
     run("expire --before 201912")
     assert rows(spark.table("cli_desk.raw_alarms").select("month_key").distinct()) == [(201912,)]
 

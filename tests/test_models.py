@@ -13,6 +13,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import alarm, assert_same_rows, at, event, rows, run_sql, write_source
 from watchdesk.models import queries, segments
 from watchdesk.models.features import alarm_traits
+from watchdesk.models.forecast import LAST_FOUR_WEEKS
 from watchdesk.models.predictions import TRAINING_END, DispatchModel
 from watchdesk.plans.star import archive
 from watchdesk.sqlfiles import statement
@@ -107,8 +108,8 @@ def test_the_forecast_beats_the_long_run_mean(spark):
     daily = {(row["category_name"], row["day"]): row["events"] for row in run_sql(sql, source_dir).to_pylist()}
     mean = Counter()
     for (category, day), events in daily.items():
-        if day < queries.LAST_FOUR_WEEKS:
-            mean[category] += events / (queries.LAST_FOUR_WEEKS - date(2017, 1, 1)).days
+        if day < LAST_FOUR_WEEKS:
+            mean[category] += events / (LAST_FOUR_WEEKS - date(2017, 1, 1)).days
 
     forecast = queries.forecast_daily_events(spark, source_dir).collect()
     assert len({row[:2] for row in forecast}) == len(forecast) == 28 * len(mean)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -43,6 +44,19 @@ def secret_file(path: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def typed_parameters(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` texts, each as the type of that parameter's default."""
+    _, *parameters = inspect.signature(function).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in parameters}
+    readers = {bool: json.loads, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in kinds:
+            raise ValueError(f"no parameter {name!r}; this report has {sorted(kinds) or 'none'}")
+        values[name] = readers.get(kinds[name], kinds[name])(text)
+    return values
+
+
 OPTIONS = {
     "--source": {"required": True, "help": "folder with one <table>.parquet per source table"},
     "--source-db": {"required": True, "type": connection_file, "help": "JSON file with the source's JDBC connection"},
@@ -64,6 +78,9 @@ OPTIONS = {
     "--every": {"type": float, "help": "keep running, and look for new files after this many seconds"},
     "--copies": {"required": True, "help": "new folder for the copied tables"},
     "--salt-file": {"dest": "salt", "type": secret_file, "help": "file with a secret, for longer, salted ids"},
+    "--set": {"dest": "parameters", "nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "as in quiet_days=7"},
+    "--model": {"required": True, "help": "folder of the saved model"},
+    "--score-from": {"required": True, "type": datetime.fromisoformat, "help": "creation time of the first to score"},
 }
 WAREHOUSE = ("--database", "--location")
 ANY_SOURCE = "--source | --source-db"
@@ -172,7 +189,18 @@ def pseudonymize(run: Run) -> DataFrame:
 
 def report(run: Run) -> DataFrame:
     """Make a report, check or analysis from the stored warehouse."""
-    return registry.STAR_REPORTS[run.name](StoredStar(run.warehouse))
+    function = registry.STAR_REPORTS[run.name]
+    return function(StoredStar(run.warehouse), **typed_parameters(function, run.parameters))
+
+
+def train(run: Run) -> DataFrame:
+    """Learn a model from the alarms before a time, save it, and score the later alarms."""
+    return registry.ALARM_MODELS[run.name].fit_and_score(StoredStar(run.warehouse), run.model, run.score_from)
+
+
+def score(run: Run) -> DataFrame:
+    """Score recent alarms with a saved model."""
+    return registry.ALARM_MODELS[run.name].score(StoredStar(run.warehouse), run.model, run.score_from)
 
 
 def query(run: Run) -> DataFrame:
@@ -213,7 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(follow, "--source", *WAREHOUSE, "--first-year", "--every", names=list(registry.LIVE_TABLES))
     add(copy, "--source-db", "--target-db", "--first-year", "--loaded-at", "--strict-masks")
     add(pseudonymize, ANY_SOURCE, "--copies", "--salt-file")
-    add(report, *WAREHOUSE, names=list(registry.STAR_REPORTS))
+    add(report, *WAREHOUSE, "--set", names=list(registry.STAR_REPORTS))
+    add(train, *WAREHOUSE, "--model", "--score-from", names=list(registry.ALARM_MODELS))
+    add(score, *WAREHOUSE, "--model", "--score-from", names=list(registry.ALARM_MODELS))
     add(query, "--source", names=list(registry.folder_queries()))
     return parser
 

@@ -11,6 +11,9 @@ from watchdesk.functions.aggregates import total_where
 from watchdesk.plans.facts import FIRST_YEAR
 from watchdesk.plans.star import Star
 
+# By default the archive's last four weeks are forecast, so that they can be compared with what happened.
+LAST_FOUR_WEEKS = date(2019, 12, 4)
+
 LEVEL_DAYS = 56
 YEAR_DAYS = 364
 
@@ -19,7 +22,7 @@ PRIOR_EVENTS = 50
 
 
 def daily_events(
-    star: Star, first_day: date, days: int = 28, history_start: date = date(FIRST_YEAR, 1, 1)
+    star: Star, first_day: date = LAST_FOUR_WEEKS, days: int = 28, history_start: date = date(FIRST_YEAR, 1, 1)
 ) -> DataFrame:
     """Predict each category's events on the ``days`` from ``first_day``, beside the real counts.
 

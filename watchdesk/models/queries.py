@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from watchdesk.models import forecast, segments
@@ -11,8 +9,6 @@ from watchdesk.models.predictions import DispatchModel, HandlingTimeModel, Outco
 from watchdesk.plans.star import archive
 from watchdesk.runtime import scratch_folder
 
-LAST_FOUR_WEEKS = date(2019, 12, 4)
-
 
 def predict_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability that each alarm from 2019 on needs a crew, learnt from earlier alarms."""
@@ -36,4 +32,4 @@ def cluster_objects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_daily_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted and real daily events per category in the archive's last four weeks."""
-    return forecast.daily_events(archive(spark, source_dir), LAST_FOUR_WEEKS)
+    return forecast.daily_events(archive(spark, source_dir))

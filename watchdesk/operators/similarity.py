@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.runtime import spread
+from watchdesk.runtime import spread, with_computed_once
 
 MAX_EDITS = 2
 PIECES = 8
@@ -34,18 +34,15 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
 
     ``texts`` must hold each text of a block once.
     """
-    texts = spread(texts, block, text)
+    texts = spread(texts)
     longer = _signatures(texts, block, text, [(0, 0)]).withColumnRenamed(text, "text_a")
     shorter = _signatures(texts, block, text, _ALIGNMENTS).withColumnRenamed(text, "text_b")
     one_way = (F.length("text_a") > F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     # Spark's size estimate ignores the signatures' fan-out, so it must not pick a broadcast by it.
-    return (
-        shorter.join(longer.hint("merge"), ["signature", block])
-        .where(one_way)
-        .select(block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
+    meetings = shorter.join(longer.hint("merge"), ["signature", block]).where(one_way)
+    candidates = meetings.select(block, "text_a", "text_b").distinct()
+    compared = with_computed_once(candidates, F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+    return compared.where(F.col("distance") > 0)
 
 
 def _signatures(texts: DataFrame, block: str, text: str, alignments: list[tuple[int, int]]) -> DataFrame:

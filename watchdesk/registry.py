@@ -1,4 +1,4 @@
-"""The names by which the command line offers reports, queries and live tables."""
+"""The names by which the command line offers reports, queries, models and live tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from watchdesk.mining import groups, patterns, sketches
-from watchdesk.plans.star import Star
+from watchdesk.models import forecast
+from watchdesk.models.predictions import DispatchModel, HandlingTimeModel, OutcomeModel
 from watchdesk.privacy import audits
 from watchdesk.quality import star_checks
 from watchdesk.reports import alarms, desk, events, objects, states
@@ -25,8 +26,11 @@ LIVE_TABLES = {
     for job in (ArrivingEvents, ExtractedEvents, HourlyCounts, ObjectStates, EventBursts, GroupOutages, AlarmMatches)
 }
 
-# What can be answered from the star schema alone, under the name of the matching folder query.
-STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+ALARM_MODELS = {"dispatch": DispatchModel(), "outcome": OutcomeModel(), "handling_time": HandlingTimeModel()}
+
+# What can be answered from a ``Star`` alone, under the name of the matching folder query. Further
+# parameters all have defaults.
+STAR_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "events_enriched": events.enriched,
     "event_alarm_conversion": events.alarm_conversion,
     "event_volume_rollup": events.volume_rollup,
@@ -63,6 +67,7 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "alarm_precursor_scores": patterns.precursor_scores,
     "approx_signal_gap_quantiles": sketches.signal_gap_quantiles,
     "approx_heavy_senders": sketches.heavy_senders,
+    "forecast_daily_events": forecast.daily_events,
 }
 
 

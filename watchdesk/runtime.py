@@ -1,4 +1,4 @@
-"""What jobs need from the running session: shared scratch space and side-by-side actions."""
+"""Control over how Spark runs a job: shared scratch space, task counts, and actions side by side."""
 
 from __future__ import annotations
 
@@ -57,6 +57,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(full_width(rows.sparkSession), *by)
 
 
+def with_computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add costly columns through a generator; Spark would copy projected ones into every later filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

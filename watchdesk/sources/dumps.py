@@ -12,6 +12,7 @@ from watchdesk.functions import charsets, coercion
 from watchdesk.functions.coercion import HIGHEST_BIGINT, HIGHEST_CODE
 from watchdesk.functions.text import null_if_empty
 from watchdesk.operators.validation import BROKEN_RULE, Rule, Screened, screen
+from watchdesk.runtime import with_computed_once
 
 FIELDS = "grp mdm naimobj adrobj kodorg kateg tipobj guard blkhardware created datazakl ndog".split()
 
@@ -33,7 +34,7 @@ def parse_lines(dump: DataFrame) -> DataFrame:
     lines have fields, as untrimmed text.
     """
     split = F.split(charsets.decode(F.col("raw_line"), F.col("charset")), r"\|")
-    decoded = _with_computed_once(dump, split.alias("fields"))
+    decoded = with_computed_once(dump, split.alias("fields"))
     whole = F.size("fields") == len(FIELDS)
     status = (
         F.when(F.coalesce(F.length("raw_line"), F.lit(0)) == 0, "empty")
@@ -71,7 +72,7 @@ def screen_lines(lines: DataFrame) -> Screened:
 
 
 def _with_parsed_fields(lines: DataFrame) -> DataFrame:
-    return _with_computed_once(
+    return with_computed_once(
         lines,
         coercion.to_code(F.col("kodorg")).alias("client_id"),
         coercion.to_code(F.col("kateg")).alias("kateg_code"),
@@ -88,8 +89,3 @@ def _narrowed(parsed: DataFrame) -> DataFrame:
         return value.cast("smallint") if rule.highest == HIGHEST_CODE else value
 
     return parsed.withColumns({rule.column: fitting(rule) for rule in CODE_RULES})
-
-
-def _with_computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a generator; Spark would copy projected ones into every later filter."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
