@@ -43,7 +43,7 @@ def scan_of(plan, table):
 
 def test_filters_reach_the_scan_and_unused_columns_do_not(spark, awkward_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
-    scan = scan_of(executed_plan(queries.outage_intervals(spark, awkward_dir)), "event_data")
+    scan = scan_of(executed_plan(archive(spark, awkward_dir).object_events([3, 4])), "event_data")
     for pushed in ("GreaterThanOrEqual(dttm,2017-01-01T00:00)", "Not(EqualTo(grp,0))", "In(messlow, ["):
         assert pushed in scan
 

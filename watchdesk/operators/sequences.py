@@ -5,7 +5,7 @@ all events. Here a small sample finds such keys, and *fences* in their order tha
 slices of similar size. The window runs per slice, and each slice is handed the one row or value
 that it needs from those before it. The sample decides only where the cuts lie: results are exact.
 
-Key and order columns must not be null, and must together identify a row. ``rows`` is scanned several
+Key and order columns must not be null, and must together identify a row. ``rows`` is scanned two or three
 times, so it should be a scan with light work on top, or materialized.
 """
 
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchdesk.runtime import full_width
+from watchdesk.runtime import full_width, materialize
 
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
@@ -101,36 +101,42 @@ def _accumulate(rows: DataFrame, key: list[str], order: list[str], name: str, ho
 
 def _slice_hot_keys(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame | None:
     """Add ``_fences`` (null for ordinary keys) and ``_slice``; ``None`` if no key fills two slices."""
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * full_width(spark)))
-    if total < 2 * slice_rows:
-        return None
-
-    # The sample holds about SAMPLES_PER_SLICE rows per slice, whatever the size of the input. Drawn by a
-    # hash, it is taken at the scan, before any work on the rows.
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    drawn = F.shiftrightunsigned(F.xxhash64(*order), 2) < 2**62 * step // slice_rows
-    place = F.struct(*order)
-    sample = rows.where(drawn).select(*key, place.alias("place"))
-    cuts = F.sequence(F.lit(step), F.size("places") - step, F.lit(step))
-    found = (
-        sample.groupBy(*key)
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(F.size("places") >= 2 * step)
-        .select(*key, F.transform(cuts, lambda cut: F.get("places", cut)).alias("_fences"))
-    )
-    fixed = found.toArrow()
-    if fixed.num_rows == 0:
+    found = _find_fences(rows, key, order)
+    if found is None or (fixed := found.toArrow()).num_rows == 0:
         return None
 
     # There is at most one fence per slice, which bounds the broadcast.
-    fences = spark.createDataFrame(fixed, found.schema)
+    fences = rows.sparkSession.createDataFrame(fixed, found.schema)
     fenced = rows.join(F.broadcast(fences), key, "left") if key else rows.withColumn("_fences", fences.scalar())
     sliced = fenced.withColumn("_slice", F.lit(0))
     # A row's slice is the number of fences before it, found by binary search.
     for bit in reversed(range(max(map(len, fixed["_fences"])).bit_length())):
         further = F.col("_slice") + 2**bit
-        passed = F.get("_fences", further - 1) < place
+        passed = F.get("_fences", further - 1) < F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
     return sliced
+
+
+def _find_fences(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame | None:
+    """One row per hot key with its sorted ``_fences``, from a single scan; ``None`` for a small input."""
+    step = min(SAMPLES_PER_SLICE, MIN_SLICE_ROWS)
+
+    def drawn_for(slice_rows: int) -> Column:
+        """About ``step`` rows of each slice. As a hash and not a random number, it is applied at the scan."""
+        return F.shiftrightunsigned(F.xxhash64(*order), 2) < 2**62 * step // slice_rows
+
+    # The first sample also tells the input's size, and so how far to thin it for a bounded number of slices.
+    sample = materialize(rows.where(drawn_for(MIN_SLICE_ROWS)).select(*key, *order), "fence_sample")
+    total = sample.count() * MIN_SLICE_ROWS // step
+    if total < 2 * MIN_SLICE_ROWS:
+        return None
+    slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * full_width(rows.sparkSession)))
+
+    cuts = F.sequence(F.lit(step), F.size("places") - step, F.lit(step))
+    return (
+        sample.where(drawn_for(slice_rows))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("places"))
+        .where(F.size("places") >= 2 * step)
+        .select(*key, F.transform(cuts, lambda cut: F.get("places", cut)).alias("_fences"))
+    )

@@ -14,7 +14,6 @@ from watchdesk.functions.times import local_time
 from watchdesk.operators.joins import lookup
 from watchdesk.plans import dimensions, facts
 from watchdesk.plans.facts import ARCHIVE_END, FIRST_YEAR
-from watchdesk.plans.vocabulary import ARMED, DISARMED
 from watchdesk.privacy.masking import Masks, with_standard_masks
 from watchdesk.runtime import materialize
 from watchdesk.sources.files import ParquetSource
@@ -70,7 +69,7 @@ class Star(ABC):
         return self.table(specs.FACT_ALARM_EVENTS).select("event_id", "alarm_id")
 
     def linked_events(self) -> DataFrame:
-        """``events`` with the ``alarm_id`` of each alarm that they are linked to, every pair once."""
+        """``events`` with the ``alarm_id`` of each alarm that they are linked to, loaded or not; every pair once."""
         return self.links().distinct().join(self.events(), "event_id")
 
     def objects(self) -> DataFrame:
@@ -98,12 +97,6 @@ class Star(ABC):
         types = self.signal_types("alarm_mess").where(F.col("alarm_mess").isin(*wordings)).collect()
         return {wording: [row.mess_low for row in types if row.alarm_mess == wording] for wording in wordings}
 
-    def guard_state(self) -> Column:
-        """``armed`` or ``disarmed`` for an event that reports so, and null for any other."""
-        codes = self.codes_worded(ARMED, DISARMED)
-        code = F.col("mess_low")
-        return F.when(code.isin(codes[ARMED]), "armed").when(code.isin(codes[DISARMED]), "disarmed")
-
 
 def _activity_measures() -> tuple[Column, Column]:
     return F.count("*").alias("events"), F.max("dttm").alias("last_seen")
@@ -165,8 +158,7 @@ class SourceStar(Star):
 
     def activity(self, *by: Column | str) -> DataFrame:
         """Counting by the source's key first hashes each key once, not once per event."""
-        signals = facts.screen_events(self.source.table("event_data"), self.first_year).accepted
-        per_key = signals.select("grp", "mdm", *facts.event_columns()).groupBy("grp", "mdm", *by)
+        per_key = self._accepted_signals().select("grp", "mdm", *facts.event_columns()).groupBy("grp", "mdm", *by)
         return per_key.agg(*_activity_measures()).select(row_object_id(), "*").drop("grp", "mdm")
 
     def flagged_activity(self) -> DataFrame:
@@ -179,6 +171,11 @@ class SourceStar(Star):
     def links(self) -> DataFrame:
         return facts.link_ends(self.source.table("alarm_event"))
 
+    def linked_events(self) -> DataFrame:
+        """Joining first hashes only the linked events."""
+        linked = self.links().distinct().join(self._accepted_signals(), F.col("event_id") == F.col("eventid"))
+        return linked.select("alarm_id", row_object_id(), *facts.event_columns())
+
     def measured_objects(self, *columns: str) -> DataFrame:
         return materialize(super().measured_objects(*columns), "objects")
 
@@ -192,6 +189,9 @@ class SourceStar(Star):
             types = dimensions.with_event_category_name(types, self.source)
         return types.select("mess_low", *columns)
 
+    def _accepted_signals(self) -> DataFrame:
+        return facts.screen_events(self.source.table("event_data"), self.first_year).accepted
+
     def _events_of(self, signals: DataFrame) -> DataFrame:
         return facts.events(signals, self.first_year, local_time(self.loaded_at)).accepted
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions.aggregates import total_where
-from watchdesk.functions.keys import OBJECT_ID, SYSTEM_ID, UNKNOWN_ID
+from watchdesk.functions.keys import OBJECT_ID, SYSTEM_ID, UNKNOWN_ID, is_sentinel
 from watchdesk.functions.times import seconds, seconds_between
 from watchdesk.operators.sequences import total_before, with_previous
 from watchdesk.plans.star import Star
@@ -155,8 +155,10 @@ def links_against_time(star: Star, within_seconds: int = 300) -> DataFrame:
         F.col("id").alias("alarm_id"), (F.col("side") * F.col("so_far")).alias("nearby")
     )
 
-    is_near = (F.col(OBJECT_ID) == F.col("alarmed")) & F.col("dttm").between(start, end)
-    linked = star.links().distinct().join(alarms, "alarm_id").join(events, "event_id")
+    # Null for an event of no single object, which therefore does not count as linked.
+    sender = F.col(OBJECT_ID)
+    is_near = F.when(~is_sentinel(sender), (sender == F.col("alarmed")) & F.col("dttm").between(start, end))
+    linked = star.linked_events().join(alarms, "alarm_id")
     return (
         union_all([nearby, linked.select("alarm_id", is_near.alias("is_near"))])
         .groupBy("alarm_id")

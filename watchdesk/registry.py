@@ -41,7 +41,7 @@ STAR_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "alarm_outcomes": alarms.outcomes,
     "top_alarm_objects": alarms.top_objects,
     "repeat_alarms": alarms.repeats,
-    "guard_state_at_alarm": alarms.guard_state,
+    "guard_state_at_alarm": states.guard_state_at_alarms,
     "alarm_event_timeline": alarms.timelines,
     "alarm_response_times": desk.response_times,
     "alarm_load_by_hour": desk.load_by_hour,

@@ -60,7 +60,7 @@ def repeat_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def guard_state_at_alarm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each alarm's object was armed at that moment."""
-    return alarms.guard_state(archive(spark, source_dir))
+    return states.guard_state_at_alarms(archive(spark, source_dir))
 
 
 def alarm_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,17 +14,15 @@ from watchdesk.operators.sequences import last_before, with_previous
 from watchdesk.plans import vocabulary
 from watchdesk.plans.facts import ARCHIVE_END
 from watchdesk.plans.star import Star
+from watchdesk.runtime import materialize
 
 # The wordings of the signals that begin and end each state.
 OUTAGES = {
     "link": (vocabulary.LINK_LOST, vocabulary.LINK_RESTORED),
     "mains": (vocabulary.MAINS_LOST, vocabulary.MAINS_RESTORED),
 }
-SERVICE_STATES = {
-    "armed": (vocabulary.ARMED, vocabulary.DISARMED),
-    "link_down": OUTAGES["link"],
-    "mains_down": OUTAGES["mains"],
-}
+GUARD = {"armed": (vocabulary.ARMED, vocabulary.DISARMED)}
+SERVICE_STATES = {**GUARD, "link_down": OUTAGES["link"], "mains_down": OUTAGES["mains"]}
 
 
 def outages(star: Star) -> DataFrame:
@@ -52,6 +50,29 @@ def outages(star: Star) -> DataFrame:
     )
 
 
+def guard_state_at_alarms(star: Star) -> DataFrame:
+    """Whether each alarm's object was armed, by its last arming or disarming signal up to that second."""
+    switches = _state_signals(star, GUARD).withColumnRenamed("event_id", "id").withColumn("is_alarm", F.lit(False))
+    alarms = star.object_alarms().select(
+        OBJECT_ID, F.col("created").alias("dttm"), F.col("alarm_id").alias("id"), F.lit(True).alias("is_alarm")
+    )
+    # Alarms and switches share one timeline per object, in which a switch precedes an alarm of the same second.
+    timeline = switches.unionByName(alarms, allowMissingColumns=True)
+    switch = F.when(~F.col("is_alarm"), F.struct("begins", "id", "dttm"))
+    armed = F.col("switch.begins")
+    return (
+        last_before(timeline, [OBJECT_ID], ["dttm", "is_alarm", "id"], switch, "switch")
+        .where("is_alarm")
+        .select(
+            F.col("id").alias("alarm_id"),
+            OBJECT_ID,
+            F.when(armed, "armed").when(~armed, "disarmed").otherwise("unknown").alias("guard_state"),
+            F.col("switch.id").alias("state_event_id"),
+            seconds_between(F.col("switch.dttm"), F.col("dttm")).alias("state_seconds"),
+        )
+    )
+
+
 def monthly_service_time(star: Star, as_of: datetime = ARCHIVE_END) -> DataFrame:
     """Seconds per object and month spent armed, without radio link and without mains, for bills and refunds.
 
@@ -77,14 +98,18 @@ def monthly_service_time(star: Star, as_of: datetime = ARCHIVE_END) -> DataFrame
 
 
 def _state_signals(star: Star, states: dict[str, tuple[str, str]]) -> DataFrame:
-    """The events that report on one of the states, with that ``state`` and whether the event ``begins`` it."""
+    """The events that report on one of the states, with that ``state`` and whether the event ``begins`` it.
+
+    They are a small part of all events and are read several times, so they are set aside once.
+    """
     codes = star.codes_worded(*(wording for pair in states.values() for wording in pair))
     about = {state: codes[begin] + codes[end] for state, (begin, end) in states.items()}
     code = F.col("mess_low")
-    return star.object_events([one for several in about.values() for one in several]).select(
+    signals = star.object_events([one for several in about.values() for one in several]).select(
         OBJECT_ID,
         F.coalesce(*(F.when(code.isin(several), state) for state, several in about.items())).alias("state"),
         "dttm",
         "event_id",
         code.isin([one for begin, _ in states.values() for one in codes[begin]]).alias("begins"),
     )
+    return materialize(signals, "state_signals")

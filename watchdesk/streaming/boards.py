@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import HOUR_SECONDS, floor_time
+from watchdesk.plans.vocabulary import ARMED, DISARMED
 from watchdesk.streaming.live import DELIVERY, LiveAggregate
 from watchdesk.warehouse.specs import Field, TableSpec
 
@@ -62,7 +63,8 @@ class ObjectStates(LiveAggregate):
     )
 
     def partials(self) -> DataFrame:
-        state = self.lookups.guard_state()
+        codes, code = self.lookups.codes_worded(ARMED, DISARMED), F.col("mess_low")
+        state = F.when(code.isin(codes[ARMED]), "armed").when(code.isin(codes[DISARMED]), "disarmed")
         return self.event_stream(objects_only=True).select(
             OBJECT_ID,
             F.lit(1).alias("events"),
