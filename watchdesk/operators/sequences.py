@@ -126,7 +126,7 @@ def _find_fences(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame
         return F.shiftrightunsigned(F.xxhash64(*order), 2) < 2**62 * step // slice_rows
 
     # The first sample also tells the input's size, and so how far to thin it for a bounded number of slices.
-    sample = materialize(rows.where(drawn_for(MIN_SLICE_ROWS)).select(*key, *order), "fence_sample")
+    sample = materialize(rows.where(drawn_for(MIN_SLICE_ROWS)).select(*key, *order).hint("rebalance"), "fence_sample")
     total = sample.count() * MIN_SLICE_ROWS // step
     if total < 2 * MIN_SLICE_ROWS:
         return None

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
-from watchdesk.functions.times import DAY_SECONDS, MONTH_KEY, seconds_between
+from watchdesk.functions.times import DAY_SECONDS, HOUR_SECONDS, MONTH_KEY, floor_time, seconds_between
 from watchdesk.operators.sequences import with_previous
 from watchdesk.plans.star import Star
 from watchdesk.warehouse.specs import DIM_EVENT_TYPES, DIM_OUTCOMES
@@ -75,16 +75,17 @@ def repeats(star: Star, within_seconds: int = DAY_SECONDS) -> DataFrame:
 def timelines(star: Star) -> DataFrame:
     """Each alarm's signals in time order, as a path of codes such as ``10>42>2``.
 
-    Paths are built per day and then joined, so the signals of a long-running alarm are sorted by many
+    Paths are built per hour and then joined, so the signals of a long-running alarm are sorted by many
     tasks and only finished text meets in one.
     """
 
     def joined_in_order(text: Column, *order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text")))).getField("text"), ">")
 
-    days = (
+    hours = (
         star.linked_events()
-        .groupBy("alarm_id", F.col("dttm").cast("date").alias("day"))
+        .withColumn("hour", floor_time(F.col("dttm"), HOUR_SECONDS))
+        .groupBy("alarm_id", "hour")
         .agg(
             F.count("*").alias("signals"),
             F.min("dttm").alias("first_dttm"),
@@ -92,10 +93,10 @@ def timelines(star: Star) -> DataFrame:
             joined_in_order(F.col("mess_low").cast("string"), "dttm", "event_id").alias("code_path"),
         )
     )
-    paths = days.groupBy("alarm_id").agg(
+    paths = hours.groupBy("alarm_id").agg(
         F.sum("signals").alias("signals"),
         F.min("first_dttm").alias("first_dttm"),
         F.max("last_dttm").alias("last_dttm"),
-        joined_in_order(F.col("code_path"), "day").alias("code_path"),
+        joined_in_order(F.col("code_path"), "hour").alias("code_path"),
     )
     return star.alarms().select("alarm_id").join(paths, "alarm_id", "left").fillna({"signals": 0})
