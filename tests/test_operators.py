@@ -87,6 +87,16 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_into_even_slices(s
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 9_000
 
 
+def test_thousands_of_slices_still_give_a_small_plan(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(sequences, "SLICES_PER_PARTITION", 10_000)
+    frame = spark.range(20_000).withColumn("key", F.col("id") < 0)
+    totals = sequences.total_before(frame, ["key"], ["id"], F.lit(1), "earlier")
+    assert totals.where(F.col("earlier") == F.col("id")).count() == 20_000
+    lagged = sequences.with_previous(frame, ["key"], ["id"], ["id"])
+    assert lagged.where(F.col("previous_id") == F.col("id") - 1).count() == 19_999
+
+
 def graphs():
     draw = random.Random(2)
     scattered = draw.sample(range(-(2**62), 2**62 - 1), 300)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchdesk.runtime import full_width, materialize
+from watchdesk.runtime import full_width, materialize, with_computed_once
 
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
@@ -109,11 +109,13 @@ def _slice_hot_keys(rows: DataFrame, key: list[str], order: list[str]) -> DataFr
     fences = rows.sparkSession.createDataFrame(fixed, found.schema)
     fenced = rows.join(F.broadcast(fences), key, "left") if key else rows.withColumn("_fences", fences.scalar())
     sliced = fenced.withColumn("_slice", F.lit(0))
-    # A row's slice is the number of fences before it, found by binary search.
+    # A row's slice is the number of fences before it, found by binary search. Each step uses the last several
+    # times, so as plain columns the steps would be inlined into an expression of exponential size.
     for bit in reversed(range(max(map(len, fixed["_fences"])).bit_length())):
         further = F.col("_slice") + 2**bit
         passed = F.get("_fences", further - 1) < F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+        narrowed = F.when(passed, further).otherwise(F.col("_slice")).alias("_narrowed")
+        sliced = with_computed_once(sliced, narrowed).drop("_slice").withColumnRenamed("_narrowed", "_slice")
     return sliced
 
 
