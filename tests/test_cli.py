@@ -41,6 +41,8 @@ def test_a_warehouse_from_creation_to_retention(spark, awkward_dir, tmp_path, ca
 
     run("create")
     run(f"load --source {awkward_dir} --loaded-at 2020-01-01")
+    run(f"upsert-events --source {awkward_dir} --extracted-from 2021-01-01")
+    assert capsys.readouterr().out.endswith("months changed:\n")
     run(f"upsert-events --source {awkward_dir} --append-only")
     run("compact")
     assert "safe to delete" in capsys.readouterr().err
@@ -61,6 +63,14 @@ def test_a_warehouse_from_creation_to_retention(spark, awkward_dir, tmp_path, ca
     assert rows(spark.table("cli_desk.raw_alarms").select("month_key").distinct()) == [(201912,)]
 
 
+def test_a_warehouse_keeps_its_strict_masks_when_the_flag_is_forgotten(spark, awkward_dir, tmp_path):
+    settings = ["--source", awkward_dir, "--database", "strict_desk", "--location", str(tmp_path)]
+    main(["load", *settings, "--loaded-at", "2020-01-01", "--strict-masks"], spark)
+    main(["upsert-cards", *settings], spark)
+    dumped = spark.table("strict_desk.dim_objects").where("loaded_at >= '2020-02-01'")
+    assert dumped.count() > 0 == dumped.where("address RLIKE '[0-9]'").count()
+
+
 def test_a_query_runs_straight_on_the_extracts(spark, awkward_dir, capsys):
     main(["query", "dq_orphan_events", "--source", awkward_dir], spark)
     assert "orphan_share" in capsys.readouterr().out

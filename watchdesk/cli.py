@@ -21,14 +21,16 @@ from watchdesk.jobs.publish import publish_dashboards
 from watchdesk.plans.facts import FIRST_YEAR
 from watchdesk.plans.star import StoredStar
 from watchdesk.privacy import keys
-from watchdesk.privacy.masking import with_standard_masks
+from watchdesk.privacy.masking import Masks, with_standard_masks
 from watchdesk.privacy.strict import with_strict_masks
 from watchdesk.session import start_session
 from watchdesk.sources.files import ParquetSource
 from watchdesk.sources.jdbc import Connection, JdbcSource
 from watchdesk.sources.schemas import Source
 from watchdesk.warehouse.database import Warehouse
-from watchdesk.warehouse.specs import STAR_TABLES
+from watchdesk.warehouse.specs import DIM_OBJECTS, STAR_TABLES
+
+STRICT_MASKS_PROPERTY = "strict_masks"
 
 
 def connection_file(path: str) -> Connection:
@@ -64,14 +66,9 @@ OPTIONS = {
     "--database": {"required": True, "help": "name of the warehouse in Spark's catalog"},
     "--location": {"required": True, "help": "folder of the warehouse"},
     "--first-year": {"type": int, "default": FIRST_YEAR, "help": "earlier rows are skipped (default %(default)s)"},
-    "--loaded-at": {"type": datetime.fromisoformat, "help": "version of the loaded rows (default: now)"},
-    "--strict-masks": {
-        "dest": "masks",
-        "action": "store_const",
-        "const": with_strict_masks,
-        "default": with_standard_masks,
-        "help": "hide more of names and addresses",
-    },
+    "--loaded-at": {"type": datetime.fromisoformat, "help": "when the source was read (default: now)"},
+    "--strict-masks": {"action": "store_true", "help": "hide more of names and addresses, from now on"},
+    "--extracted-from": {"type": datetime.fromisoformat, "default": datetime.min, "help": "skip earlier extracts"},
     "--append-only": {"action": "store_true", "help": "store versions, and leave merging to readers and compaction"},
     "--months": {"type": int, "nargs": "+", "help": "only these months, as YYYYMM"},
     "--before": {"required": True, "type": int, "help": "first month to keep, as YYYYMM"},
@@ -101,6 +98,17 @@ class Run(argparse.Namespace):
         """The warehouse."""
         return Warehouse(self.spark, self.database, self.location)
 
+    @cached_property
+    def masks(self) -> Masks:
+        """The masks for cards. A warehouse remembers strict ones, so a forgotten flag cannot expose anyone."""
+        strict = self.strict_masks
+        if "database" in self:
+            objects = self.warehouse.create_table(DIM_OBJECTS)
+            if strict:
+                objects.set_property(STRICT_MASKS_PROPERTY, True)
+            strict = objects.get_property(STRICT_MASKS_PROPERTY) is not None
+        return with_strict_masks if strict else with_standard_masks
+
     @cached_property
     def load_time(self) -> datetime:
         """The version of the rows that this run loads."""
@@ -131,7 +139,7 @@ def load_new_alarms(run: Run) -> DataFrame:
 def upsert_events(run: Run) -> None:
     """Merge new, late and corrected events from the nightly extracts."""
     job = reload.append_event_feed if run.append_only else reload.upsert_event_feed
-    print("months changed:", *sorted(job(run.tables, run.warehouse, run.first_year)))
+    print("months changed:", *sorted(job(run.tables, run.warehouse, run.first_year, run.extracted_from)))
 
 
 def upsert_cards(run: Run) -> DataFrame:
@@ -231,7 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at", "--strict-masks")
     add(load_new_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at")
     add(load_new_alarms, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at")
-    add(upsert_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--append-only")
+    add(upsert_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--extracted-from", "--append-only")
     add(upsert_cards, ANY_SOURCE, *WAREHOUSE, "--strict-masks")
     add(status, *WAREHOUSE)
     add(summarize, *WAREHOUSE, "--months")

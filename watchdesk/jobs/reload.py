@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
+from watchdesk.functions.times import local_time
 from watchdesk.operators.validation import Screened
 from watchdesk.operators.versions import latest
 from watchdesk.plans import dimensions, facts
@@ -19,30 +22,37 @@ from watchdesk.warehouse.specs import DIM_OBJECTS, LOADED_AT, RAW_EVENTS, TableS
 TRACKED_COLUMNS = ("guard_code", "hardware_code", "client_id")
 
 
-def upsert_event_feed(source: Source, warehouse: Warehouse, first_year: int) -> set[int]:
-    """Merge all extracted events into ``raw_events``, and return the months that were rewritten.
+def upsert_event_feed(
+    source: Source, warehouse: Warehouse, first_year: int, extracted_from: datetime = datetime.min
+) -> set[int]:
+    """Merge the extracts, all or those from some time on, into ``raw_events``; return the months rewritten.
 
     The latest extract of an event wins within its month. Nothing is deleted, so an event whose time
     was corrected into another month stays in both.
     """
-    table = warehouse.create_table(RAW_EVENTS)
     events = (
-        facts.events(source.table("event_feed"), first_year, F.col("extracted_at"))
+        _extracted_events(source, first_year, extracted_from)
         .then(latest, RAW_EVENTS.row_identity, [LOADED_AT])
         .then(facts.with_object_ref, dimensions.card_ids(source))
     )
-    return warehouse.deliver("event_feed", events, table.upsert).months
+    return warehouse.deliver("event_feed", events, warehouse.create_table(RAW_EVENTS).upsert).months
 
 
-def append_event_feed(source: Source, warehouse: Warehouse, first_year: int) -> set[int]:
-    """Store all extracted events as further versions, rewriting nothing, and return their months.
+def append_event_feed(
+    source: Source, warehouse: Warehouse, first_year: int, extracted_from: datetime = datetime.min
+) -> set[int]:
+    """Store the extracted events as further versions, rewriting nothing, and return their months.
 
     Readers see the same as after ``upsert_event_feed``, but pay for the merge until the next compaction.
     """
-    table = warehouse.create_table(RAW_EVENTS)
-    events = facts.events(source.table("event_feed"), first_year, F.col("extracted_at"))
+    events = _extracted_events(source, first_year, extracted_from)
     flagged = events.then(facts.with_object_ref, dimensions.card_ids(source))
-    return warehouse.deliver("event_feed", flagged, table.append).months
+    return warehouse.deliver("event_feed", flagged, warehouse.create_table(RAW_EVENTS).append).months
+
+
+def _extracted_events(source: Source, first_year: int, extracted_from: datetime) -> Screened:
+    version = F.col("extracted_at")
+    return facts.events(source.table("event_feed").where(version >= local_time(extracted_from)), first_year, version)
 
 
 def ingest_dumps(source: Source, warehouse: Warehouse) -> Screened:
