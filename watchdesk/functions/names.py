@@ -16,10 +16,13 @@ LABELS = (RESIDENT, SOLE_TRADER, PERSON)
 # Object categories that are somebody's home: flats, and private houses and garages.
 HOME_CATEGORIES = ("квартира", "мхиг")
 
-# Word stems that mark a business or an institution, in alphabetical order.
+# Word stems that mark a business, a line each for legal forms, trades, premises and institutions.
 BUSINESS_STEMS = (
-    "авто ао аптек больн гос гостин ип кафе маг магазин мбоу ооо пао помещен ресто сервис склад строй торг управл школ"
-).split()
+    "ао", "ип", "ооо", "пао",
+    "авто", "аптек", "гостин", "кафе", "маг", "магазин", "ресто", "сервис", "строй", "торг",
+    "помещен", "склад",
+    "больн", "гос", "мбоу", "управл", "школ",
+)
 
 # A Russian surname followed by two initials, as in "Петров А.Б.".
 SURNAME_WITH_INITIALS = rf"[А-ЯЁ][а-яё-]+{SPACE}+[А-ЯЁ]\.{SPACE}*[А-ЯЁ]\."

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import MONTH_KEY, local_time
 from watchdesk.operators.joins import flag_membership
@@ -75,11 +76,12 @@ def adopt_orphans(warehouse: Warehouse, card_ids: DataFrame) -> DataFrame:
     known = materialize(card_ids.select(OBJECT_ID).distinct(), "card_ids")
     orphan = ~F.col("has_object_ref")
 
+    # Events that have a card already collapse into one row per month, with a null id.
     senders = table.read().groupBy(MONTH_KEY, F.when(orphan, F.col(OBJECT_ID)).alias(OBJECT_ID)).count()
     per_month = flag_membership(senders, known, OBJECT_ID, "adopted").groupBy(MONTH_KEY)
     before = _measured_now(
         per_month.agg(
-            F.sum(F.when(F.col(OBJECT_ID).isNull(), 0).otherwise(F.col("count"))).alias("orphans_before"),
+            total_where(F.col(OBJECT_ID).isNotNull(), "count").alias("orphans_before"),
             F.count_if("adopted").alias("adopted_objects"),
         )
     )

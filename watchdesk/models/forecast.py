@@ -43,15 +43,16 @@ def daily_events(
         return total_where(chosen, "count")
 
     def in_earlier_years(start: int, length: int) -> Column:
+        """The events of the same span in all earlier years, scaled to the length of the forecast."""
         years_back = range(YEAR_DAYS, history_days - level_days + 1, YEAR_DAYS)
         chosen = [start - back + no for back in years_back for no in range(length)]
-        return events_on((day < 0) & day.isin(chosen)) / length
+        return events_on((day < 0) & day.isin(chosen)) * days / length
 
     def ratio(observed: Column, usual: Column) -> Column:
         return (observed + PRIOR_EVENTS) / (usual + PRIOR_EVENTS)
 
     level = events_on(day.between(-level_days, -1)) / level_days
-    season = ratio(in_earlier_years(0, days) * days, in_earlier_years(-level_days, level_days) * days)
+    season = ratio(in_earlier_years(0, days), in_earlier_years(-level_days, level_days))
     weekdays = [ratio(events_on((day < 0) & (F.pmod(day, 7) == no)), events_on(day < 0) / 7) for no in range(7)]
     fitted = daily.groupBy("category_name").agg(
         F.min("day").alias("first_seen"),

@@ -80,6 +80,10 @@ class Star(ABC):
         """Ids and some columns of ``objects``, with a size that Spark knows when it plans a join to facts."""
         return self.objects().select(OBJECT_ID, *columns)
 
+    def events_with_object(self, *columns: str) -> DataFrame:
+        """All events with ``has_object_ref`` and some columns of their object, null if there is none."""
+        return self.table(specs.RAW_EVENTS).join(self.measured_objects(*columns), OBJECT_ID, "left")
+
     def object_codes(self) -> DataFrame:
         """Ids, client and codes of ``objects``, without any text."""
         return self.objects().select(*_OBJECT_CODES)
@@ -179,6 +183,12 @@ class SourceStar(Star):
     def measured_objects(self, *columns: str) -> DataFrame:
         return materialize(super().measured_objects(*columns), "objects")
 
+    def events_with_object(self, *columns: str) -> DataFrame:
+        """Flag and columns are put together per card first, so that the events are joined only once."""
+        carded = dimensions.card_ids(self.source).distinct().withColumn("has_object_ref", F.lit(True))
+        cards = materialize(carded.join(self.objects().select(OBJECT_ID, *columns), OBJECT_ID, "left"), "objects")
+        return self.events().join(cards, OBJECT_ID, "left").fillna({"has_object_ref": False})
+
     def object_codes(self) -> DataFrame:
         return dimensions.typed_cards(self.source, self.loaded_at).accepted.select(*_OBJECT_CODES)
 

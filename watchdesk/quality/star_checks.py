@@ -66,7 +66,7 @@ def alarm_fill_rates(star: Star) -> DataFrame:
 
 
 def dangling_references(star: Star) -> DataFrame:
-    """Null and unmatched values of each foreign key. Children are counted per value before any join."""
+    """Null and unmatched values of each foreign key."""
     tables = {
         specs.DIM_OBJECTS: star.object_codes(),
         specs.DIM_EVENT_TYPES: star.table(specs.DIM_EVENT_TYPES),

@@ -12,7 +12,7 @@ from watchdesk.functions.keys import OBJECT_ID, is_sentinel
 from watchdesk.functions.times import MONTH_KEY
 from watchdesk.plans.facts import FIRST_YEAR
 from watchdesk.plans.star import Star
-from watchdesk.warehouse.specs import DIM_EVENT_TYPES, RAW_EVENTS
+from watchdesk.warehouse.specs import DIM_EVENT_TYPES
 
 # The grains of the volume rollup, by how many of its three dimensions each one sums over.
 GRAINS = ("category", "month", "year", "total")
@@ -23,16 +23,12 @@ def enriched(star: Star, include_orphans: bool = True) -> DataFrame:
     event_columns = ["event_id", "dttm", OBJECT_ID, "has_object_ref", "mess_low"]
     object_columns = ["object_name", "address", "client_id", "kateg_name", "status_name", "hardware_name"]
     type_columns = ["alarm_mess", "category_name", "is_alarm"]
-    events = star.table(RAW_EVENTS)
+    events = star.events_with_object(*object_columns)
     if not include_orphans:
         events = events.where("has_object_ref")
     # Event types are keyed by a one-byte code, which bounds the broadcast.
     types = F.broadcast(star.table(DIM_EVENT_TYPES).select("mess_low", *type_columns))
-    return (
-        events.join(star.measured_objects(*object_columns), OBJECT_ID, "left")
-        .join(types, "mess_low", "left")
-        .select(*event_columns, *object_columns, *type_columns)
-    )
+    return events.join(types, "mess_low", "left").select(*event_columns, *object_columns, *type_columns)
 
 
 def alarm_conversion(star: Star) -> DataFrame:
