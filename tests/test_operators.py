@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, rows
-from watchdesk.operators import sequences
+from watchdesk.operators import sequences, similarity
 from watchdesk.operators.components import connected_components
 from watchdesk.operators.joins import flag_membership
-from watchdesk.operators.similarity import near_pairs
 from watchdesk.operators.validation import Rule, screen
 from watchdesk.runtime import small_frame
 
@@ -127,7 +126,9 @@ def edit_distance(left: str, right: str) -> int:
     return min(replace, edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1)
 
 
-def test_near_pairs_miss_nothing_at_any_length(spark):
+@pytest.mark.parametrize("longest_ordinary", [0, 8, 80])
+def test_near_pairs_miss_nothing_at_any_length(spark, monkeypatch, longest_ordinary):
+    monkeypatch.setattr(similarity, "LONGEST_ORDINARY_TEXT", longest_ordinary)
     draw = random.Random(3)
     texts = set()
     for length in [1, 2, 3, 5, 7, 8, 9, 12, 16, 23, 40]:
@@ -139,8 +140,14 @@ def test_near_pairs_miss_nothing_at_any_length(spark):
                 text = text[:place] + draw.choice(["", "а", "в"]) + text[place + draw.randrange(2) :]
             texts.add((length // 4, text or "в"))
 
-    found = near_pairs(small_frame(spark, texts, "block int, text string"), "block", "text").collect()
+    found = similarity.near_pairs(small_frame(spark, texts, "block int, text string"), "block", "text")
     pairs = ((a[0], a[1], b[1]) for a, b in itertools.combinations(sorted(texts), 2) if a[0] == b[0])
     wanted = [(block, a, b, edit_distance(a, b)) for block, a, b in pairs if edit_distance(a, b) <= 2]
-    assert sorted((block, min(a, b), max(a, b), distance) for block, a, b, distance in found) == wanted
+    assert rows(found) == wanted
     assert len(wanted) > 500
+
+
+def test_texts_that_share_all_but_their_ending_do_not_all_meet(spark):
+    name = F.concat(F.lit("опытно-производственное объединение "), F.substring(F.md5(F.col("id").cast("string")), 1, 8))
+    signatures = similarity._deletion_signatures(spark.range(500).select(F.lit(0).alias("block"), name.alias("text")))
+    assert similarity._meetings(signatures, signatures).count() < 500

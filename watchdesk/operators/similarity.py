@@ -1,9 +1,13 @@
 """Pairs of texts that are at most two edits apart, found without comparing all pairs.
 
-Cut a text into ``PIECES`` pieces. Two edits spoil at most two of them, so the rest, a head, a middle
-and a tail, turns up unchanged in the other text, the middle at worst shifted a little. Texts meet
-on a hash of that rest, which covers three quarters of the text, and only those that meet are compared.
-No true pair is missed, and a text has the same number of signatures however long it is.
+Texts meet on *signatures*, hashes of what two edits can leave of them, and only those that meet are
+compared. Both kinds of signature use the whole text and miss no pair.
+
+- Texts of ordinary length lose up to two characters in every possible way. Two that meet are at most
+  four edits apart, so the work follows the size of the result even among very similar texts.
+- That would be too many signatures for long texts. These are cut into ``PIECES`` pieces instead, of which
+  two edits spoil at most two. The rest, a head, a middle and a tail, turns up unchanged in the other
+  text, the middle at worst shifted a little.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from watchdesk.runtime import spread, with_computed_once
 
 MAX_EDITS = 2
+LONGEST_ORDINARY_TEXT = 80
 PIECES = 8
 
 _SPOILED_PIECES = list(combinations(range(PIECES), 2))
@@ -30,36 +35,54 @@ _ALIGNMENTS = [
 
 
 def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
-    """Pair different texts of the same block: ``(block, text_a, text_b, distance)``, each pair once.
+    """Pair different texts of the same block: ``(block, text_a, text_b, distance)`` with ``text_a < text_b``.
 
-    ``texts`` must hold each text of a block once.
+    ``texts`` should hold each text of a block once.
     """
-    texts = spread(texts)
-    longer = _signatures(texts, block, text, [(0, 0)]).withColumnRenamed(text, "text_a")
-    shorter = _signatures(texts, block, text, _ALIGNMENTS).withColumnRenamed(text, "text_b")
-    one_way = (F.length("text_a") > F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
+    rows, length = spread(texts.select(block, text).toDF("block", "text")), F.length("text")
+    ordinary = _deletion_signatures(rows.where(length <= LONGEST_ORDINARY_TEXT))
+    long = rows.where(length > LONGEST_ORDINARY_TEXT - MAX_EDITS)
+    candidates = _meetings(ordinary, ordinary).union(
+        _meetings(_piece_signatures(long, [(0, 0)]), _piece_signatures(long, _ALIGNMENTS))
+    )
+    compared = with_computed_once(candidates.distinct(), F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+    return compared.where(F.col("distance") > 0).withColumnRenamed("block", block)
+
+
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     # Spark's size estimate ignores the signatures' fan-out, so it must not pick a broadcast by it.
-    meetings = shorter.join(longer.hint("merge"), ["signature", block]).where(one_way)
-    candidates = meetings.select(block, "text_a", "text_b").distinct()
-    compared = with_computed_once(candidates, F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-    return compared.where(F.col("distance") > 0)
+    met = left.join(right.withColumnRenamed("text", "other").hint("merge"), ["signature", "block"])
+    different = met.where(F.col("text") != F.col("other"))
+    return different.selectExpr("block", "least(text, other) AS text_a", "greatest(text, other) AS text_b")
+
+
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """Hash every way to delete up to ``MAX_EDITS`` characters, going from left to right."""
+    rest, place = F.col("rest"), F.col("place")
+    variants = texts.withColumns({"rest": F.col("text"), "place": F.lit(1)})
+    for _ in range(MAX_EDITS):
+        # The place just past the end deletes nothing. Of equal neighbours it is enough to delete the first.
+        places = variants.withColumn("place", F.explode(F.sequence(place, F.length(rest) + 1)))
+        telling = (place == 1) | (F.substring(rest, place, 1) != F.substring(rest, place - 1, 1))
+        variants = places.where(telling).withColumn("rest", F.overlay(rest, F.lit(""), place, 1))
+    return variants.select("block", "text", F.xxhash64("block", rest).alias("signature"))
 
 
-def _signatures(texts: DataFrame, block: str, text: str, alignments: list[tuple[int, int]]) -> DataFrame:
+def _piece_signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
     """Hash what a text keeps of a partner of each length, for each choice of two spoiled pieces."""
-    partner_length = F.length(text) + F.col("shorter")
+    partner_length = F.length("text") + F.col("shorter")
 
     def start(piece: Column) -> Column:
         return F.floor(piece * partner_length / PIECES).cast("int")
 
     first, second = F.col("first"), F.col("second")
-    head = F.left(text, start(first))
-    middle = F.substring(text, start(first + 1) - F.col("shift") + 1, start(second) - start(first + 1))
-    tail = F.right(text, partner_length - start(second + 1))
+    head = F.left("text", start(first))
+    middle = F.substring("text", start(first + 1) - F.col("shift") + 1, start(second) - start(first + 1))
+    tail = F.right("text", partner_length - start(second + 1))
     return (
-        texts.select(block, text, _each(alignments).alias("shorter", "shift"))
+        texts.select("*", _each(alignments).alias("shorter", "shift"))
         .select("*", _each(_SPOILED_PIECES).alias("first", "second"))
-        .select(block, text, F.xxhash64(partner_length, first, second, head, middle, tail).alias("signature"))
+        .select("block", "text", F.xxhash64(partner_length, first, second, head, middle, tail).alias("signature"))
     )
 
 

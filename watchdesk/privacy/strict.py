@@ -52,6 +52,7 @@ def with_strict_masks(cards: DataFrame) -> DataFrame:
         }
     )
     name, standard, halves = F.col("_name"), F.col("_standard"), F.col("_halves")
+    # Unlike the standard rule, a stem counts only at the start of a word.
     trades = matches(name, f"(?iu){_START}{any_of(names.BUSINESS_STEMS)}")
     object_name = (
         F.when(standard.isNotNull() & F.col("_home"), names.RESIDENT)
@@ -85,6 +86,7 @@ def _settlement(halves: Column) -> Column:
 
 
 def _street(halves: Column) -> Column:
+    """The right half up to its first detail, without the word that introduced it; empty if no name is left."""
     segment = F.substring_index(F.trim(F.get(halves, 1)), ",", 1)
     name = F.rtrim(F.regexp_replace(segment, _FROM_FIRST_DETAIL, ""), F.lit(". "))
     return F.regexp_replace(name, rf"(?iu)(?:\A| ){any_of(NUMBER_WORDS)}\z|\A{_STREET_KIND}\z", "")
