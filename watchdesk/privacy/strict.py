@@ -37,7 +37,7 @@ _THREE_CAPITALIZED_WORDS = rf"{_START}(?:\p{{Lu}}[\p{{L}}-]++ ){{2}}\p{{Lu}}"
 
 _SETTLEMENT_KIND = any_of((*SETTLEMENT_WORDS, "пос", "ст", "г", "д", "п", "с", "х"))
 _STREET_KIND = any_of((*STREET_WORDS, *addresses.STREET_MARKERS))
-_FROM_FIRST_DETAIL = r"""[\p{N}№()"'«»/\;:].*"""
+_FROM_FIRST_DETAIL = r"""[\p{N}№()"'«»;:/\\].*"""
 
 
 def with_strict_masks(cards: DataFrame) -> DataFrame:
