@@ -19,7 +19,6 @@ from watchdesk.warehouse.database import Warehouse
 def spark() -> SparkSession:
     """The time zone has daylight saving, so that any detour of a local time through it shows."""
     settings = {
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.ui.showConsoleProgress": "false",
