@@ -7,8 +7,9 @@ fragments at such borders, the library encodes each distinct fragment once, and
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,9 @@ from tokenizers import Tokenizer
 
 from watchdesk.llm.batches import map_texts, utf8_bytes
 
-# A worker remembers this many fragments, in about 200 MB, and only those of an ordinary length.
-REMEMBERED_FRAGMENTS = 1_300_000
-REMEMBERED_LENGTH = 40
-FRAGMENTS_PER_CALL = 2_000
+# What a worker may spend on remembering fragments and their ids: enough for about 1.5 million words.
+MEMORY_BYTES = 80 << 20
+FRAGMENTS_PER_CALL = 128
 
 # A tokenizer that encodes this differently in fragments gets every text whole.
 _PROBE = "It's a test,  isn't it?\n\n They'll pay 1234.50 € (x_y2z) \t for  é é ΟΔΟΣ 語 🙂 of the \r\nend. "
@@ -39,7 +39,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: in
     return map_texts(text, encode, "array<int>")
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int):
+def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[pa.Array], pa.ListArray]:
     """A function for tasks, from texts without nulls to lists of ids. Only the submitting process reads the file.
 
     A worker keeps a broadcast value from task to task, and with it the encoder and the fragments that it knows.
@@ -64,19 +64,19 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.end_id = end_id
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known = pa.schema({"fragment": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+        self.divider, self.divider_id = self._rare_word()
         self.may_cut = True
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.may_cut = self.encode(pa.array([_PROBE])).to_pylist() == [[*whole, end_id]]
+        self.may_cut = self.encode(pa.array([_PROBE])).to_pylist() == [[*self._library_ids(_PROBE), end_id]]
+        self.known = self.known.slice(0, 0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = utf8_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist()).take(fragments.indices)
 
-        id_bytes, fragment_bounds = utf8_bytes(encoded)
+        id_bytes, fragment_bounds = utf8_bytes(self._ids_of(fragments.dictionary).take(fragments.indices))
         text_bounds = fragment_bounds[np.searchsorted(cuts, bounds)] // 4
         ids = np.insert(id_bytes.view(np.int32), text_bounds[1:], self.end_id)
         return pa.ListArray.from_arrays(pa.array(text_bounds + np.arange(len(bounds)), pa.int32()), ids)
@@ -96,18 +96,49 @@ class FragmentEncoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, fragments: list[str]) -> pa.Array:
-        found = list(map(self.known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > REMEMBERED_FRAGMENTS:
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids, as bytes, of distinct fragments: from memory where they are known, and else from the library."""
+        places = pc.index_in(self.known["fragment"], fragments)
+        recalled, found = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(fragments)), recalled)
+        # Only a fragment that can follow a word without merging with it may share a call with others.
+        may_follow = pc.match_substring_regex(fragments.take(missing), r"^[\x00-\x40\x5B-\x60\x7B-\x7F]")
+        shares_call = may_follow.to_numpy(zero_copy_only=False) & self.may_cut
+        missing, sharing = np.concatenate([missing[shares_call], missing[~shares_call]]), shares_call.sum()
+
+        new = fragments.take(missing)
+        ids = [self._encode_together(new[:sharing].to_pylist()), self._encode_apart(new[sharing:].to_pylist())]
+        self.known = pa.concat_tables([self.known, pa.table({"fragment": new, "ids": pa.concat_arrays(ids)})])
+        while self.known.nbytes > MEMORY_BYTES:
             # Common fragments are met early, so the older half is the more useful one.
-            self.known = dict(islice(self.known.items(), REMEMBERED_FRAGMENTS // 2))
-        for first in range(0, len(missing), FRAGMENTS_PER_CALL):
-            places = missing[first : first + FRAGMENTS_PER_CALL]
-            batch = [fragments[place] for place in places]
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, fragment, encoding in zip(places, batch, encodings, strict=True):
-                found[place] = array("i", encoding.ids).tobytes()
-                if len(fragment) <= REMEMBERED_LENGTH:
-                    self.known[fragment] = found[place]
-        return pa.array(found, pa.large_binary())
+            self.known = self.known.take(np.arange(len(self.known) // 2))
+        return pa.concat_arrays([*found.chunks, *ids]).take(np.argsort(np.concatenate([recalled, missing])))
+
+    def _encode_together(self, fragments: list[str]) -> pa.Array:
+        """A call costs the library as much as a word does, so fragments share one, with a rare word between them."""
+        encoded = [self._encode_apart([])]
+        for first in range(0, len(fragments), FRAGMENTS_PER_CALL):
+            lot = fragments[first : first + FRAGMENTS_PER_CALL]
+            ids = np.frombuffer(self._library_ids(self.divider.join([*lot, ""])), np.int32)
+            ends = np.flatnonzero(ids == self.divider_id)
+            if len(ends) != len(lot):
+                encoded.append(self._encode_apart(lot))
+                continue
+            bounds = 4 * np.append(0, ends - np.arange(len(lot)))
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids[ids != self.divider_id])]
+            encoded.append(pa.Array.from_buffers(pa.large_binary(), len(lot), buffers))
+        return pa.concat_arrays(encoded)
+
+    def _encode_apart(self, fragments: list[str]) -> pa.Array:
+        return pa.array([self._library_ids(fragment).tobytes() for fragment in fragments], pa.large_binary())
+
+    def _library_ids(self, text: str) -> array:
+        return array("i", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _rare_word(self) -> tuple[str, int]:
+        """The last short word of the vocabulary, after a blank, and its id; nothing and no id if there is none."""
+        for token_id in reversed(range(self.tokenizer.get_vocab_size())):
+            word = re.fullmatch(r" ?([A-Za-z]{1,3})(?:</w>)? ?", self.tokenizer.decode([token_id]))
+            if word and list(self._library_ids(f" {word[1]}")) == [token_id]:
+                return f" {word[1]}", token_id
+        return "", -1
