@@ -47,6 +47,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """Materializes frames for the length of a ``with`` block, and then deletes the folders that it made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``materialize`` rows that nothing reads after the block."""
+        self._made.append(scratch_folder(self._spark, purpose))
+        return store(rows, self._made[-1])
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for folder in self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def full_width(spark: SparkSession) -> int:
     """The number of partitions that the session is set up for, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
