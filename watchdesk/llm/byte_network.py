@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
 A text is covered by overlapping chunks. In each, the bytes are embedded, learned filters slide over them, and the
-strongest response of every filter feeds a hidden layer that gives the chunk's probability of being good. A
-calibrated logistic curve turns the mean over all chunks into the probability for the text.
+responses are max-pooled, first over short segments and then over the chunk. A hidden layer turns the peaks into
+the chunk's probability of being good, and a calibrated logistic curve turns the mean over all chunks into the
+probability for the text.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from watchdesk.llm.calibration import Calibration, sigmoid
 
 CHUNK_BYTES, CHUNK_STRIDE = 256, 240
 EMBEDDING_SIZE, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 5, 32, 24
+SEGMENTS = 9
 # No UTF-8 text holds this byte.
 PADDING = 0xFF
 
-TRAINING_STEPS, CHUNKS_PER_STEP = 900, 48
-LEARNING_RATE, WEIGHT_DECAY, DROPOUT = 0.01, 0.1, 0.15
+TRAINING_STEPS, CHUNKS_PER_STEP = 600, 48
+LEARNING_RATE, WEIGHT_DECAY, DROPOUT = 0.01, 0.1, 0.3
 # So few that a block's activations stay in the processor's cache.
 _CHUNKS_PER_BLOCK = 16
 
@@ -61,8 +63,10 @@ def cut_chunks(text: bytes) -> np.ndarray:
 def gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray, kept: np.ndarray) -> tuple[float, Weights]:
     """The mean log loss of the chunks and its gradient; ``kept`` scales each chunk's pooled responses, for dropout."""
     windows, responses = _convolve(weights, chunks)
-    rows, peaks = np.arange(len(chunks))[:, None], responses.argmax(axis=1)
-    inputs, hidden, logits = _head(weights, responses.max(axis=1) * kept, chunks)
+    rows, peaks = np.arange(len(chunks))[:, None], responses.argmax(axis=0)
+    inputs = _pool(responses, chunks)
+    inputs[:, :FILTERS] *= kept
+    hidden, logits = _head(weights, inputs)
 
     at_logits = (sigmoid(logits) - labels) / len(chunks)
     at_hidden = np.outer(at_logits, weights["output"]) * (hidden > 0)
@@ -86,32 +90,38 @@ def _initial_weights(random: np.random.Generator) -> Weights:
     return {
         "embedding": drawn(0.3, 256, EMBEDDING_SIZE),
         "filters": drawn(0.2, FILTER_WIDTH * EMBEDDING_SIZE, FILTERS),
-        "hidden": drawn(0.2, FILTERS + 2, HIDDEN_UNITS),
+        "hidden": drawn(0.2, FILTERS + 3, HIDDEN_UNITS),
         "output": drawn(0.2, HIDDEN_UNITS),
         "bias": drawn(0, 1),
     }
 
 
 def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The embedded bytes under the filters at each place of each chunk, and the filters' responses there."""
+    """The embedded bytes under the filters, by chunk and place, and the responses, by place first for fast pooling."""
     embedded = weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
     windows = sliding_window_view(embedded, FILTER_WIDTH * EMBEDDING_SIZE, axis=1)[:, ::EMBEDDING_SIZE]
-    responses = np.ascontiguousarray(windows).reshape(-1, windows.shape[2]) @ weights["filters"]
-    return windows, responses.reshape(len(chunks), -1, FILTERS)
+    responses = np.ascontiguousarray(windows.swapaxes(0, 1)).reshape(-1, windows.shape[2]) @ weights["filters"]
+    return windows, responses.reshape(-1, len(chunks), FILTERS)
 
 
-def _head(weights: Weights, pooled: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The head also sees how full the chunk is: little variety is normal in a short text and suspect in a long one."""
-    fullness = (chunks != PADDING).mean(axis=1, dtype=np.float32)
-    inputs = np.column_stack([pooled, fullness, np.ones_like(fullness)])
+def _pool(responses: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Each filter's peak, then how many peak alike in neighbouring segments, how full the chunk is, and a constant.
+
+    Segments peak alike where text repeats itself, whatever its words are, which no single filter could learn.
+    """
+    by_segment = responses.reshape(SEGMENTS, -1, len(chunks), FILTERS).max(axis=1)
+    echoes = (np.abs(np.diff(by_segment, axis=0)) < 1e-5).mean(axis=0).sum(axis=1)
+    return np.column_stack([by_segment.max(axis=0), echoes, (chunks != PADDING).mean(axis=1), np.ones(len(chunks))])
+
+
+def _head(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.maximum(inputs @ weights["hidden"], 0)
-    return inputs, hidden, hidden @ weights["output"] + weights["bias"]
+    return hidden, hidden @ weights["output"] + weights["bias"]
 
 
 def _good_shares(weights: Weights, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     blocks = (chunks[first : first + _CHUNKS_PER_BLOCK] for first in range(0, len(chunks), _CHUNKS_PER_BLOCK))
-    pooled = np.concatenate([_convolve(weights, block)[1].max(axis=1) for block in blocks])
-    logits = _head(weights, pooled.astype(np.float64), chunks)[2]
+    _, logits = _head(weights, np.concatenate([_pool(_convolve(weights, block)[1], block) for block in blocks]))
     return np.add.reduceat(sigmoid(logits), np.cumsum(counts) - counts) / counts
 
 
