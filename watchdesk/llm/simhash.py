@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from watchdesk.llm.batches import map_texts
 from watchdesk.operators.components import connected_components
 from watchdesk.operators.joins import lookup
-from watchdesk.runtime import materialize, small_frame, union_all
+from watchdesk.runtime import Scratch, materialize, small_frame, union_all
 
 BITS = 64
 HASH_SEED = 42
@@ -49,7 +49,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     rows = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), _text_hash(), F.struct("*").alias("row"))
 
     # Spark drops repeated rows before the shuffle, and the join needs no second one.
-    repeats = Window.partitionBy(*key).orderBy(F.col("row.doc_id").isNull(), F.to_json(F.col("row").dropFields("text")))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    repeats = Window.partitionBy(*key).orderBy(F.isnull("row.doc_id"), other_columns)
     single = rows.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
     return single.join(kept, key, "left_semi").select("row.*")
 
@@ -69,13 +70,14 @@ def covering_masks(fixed: int, radius: int) -> list[int]:
     Each free bit gets a non-zero vector of ``radius + 1`` binary digits, and the mask of a vector ``v`` holds the
     bits whose product with ``v`` is odd. Any ``radius`` vectors are all orthogonal to some non-zero ``v``.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors first, every mask gains a bit even if few are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [bit for bit in range(BITS) if not fixed >> bit & 1]
     labelled = [(bit, vectors[place % len(vectors)]) for place, bit in enumerate(free)]
     return sorted({fixed | sum((label & v).bit_count() % 2 << bit for bit, label in labelled) for v in vectors})
 
 
-def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+def close_links(fingerprints: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
     """Edges ``(src, dst)`` that connect the distinct ``fingerprint`` values just as all pairs within the radius do."""
     if 2 ** (radius + 1) > MAX_BUCKET:
         raise ValueError(f"a radius of {radius} needs too many masks")
@@ -89,12 +91,12 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         entries = pending.join(F.broadcast(finer), "mask").select("fingerprint", F.explode("finer").alias("mask"))
         entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-        crowded = materialize(entries.groupBy(*bucket).count().where(F.col("count") > MAX_BUCKET), "crowded_buckets")
+        crowded = scratch.keep(entries.groupBy(*bucket).count().where(F.col("count") > MAX_BUCKET), "crowded_buckets")
         masks = [row["mask"] for row in crowded.select("mask").distinct().collect()]
         if masks:
             marked = lookup(entries, crowded, bucket)
             overflow = marked.where(F.col("count").isNotNull()).select("fingerprint", "mask").distinct()
-            pending, entries = materialize(overflow, "crowded_fingerprints"), marked.where(F.col("count").isNull())
+            pending, entries = scratch.keep(overflow, "crowded_fingerprints"), marked.where(F.col("count").isNull())
         buckets.append(entries.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
 
     shared = union_all(buckets).where(F.size("members") > 1).select("members")
@@ -114,10 +116,11 @@ def _text_hash() -> Column:
 def _rooted(prints: DataFrame, radius: int) -> DataFrame:
     """Each distinct fingerprint with its first row, as ``leader``, and a ``root`` that names its component."""
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("leader")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct_simhashes")
-    roots = connected_components(close_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return materialize(rooted, "simhash_components")
+    with Scratch(prints.sparkSession) as scratch:
+        distinct = scratch.keep(prints.groupBy("fingerprint").agg(first), "distinct_simhashes")
+        roots = connected_components(close_links(distinct, radius, scratch)).withColumnRenamed("node", "fingerprint")
+        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        return materialize(rooted, "simhash_components")
 
 
 def _leaders(rooted: DataFrame) -> DataFrame:
