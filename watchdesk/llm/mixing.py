@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from watchdesk.llm.columns import or_empty, words
 from watchdesk.operators.joins import lookup
 from watchdesk.operators.sequences import total_before
-from watchdesk.runtime import materialize, with_computed_once
+from watchdesk.runtime import Scratch, materialize, with_computed_once
 
 # Rounding makes up for what the Newton steps leave.
 TOLERANCE = 1e-4
@@ -57,7 +57,8 @@ def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
     """Each row, with all its columns, as many times as ``count_copies`` says."""
-    plan = _plan(materialize(_sized(docs).drop("row"), "sizes"), weights, budget, max_copies, seed)
+    with Scratch(docs.sparkSession) as scratch:
+        plan = _plan(scratch.keep(_sized(docs).drop("row"), "sizes"), weights, budget, max_copies, seed)
     planned = _with_copies(_sized(docs), plan, max_copies, seed)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
@@ -73,19 +74,19 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def _plan(sized: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int) -> DataFrame:
-    histogram = materialize(sized.groupBy("key", "size").agg(F.sum("size").alias("words")), "size_histogram")
-    tilted = _solve_tilts(histogram, _targets(histogram, weights, budget, max_copies), max_copies)
-
-    cells = (
-        _with_tickets(lookup(sized, tilted, "key", "inner"), max_copies, seed)
-        .groupBy("key", "target", "band", "ticket")
-        .agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("rate")).alias("sure_words"))
-    )
-    last_tickets = cells.groupBy("key").applyInArrow(_draw_lines, "key string, tickets_served array<int>")
-    return materialize(tilted.join(last_tickets, "key"), "mix_plan")
-
-
-def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
+    with Scratch(sized.sparkSession) as scratch:
+        histogram = scratch.keep(sized.groupBy("key", "size").agg(F.sum("size").alias("words")), "size_histogram")
+        tilted = _solve_tilts(histogram, _targets(histogram, weights, budget, max_copies, scratch), max_copies, scratch)
+        cells = (
+            _with_tickets(lookup(sized, tilted, "key", "inner"), max_copies, seed)
+            .groupBy("key", "target", "band", "ticket")
+            .agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("rate")).alias("sure_words"))
+        )
+        lines = cells.groupBy("key").applyInArrow(_draw_lines, "key string, tickets_served array<int>")
+        return materialize(tilted.join(lines, "key"), "mix_plan")
+
+
+def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int, scratch: Scratch) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take all that the full ones leave."""
     sizes = histogram.groupBy("key").agg(
         F.sum("words").alias("source_size"),
@@ -93,7 +94,7 @@ def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies
         F.try_divide(F.sum("words"), F.sum(F.try_divide("words", "size"))).alias("mean_size"),
     )
     given = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = materialize(sizes.join(given, "key", "left").fillna({"weight": 0.0, "mean_size": 1.0}), "source_sizes")
+    sources = scratch.keep(sizes.join(given, "key", "left").fillna({"weight": 0.0, "mean_size": 1.0}), "source_sizes")
 
     most, weight, level = max_copies * F.col("source_size"), F.col("weight"), 0.0
     while True:
@@ -105,7 +106,7 @@ def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies
         level = raised
 
 
-def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int, scratch: Scratch) -> DataFrame:
     """Newton's method on the dual, for all sources at once. Each step is one aggregation of the histogram.
 
     The gradient is the expected words less the target, and the Hessian is diagonal. The tilt lies between those at
@@ -126,16 +127,16 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
 
     # Sums of decimals do not depend on their order, so reruns agree to the last bit.
     taken = F.col("words") * _rate(max_copies)
-    sums = [
-        F.sum(value.cast("decimal(38, 9)")).cast("double").alias(name)
-        for name, value in {"expected": taken, "hessian": F.when(_rate(max_copies) < max_copies, taken * F.col("size"))}.items()
-    ]
+    terms = {"expected": taken, "hessian": F.when(_rate(max_copies) < max_copies, taken * F.col("size"))}
+    sums = [F.sum(term.cast("decimal(38, 9)")).cast("double").alias(name) for name, term in terms.items()]
+
     is_met = F.abs(expected - target) <= TOLERANCE * target + 0.01
-    low, high = F.when(expected < target, tilt).otherwise(F.col("low")), F.when(expected > target, tilt).otherwise(F.col("high"))
-    newton = tilt - F.try_divide(expected - target, "hessian")
-    stepped = F.when(is_met, tilt).when((low < newton) & (newton < high), newton).otherwise(F.signum(low) * F.sqrt(low * high))
+    low = F.when(expected < target, tilt).otherwise(F.col("low"))
+    high = F.when(expected > target, tilt).otherwise(F.col("high"))
+    newton, halfway = tilt - F.try_divide(expected - target, "hessian"), F.signum(low) * F.sqrt(low * high)
+    stepped = F.when(is_met, tilt).when((low < newton) & (newton < high), newton).otherwise(halfway)
     for _ in range(MAX_NEWTON_STEPS):
-        measured = materialize(lookup(histogram, state, "key", "inner").groupBy(*state.columns).agg(*sums), "tilts")
+        measured = scratch.keep(lookup(histogram, state, "key", "inner").groupBy(*state.columns).agg(*sums), "tilts")
         if measured.where(~is_met).isEmpty():
             break
         state = measured.withColumns({"tilt": stepped, "low": low, "high": high}).select(*state.columns)

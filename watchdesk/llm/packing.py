@@ -6,7 +6,6 @@ the n-th piece of a length takes the n-th slot of that length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchdesk.llm.columns import WORD, let, or_empty, words
 from watchdesk.llm.robust_covariance import robust_estimates, squared_distance
 from watchdesk.operators.joins import lookup
-from watchdesk.runtime import materialize, with_computed_once
+from watchdesk.runtime import Scratch, materialize, with_computed_once
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
@@ -50,9 +50,10 @@ def judge_quality(
     vectors = measured.withColumn("x", F.array(*map(F.expr, FEATURES)))
     own_source, own_language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
 
-    points = vectors.where(~F.col("base_failed")).select(F.explode(F.array(own_source, own_language)).alias("group"), "x")
-    points = materialize(points.distinct(), "statistic_vectors")
-    estimates = materialize(robust_estimates(points, list(FEATURES.values())), "usual_statistics")
+    groups = F.explode(F.array(own_source, own_language)).alias("group")
+    with Scratch(docs.sparkSession) as scratch:
+        points = scratch.keep(vectors.where(~F.col("base_failed")).select(groups, "x").distinct(), "statistic_vectors")
+        estimates = materialize(robust_estimates(points, list(FEATURES.values()), scratch), "usual_statistics")
 
     sized = lookup(vectors.withColumn("group", own_source), estimates.select("group", "size"), "group")
     assigned = sized.withColumn("group", F.when(F.col("size") >= min_peers, own_source).otherwise(own_language))

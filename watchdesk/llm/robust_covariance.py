@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.operators.joins import lookup
-from watchdesk.runtime import materialize, with_computed_once
+from watchdesk.runtime import Scratch, with_computed_once
 
 SHELLS_PER_NAT = 64
 SETTLED_LOG_DETERMINANT = 0.01
@@ -24,17 +24,19 @@ MAX_STEPS = 50
 NORMAL_QUARTILE_RANGE = 1.349
 
 
-def robust_estimates(points: DataFrame, least_spread: Sequence[float], support: float = 0.75) -> DataFrame:
-    """One row per ``group`` of the vectors ``x``: its ``size``, ``center`` and ``precision`` (the inverse covariance).
+def robust_estimates(
+    points: DataFrame, least_spread: Sequence[float], scratch: Scratch, support: float = 0.75
+) -> DataFrame:
+    """One row per ``group`` of the vectors ``x``: ``size``, ``center`` and ``precision``, the inverse covariance.
 
     The estimate is that of the ``support`` share of the group whose covariance has the smallest determinant, sought
     from a classical and a robust start. The squares of ``least_spread`` are added to the covariance's diagonal,
     which keeps it invertible where a coordinate is constant or the group tiny (Boudt and others, 2020).
     """
     step = _ConcentrationStep(least_spread, support)
-    estimates = materialize(_starts(points, least_spread), "estimates")
+    estimates = scratch.keep(_starts(points, least_spread), "estimates")
     for _ in range(MAX_STEPS):
-        estimates = materialize(step.apply(points, estimates), "estimates")
+        estimates = scratch.keep(step.apply(points, estimates), "estimates")
         if estimates.where(F.col("improvement") > SETTLED_LOG_DETERMINANT).isEmpty():
             break
     best = F.min(F.struct("log_determinant", "start", "size", "center", "precision")).alias("best")
