@@ -16,14 +16,15 @@ SYLLABLES = "ka lo mi ne su ra te vo pé ñi ßa dor lin".split()
 COMMON_WORDS = "the of and a to in is".split()
 
 # Names that the operators use for their own working columns.
-CLASHING = "row size key x group spans clean score copies rate ids length lot piece id fingerprint origin pos col".split()
+CLASHING = "row size key x group spans clean score copies rate ids length lot piece id fingerprint origin pos".split()
 
 
 def prose(seed: object, words: int = 120) -> str:
     draw = Random(str(seed))
 
     def word() -> str:
-        stem = draw.choice(COMMON_WORDS) if draw.random() < 0.3 else "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4)))
+        is_common = draw.random() < 0.3
+        stem = draw.choice(COMMON_WORDS) if is_common else "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4)))
         return (stem.capitalize() if draw.random() < 0.08 else stem) + draw.choice([" "] * 20 + [", ", ". ", ".\n"])
 
     return "".join(word() for _ in range(words)).strip()
@@ -50,7 +51,7 @@ ODD_RECORDS = [
     record(9002, " \t\r\n\x0b\x0c", None),
     record(9003, "One", source=None),
     record(9004, "Two\xa0joined  WORDS", source=""),
-    record(9005, "😀 é İ ǅ \x00 ﻿ \x85   語 <|endoftext|> it's 12345"),
+    record(9005, "😀 é İ ǅ \x00 \ufeff \x85 \u2028 語 <|endoftext|> it's 12345"),
     record(9006, prose("long", 25_000)),
     *[record(9007, prose("repeated"))] * 3,
     record(9007, prose("same id, other text")),

@@ -25,7 +25,7 @@ def test_matches_are_placed_in_code_points(spark):
 
 
 def test_each_covered_stretch_gets_one_marker(spark):
-    draw, text, cases, wanted = Random(0), "a😀﻿défg﻿ij", [(None, [])], [None]
+    draw, text, cases, wanted = Random(0), "a😀\ufeffdéfg\ufeffij", [(None, [])], [None]
     for _ in range(200):
         spans = [dict(zip(("start", "end"), sorted(draw.sample(range(11), 2)))) for _ in range(draw.randrange(4))]
         hidden = {place for span in spans for place in range(span["start"], span["end"])}

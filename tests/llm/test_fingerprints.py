@@ -15,7 +15,13 @@ from watchdesk.llm import fingerprints
 from watchdesk.llm.fingerprints import as_hex, likeness, with_signatures
 
 # Pairs of word counts. In the first three the words are the same, and only their weights differ.
-PAIRS = [([1], [4]), ([30, 2], [3, 20]), ([100, 1, 1], [80, 1, 2]), ([1] * 40 + [0] * 20, [0] * 20 + [1] * 40), ([5, 0], [0, 5])]
+PAIRS = [
+    ([1], [4]),
+    ([30, 2], [3, 20]),
+    ([100, 1, 1], [80, 1, 2]),
+    ([1] * 40 + [0] * 20, [0] * 20 + [1] * 40),
+    ([5, 0], [0, 5]),
+]
 
 
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
@@ -30,7 +36,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     samples = np.array([signature for _, signature in signed]).reshape(len(PAIRS), 2, -1)
     for (one, other), (own, others) in zip(PAIRS, samples, strict=True):
         similarity = sum(map(min, one, other)) / sum(map(max, one, other))
-        assert abs(np.mean(own == others) - similarity) <= 4 * math.sqrt(similarity * (1 - similarity) / len(own)) + 1e-3
+        standard_error = math.sqrt(similarity * (1 - similarity) / len(own))
+        assert abs(np.mean(own == others) - similarity) <= 4 * standard_error + 1e-3
 
 
 def test_skipping_hopeless_bids_changes_no_sample(spark, monkeypatch):

@@ -26,7 +26,7 @@ def edit_distance(one: str, other: str) -> int:
 
 def test_phrases_equal_a_plain_search(spark, folder_of):
     draw = Random(0)
-    parts = ["CC", "by", "cc-BY", "General\nPublic_License", "all rights", "reserved", "é", "😀", "K", "4", *" -.\x00\x7f  "]
+    parts = ["CC", "by", "cc-BY", "General\nPublic_License", "all rights", "reserved", *"é😀K4 -.\x00\x7f  "]
     records = numbered("".join(draw.choices(parts, k=40)) for _ in range(300)) + ODD_RECORDS
     wanted = []
     for doc_id, text, *_ in records:
@@ -43,7 +43,8 @@ def test_phrases_equal_a_plain_search(spark, folder_of):
 
     report = queries.scan_licenses(spark, folder_of(records)).collect()
     assert_same_rows([row[:6] for row in report], wanted)
-    assert all(row.score == 1 and set(row.base_labels.split(",")) <= set(row.labels.split(",")) for row in report if row.n_base)
+    for row in (row for row in report if row.n_base):
+        assert row.score == 1 and set(row.base_labels.split(",")) <= set(row.labels.split(","))
 
 
 @pytest.mark.parametrize("wording", ["MIT License", "Tous droits réservés", "Lesser General Public License"])
@@ -69,7 +70,8 @@ def test_spans_point_into_the_original_text():
 
 
 def test_ordinary_text_has_no_notice():
-    assert SCANNER.scan(prose(0, 20_000) + " a transmit license, the general public, all rights of way")["notices"] == []
+    near_misses = " a transmit license, the general public, all rights of way"
+    assert SCANNER.scan(prose(0, 20_000) + near_misses)["notices"] == []
 
 
 def test_the_report_adds_labels_for_damaged_notices(spark, folder_of):

@@ -40,12 +40,19 @@ def test_the_knapsack_equals_trying_every_configuration():
     everything = [own for size in range(1, 7) for own in combinations_with_replacement(lengths, size) if sum(own) <= 20]
     for length, found in zip(lengths, best_configurations(prices, np.array(lengths)), strict=True):
         assert length in found and sum(found) <= 20
-        assert prices[list(found)].sum() == pytest.approx(max(prices[list(own)].sum() for own in everything if length in own))
+        dearest = max(prices[list(own)].sum() for own in everything if length in own)
+        assert prices[list(found)].sum() == pytest.approx(dearest)
 
 
 @pytest.mark.parametrize(
     "histogram, least",
-    [({}, 0), ({1: 1}, 1), ({1024: 5, 1: 2049}, 8), ({513: 10**10}, 10**10), ({513: 600, 258: 600, 257: 600, 254: 1200}, 900)],
+    [
+        ({}, 0),
+        ({1: 1}, 1),
+        ({1024: 5, 1: 2049}, 8),
+        ({513: 10**10}, 10**10),
+        ({513: 600, 258: 600, 257: 600, 254: 1200}, 900),
+    ],
     ids=["nothing", "one token", "extremes", "no two fit", "greedy packing needs 1100"],
 )
 def test_known_optima_are_reached(histogram, least):

@@ -51,7 +51,11 @@ def test_the_rules_equal_plain_regular_expressions(spark, folder_of):
     wanted, spans_of = [], {}
     for doc_id, text, *_ in records:
         by_kind = [
-            [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(form, text or "") if check(hit[0], re.sub("[^0-9]", "", hit[0]))]
+            [
+                f"{kind}:{hit.start()}:{hit.end()}"
+                for hit in re.finditer(form, text or "")
+                if check(hit[0], re.sub("[^0-9]", "", hit[0]))
+            ]
             for kind, (form, check) in RULES.items()
         ]
         spans_of[doc_id] = [span for spans in by_kind for span in spans]
@@ -59,7 +63,8 @@ def test_the_rules_equal_plain_regular_expressions(spark, folder_of):
 
     report = queries.scan_pii(spark, folder_of(records)).collect()
     assert_same_rows([row[:6] for row in report], wanted)
-    assert all([span for span in row.spans.split(",") if span in spans_of[row.doc_id]] == spans_of[row.doc_id] for row in report)
+    for row in report:
+        assert [span for span in row.spans.split(",") if span in spans_of[row.doc_id]] == spans_of[row.doc_id]
     assert all(sum(row[kind] for row in wanted) > 3 for kind in (1, 2, 3, 4))
 
 
@@ -67,7 +72,7 @@ def test_held_out_examples_are_found_with_few_extras(model):
     examples = list(made_up_examples(1500, seed=1))
     found = model.find(pa.array([example.text for example in examples]))
     true = {(no, *span) for no, example in enumerate(examples) for span in example.spans}
-    given = {(no, span["kind"], span["start"], span["end"]): span["by_rule"] for no, own in enumerate(found) for span in own}
+    given = {(no, hit["kind"], hit["start"], hit["end"]): hit["by_rule"] for no, own in enumerate(found) for hit in own}
     added = {span for span, by_rule in given.items() if not by_rule}
     assert len(true & given.keys()) >= 0.95 * len(true)
     assert len(true & added) >= 0.93 * len(added) > 0.3 * len(true)
@@ -103,7 +108,8 @@ def test_long_runs_take_linear_time(model, run):
 
 def test_redaction_changes_only_personal_data(spark, model):
     opening = prose(0)
-    redacted = redact_pii(cluttered(corpus(spark, numbered([f"{opening} kim@example.org, call 415-555-0132"]) + ODD_RECORDS)), model)
+    personal = numbered([f"{opening} kim@example.org, call 415-555-0132"])
+    redacted = redact_pii(cluttered(corpus(spark, personal + ODD_RECORDS)), model)
     wanted = cluttered(corpus(spark, numbered([f"{opening} [PERSONAL], call [PERSONAL]"]) + ODD_RECORDS))
     assert redacted.dtypes == wanted.dtypes
     assert_same_rows(redacted.collect(), wanted.collect())

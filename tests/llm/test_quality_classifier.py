@@ -65,13 +65,14 @@ def test_held_out_labels_change_no_score_and_odd_rows_get_one(spark, folder_of,
     held_out = {row[0] for row in RECORDS + ODD_RECORDS if row[0] is not None and zlib.crc32(b"%d" % row[0]) % 5 == 0}
     unusable = [(None, 1), (9001, None), (9003, 0), (9003, 1), (123_456, 0)]
     flipped = [(no, good ^ (no in held_out)) for no, good in LABELS] + unusable
-    first, second = (rows(queries.score_quality(spark, folder_of(RECORDS + ODD_RECORDS, own))) for own in (LABELS, flipped))
+    folders = (folder_of(RECORDS + ODD_RECORDS, labels) for labels in (LABELS, flipped))
+    first, second = (rows(queries.score_quality(spark, folder)) for folder in folders)
     assert first == second and len(first) == len(RECORDS + ODD_RECORDS)
     for doc_id, is_held_out, score, predicted in first:
         assert is_held_out is (doc_id in held_out) and 0 <= score <= 1 and predicted == (score >= 0.3)
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(no, 1) for no in range(50)], 0.9)], ids=["none", "bounded, all good"])
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(no, 1) for no in range(50)], 0.9)], ids=["none", "all good"])
 def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     frame = small_frame(spark, labels, "doc_id bigint, quality int")
     fitted = quality_classifier.fit_quality_model(corpus(spark, RECORDS), frame, examples_per_label=8)

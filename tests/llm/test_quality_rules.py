@@ -22,7 +22,8 @@ def counted(text: str) -> tuple:
     seen = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_statistics_equal_a_plain_count(spark, folder_of):
@@ -43,7 +44,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     center, covariance = np.array([5.0, -2.0, 0.0]), np.array([[4.0, 1.5, 0.0], [1.5, 1.0, 0.2], [0.0, 0.2, 0.5]])
     spoiled = np.vstack([draw.multivariate_normal(center, covariance, 4000), draw.normal(12, 0.3, (1000, 3))])
     groups = {"clean": draw.multivariate_normal(-center, covariance, 5000), "spoiled": spoiled, "lone": np.ones((1, 3))}
-    points = small_frame(spark, [(name, x) for name, own in groups.items() for x in own.tolist()], "group string, x array<double>")
+    vectors = [(name, x) for name, own in groups.items() for x in own.tolist()]
+    points = small_frame(spark, vectors, "group string, x array<double>")
 
     with Scratch(spark) as scratch:
         found = {row.group: row for row in robust_estimates(points, [0.01] * 3, scratch).collect()}
@@ -55,7 +57,7 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
 
 
 def test_texts_are_judged_against_their_own_source(spark):
-    clean = [record(no, prose(no, 60 + no)) for no in range(200)] + [record(no, prose("copied")) for no in range(200, 600)]
+    clean = numbered([prose(no, 60 + no) for no in range(200)] + [prose("copied")] * 400)
     spoiled = [record(1000 + no, junk(no)) for no in range(24)]
     usual_there = [record(2000 + no, junk(4 * no), source="markup") for no in range(35)]
     tiny_source = [record(3000, prose("tiny"), source=None), record(3001, junk(400), source=None)]

@@ -42,7 +42,7 @@ def plain_report(records: list[tuple]) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, *_ in records]
     groups = by_all_pairs({own for _, own in prints})
     return [
-        (doc_id, f"{own:016x}", min((no for no, other in prints if other in groups[own] and no is not None), default=None))
+        (doc_id, f"{own:016x}", min({no for no, other in prints if other in groups[own]} - {None}, default=None))
         for doc_id, own in prints
     ]
 

@@ -20,7 +20,7 @@ from watchdesk.llm import queries, tokens
 from watchdesk.llm.token_files import Layout, read_tokens, with_starts, write_tokens
 from watchdesk.llm.tokens import FragmentEncoder, tokenizer_file
 
-AWKWARD_PARTS = [*"ab'sAΣéİ \n\t\r\x1c\x7f.,1²語😀́\xa0\x85 　 ", "'ll", "  ", "<|endoftext|>"]
+AWKWARD_PARTS = [*"ab'sAΣéİ \n\t\r\x1c\x7f.,1²語😀\u0301\xa0\x85\u2003\u3000\u1680", "'ll", "  ", "<|endoftext|>"]
 
 
 def library_ids(tokenizer: Tokenizer, text: str | None, end_id: int) -> list[int]:
@@ -67,7 +67,8 @@ def test_the_report_from_the_files_equals_a_plain_pass_in_id_order(spark, folder
 
 @pytest.mark.parametrize("choice, encoding", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_files_have_the_layout_asked_for_and_can_be_read_in_part(spark, tmp_path, choice, encoding):
-    texts, folder, path = list(map(prose, range(600))), str(tmp_path / "tokens"), tokenizer_file(queries.EXPORT_TOKENIZER)
+    texts, folder = list(map(prose, range(600))), str(tmp_path / "tokens")
+    path = tokenizer_file(queries.EXPORT_TOKENIZER)
     layout = Layout(choice, row_group_bytes=16_000, page_bytes=4_000)
     write_tokens(corpus(spark, numbered(texts)), folder, path, 1, layout, files=3)
 

@@ -22,9 +22,9 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, ridge: float = 2.0
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, ridge: float = 2
     ) -> BoostedTrees:
-        """Each tree takes a Newton step on the log loss of those before it (Friedman, 2001; Chen and Guestrin, 2016)."""
+        """Each tree takes a Newton step on the log loss of those before it (Chen and Guestrin, 2016)."""
         width, values = 2**depth, int(rows.max()) + 1
         model = cls(np.zeros((trees, width), np.int64), np.zeros((trees, width), np.uint8), np.zeros((trees, width)))
         bins, logits = rows + np.arange(rows.shape[1]) * values, np.zeros(len(rows))
@@ -32,7 +32,7 @@ class BoostedTrees:
             fitted = sigmoid(logits)
             slopes, curvatures = labels - fitted, fitted * (1 - fitted)
             node = np.ones(len(rows), np.int64)
-            for first in (2**level for level in range(depth)):
+            for first in (2**done for done in range(depth)):
                 shape = (first, rows.shape[1], values)
                 cells = (bins + (node[:, None] - first) * shape[1] * values).ravel()
                 slope, curvature = (
@@ -41,10 +41,12 @@ class BoostedTrees:
                 )
                 above = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + ridge)
                 best = (slope**2 / (curvature + ridge) + above).reshape(first, -1).argmax(axis=1)
-                model.features[tree, first : 2 * first], model.thresholds[tree, first : 2 * first] = divmod(best, values)
+                level = tree, slice(first, 2 * first)
+                model.features[level], model.thresholds[level] = divmod(best, values)
                 node = model._descend(tree, node, rows)
             leaf = node - width
-            model.leaves[tree] = rate * np.bincount(leaf, slopes, width) / (np.bincount(leaf, curvatures, width) + ridge)
+            slope, curvature = (np.bincount(leaf, part, width) for part in (slopes, curvatures))
+            model.leaves[tree] = rate * slope / (curvature + ridge)
             logits += model.leaves[tree, leaf]
         return model
 

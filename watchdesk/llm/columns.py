@@ -41,7 +41,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(so_far, lambda own, i: F.when(i < reach, own).otherwise(combine(so_far[i - reach], own)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen))
+    def scanned(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen)
+
+    return let(values, scanned)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -20,6 +20,7 @@ from watchdesk.llm.tokens import shared_encoder
 from watchdesk.runtime import materialize
 
 ID_BYTES = 4
+_PIECES = "array<struct<start: bigint, ids: binary>>"
 
 # Pieces are numbered in lots, since one length, the full one, holds most of them. Besides one lot per length
 # there are at most this many, which bounds the table of their sizes.
@@ -34,14 +35,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     over ``capacity`` is cut, into full pieces after a first one that may be shorter.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
-    pieces = map_texts(F.col("text"), lambda texts: _cut(encode(texts), capacity), "array<struct<start:bigint,ids:binary>>")
+    pieces = map_texts(F.col("text"), lambda texts: _cut(encode(texts), capacity), _PIECES)
     return docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut")).select(
         "doc_id", "piece", "cut.start", (F.length("cut.ids") / ID_BYTES).cast("bigint").alias("length"), "cut.ids"
     )
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add each piece's ``sequence_id`` and its ``offset`` there; sequences are numbered, and filled, from 0 without gaps.
+    """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 and leave no gaps.
 
     Every row gets a place of its own, also if it repeats another. The same rows always get the same places.
     """
@@ -68,7 +69,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
-        .select("sequence_id", joined.alias("ids"), F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"))
+        .select("sequence_id", joined.alias("ids"), F.expr("parts.doc_id doc_ids"), F.expr("parts.offset offsets"))
     )
 
 
@@ -88,7 +89,7 @@ def _cut(documents: pa.ListArray, capacity: int) -> pa.ListArray:
 
 
 def _slot(plan: dict[Configuration, int], length: Column, rank: Column) -> Column:
-    """The slot of the piece with this rank among its length. A *run* is one place in all sequences of a configuration."""
+    """The slot of the piece of this rank in its length. A *run* is one place in all of a configuration's sequences."""
     runs = sorted(
         (piece_length, first_sequence, offset, sequences)
         for (configuration, sequences), first_sequence in zip(plan.items(), accumulate(plan.values(), initial=0))

@@ -26,6 +26,7 @@ from watchdesk.llm.pii_examples import Example
 # Every rule and every generator of candidates needs one of these, and most texts have none.
 _ANY_SIGN = r"(?i)[0-9@:]|[\[({]at[\])}]| at [^ .]+(\.[^\s]| ?[\[({]dot| dot )"
 _CANDIDATES_AT_ONCE = 20_000
+_SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean, probability: double>>"
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,13 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, marker: str = "[PERSONAL]") -> DataFrame:
-    """The same rows and columns, with ``marker`` for each span and ``n_chars``, if there, counted anew. Null stays null."""
+    """The same rows and columns, with ``marker`` for each span and any ``n_chars`` counted anew. Null stays null."""
     redacted = docs.withColumn("text", replace_spans(F.col("text"), pii_spans(F.col("text"), model), marker))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def pii_spans(text: Column, model: PiiModel) -> Column:
-    return map_texts(text, model.find, "array<struct<kind:string,start:int,end:int,by_rule:boolean,probability:double>>")
+    return map_texts(text, model.find, _SPANS)
 
 
 def _matrix(features: list[bytes] | tuple[bytes, ...]) -> np.ndarray:

@@ -21,7 +21,7 @@ class Example(NamedTuple):
 
 # Spellings. 9 stands for a digit, N for one from 2 up, H for a hex digit, U for a capital, B for a number up to 255,
 # W for a word, and Y, M and D for a year, a month and a day.
-_CARD_FORMS = ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999", "3999 999999 99999")
+_CARD_FORMS = (*(separator.join(["9999"] * 4) for separator in ("", " ", "-", ".")), "3999 999999 99999")
 _PLAIN_NUMBERS = ("N999999", "N9999999", "N99999999", "N999999999", "09999999999", "N99999999999", "1999999999999")
 
 # These speak for themselves.
@@ -37,11 +37,12 @@ _CLEAR = {
         "+N9999999999", "+N9 (0)99 9999999", "(N99) N99-9999", "(N99)N99-9999", "N99-N99-9999", "N99.N99.9999",
         "1-800-999-9999", "09 99 99 99 99", "0999/9999999", "099 9999 9999", "00N9 99 9999999",
     ),
-    "iban": ("UU99 9999 9999 9999 9999 99", "UU99999999999999999999", "UU99 UUUU 9999 9999 9999 99", "UU99 9999 9999 9999"),
+    "iban": ("UU99 9999 9999 9999 9999 99", "UU" + "9" * 20, "UU99 UUUU 9999 9999 9999 99", "UU99 9999 9999 9999"),
     "ssn": ("N99-99-9999", "199-99-9999", "099-99-9999"),
     "other": (
         *_PLAIN_NUMBERS, "Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "Y Y Y Y", "978-9-999-99999-9",
-        "978-9999999999", "99999-9999", "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "H" * 40, "H" * 32, "Hc9999999999999999eH",
+        "978-9999999999", "99999-9999", "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "H" * 40, "H" * 32,
+        "Hc9999999999999999eH",
         "9999999999999999aHHHH", "HHHHf9999999999999999", "UU-9999-999999", "UU99UUUU9999UUUU", "HH:HH:HH:HH:HH:HH",
         "B B B B B B B B", "99 999 9 99 9999 99 9", "9.999999999", "9.9999999999999999", "99.99 99.99 99.99",
         "10.9999/999999", "W/9999999999/W", "W at W.com", "W@9.99.9", "W @ 9.99", "H::H", "N99.N99.N99.N99",

@@ -1,4 +1,4 @@
-"""A quality score learned from labels. The network is fitted on a bounded sample and then reads every byte of every text."""
+"""A quality score learned from labels. The network is fitted on a bounded sample, and then reads every byte."""
 
 from __future__ import annotations
 
@@ -31,7 +31,8 @@ def fit_quality_model(
         .join(docs.select("doc_id").distinct(), "doc_id")
         .select("doc_id", "label", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
     )
-    chosen = union_all(agreed.where(F.col("label") == label).orderBy("draw").limit(examples_per_label) for label in (0, 1))
+    by_label = (agreed.where(F.col("label") == label) for label in (0, 1))
+    chosen = union_all(own.orderBy("draw").limit(examples_per_label) for own in by_label)
 
     def excerpts(texts: pa.Array) -> list[bytes]:
         return [_spaced_chunks(text, chunks_per_example) for text in texts.cast(pa.large_binary()).to_pylist()]

@@ -25,7 +25,7 @@ MEMORY_BYTES = 80 << 20
 FRAGMENTS_PER_CALL = 128
 
 # A tokenizer that encodes this differently in fragments gets every text whole.
-_PROBE = "It's a test,  isn't it?\n\n They'll pay 1234.50 € (x_y2z) \t for  é é ΟΔΟΣ 語 🙂 of the \r\nend. "
+_PROBE = "It's a test,  isn't it?\n\n They'll pay 1234.50 € (x_y2z) \t for\u00a0 é e\u0301 ΟΔΟΣ 語 🙂 of the \r\nend. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
