@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from datetime import date
 
@@ -10,9 +9,9 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import alarm, assert_same_rows, at, event, rows, run_sql, write_source
+from tests.support import BREAK_IN, PING, alarm, assert_same_rows, at, event, rows, run_sql, write_source
 from watchdesk.models import queries, segments
-from watchdesk.models.features import alarm_traits
+from watchdesk.models.features import FEATURES, alarm_traits
 from watchdesk.models.forecast import LAST_FOUR_WEEKS
 from watchdesk.models.predictions import TRAINING_END, DispatchModel
 from watchdesk.plans.star import archive
@@ -57,16 +56,24 @@ def test_traits_do_not_depend_on_how_alarms_were_handled(spark, awkward_dir, tmp
     tables = awkward_tables()
     tables["alarm"] = [(*row[:4], row[4] and at("2025-01-01"), None, None, 99) for row in tables["alarm"]]
     real, altered = (alarm_traits(archive(spark, folder)) for folder in (awkward_dir, write_source(tmp_path, **tables)))
-    assert rows(real, "alarm_id", "traits") == rows(altered, "alarm_id", "traits")
+    assert rows(real, "alarm_id", *FEATURES) == rows(altered, "alarm_id", *FEATURES)
     assert real.count() == archive(spark, awkward_dir).alarms().count()
 
 
+def test_many_signals_are_told_from_a_few(spark, tmp_path):
+    links = [(no, count) for count in (5, 150) for no in range(count)]
+    events = [event(no, "2019-01-01", code=BREAK_IN if no % 5 else PING) for no in range(150)]
+    alarms = [alarm(count, "2019-01-01") for count in (0, 5, 150)]
+    traits = alarm_traits(archive(spark, write_source(tmp_path, alarm=alarms, event_data=events, alarm_event=links)))
+    assert np.allclose(np.expm1(rows(traits, "log_signals", "log_alarm_signals")), [(0, 0), (5, 4), (150, 120)])
+
+
 @pytest.mark.parametrize(
     "query, untrained, one_sided",
     [
         (queries.predict_dispatch, 0.0, 1.0),
         (queries.predict_alarm_outcome, None, -3),
-        (queries.predict_handling_time, 0.0, pytest.approx(60, rel=0.06)),
+        (queries.predict_handling_time, 0.0, pytest.approx(60)),
     ],
     ids=["dispatch", "outcome", "handling"],
 )
@@ -102,8 +109,8 @@ def test_fewer_profiles_than_clusters(spark, tmp_path, objects):
     assert rows(clustered, "events", "cluster_no", "distance") == [(20, 0, 0.0)] * objects
 
 
-def test_the_forecast_beats_the_long_run_mean(spark):
-    source_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_the_forecast_beats_the_long_run_mean(spark, data_dir):
+    source_dir = f"{data_dir}/sf0.1"
     sql = f"SELECT category_name, dttm::DATE AS day, count(*) AS events FROM ({statement('typed_events')}) GROUP BY ALL"
     daily = {(row["category_name"], row["day"]): row["events"] for row in run_sql(sql, source_dir).to_pylist()}
     mean = Counter()

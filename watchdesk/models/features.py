@@ -9,20 +9,17 @@ from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.operators.joins import lookup
 from watchdesk.plans.star import Star
 
-# Larger counts of signals tell no more than this one.
-MANY_SIGNALS = 5
+AMOUNTS = ("log_signals", "log_alarm_signals")
+FEATURES = ("traits", *AMOUNTS)
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
 
 def alarm_traits(star: Star) -> DataFrame:
-    """All alarms with ``traits``: short tokens for their time of day, their card and their signals.
-
-    Traits take few distinct values, so alarms collapse into a bounded number of weighted examples.
-    """
+    """All alarms with their ``FEATURES``: tokens for time of day, card and kinds of signal, and the signals' number."""
     signals = star.with_signal_type(star.linked_events(), "category_id", "is_alarm")
     per_alarm = signals.groupBy("alarm_id").agg(
-        F.least(F.count("*"), F.lit(MANY_SIGNALS)).alias("signals"),
-        F.least(F.count_if("is_alarm"), F.lit(MANY_SIGNALS)).alias("alarm_signals"),
+        F.count("*").alias("signals"),
+        F.count_if("is_alarm").alias("alarm_signals"),
         F.sort_array(F.collect_set(F.col("category_id").cast("string"))).alias("categories"),
     )
     cards = star.object_codes().select(OBJECT_ID, "kateg_code")
@@ -31,11 +28,12 @@ def alarm_traits(star: Star) -> DataFrame:
 
     shift = F.when(F.hour("created").isin(*NIGHT_HOURS), "night").otherwise("day")
     traits = F.concat(
-        F.array(shift, *(_trait(name, F.col(name)) for name in ("kateg_code", "signals", "alarm_signals"))),
+        F.array(shift, _trait("kateg_code", F.col("kateg_code")), _trait("alarmed", F.col("alarm_signals") > 0)),
         _per_category(F.lit("category")),
         _per_category(shift),
     )
-    return known.select(*alarms.columns, traits.alias("traits"))
+    amounts = (F.log1p(F.coalesce(name.removeprefix("log_"), F.lit(0))).alias(name) for name in AMOUNTS)
+    return known.select(*alarms.columns, traits.alias("traits"), *amounts)
 
 
 def _trait(name: str, value: Column) -> Column:

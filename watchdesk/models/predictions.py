@@ -10,16 +10,16 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions.times import local_time, seconds_between
-from watchdesk.models.features import alarm_traits
+from watchdesk.models.features import AMOUNTS, FEATURES, alarm_traits
 from watchdesk.plans.star import Star
-from watchdesk.runtime import materialize, small_frame
+from watchdesk.runtime import Scratch, materialize, small_frame
 
 TRAINING_END = datetime(2019, 1, 1)
 
@@ -47,9 +47,13 @@ class AlarmModel(ABC):
     def prediction(self, fitted: PipelineModel) -> Column:
         """The output column, from what the fitted pipeline adds."""
 
+    def examples(self, alarms: DataFrame, target: Column) -> DataFrame:
+        """Alarms that are alike in everything make one example, weighted by their number."""
+        return alarms.groupBy(*FEATURES, target.alias("target")).agg(F.count("*").alias("weight"))
+
     def fit_and_score(self, star: Star, model_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
         """Learn, save to the new folder ``model_dir``, and return later alarms with truth and prediction."""
-        alarms = materialize(alarm_traits(star).select("alarm_id", self.truth(), "created", "traits"), "alarm_traits")
+        alarms = materialize(alarm_traits(star).select("alarm_id", self.truth(), "created", *FEATURES), "alarm_traits")
         truth = alarms.columns[1]
         earlier = F.col("created") < local_time(training_end)
         self._fit(alarms.where(earlier).dropna(subset=truth), self.target(F.col(truth))).save(model_dir)
@@ -58,21 +62,22 @@ class AlarmModel(ABC):
     def score(self, star: Star, model_dir: str, since: datetime) -> DataFrame:
         """Alarms from ``since`` on with truth and prediction, by a model saved earlier."""
         alarms = alarm_traits(star).where(F.col("created") >= local_time(since))
-        return self._score(alarms.select("alarm_id", self.truth(), "traits"), model_dir)
+        return self._score(alarms.select("alarm_id", self.truth(), *FEATURES), model_dir)
 
     def _fit(self, alarms: DataFrame, target: Column) -> PipelineModel:
-        alike = alarms.groupBy("traits", target.alias("target")).agg(F.count("*").alias("weight"))
-        examples = materialize(alike, "examples")
-        if examples.isEmpty():
-            # Spark cannot fit nothing. One blank example gives a model that predicts zero, or no code.
-            blank = small_frame(alarms.sparkSession, [([], None, 1)], examples.schema)
-            examples = blank.fillna(0).fillna("")
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-        return Pipeline(stages=[hashing, *self.learners()]).fit(examples)
+        with Scratch(alarms.sparkSession) as scratch:
+            examples = scratch.keep(self.examples(alarms, target), "examples")
+            if examples.isEmpty():
+                # Spark cannot fit nothing. One blank example gives a model that predicts zero, or no code.
+                blank = small_frame(alarms.sparkSession, [([], *[0.0] * len(AMOUNTS), None, 1)], examples.schema)
+                examples = blank.fillna(0).fillna("")
+            hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=FEATURE_SLOTS)
+            joining = VectorAssembler(inputCols=["hashed", *AMOUNTS], outputCol="features")
+            return Pipeline(stages=[hashing, joining, *self.learners()]).fit(examples)
 
     def _score(self, alarms: DataFrame, model_dir: str) -> DataFrame:
         fitted = PipelineModel.load(model_dir)
-        return fitted.transform(alarms).select(*alarms.drop("traits").columns, self.prediction(fitted))
+        return fitted.transform(alarms).select(*alarms.drop(*FEATURES).columns, self.prediction(fitted))
 
 
 class DispatchModel(AlarmModel):
@@ -117,8 +122,12 @@ class HandlingTimeModel(AlarmModel):
         return F.when(elapsed >= 0, elapsed).alias("handling_seconds")
 
     def target(self, truth: Column) -> Column:
-        """The logarithm tames alarms left open for days; one decimal lets similar alarms share an example."""
-        return F.round(F.log1p(truth), 1)
+        """The logarithm tames alarms left open for days."""
+        return F.log1p(truth)
+
+    def examples(self, alarms: DataFrame, target: Column) -> DataFrame:
+        """Least squares takes a single pass, so merging alarms first would save nothing."""
+        return alarms.select(*FEATURES, target.alias("target"), F.lit(1).alias("weight"))
 
     def learners(self) -> list[Estimator]:
         return [LinearRegression(labelCol="target", weightCol="weight", regParam=RIDGE, solver="normal")]
