@@ -62,6 +62,7 @@ def test_codes_tell_junk_from_numbers_that_do_not_fit(spark):
     cases = {text: 7 for text in ("7", "+7", "07", "7.0", " 7 ", "0" * 45 + "7")}
     cases |= {text: None for text in (None, "", "x", "1F", "7d", "7,0", "1e2", "7\n", "+-7", "٧")}
     cases |= {"-0.0": 0, "-5": -5, "1.5": -1, "7." + "0" * 30 + "1": -1, str(2**63 - 1): 2**63 - 1, str(2**63): -1}
+    cases |= {"7.": 7, ".0": 0, "-.00": 0, ".5": -1, ".": None, "+": None, "7..": None}
     assert evaluate(spark, coercion.to_code(F.col("text")), "text string", cases) == cases
 
 

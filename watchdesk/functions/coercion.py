@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 HIGHEST_CODE = 255
 HIGHEST_BIGINT = 2**63 - 1
 
-_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
+_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+) *\z"
+_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
+_ZERO_AFTER_DOT = r"\A *[+-]?\.0+ *\z"
 _DOTTED_DATE = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def to_integer(text: Column) -> Column:
-    """Read ``7``, ``+7``, ``07`` or ``7.0`` as a bigint; junk, fractions and overflow give null."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    """Read ``7``, ``+7``, ``07``, ``7.`` or ``7.0`` as a bigint; junk, fractions and overflow give null."""
+    whole = F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return F.coalesce(whole, F.when(text.rlike(_ZERO_AFTER_DOT), 0))
 
 
 def to_code(text: Column) -> Column:

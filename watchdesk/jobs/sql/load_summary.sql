@@ -5,7 +5,7 @@ SELECT 'dim_objects' AS table_name, count(*) AS source_rows, (SELECT count(*) FR
                          AND coalesce(hardware BETWEEN 0 AND 255 AND hardware = floor(hardware), true)) IS NOT TRUE)
            AS rejected_rows,
        NULL::BIGINT AS months
-FROM (SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+FROM (SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
                      THEN trim(blkhardware, ' ')::DOUBLE END AS hardware FROM defobj)
 UNION ALL
 SELECT 'dim_event_types', count(*), (SELECT count(*) FROM dim_event_types),

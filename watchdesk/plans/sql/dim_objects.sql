@@ -1,7 +1,7 @@
 -- The object dimension.
 -- uses: card_keys, masked_names, masked_addresses
 WITH cards AS (
-    SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+    SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
                    THEN trim(blkhardware, ' ')::DOUBLE END AS hardware
     FROM card_keys
 )

@@ -1,6 +1,6 @@
 -- Missing and out-of-range values per checked source column.
 WITH cards AS (
-    SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+    SELECT *, CASE WHEN regexp_full_match(blkhardware, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
                    THEN trim(blkhardware, ' ')::DOUBLE END AS hardware
     FROM defobj
 )

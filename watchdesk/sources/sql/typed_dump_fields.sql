@@ -8,9 +8,10 @@ WITH texts AS (
     WHERE line_status = 'ok'
 ), typed AS (
     SELECT line_id,
-           len(list_filter(numbers, lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?'))) AS numeric_fields,
-           list_transform(numbers, lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+(\.0+)?')
-                                                  THEN try_cast(split_part(x, '.', 1) AS BIGINT) END) AS whole,
+           len(list_filter(numbers, lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'))) AS numeric_fields,
+           list_transform(numbers, lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+(\.0*)?')
+                                                  THEN try_cast(split_part(x, '.', 1) AS BIGINT)
+                                                  WHEN regexp_full_match(x, '[+-]?\.0+') THEN 0 END) AS whole,
            list_transform(whole, lambda n, i: CASE WHEN n >= 0 AND (i = 1 OR n <= 255) THEN n END) AS fit,
            list_transform(dates, lambda x:
                CASE WHEN regexp_full_match(x, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?|\d\d\.\d\d\.\d{4}')
