@@ -96,7 +96,10 @@ def test_masks_agree_with_sql_on_scrambled_text(spark, tmp_path, seed):
 def test_strict_names(spark):
     people = ["А.Б. Петров", "ПЕТРОВ А.Б.", "шмидт а. б.", "Шмидт A.Б.", "Шмидт А.Б", "Шмидт Ян Янович", "Петрова"]
     firms = ["ООО Ромашка", "Магазин «Малина»", "маг. Ромашка", "МБОУ лицей Радуга", "Аптека №5 Юг", "Склад 4 Норд"]
+    firms += ["Зюйд-Сервис", "ПАО Нордбанк"]
     cases = {(name, SHOP): PERSON for name in [*people, "Шмидт Ян Ал", "Гараж Петров"]}
+    disguised = ["Шмидт Анна", "Анна Черных", "ТОЛСТОЙ ЛЕВ", "«Петров Иван»", "Петрoв Иван", "Гараж Петрoв", "Шмидт"]
+    cases |= {(name, SHOP): PERSON for name in [*disguised, "Гараж Шмидт Анна", "Офис «Анна Черных»"]}
     cases |= {(name, SHOP): name for name in firms}
     cases |= {("Кафе «Юг» Шмидт Ян Янович", SHOP): SOLE_TRADER, ("ООО Ромашка", None): RESIDENT, (" ", None): None}
     assert masked(spark, with_strict_masks, "object_name", cases) == cases
@@ -115,17 +118,23 @@ def test_strict_addresses(spark):
         ("Ленина 5 кв.3", FLAT): "***, ***",
         ("ул.Ленина, 5", FLAT): "***, ***",
         ("ул.Ленина, 5", SHOP): "***, ул. Ленина",
+        ("г.Энск, ул. Мира Петров А. Б", SHOP): "г. Энск, ул. Мира",
+        ("г.Энск Петров А.Б., ул. Мира", SHOP): "г. Энск, ул. Мира",
+        ("г. Кляпшанск Цвендылская", FLAT): "г. Кляпшанск, ***",
+        ("Цвендылская, 5", FLAT): "***, ***",
     }
     assert masked(spark, with_strict_masks, "address", cases) == cases
 
 
-def test_strict_masks_close_the_leaks_and_keep_most_firms(spark, sample_dir):
+def test_strict_masks_close_the_leaks_and_keep_most_firms(spark, data_dir):
+    sample_dir = f"{data_dir}/sf0.1"
     standard = {row[:2]: row[2] for row in rows(queries.mask_names(spark, sample_dir))}
     strict = rows(queries.mask_objects_strict(spark, sample_dir))
     assert [row[:2] for row in strict] == sorted(standard)
     for grp, mdm, name, address in strict:
         assert not re.search(r"\d", address or "")
         assert not re.search(r"\b\w\.\s*\w\b|ович", name or "")
+        assert name != names.RESIDENT or re.fullmatch(r"(\w+\.? [\w-]+|\*\*\*), \*\*\*", address or "***, ***")
         assert name in names.LABELS or name == standard[grp, mdm]
     firms = [name for *key, name, _ in strict if re.fullmatch(r"\w+ «\w+»", standard[tuple(key)] or "")]
     assert sum(name not in names.LABELS for name in firms) > 0.8 * len(firms) > 0

@@ -1,8 +1,9 @@
 """Stricter masks for data that leaves the company. In doubt they hide.
 
-They hide every name that the standard masks hide, and also people written in full, initials first,
-in one case, with Latin look-alikes or by surname alone. No address keeps a digit, and a card of
-unknown category is treated as a home.
+A name is kept only if the standard masks keep it, it says that it is an organisation, and nothing in it
+could be a person, however it is capitalized, quoted or mixed with Latin look-alikes. An address keeps one
+word for its settlement and, unless it is a home, one for its street. A card of unknown category is treated
+as a home.
 """
 
 from __future__ import annotations
@@ -19,10 +20,17 @@ SURNAME_ENDINGS = "ов ова ев ева ёв ёва ин ина ын ына 
 
 # Words for kinds of premises or company. They are nobody's name, whatever they end in.
 PREMISES_WORDS = (
-    "автомойка ао аптека банк больница гараж гостиница зао касса кафе клуб котельная лицей магазин мастерская мбоу "
-    "муниципальный оао объединение ооо офис пао парикмахерская помещение ресторан склад типография управление школа"
+    "автомойка ао аптека банк больница гараж госархив гостиница зао касса кафе клуб котельная лицей маг магазин "
+    "мастерская мбоу муниципальный оао объединение ооо опытно офис пао парикмахерская помещение производственное "
+    "ресторан склад типография управление школа"
 ).split()
 
+# Endings that make a compound word the name of a company.
+COMPANY_ENDINGS = "банк маркет монтаж пром сервис снаб строй торг транс".split()
+
+# Latin letters, and the Cyrillic ones that they are typed for.
+LATIN_LOOK_ALIKES, CYRILLIC_ORIGINALS = "ABCEHKMOPTXYaceopxy", "АВСЕНКМОРТХУасеорху"
+
 # Kinds of settlement and of street written out, and words that introduce a number within a street.
 SETTLEMENT_WORDS = "город деревня поселок посёлок село станица хутор".split()
 STREET_WORDS = "бульвар набережная переулок площадь проезд проспект улица шоссе".split()
@@ -33,11 +41,12 @@ _QUOTED = r"«[^»]*»|\"[^\"]*\""
 _INITIALS = rf"{_START}\p{{L}}\. ?\p{{L}}{_END}|{_START}\p{{Lu}}\.|{_START}\p{{Lu}} \p{{Lu}}{_END}"
 _PATRONYMIC = rf"(?iu)\p{{L}}{any_of(PATRONYMIC_ENDINGS)}{_END}"
 _SURNAME = rf"(?iu)\p{{L}}{{2}}{any_of(SURNAME_ENDINGS)}{_END}"
-_THREE_CAPITALIZED_WORDS = rf"{_START}(?:\p{{Lu}}[\p{{L}}-]++ ){{2}}\p{{Lu}}"
+_TWO_WORDS = r"\p{L}{2} \p{L}{2}"
+_ORGANISATION = rf"(?iu){_START}(?:{any_of(PREMISES_WORDS)}|[\p{{L}}-]+{any_of(COMPANY_ENDINGS)}){_END}"
 
 _SETTLEMENT_KIND = any_of((*SETTLEMENT_WORDS, "пос", "ст", "г", "д", "п", "с", "х"))
 _STREET_KIND = any_of((*STREET_WORDS, *addresses.STREET_MARKERS))
-_FROM_FIRST_DETAIL = r"""[\p{N}№()"'«»;:/\\].*"""
+_PLACE_NAME = rf"(?!{any_of(NUMBER_WORDS)}{_END})\p{{L}}[\p{{L}}-]++"
 
 
 def with_strict_masks(cards: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def with_strict_masks(cards: DataFrame) -> DataFrame:
     prepared = cards.withColumns(
         {
             "_home": names.is_home(category) | ~matches(category, r"\p{L}"),
-            "_name": single_spaced(F.col("naimobj")),
+            "_name": F.translate(single_spaced(F.col("naimobj")), LATIN_LOOK_ALIKES, CYRILLIC_ORIGINALS),
             "_standard": names.masked_name(F.col("naimobj"), category),
             "_halves": _address_halves(F.col("adrobj")),
         }
@@ -55,20 +64,21 @@ def with_strict_masks(cards: DataFrame) -> DataFrame:
     # Unlike the standard rule, a stem counts only at the start of a word.
     trades = matches(name, f"(?iu){_START}{any_of(names.BUSINESS_STEMS)}")
     object_name = (
-        F.when(standard.isNotNull() & F.col("_home"), names.RESIDENT)
-        .when(standard.isin(*names.LABELS) | ~_may_name_person(name), standard)
+        F.when(standard.isNull(), None)
+        .when(F.col("_home"), names.RESIDENT)
+        .when(standard.isin(*names.LABELS) | (matches(name, _ORGANISATION) & ~_may_name_person(name)), standard)
         .when(trades, names.SOLE_TRADER)
         .otherwise(names.PERSON)
     )
-    address = addresses.generalized(_settlement(halves), _street(halves), F.col("_home"))
+    address = addresses.generalized(_settlement(halves, F.col("_home")), _street(halves), F.col("_home"))
     return prepared.select(*cards.columns, object_name.alias("object_name"), address.alias("address"))
 
 
 def _may_name_person(name: Column) -> Column:
-    """Initials or a patronymic anywhere; or, outside quotes, a surname or three capitalized words."""
-    bare = F.regexp_replace(name, f"(?iu){_QUOTED}|{_START}{any_of(PREMISES_WORDS)}{_END}", "|")
-    anywhere = matches(name, _INITIALS) | matches(name, _PATRONYMIC)
-    return anywhere | matches(bare, _SURNAME) | matches(bare, _THREE_CAPITALIZED_WORDS)
+    """Initials, a patronymic or two unexplained words in a row anywhere; or a surname outside quotes."""
+    unexplained = F.regexp_replace(name, _ORGANISATION, "|")
+    anywhere = matches(name, _INITIALS) | matches(name, _PATRONYMIC) | matches(unexplained, _TWO_WORDS)
+    return anywhere | matches(F.regexp_replace(unexplained, _QUOTED, "|"), _SURNAME)
 
 
 def _address_halves(address: Column) -> Column:
@@ -77,16 +87,14 @@ def _address_halves(address: Column) -> Column:
     return F.split(padded, f"(?iu),| (?={_STREET_KIND}{_END})", 2)
 
 
-def _settlement(halves: Column) -> Column:
-    """The left half. If it holds a number or a quoted name, only ``<kind> <word>`` can be trusted."""
+def _settlement(halves: Column, is_home: Column) -> Column:
+    """``<kind> <word>`` from the start of the left half. A lone word could be a street, so a home does not show it."""
     left = F.trim(F.get(halves, 0))
-    opening = F.regexp_extract(left, rf"(?iu)\A{_SETTLEMENT_KIND}\.? [\p{{L}}-]+", 0)
-    trusted = F.when(left.rlike(_FROM_FIRST_DETAIL), opening).otherwise(left)
-    return F.when(trusted == "", addresses.HIDDEN).otherwise(trusted)
+    opening = null_if_empty(F.regexp_extract(left, rf"(?iu)\A{_SETTLEMENT_KIND}\.? {_PLACE_NAME}", 0))
+    lone_word = F.when(~is_home & left.rlike(rf"(?iu)\A{_PLACE_NAME}\z"), left)
+    return F.when(left.isNotNull(), F.coalesce(opening, lone_word, F.lit(addresses.HIDDEN)))
 
 
 def _street(halves: Column) -> Column:
-    """The right half up to its first detail, without the word that introduced it; empty if no name is left."""
-    segment = F.substring_index(F.trim(F.get(halves, 1)), ",", 1)
-    name = F.rtrim(F.regexp_replace(segment, _FROM_FIRST_DETAIL, ""), F.lit(". "))
-    return F.regexp_replace(name, rf"(?iu)(?:\A| ){any_of(NUMBER_WORDS)}\z|\A{_STREET_KIND}\z", "")
+    """``<kind> <word>`` from the start of the right half, or nothing."""
+    return F.regexp_extract(F.trim(F.get(halves, 1)), rf"(?iu)\A(?!кв){_STREET_KIND}\.? {_PLACE_NAME}", 0)
