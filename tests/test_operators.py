@@ -126,8 +126,9 @@ def edit_distance(left: str, right: str) -> int:
     return min(replace, edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1)
 
 
-@pytest.mark.parametrize("longest_ordinary", [0, 8, 80])
-def test_near_pairs_miss_nothing_at_any_length(spark, monkeypatch, longest_ordinary):
+@pytest.mark.parametrize("longest_ordinary, few", [(0, 0), (8, 0), (80, 0), (80, 25), (80, 200)])
+def test_near_pairs_miss_nothing_at_any_length(spark, monkeypatch, longest_ordinary, few):
+    monkeypatch.setattr(similarity, "FEW_TEXTS", few)
     monkeypatch.setattr(similarity, "LONGEST_ORDINARY_TEXT", longest_ordinary)
     draw = random.Random(3)
     texts = set()

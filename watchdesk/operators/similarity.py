@@ -1,7 +1,8 @@
-"""Pairs of texts that are at most two edits apart, found without comparing all pairs.
+"""Pairs of texts that are at most two edits apart, found without comparing all pairs of a large block.
 
-Texts meet on *signatures*, hashes of what two edits can leave of them, and only those that meet are
-compared. Both kinds of signature use the whole text and miss no pair.
+In a block of few texts, comparing them directly is cheapest. In a crowded one, texts meet on *signatures*,
+hashes of what two edits can leave of them, and only those that meet are compared. A signature travels with
+its text's hash alone. Both kinds of signature use the whole text and miss no pair.
 
 - Texts of ordinary length lose up to two characters in every possible way. Two that meet are at most
   four edits apart, so the work follows the size of the result even among very similar texts.
@@ -17,9 +18,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.operators.joins import lookup
 from watchdesk.runtime import spread, with_computed_once
 
 MAX_EDITS = 2
+# Up to here a text has fewer partners than it would have signatures.
+FEW_TEXTS = 200
 LONGEST_ORDINARY_TEXT = 80
 PIECES = 8
 
@@ -39,33 +43,51 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
 
     ``texts`` should hold each text of a block once.
     """
-    rows, length = spread(texts.select(block, text).toDF("block", "text")), F.length("text")
+    rows = texts.select(block, text).toDF("block", "text")
+    sized = lookup(rows, rows.groupBy("block").count(), "block")
+    few = spread(sized.where(F.col("count").between(2, FEW_TEXTS)).drop("count"), "block")
+    neighbours = few.toDF("block", "text_a").join(few.toDF("block", "text_b"), "block").where("text_a < text_b")
+    candidates = neighbours.union(_candidates_by_signature(sized.where(F.col("count") > FEW_TEXTS).drop("count")))
+    compared = with_computed_once(candidates, F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+    return compared.where(F.col("distance") > 0).withColumnRenamed("block", block)
+
+
+def _candidates_by_signature(texts: DataFrame) -> DataFrame:
+    rows, length = spread(texts), F.length("text")
     ordinary = _deletion_signatures(rows.where(length <= LONGEST_ORDINARY_TEXT))
     long = rows.where(length > LONGEST_ORDINARY_TEXT - MAX_EDITS)
-    candidates = _meetings(ordinary, ordinary).union(
+    met = _meetings(ordinary, ordinary).union(
         _meetings(_piece_signatures(long, [(0, 0)]), _piece_signatures(long, _ALIGNMENTS))
     )
-    compared = with_computed_once(candidates.distinct(), F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-    return compared.where(F.col("distance") > 0).withColumnRenamed("block", block)
+    named = rows.select(_text_id(), "block", "text")
+    pairs = met.distinct().join(named, "id").join(named.toDF("other_id", "block", "other"), ["other_id", "block"])
+    return pairs.selectExpr("block", "least(text, other) AS text_a", "greatest(text, other) AS text_b")
+
+
+def _text_id() -> Column:
+    return F.xxhash64("block", "text").alias("id")
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.select(_text_id(), F.xxhash64("block").alias("block"), "text")
 
 
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     # Spark's size estimate ignores the signatures' fan-out, so it must not pick a broadcast by it.
-    met = left.join(right.withColumnRenamed("text", "other").hint("merge"), ["signature", "block"])
-    different = met.where(F.col("text") != F.col("other"))
-    return different.selectExpr("block", "least(text, other) AS text_a", "greatest(text, other) AS text_b")
+    met = left.join(right.withColumnRenamed("id", "other_id").hint("merge"), "signature").where("id <> other_id")
+    return met.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Hash every way to delete up to ``MAX_EDITS`` characters, going from left to right."""
     rest, place = F.col("rest"), F.col("place")
-    variants = texts.withColumns({"rest": F.col("text"), "place": F.lit(1)})
+    variants = _hashed(texts).withColumnRenamed("text", "rest").withColumn("place", F.lit(1))
     for _ in range(MAX_EDITS):
         # The place just past the end deletes nothing. Of equal neighbours it is enough to delete the first.
         places = variants.withColumn("place", F.explode(F.sequence(place, F.length(rest) + 1)))
         telling = (place == 1) | (F.substring(rest, place, 1) != F.substring(rest, place - 1, 1))
         variants = places.where(telling).withColumn("rest", F.overlay(rest, F.lit(""), place, 1))
-    return variants.select("block", "text", F.xxhash64("block", rest).alias("signature"))
+    return variants.select("id", F.xxhash64("block", rest).alias("signature"))
 
 
 def _piece_signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
@@ -80,9 +102,10 @@ def _piece_signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> Da
     middle = F.substring("text", start(first + 1) - F.col("shift") + 1, start(second) - start(first + 1))
     tail = F.right("text", partner_length - start(second + 1))
     return (
-        texts.select("*", _each(alignments).alias("shorter", "shift"))
+        _hashed(texts)
+        .select("*", _each(alignments).alias("shorter", "shift"))
         .select("*", _each(_SPOILED_PIECES).alias("first", "second"))
-        .select("block", "text", F.xxhash64(partner_length, first, second, head, middle, tail).alias("signature"))
+        .select("id", F.xxhash64("block", partner_length, first, second, head, middle, tail).alias("signature"))
     )
 
 

@@ -9,7 +9,7 @@ from watchdesk.functions import addresses
 from watchdesk.functions.text import strip
 from watchdesk.operators.joins import lookup
 from watchdesk.operators.similarity import near_pairs
-from watchdesk.runtime import materialize, spread
+from watchdesk.runtime import Scratch, materialize, spread
 from watchdesk.sources.schemas import Source
 
 CARDS_PER_TILE = 500
@@ -19,7 +19,7 @@ def duplicate_cards(source: Source) -> DataFrame:
     """Pairs of cards with the same numbered address and names at most two edits apart, ignoring case.
 
     Names are compared once per spelling, not once per card, and only with likely partners. Cards are
-    paired only after their spellings have matched.
+    paired only after their spellings have matched. No name or address is left in scratch space.
     """
     cards = source.table("defobj").where(F.col("adrobj").rlike("[0-9]"))
     spelled = cards.select(
@@ -27,11 +27,14 @@ def duplicate_cards(source: Source) -> DataFrame:
         F.lower(addresses.normalized(F.col("adrobj"))).alias("address"),
         F.lower(strip(F.col("naimobj"))).alias("name"),
     )
-    spelled = materialize(spelled.where(F.col("name") != ""), "spelled_cards")
+    with Scratch(source.spark) as scratch:
+        named = scratch.keep(spelled.where(F.col("name") != ""), "spelled_cards")
+        return materialize(_similar_cards(named), "duplicate_cards")
 
+
+def _similar_cards(spelled: DataFrame) -> DataFrame:
     spellings = spelled.groupBy("address", "name").agg(F.count("*").alias("copies"))
-    shared = spelled.groupBy("address").agg((F.min("name") != F.max("name")).alias("shared")).where("shared")
-    close = near_pairs(lookup(spellings, shared, "address", "left_semi"), "address", "name")
+    close = near_pairs(spellings, "address", "name")
     same = spellings.where(F.col("copies") > 1).select(
         "address", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance")
     )
