@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
-from watchdesk.functions.times import DAY_SECONDS, HOUR_SECONDS, MONTH_KEY, floor_time, seconds_between
-from watchdesk.operators.sequences import with_previous
+from watchdesk.functions.times import DAY_SECONDS, MONTH_KEY, seconds_between
+from watchdesk.operators.sequences import total_before, with_previous
 from watchdesk.plans.star import Star
+from watchdesk.runtime import materialize
 from watchdesk.warehouse.specs import DIM_EVENT_TYPES, DIM_OUTCOMES
 
+SIGNALS_PER_PIECE = 10_000
+
 
 def enriched(star: Star) -> DataFrame:
     """The dashboards' wide view: every alarm with its masked object, outcome, handling time and first signal."""
@@ -75,28 +78,28 @@ def repeats(star: Star, within_seconds: int = DAY_SECONDS) -> DataFrame:
 def timelines(star: Star) -> DataFrame:
     """Each alarm's signals in time order, as a path of codes such as ``10>42>2``.
 
-    Paths are built per hour and then joined, so the signals of a long-running alarm are sorted by many
-    tasks and only finished text meets in one.
+    Paths are built in pieces of a fixed number of signals and then joined, so the signals of a huge alarm are
+    sorted by many tasks, however close in time they lie, and only finished text meets in one.
     """
 
-    def joined_in_order(text: Column, *order: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text")))).getField("text"), ">")
+    def joined_in_order(text: Column, order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text")))).getField("text"), ">")
 
-    hours = (
-        star.linked_events()
-        .withColumn("hour", floor_time(F.col("dttm"), HOUR_SECONDS))
-        .groupBy("alarm_id", "hour")
+    signals = materialize(star.linked_events().select("alarm_id", "dttm", "event_id", "mess_low"), "alarm_signals")
+    pieces = (
+        total_before(signals, ["alarm_id"], ["dttm", "event_id"], F.lit(1), "earlier")
+        .groupBy("alarm_id", F.floor(F.col("earlier") / SIGNALS_PER_PIECE).alias("piece"))
         .agg(
             F.count("*").alias("signals"),
             F.min("dttm").alias("first_dttm"),
             F.max("dttm").alias("last_dttm"),
-            joined_in_order(F.col("mess_low").cast("string"), "dttm", "event_id").alias("code_path"),
+            joined_in_order(F.col("mess_low").cast("string"), "earlier").alias("code_path"),
         )
     )
-    paths = hours.groupBy("alarm_id").agg(
+    paths = pieces.groupBy("alarm_id").agg(
         F.sum("signals").alias("signals"),
         F.min("first_dttm").alias("first_dttm"),
         F.max("last_dttm").alias("last_dttm"),
-        joined_in_order(F.col("code_path"), "hour").alias("code_path"),
+        joined_in_order(F.col("code_path"), "piece").alias("code_path"),
     )
     return star.alarms().select("alarm_id").join(paths, "alarm_id", "left").fillna({"signals": 0})

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.times import MONTH_KEY, seconds_between
+from watchdesk.operators.sequences import total_before
 from watchdesk.plans.star import Star
-from watchdesk.runtime import union_all
+from watchdesk.runtime import materialize
 
 # The stages of an alarm, each with the times at which it starts and ends.
 STAGES = {
@@ -93,34 +94,27 @@ def daily_trend(star: Star) -> DataFrame:
 def open_peaks(star: Star) -> DataFrame:
     """Each day's greatest number of alarms open at once, and when it was first reached.
 
-    Days are swept independently, over at most one row per second: alarms left open from earlier days
-    enter a day as one step at midnight.
+    Days are swept independently from zero, over at most one row per second. The net changes of all earlier
+    days then tell how many alarms were open at midnight.
     """
     alarms = star.alarms().where(F.col("closed_at") > F.col("created"))
-    opening = F.struct(F.col("created").alias("moment"), F.lit(1).alias("step"), F.lit(1).alias("opened"))
-    closing = F.struct(F.col("closed_at").alias("moment"), F.lit(-1).alias("step"), F.lit(0).alias("opened"))
-    steps = union_all([alarms.select(F.inline(F.array(opening, closing))), _left_open_overnight(alarms)])
+    opening = F.struct(F.col("created").alias("moment"), F.lit(1).alias("step"))
+    closing = F.struct(F.col("closed_at").alias("moment"), F.lit(-1).alias("step"))
+    steps = alarms.select(F.inline(F.array(opening, closing))).groupBy("moment")
+    per_second = steps.agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
 
-    per_second = steps.groupBy("moment").agg(F.sum("step").alias("step"), F.sum("opened").alias("opened"))
-    sweep = Window.partitionBy("alarm_day").orderBy("moment")
-    return (
+    highest_first = F.struct((-F.col("risen")).alias("depth"), "moment")
+    days = (
         per_second.withColumn("alarm_day", F.col("moment").cast("date"))
-        .withColumn("open_now", F.sum("step").over(sweep))
-        .where(F.col("opened") > 0)
+        .withColumn("risen", F.sum("step").over(Window.partitionBy("alarm_day").orderBy("moment")))
         .groupBy("alarm_day")
         .agg(
             F.sum("opened").alias("opened"),
-            F.max("open_now").alias("peak_open"),
-            F.min_by("moment", F.struct(-F.col("open_now"), "moment")).alias("peak_at"),
+            F.sum("step").alias("change"),
+            F.min(F.when(F.col("opened") > 0, highest_first)).alias("peak"),
         )
     )
-
-
-def _left_open_overnight(alarms: DataFrame) -> DataFrame:
-    """A ``step`` at every midnight that alarms stay open over, up to the last day on which one is created."""
-    first_day, last_day = F.col("created").cast("date"), F.col("closed_at").cast("date")
-    final_day = alarms.agg(F.max(first_day)).scalar()
-    spans = alarms.select(first_day.alias("first"), F.least(last_day, final_day).alias("last"))
-    overnight = spans.where(F.col("last") > F.col("first")).groupBy("first", "last").agg(F.count("*").alias("step"))
-    mornings = overnight.select(F.explode(F.sequence(F.date_add("first", 1), "last")).alias("day"), "step")
-    return mornings.select(F.col("day").cast("timestamp_ntz").alias("moment"), "step")
+    carried = total_before(materialize(days, "alarm_days"), [], ["alarm_day"], F.col("change"), "at_midnight")
+    return carried.where(F.col("opened") > 0).selectExpr(
+        "alarm_day", "opened", "at_midnight - peak.depth AS peak_open", "peak.moment AS peak_at"
+    )
