@@ -116,15 +116,17 @@ def feed_against_archive(source: Source) -> DataFrame:
 def card_turnover(source: Source) -> DataFrame:
     """The cards that appeared in or vanished from each dump, compared with the dump before.
 
-    Upserts keep a vanished card for ever, so this is the only place where one shows.
+    Upserts keep a vanished card for ever, so this is the only place where one shows. A damaged line whose key
+    can be read shows that its card is there. A key that may be cut short can rule a change out, but not report one.
     """
-    lines = dumps.good_lines(dumps.parse_lines(source.table("defobj_dump")))
-    present = materialize(lines.select(line_object_id(), "dumped_at").distinct(), "dumped_cards")
+    lines = dumps.line_keys(source.table("defobj_dump")).groupBy(line_object_id(), "dumped_at")
+    present = materialize(lines.agg(F.max("key_is_whole").alias("is_sure")), "dumped_cards")
     times = materialize(present.select("dumped_at").distinct(), "dump_times")
     successions = with_previous(times, [], ["dumped_at"], ["dumped_at"]).dropna()
 
     now = present.join(successions, "dumped_at").withColumn("change_kind", F.lit("appeared"))
     before = present.withColumnRenamed("dumped_at", "previous_dumped_at").join(successions, "previous_dumped_at")
     sightings = now.unionByName(before.withColumn("change_kind", F.lit("vanished"))).groupBy(OBJECT_ID, "dumped_at")
-    counted = sightings.agg(F.max("change_kind").alias("change_kind"), F.count("*").alias("dumps"))
-    return counted.where(F.col("dumps") == 1).drop("dumps")
+    is_change = (F.count("*") == 1) & F.max("is_sure")
+    counted = sightings.agg(F.max("change_kind").alias("change_kind"), is_change.alias("is_change"))
+    return counted.where("is_change").drop("is_change")

@@ -56,6 +56,19 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("line_status") != OK).drop(*FIELDS)
 
 
+def line_keys(dump: DataFrame) -> DataFrame:
+    """``grp`` and ``mdm`` of every line whose first two fields can be decoded, whatever became of the others.
+
+    ``key_is_whole`` is false if the line ends within the key, which may then be cut short.
+    """
+    # In both character sets no other character holds the byte of the bar, and Latin-1 keeps every byte.
+    line = F.decode("raw_line", "ISO-8859-1")
+    key = charsets.decode(F.encode(F.substring_index(line, "|", 2), "ISO-8859-1"), F.col("charset"))
+    split = with_computed_once(dump, F.split(key, r"\|").alias("key")).where(F.size("key") == 2)
+    parts = (null_if_empty(F.get("key", no)).alias(name) for no, name in enumerate(FIELDS[:2]))
+    return split.select("dumped_at", *parts, line.rlike(r"\A[^|]*\|[^|]*\|").alias("key_is_whole"))
+
+
 def with_typed_fields(lines: DataFrame) -> DataFrame:
     """Add the warehouse's numbers and dates to good lines.
 
