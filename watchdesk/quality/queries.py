@@ -72,3 +72,8 @@ def dq_repeated_signals(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_links_against_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each alarm's recorded links beside its object's events within five minutes."""
     return star_checks.links_against_time(archive(spark, source_dir))
+
+
+def unhandled_alarm_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alarm signals that belong to no alarm, and how many alarms their object had open at the time."""
+    return star_checks.unhandled_signals(archive(spark, source_dir))

@@ -10,7 +10,7 @@ from watchdesk.functions.keys import OBJECT_ID, SYSTEM_ID, UNKNOWN_ID, is_sentin
 from watchdesk.functions.times import seconds, seconds_between
 from watchdesk.operators.sequences import total_before, with_previous
 from watchdesk.plans.star import Star
-from watchdesk.runtime import union_all
+from watchdesk.runtime import materialize, union_all
 from watchdesk.warehouse import specs
 from watchdesk.warehouse.specs import LOADED_AT, RAW_ALARMS, RAW_EVENTS, TableSpec
 
@@ -150,6 +150,7 @@ def links_against_time(star: Star, within_seconds: int = 300) -> DataFrame:
         ]
     )
     is_event = F.col("side") == 0
+    timeline = materialize(timeline, "event_timeline")
     counted = total_before(timeline, [OBJECT_ID], ["dttm", "side", "id"], is_event.cast("int"), "so_far")
     nearby = counted.where(~is_event).select(
         F.col("id").alias("alarm_id"), (F.col("side") * F.col("so_far")).alias("nearby")
@@ -168,3 +169,29 @@ def links_against_time(star: Star, within_seconds: int = 300) -> DataFrame:
             F.count_if("is_near").alias("linked_nearby"),
         )
     )
+
+
+def unhandled_signals(star: Star) -> DataFrame:
+    """Alarm signals that are linked to no alarm, each with the number of alarms then open for its object.
+
+    Signals are never paired with alarms: the number is the object's openings less its closings so far. It is
+    null for a signal of no single object.
+    """
+    codes = [row.mess_low for row in star.signal_types("is_alarm").where("is_alarm").collect()]
+    handled = star.links().join(star.alarms(), "alarm_id", "left_semi").select("event_id").distinct()
+    signals = star.events().where(F.col("mess_low").isin(codes)).join(handled, "event_id", "left_anti")
+    alarms = star.object_alarms().where(F.col("closed_at") > F.col("created"))
+
+    # Within one second, closings (-1) and openings (1) come before signals (2).
+    changes = F.stack(F.lit(2), "created", F.lit(1), "closed_at", F.lit(-1)).alias("dttm", "side")
+    timeline = union_all(
+        [
+            signals.select(F.col("event_id").alias("id"), OBJECT_ID, "dttm", F.lit(2).alias("side"), "mess_low"),
+            alarms.select(F.col("alarm_id").alias("id"), OBJECT_ID, changes),
+        ]
+    )
+    is_signal = F.col("side") == 2
+    timeline, step = materialize(timeline, "signal_timeline"), F.when(~is_signal, F.col("side"))
+    counted = total_before(timeline, [OBJECT_ID], ["dttm", "side", "id"], step, "open").where(is_signal)
+    open_alarms = F.when(~is_sentinel(F.col(OBJECT_ID)), F.col("open")).alias("open_alarms")
+    return counted.select(F.col("id").alias("event_id"), OBJECT_ID, "dttm", "mess_low", open_alarms)

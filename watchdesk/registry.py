@@ -60,6 +60,7 @@ STAR_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "dq_late_events": star_checks.late_events,
     "dq_repeated_signals": star_checks.repeated_signals,
     "dq_links_against_time": star_checks.links_against_time,
+    "unhandled_alarm_signals": star_checks.unhandled_signals,
     "audit_mask_leaks": audits.mask_leaks,
     "audit_anonymity_groups": audits.anonymity_groups,
     "incident_clusters": groups.incidents,
