@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,12 +22,13 @@ from tests.support import (
     sql_rows,
     write_source,
 )
-from watchdesk.jobs import incremental, load, maintenance, publish, queries, reload
+from watchdesk.jobs import erasure, incremental, load, maintenance, publish, queries, reload
 from watchdesk.plans.facts import ARCHIVE_END, FIRST_YEAR
 from watchdesk.plans.star import SourceStar
 from watchdesk.runtime import small_frame
 from watchdesk.sources.files import ParquetSource
 from watchdesk.sqlfiles import statement
+from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import DIM_OBJECTS, FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS, STAR_TABLES
 from watchdesk.warehouse.table import Table
 
@@ -96,8 +98,8 @@ def test_a_stopped_load_is_repaired_by_running_it_again(source, warehouse, monke
         stop_writing(patch, "upsert", RAW_ALARMS)
         load.load_warehouse(source, warehouse, FIRST_YEAR, ARCHIVE_END)
     assert [warehouse.table(spec).read().count() for spec in STAR_TABLES] == [1, 8, 4, 3, 0, 0]
-    assert rows(warehouse.quarantined("defobj"), "mdm", "broken_rule") == [(2, "kodorg is missing")]
-    assert rows(warehouse.quarantined("event_data"), "eventid", "broken_rule") == [
+    assert rows(warehouse.quarantine.read("defobj"), "mdm", "broken_rule") == [(2, "kodorg is missing")]
+    assert rows(warehouse.quarantine.read("event_data"), "eventid", "broken_rule") == [
         (5, "messlow is not a whole number in 0..255")
     ]
 
@@ -181,10 +183,10 @@ def test_dumps_replace_whole_cards_and_loading_them_twice_changes_nothing(spark,
             (22, "Частное лицо", None, 7, "панель", date(2001, 2, 3), at("2020-03-01")),
             (41, "Склад Зюйд", "г. Энск, ул. Мира", None, "без прибора", None, at("2020-02-01")),
         ]
-    assert set(rows(warehouse.quarantined("defobj_dump"), "line_id", "raw_line", "line_status", "broken_rule")) == {
+    assert rows(warehouse.quarantine.read("defobj_dump"), "line_id", "raw_line", "line_status", "broken_rule") == [
         (5, None, None, f"client_id is not a whole number in 0..{2**63 - 1}"),
         (8, b"1|4", "bad_fields", None),
-    }
+    ]
 
 
 def test_dumped_cards_are_published_like_the_same_cards_in_the_card_table(spark, sample_dir, tmp_path):
@@ -242,3 +244,113 @@ def test_retention_removes_old_months_and_rewrites_nothing(warehouse, archived_e
     assert rows(maintenance.drop_months_before(warehouse, 201702), "rows_before", "rows_after") == [(1, 1), (1, 1)]
     assert files_of(archived_events.stored()) == kept
     assert not any(file.exists() for file in expired)
+
+
+@pytest.mark.usefixtures("archived_events")
+def test_the_summary_equals_a_fresh_one_after_retention(warehouse):
+    warehouse.create_table(RAW_ALARMS)
+    maintenance.refresh_daily_summary(warehouse)
+    maintenance.drop_months_before(warehouse, 201703)
+    assert rows(maintenance.refresh_daily_summary(warehouse)) == [(date(2017, 3, 1), 0, 1, 1, 1)]
+
+
+def test_the_history_keeps_dumps_that_the_source_no_longer_holds(spark, tmp_path, warehouse):
+    for dumped_at, guard in (("2020-02-01", 1), ("2020-03-01", 0), ("2020-03-01", 0)):
+        lines = [dump_line(1, dumped_at, card(1, 1, guard=guard))]
+        source = ParquetSource(spark, write_source(tmp_path / dumped_at, defobj_dump=lines))
+        periods = reload.write_status_history(source, warehouse)
+        history = rows(periods, "version_no", "valid_from", "valid_to", "guard_code")
+    assert history == [(1, at("2020-02-01"), at("2020-03-01"), 1), (2, at("2020-03-01"), None, 0)]
+
+
+def test_reruns_add_nothing_to_the_quarantine_but_repeats_in_the_source_stay(spark, warehouse):
+    for rejected in ([(None, 1), (None, 1), (None, 2)], [(None, 1), (None, 1), (None, 3)]):
+        warehouse.quarantine.add("alarm_event", small_frame(spark, rejected, "eventid bigint, alarmid bigint"))
+    assert rows(warehouse.quarantine.read("alarm_event")) == [(None, 1), (None, 1), (None, 2), (None, 3)]
+
+
+def test_a_stopped_sync_is_completed_and_another_changes_nothing(source, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_writing(patch, "append_distinct", FACT_ALARM_EVENTS)
+        incremental.sync(source, warehouse, FIRST_YEAR, ARCHIVE_END)
+    event_files = files_of(warehouse.table(RAW_EVENTS).stored())
+
+    for _ in range(2):
+        report = incremental.sync(source, warehouse, FIRST_YEAR, ARCHIVE_END)
+        for spec in STAR_TABLES:
+            assert rows(warehouse.table(spec).read()) == rows(SourceStar(source).table(spec))
+    assert rows(report)[3:6] == [
+        ("fact_alarm_events", None, 10, 2, 2, 2),
+        ("raw_alarms", 201701, 10, 1, 1, 1),
+        ("raw_events", 201701, 4, 1, 1, 1),
+    ]
+    assert files_of(warehouse.table(RAW_EVENTS).stored()) == event_files
+    assert rows(warehouse.quarantine.read("event_data"), "eventid") == [(5,)]
+
+
+def test_a_purge_keeps_the_newest_copy_and_rewrites_only_months_with_stale_ones(spark, archived_events):
+    def moved(event_id, moment, loaded_at):
+        schema = "event_id bigint, object_id_anon string, dttm timestamp_ntz, mess_low int, loaded_at timestamp_ntz"
+        archived_events.append(small_frame(spark, [(event_id, "a", at(moment), 0, loaded_at)], schema))
+
+    moved(4, "2017-01-05", ARCHIVE_END)
+    moved(3, "2017-04-01", NEXT_DAY)
+    moved(3, "2017-02-09", at("2020-01-03"))
+    untouched = files_of(archived_events.stored([201701, 201702]))
+
+    assert maintenance.purge_moved_rows(archived_events) == {201703, 201704}
+    assert maintenance.purge_moved_rows(archived_events) == set()
+    kept = [(2, at("2017-01-01")), (3, at("2017-02-09")), (4, at("2017-01-05"))]
+    assert rows(archived_events.read(), "event_id", "dttm") == kept
+    assert files_of(archived_events.stored()) == untouched
+
+
+@pytest.fixture
+def two_clients(spark, tmp_path, warehouse):
+    """Client 7 has a valid and a rejected card, and all ids from 70 on."""
+    tables = {
+        "defobj": [card(1, 1), card(7, 1, kodorg=7), card(7, 2, kodorg=7, created=None)],
+        "event_data": [
+            event(1, "2017-01-01"),
+            event(2, "2017-02-01"),
+            event(70, "2017-02-01", (7, 1)),
+            event(71, "2017-03-01", (7, 2)),
+            event(72, "2017-03-01", (7, 1), code=None),
+        ],
+        "alarm": [alarm(1, "2017-01-01"), alarm(70, "2017-01-01", (7, 1)), alarm(71, "2017-01-01", (7, 2), None)],
+        "alarm_event": [(1, 1), (72, 1), (2, 71), (None, 70), (None, 1), (None, 1)],
+    }
+    load.load_star(SourceStar(ParquetSource(spark, write_source(tmp_path, **tables))), warehouse)
+
+
+@pytest.mark.usefixtures("two_clients")
+def test_a_stopped_erasure_is_completed_and_leaves_the_client_in_no_file(warehouse, monkeypatch):
+    january = files_of(warehouse.table(RAW_EVENTS).stored([201701]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_writing(patch, "replace", RAW_EVENTS, after_storing="true")
+        erasure.erase_client(warehouse, 7)
+    erasure.erase_client(warehouse, 7)
+
+    unchanged = erasure.erase_client(warehouse, 7).where("rows_before = rows_after")
+    report = unchanged.where("table_name NOT IN ('dim_event_types', 'dim_outcomes')")
+    assert rows(report, "table_name", "store", "month_key", "rows_after") == [
+        ("dim_objects", "table", None, 1),
+        ("fact_alarm_events", "quarantine", None, 2),
+        ("fact_alarm_events", "table", None, 1),
+        ("raw_alarms", "table", 201701, 1),
+        ("raw_events", "table", 201701, 1),
+        ("raw_events", "table", 201702, 1),
+    ]
+    assert files_of(warehouse.table(RAW_EVENTS).stored([201701])) == january
+    for file in Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"):
+        for row in pq.ParquetFile(file).read().to_pylist():
+            assert 7 not in (row.get("client_id"), row.get("kodorg")) and not {70, 71, 72} & set(row.values())
+
+
+@pytest.mark.usefixtures("two_clients")
+def test_a_later_run_names_the_old_folders_that_still_hold_an_erased_client(spark, warehouse):
+    later_run = Warehouse(spark, warehouse.database, warehouse.location)
+    erasure.erase_client(later_run, 7)
+    assert later_run.quarantine.read("defobj").isEmpty()
+    assert f"{later_run.quarantine.folder('defobj')}/load-1.0" in later_run.folders.detached
+    assert len(later_run.folders.detached) == 9

@@ -8,9 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import LOOKUPS, assert_same_rows, executed_plan, write_source
+from tests.support import LOOKUPS, alarm, assert_same_rows, card, event, executed_plan, rows, write_source
+from watchdesk import runtime
 from watchdesk.jobs.load import load_star
+from watchdesk.operators import similarity
 from watchdesk.plans.star import StoredStar, archive
+from watchdesk.quality.queries import duplicate_object_cards
 from watchdesk.registry import STAR_REPORTS
 from watchdesk.reports import queries
 from watchdesk.runtime import SHARED_FOLDER_SETTING, scratch_folder
@@ -21,8 +24,8 @@ UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPyth
 
 @pytest.fixture(scope="module")
 def stars(spark, tmp_path_factory):
-    """The same data straight from the source and from a warehouse; no event type is rejected on the way."""
-    tables = awkward_tables() | {"mess": LOOKUPS["mess"]}
+    """The same data straight from the source and from a warehouse, whose dimension rejects some event types."""
+    tables = awkward_tables() | {"mess_cat": [*LOOKUPS["mess_cat"], (400, "Прочее")]}
     source_star = archive(spark, write_source(tmp_path_factory.mktemp("loaded"), **tables))
     warehouse = Warehouse.in_scratch(spark)
     load_star(source_star, warehouse)
@@ -57,6 +60,35 @@ def test_a_key_is_hashed_once(spark, awkward_dir, query):
     assert executed_plan(query(spark, awkward_dir)).count("sha2(") == 1
 
 
+def test_alarms_left_open_for_years_make_no_row_per_day(spark, tmp_path):
+    alarms = [alarm(no, f"2017-01-{no:02}", seconds=10**9) for no in range(1, 30)] + [alarm(99, "2031-01-01")]
+    peaks = queries.open_alarm_peaks(spark, write_source(tmp_path, alarm=alarms))
+    assert rows(peaks, "peak_open") == [(count,) for count in range(1, 31)]
+    assert spark.read.parquet(*peaks.inputFiles()).count() == 2 * 29 + 1
+    assert "sequence(" not in executed_plan(peaks)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_signals_of_one_second_are_gathered_in_pieces(spark, tmp_path):
+    events, links = [event(no, "2019-01-01", code=no) for no in range(200)], [(no, 1) for no in range(200)]
+    source_dir = write_source(tmp_path, alarm=[alarm(1, "2019-01-01")], event_data=events, alarm_event=links)
+    timeline = queries.alarm_event_timeline(spark, source_dir)
+    assert rows(timeline, "signals", "code_path") == [(200, ">".join(map(str, range(200))))]
+    assert re.search(r"FLOOR\(\(cast\(earlier#\w+ as double\) / 2.0", executed_plan(timeline))
+
+
+def test_only_a_crowded_address_gets_signatures_and_no_name_stays_in_scratch(spark, tmp_path, monkeypatch):
+    signed, sign = [], similarity._deletion_signatures
+    monkeypatch.setattr(similarity, "_deletion_signatures", lambda texts: signed.append(texts.count()) or sign(texts))
+    monkeypatch.setattr(runtime, "scratch_folder", lambda _, purpose: str(tmp_path / "scratch" / purpose))
+    quiet = [card(1, no, naimobj=f"Склад {no % 2}", adrobj=f"ул. Мира {no // 2}") for no in range(20_000)]
+    crowded = [card(2, no, naimobj=chr(0x4E00 + no) * 3) for no in range(300)]
+
+    assert duplicate_object_cards(spark, write_source(tmp_path / "source", defobj=quiet + crowded)).count() == 10_000
+    assert signed == [300]
+    assert [folder.name for folder in (tmp_path / "scratch").iterdir()] == ["duplicate_cards"]
+
+
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

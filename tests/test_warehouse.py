@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -67,6 +68,27 @@ def test_the_newest_version_wins_within_its_month_and_the_later_delivery_on_a_ti
     assert files_of(events.stored([201901])) == january
 
 
+def test_the_later_write_wins_a_tie_whatever_the_files_times(spark, events):
+    events.declare_view()
+    for code in (1, 2):
+        older = files_of(events.stored())
+        events.append(delivery(spark, (1, JANUARY, code, 2)))
+        for file in files_of(events.stored()) - older:
+            os.utime(file, (1e9 - code, 1e9 - code))
+    spark.catalog.refreshTable(events.name)
+    before = rows(spark.table(events.view_name))
+    events.compact()
+    assert seen(events)[0] == (201901, 1, 2)
+    assert before == rows(spark.table(events.view_name)) == rows(events.read())
+
+
+def test_distinct_rows_leave_only_the_months_of_repeated_keys_unmerged(spark, events):
+    new, repeated = [(0, JANUARY, 1, 3), (9, JANUARY, 1, 3), (1, MARCH, 1, 3)], (3, FEBRUARY, 1, 3)
+    events.append_distinct(delivery(spark, *new, repeated))
+    assert events.unmerged_months() == {201902}
+    assert len(seen(events)) == 7
+
+
 def test_compaction_leaves_only_current_rows_in_key_order(spark, events):
     events.append(delivery(spark, (0, JANUARY, 1, 3), (2, JANUARY, 1, 3), (2, JANUARY, 1, 3)))
     before, old_files = seen(events), files_of(events.stored([201901]))

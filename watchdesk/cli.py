@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from watchdesk import registry
-from watchdesk.jobs import incremental, maintenance, relational, reload
+from watchdesk.jobs import erasure, incremental, maintenance, relational, reload
 from watchdesk.jobs.load import load_warehouse
 from watchdesk.jobs.publish import publish_dashboards
 from watchdesk.plans.facts import FIRST_YEAR
@@ -28,7 +28,8 @@ from watchdesk.sources.files import ParquetSource
 from watchdesk.sources.jdbc import Connection, JdbcSource
 from watchdesk.sources.schemas import Source
 from watchdesk.warehouse.database import Warehouse
-from watchdesk.warehouse.specs import DIM_OBJECTS, STAR_TABLES
+from watchdesk.warehouse.quarantine import Quarantine
+from watchdesk.warehouse.specs import DIM_OBJECTS, RAW_EVENTS, STAR_TABLES
 
 STRICT_MASKS_PROPERTY = "strict_masks"
 
@@ -70,6 +71,9 @@ OPTIONS = {
     "--strict-masks": {"action": "store_true", "help": "hide more of names and addresses, from now on"},
     "--extracted-from": {"type": datetime.fromisoformat, "default": datetime.min, "help": "skip earlier extracts"},
     "--append-only": {"action": "store_true", "help": "store versions, and leave merging to readers and compaction"},
+    "--events-from": {"choices": ["event_feed", "event_data"], "default": "event_feed", "help": "default: the feed"},
+    "--client": {"required": True, "type": int, "help": "the client's number"},
+    "--quarantine": {"required": True, "help": "folder for the rejected rows"},
     "--months": {"type": int, "nargs": "+", "help": "only these months, as YYYYMM"},
     "--before": {"required": True, "type": int, "help": "first month to keep, as YYYYMM"},
     "--every": {"type": float, "help": "keep running, and look for new files after this many seconds"},
@@ -116,19 +120,27 @@ class Run(argparse.Namespace):
 
 
 def create(run: Run) -> DataFrame:
-    """Create the warehouse's missing tables, and describe all six."""
+    """Create the warehouse's missing tables and views, and describe the six tables."""
     run.warehouse.create()
+    run.warehouse.declare_views()
     return run.warehouse.describe()
 
 
 def load(run: Run) -> DataFrame:
     """Load all six tables; safe to repeat."""
-    return load_warehouse(run.tables, run.warehouse, run.first_year, run.load_time, run.masks)
+    summary = load_warehouse(run.tables, run.warehouse, run.first_year, run.load_time, run.masks)
+    run.warehouse.declare_views()
+    return summary
+
+
+def sync(run: Run) -> DataFrame:
+    """Bring all six tables up to date from the live source tables."""
+    return incremental.sync(run.tables, run.warehouse, run.first_year, run.load_time, run.masks)
 
 
 def load_new_events(run: Run) -> DataFrame:
-    """Append the feed's events above the greatest stored id."""
-    return incremental.load_new_events(run.tables, run.warehouse, run.first_year, run.load_time)
+    """Append the events above the greatest stored id."""
+    return incremental.load_new_events(run.tables, run.warehouse, run.first_year, run.load_time, run.events_from)
 
 
 def load_new_alarms(run: Run) -> DataFrame:
@@ -165,6 +177,16 @@ def compact(run: Run) -> None:
         print(f"{spec.name}: {len(run.warehouse.table(spec).compact())} months rewritten")
 
 
+def purge_moved(run: Run) -> None:
+    """Remove the stale copies of events whose corrected time moved them to another month."""
+    print("months changed:", *sorted(maintenance.purge_moved_rows(run.warehouse.table(RAW_EVENTS))))
+
+
+def erase(run: Run) -> DataFrame:
+    """Remove one client's cards, events, alarms and links from the tables and the quarantine."""
+    return erasure.erase_client(run.warehouse, run.client)
+
+
 def expire(run: Run) -> DataFrame:
     """Remove old months from events and alarms."""
     return maintenance.drop_months_before(run.warehouse, run.before)
@@ -181,11 +203,10 @@ def follow(run: Run) -> DataFrame:
     return job.catch_up() if run.every is None else job.follow(run.every, threading.Event())
 
 
-def copy(run: Run) -> None:
-    """Load all six tables from one relational database into another."""
-    relational.copy_between_databases(
-        run.spark, run.source_db, run.target_db, run.first_year, run.load_time, masks=run.masks
-    )
+def copy(run: Run) -> DataFrame:
+    """Load all six tables into a relational database."""
+    rejects = Quarantine(run.spark, run.quarantine)
+    return relational.load_database(run.tables, run.target_db, rejects, run.first_year, run.load_time, masks=run.masks)
 
 
 def pseudonymize(run: Run) -> DataFrame:
@@ -237,17 +258,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(create, *WAREHOUSE)
     add(load, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at", "--strict-masks")
-    add(load_new_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at")
+    add(sync, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at", "--strict-masks")
+    add(load_new_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at", "--events-from")
     add(load_new_alarms, ANY_SOURCE, *WAREHOUSE, "--first-year", "--loaded-at")
     add(upsert_events, ANY_SOURCE, *WAREHOUSE, "--first-year", "--extracted-from", "--append-only")
     add(upsert_cards, ANY_SOURCE, *WAREHOUSE, "--strict-masks")
     add(status, *WAREHOUSE)
     add(summarize, *WAREHOUSE, "--months")
     add(compact, *WAREHOUSE)
+    add(purge_moved, *WAREHOUSE)
+    add(erase, *WAREHOUSE, "--client")
     add(expire, *WAREHOUSE, "--before")
     add(publish, *WAREHOUSE)
     add(follow, "--source", *WAREHOUSE, "--first-year", "--every", names=list(registry.LIVE_TABLES))
-    add(copy, "--source-db", "--target-db", "--first-year", "--loaded-at", "--strict-masks")
+    add(copy, ANY_SOURCE, "--target-db", "--quarantine", "--first-year", "--loaded-at", "--strict-masks")
     add(pseudonymize, ANY_SOURCE, "--copies", "--salt-file")
     add(report, *WAREHOUSE, "--set", names=list(registry.STAR_REPORTS))
     add(train, *WAREHOUSE, "--model", "--score-from", names=list(registry.ALARM_MODELS))

@@ -14,13 +14,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions.times import local_time
+from watchdesk.functions.times import MONTH_KEY, local_time
+from watchdesk.jobs import load
+from watchdesk.jobs.maintenance import monthly_sizes
 from watchdesk.operators.versions import latest
 from watchdesk.plans import dimensions, facts
-from watchdesk.runtime import materialize, run_together
-from watchdesk.sources.schemas import Source
+from watchdesk.plans.star import SourceStar
+from watchdesk.privacy.masking import Masks, with_standard_masks
+from watchdesk.runtime import Scratch, require_settings, run_together, union_all
+from watchdesk.sources.schemas import Source, require_columns
 from watchdesk.warehouse.database import Warehouse
-from watchdesk.warehouse.specs import FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS
+from watchdesk.warehouse.specs import FACT_ALARM_EVENTS, LOADED_AT, RAW_ALARMS, RAW_EVENTS
 from watchdesk.warehouse.table import Table
 
 OPEN_MARK_PROPERTY = "open_mark"
@@ -41,7 +45,7 @@ class Mark:
 
     def add(self, table: Table, rows: DataFrame) -> set[int]:
         """Store rows beyond the mark; a stopped load may have stored some of them already."""
-        return table.append(rows) if self.resumed else table.insert(rows)
+        return table.append_distinct(rows) if self.resumed else table.insert(rows)
 
 
 @contextmanager
@@ -71,15 +75,61 @@ def _greatest_id(table: Table) -> int | None:
     return table.stored().agg(F.max(key)).first()[0]
 
 
-def load_new_events(source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime) -> DataFrame:
-    """Append the feed's events beyond the mark, each in its latest extracted version, and return them."""
+def sync(
+    source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime, masks: Masks = with_standard_masks
+) -> DataFrame:
+    """The nightly job: upsert the dimensions, and add the facts beyond their marks straight from the live tables.
+
+    Returns, per table and month, the mark used, the rows before and after, and those with this load time.
+    """
+    require_settings(source=source, warehouse=warehouse, first_year=first_year, loaded_at=loaded_at)
+    require_columns(source, [*load.MAIN_SOURCES.values(), *load.LOOKUP_SOURCES])
+    warehouse.create()
+    before = monthly_sizes(warehouse, F.count("*").alias("rows_before"))
+
+    star = SourceStar(source, first_year, loaded_at, masks)
+    run_together(warehouse.spark, [partial(load.load_table, star, warehouse, spec) for spec in load.DIMENSIONS])
+    event_mark = _add_new_events(source, warehouse, first_year, loaded_at, "event_data")
+    with held_mark(warehouse.table(RAW_ALARMS)) as alarm_mark:
+        alarms = facts.alarms(alarm_mark.above(source.table("alarm"), "alarmid"), first_year, loaded_at)
+        warehouse.deliver("alarm", alarms, partial(alarm_mark.add, warehouse.table(RAW_ALARMS)))
+        pairs = alarm_mark.above(source.table("alarm_event"), "alarmid")
+        if alarm_mark.greatest_id is None:
+            links = facts.links_from_first_alarm(pairs, alarms.accepted, loaded_at)
+        else:
+            links = facts.links(pairs, loaded_at)
+        # A link can be stored before its alarm is, so even one beyond the mark may be a further version.
+        warehouse.deliver("alarm_event", links, warehouse.table(FACT_ALARM_EVENTS).append_distinct)
+
+    name, synced = F.col("table_name"), F.count_if(F.col(LOADED_AT) == local_time(loaded_at))
+    id_mark = F.when(name == RAW_EVENTS.name, event_mark.greatest_id)
+    id_mark = id_mark.when(name.isin(RAW_ALARMS.name, FACT_ALARM_EVENTS.name), alarm_mark.greatest_id)
+    after = monthly_sizes(warehouse, F.count("*").alias("rows_after"), synced.alias("rows_synced"))
+    groups = union_all([before, after]).groupBy(name, MONTH_KEY, id_mark.cast("bigint").alias("id_mark"))
+    counts = ["rows_before", "rows_after", "rows_synced"]
+    return groups.agg(*(F.sum(count).alias(count) for count in counts)).fillna(0, counts)
+
+
+def load_new_events(
+    source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime, source_table: str = "event_feed"
+) -> DataFrame:
+    """Append and return the events beyond the mark: the feed's, each in its latest version, or ``event_data``'s."""
+    mark = _add_new_events(source, warehouse, first_year, loaded_at, source_table)
+    return mark.above(warehouse.table(RAW_EVENTS).read(), "event_id")
+
+
+def _add_new_events(
+    source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime, source_table: str
+) -> Mark:
     table = warehouse.create_table(RAW_EVENTS)
-    with held_mark(table) as mark:
-        newest = latest(mark.above(source.table("event_feed"), "eventid"), ["eventid"], ["extracted_at"])
-        events = facts.events(materialize(newest, "new_events"), first_year, local_time(loaded_at))
+    with held_mark(table) as mark, Scratch(warehouse.spark) as scratch:
+        signals = mark.above(source.table(source_table), "eventid")
+        if "extracted_at" in signals.columns:
+            signals = scratch.keep(latest(signals, ["eventid"], ["extracted_at"]), "new_events")
+        events = facts.events(signals, first_year, local_time(loaded_at))
         flagged = events.then(facts.with_object_ref, dimensions.card_ids(source))
-        warehouse.deliver("event_feed", flagged, partial(mark.add, table))
-    return mark.above(table.read(), "event_id")
+        warehouse.deliver(source_table, flagged, partial(mark.add, table))
+    return mark
 
 
 def load_new_alarms(source: Source, warehouse: Warehouse, first_year: int, loaded_at: datetime) -> DataFrame:

@@ -28,11 +28,8 @@ MAIN_SOURCES = {
 LOOKUP_SOURCES = ("sp_property", "sp_status", "sp_blkhard", "mess_cat")
 
 # Tables are written after those that they point to; those of one stage are written side by side.
-STAGES = (
-    (specs.DIM_OBJECTS, specs.DIM_EVENT_TYPES, specs.DIM_OUTCOMES),
-    (specs.RAW_EVENTS, specs.RAW_ALARMS),
-    (specs.FACT_ALARM_EVENTS,),
-)
+DIMENSIONS = (specs.DIM_OBJECTS, specs.DIM_EVENT_TYPES, specs.DIM_OUTCOMES, specs.SIGNAL_TYPES)
+STAGES = (DIMENSIONS, (specs.RAW_EVENTS, specs.RAW_ALARMS), (specs.FACT_ALARM_EVENTS,))
 
 _SUMMARY = "table_name string, source_rows bigint, stored_rows bigint, rejected_rows bigint, months bigint"
 

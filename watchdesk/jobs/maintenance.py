@@ -1,4 +1,4 @@
-"""Upkeep of the stored warehouse: compaction, retention, orphan repair and the daily summary.
+"""Upkeep of the stored warehouse: compaction, retention, purges, orphan repair and the daily summary.
 
 Each job rewrites only the months that it changes.
 """
@@ -8,17 +8,18 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions.aggregates import total_where
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import MONTH_KEY, local_time
 from watchdesk.operators.joins import flag_membership
-from watchdesk.runtime import materialize, small_frame, union_all
+from watchdesk.operators.versions import latest
+from watchdesk.runtime import Scratch, materialize, small_frame, union_all
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import LOADED_AT, RAW_ALARMS, RAW_EVENTS, STAR_TABLES, Field, TableSpec
-from watchdesk.warehouse.table import Table
+from watchdesk.warehouse.table import WRITE_NO, Table
 
 DAILY_SUMMARY = TableSpec(
     "daily_event_summary",
@@ -70,6 +71,23 @@ def drop_months_before(warehouse: Warehouse, cutoff_month: int) -> DataFrame:
     return before.join(sizes("rows_after"), ["table_name", MONTH_KEY], "left").fillna({"rows_after": 0})
 
 
+def purge_moved_rows(table: Table) -> set[int]:
+    """Leave each key of a monthly table in the month of its newest version only; return the months rewritten.
+
+    Between equally new versions the later addition wins, and the later month if rewrites have lost that order.
+    The newest version is never touched, so a stop loses nothing.
+    """
+    key, identity = list(table.spec.key), table.spec.row_identity
+    spans = table.stored().groupBy(*key).agg((F.min(MONTH_KEY) < F.max(MONTH_KEY)).alias("moved"))
+    with Scratch(table.spark) as scratch:
+        # Few keys move. Once Spark knows how few, it picks out their rows without shuffling the table again.
+        moved = scratch.keep(spans.where("moved").select(*key), "moved_keys")
+        copies = table.versions().join(moved, key, "left_semi")
+        newest = latest(copies, key, [*table.spec.version, WRITE_NO, MONTH_KEY])
+        stale = scratch.keep(copies.select(*identity).subtract(newest.select(*identity)), "stale_copies")
+        return table.delete(lambda rows, flag: flag_membership(rows, stale, identity, flag))
+
+
 def adopt_orphans(warehouse: Warehouse, card_ids: DataFrame) -> DataFrame:
     """Set ``has_object_ref`` on stored orphans whose id now has a card. No flag is ever cleared."""
     table = warehouse.table(RAW_EVENTS)
@@ -99,7 +117,7 @@ def refresh_daily_summary(warehouse: Warehouse, months: Collection[int] | None =
     """Recount events, orphans and objects per day and type for the months that changed, or for all.
 
     Distinct objects cannot be corrected by differences, so each such month is counted afresh and
-    swapped in. Returns the whole stored summary.
+    swapped in. Months that have no events any more go. Returns the whole stored summary.
     """
     summary = warehouse.create_table(DAILY_SUMMARY)
     events = warehouse.table(RAW_EVENTS)
@@ -113,6 +131,7 @@ def refresh_daily_summary(warehouse: Warehouse, months: Collection[int] | None =
         )
     )
     summary.replace(counts)
+    summary.drop_months(summary.months() - events.months())
     return summary.read().drop(MONTH_KEY)
 
 
@@ -136,6 +155,28 @@ def version_report(warehouse: Warehouse) -> DataFrame:
     return union_all(map(measured, STAR_TABLES))
 
 
+def view_report(warehouse: Warehouse) -> DataFrame:
+    """Per table, month and load time, the versions in the files and how many of them the table's view shows."""
+
+    def measured(table: Table) -> DataFrame:
+        sides = {False: table.stored(), True: warehouse.spark.table(table.view_name)}
+        name, columns = F.lit(table.spec.name).alias("table_name"), [*table.spec.partition, LOADED_AT]
+        return union_all(rows.select(name, *columns, F.lit(shown).alias("shown")) for shown, rows in sides.items())
+
+    versions = union_all(measured(warehouse.table(spec)) for spec in STAR_TABLES)
+    groups = versions.groupBy("table_name", MONTH_KEY, LOADED_AT)
+    return groups.agg(F.count_if(~F.col("shown")).alias("stored_versions"), F.count_if("shown").alias("current_rows"))
+
+
+def monthly_sizes(warehouse: Warehouse, *measures: Column) -> DataFrame:
+    """Measures of the rows that readers see now, per ``table_name`` and month, which is null if the table has none."""
+    rows = union_all(
+        warehouse.table(spec).read().select(F.lit(spec.name).alias("table_name"), *spec.partition, LOADED_AT)
+        for spec in STAR_TABLES
+    )
+    return _measured_now(rows.groupBy("table_name", MONTH_KEY).agg(*measures))
+
+
 def _measured_now(per_month: DataFrame) -> DataFrame:
     """Fix a report of one row per month before the files behind it change."""
     return small_frame(per_month.sparkSession, per_month.collect(), per_month.schema)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchdesk.jobs import incremental, load, maintenance, publish, reload
+from watchdesk.jobs import erasure, incremental, load, maintenance, publish, reload
 from watchdesk.plans import facts
 from watchdesk.plans.facts import ARCHIVE_END, FIRST_YEAR
 from watchdesk.plans.star import SourceStar
@@ -119,6 +119,23 @@ def compact_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.compact(warehouse.table(RAW_EVENTS), loaded_after=ARCHIVE_END)
 
 
+def purge_moved_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the archive and the extracts, remove the copies that moved events left behind, and return the table."""
+    source, warehouse = _loaded(spark, source_dir, RAW_EVENTS)
+    reload.append_event_feed(source, warehouse, FIRST_YEAR)
+    maintenance.purge_moved_rows(warehouse.table(RAW_EVENTS))
+    return warehouse.table(RAW_EVENTS).read()
+
+
+def erase_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the full load, erase the client with the most cards, and report rows before and after."""
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.in_scratch(spark)
+    load.load_star(SourceStar(source), warehouse)
+    clients = source.table("defobj").dropna(subset="kodorg").groupBy("kodorg").count()
+    (largest,) = clients.agg(F.min_by("kodorg", F.struct(-F.col("count"), "kodorg"))).first()
+    return erasure.erase_client(warehouse, largest)
+
+
 def drop_expired_months(spark: SparkSession, source_dir: str, cutoff_month: int = 201801) -> DataFrame:
     """Load events and alarms, remove the months before the cutoff, and report rows before and after."""
     _, warehouse = _loaded(spark, source_dir, RAW_EVENTS, RAW_ALARMS)

@@ -60,7 +60,7 @@ def ingest_dumps(source: Source, warehouse: Warehouse) -> Screened:
     parsed = dumps.parse_lines(source.table("defobj_dump"))
     writes = [
         lambda: warehouse.stage("defobj_dump", dumps.good_lines(parsed)),
-        lambda: warehouse.quarantine("defobj_dump", dumps.broken_lines(parsed)),
+        lambda: warehouse.quarantine.add("defobj_dump", dumps.broken_lines(parsed)),
     ]
     return Screened(*run_together(warehouse.spark, writes))
 
@@ -84,14 +84,18 @@ def valid_dump_cards(source: Source) -> DataFrame:
 def write_status_history(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store what upserts overwrite: the periods in which an object kept one status, hardware and client.
 
-    A period ends only when a later dump shows a change; absence from a dump ends nothing.
+    A period ends only when a later dump shows a change; absence from a dump ends nothing. Each dump's states
+    are kept in the warehouse, so the source need hold only the dumps that are new.
     """
     cards = valid_dump_cards(source).select(OBJECT_ID, "dumped_at", "line_id", *TRACKED_COLUMNS)
     # One row per dump is left of an object, however many lines it has, which bounds the windows below.
-    per_dump = latest(cards, [OBJECT_ID, "dumped_at"], ["line_id"])
+    per_dump = latest(cards, [OBJECT_ID, "dumped_at"], ["line_id"]).drop("line_id")
+    states = warehouse.create_table(TableSpec.like("dumped_states", per_dump, [OBJECT_ID, "dumped_at"], "dumped_at"))
+    states.upsert(per_dump)
+
     in_time = Window.partitionBy(OBJECT_ID).orderBy("dumped_at")
     state = F.struct(*TRACKED_COLUMNS)
-    changes = per_dump.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time))).where("changed")
+    changes = states.read().withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time))).where("changed")
     periods = changes.select(
         OBJECT_ID,
         F.row_number().over(in_time).alias("version_no"),

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Adds to rows a boolean column, never null, of the name that it is given.
+Marker = Callable[[DataFrame, str], DataFrame]
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension of any size, even if one key holds most of the facts.
@@ -18,7 +23,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
-def flag_membership(facts: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_membership(facts: DataFrame, members: DataFrame, on: str | list[str], flag: str) -> DataFrame:
     """Add a boolean that tells whether ``members`` has the row's key; no row is lost or doubled."""
     marked = members.select(on).distinct().withColumn(flag, F.lit(True))
     return lookup(facts.drop(flag), marked, on).withColumn(flag, F.col(flag).isNotNull())

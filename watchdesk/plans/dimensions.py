@@ -90,6 +90,12 @@ def event_types(source: Source, loaded_at: datetime) -> Screened:
     return Screened(rows.select(*DIM_EVENT_TYPES.columns), types.rejected)
 
 
+def signal_types(source: Source, loaded_at: datetime) -> DataFrame:
+    """``signal_types``: like the dimension, but with the types whose category it cannot hold."""
+    types = with_event_category_name(typed_event_types(source.table("mess")), source)
+    return types.withColumn(LOADED_AT, local_time(loaded_at))
+
+
 def typed_event_types(mess: DataFrame) -> DataFrame:
     """Event types under the warehouse's names, those that an event can have: at most 256 rows."""
     return mess.where(F.col("messlow").between(0, HIGHEST_CODE)).select(

@@ -30,7 +30,7 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, spec: TableSpec) -> DataFrame:
-        """The current rows of one of the six tables."""
+        """The current rows of one of the six tables, or of ``signal_types``."""
 
     def events(self) -> DataFrame:
         """All events; ``has_object_ref`` may be absent."""
@@ -93,8 +93,8 @@ class Star(ABC):
         return events.join(F.broadcast(self.signal_types(*columns)), "mess_low", "left")
 
     def signal_types(self, *columns: str) -> DataFrame:
-        """``mess_low`` and some columns of every event type known here."""
-        return self.table(specs.DIM_EVENT_TYPES).select("mess_low", *columns)
+        """``mess_low`` and some columns of every type that an event can have, whether or not the dimension took it."""
+        return self.table(specs.SIGNAL_TYPES).select("mess_low", *columns)
 
     def codes_worded(self, *wordings: str) -> dict[str, list[int]]:
         """The event codes with each wording, as literals that filter events inside the scan."""
@@ -132,6 +132,8 @@ class SourceStar(Star):
                 return dimensions.objects(self.source, self.loaded_at, self.masks)
             case specs.DIM_EVENT_TYPES:
                 return dimensions.event_types(self.source, self.loaded_at)
+            case specs.SIGNAL_TYPES:
+                return dimensions.signal_types(self.source, self.loaded_at), None
             case specs.DIM_OUTCOMES:
                 return dimensions.outcomes(self.source, self.loaded_at), None
             case specs.RAW_EVENTS:
@@ -193,7 +195,7 @@ class SourceStar(Star):
         return dimensions.typed_cards(self.source, self.loaded_at).accepted.select(*_OBJECT_CODES)
 
     def signal_types(self, *columns: str) -> DataFrame:
-        """The source also knows the types that the dimension rejects for their category."""
+        """The categories are read only if their names are asked for."""
         types = dimensions.typed_event_types(self.source.table("mess"))
         if "category_name" in columns:
             types = dimensions.with_event_category_name(types, self.source)

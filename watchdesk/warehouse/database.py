@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchdesk.operators.validation import Screened
 from watchdesk.runtime import count_rows, require_settings, run_together, scratch_folder, small_frame, store
 from watchdesk.warehouse.folders import Folders
+from watchdesk.warehouse.quarantine import Quarantine
 from watchdesk.warehouse.specs import STAR_TABLES, TableSpec
 from watchdesk.warehouse.table import KEY_PROPERTY, Table, quoted
 
@@ -43,6 +44,7 @@ class Warehouse:
         self.database = database
         self.folders = Folders(spark)
         self.location = self.folders.qualified(location)
+        self.quarantine = Quarantine(spark, f"{self.location}/quarantine", self.folders)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -66,6 +68,11 @@ class Warehouse:
         for spec in STAR_TABLES:
             self.create_table(spec)
 
+    def declare_views(self) -> None:
+        """Add a view ``current_<table>`` for each of the six, in which plain SQL sees no superseded version."""
+        for spec in STAR_TABLES:
+            self.table(spec).declare_view()
+
     def describe(self) -> DataFrame:
         """One row per column of the six tables, as the catalog has it, with the table's row count."""
         tables = [self.table(spec) for spec in STAR_TABLES]
@@ -81,22 +88,9 @@ class Warehouse:
 
     def deliver(self, source_table: str, rows: Screened, write: Callable[[DataFrame], set[int]]) -> Delivered:
         """Hand accepted rows to one of a table's write methods while the rejected ones go to quarantine."""
-        actions = [partial(write, rows.accepted), partial(self.quarantine, source_table, rows.rejected)]
+        actions = [partial(write, rows.accepted), partial(self.quarantine.add, source_table, rows.rejected)]
         return Delivered(*run_together(self.spark, actions))
 
     def stage(self, source_table: str, rows: DataFrame) -> DataFrame:
         """Keep decoded source rows outside the catalog, since they are unmasked, and return them as stored."""
         return store(rows, self.folders.fresh(f"{self.location}/staging/{source_table}"))
-
-    def quarantine_folder(self, source_table: str) -> str:
-        """Where a source's rejected rows lie. They are unmasked, so restrict it like the source itself."""
-        return f"{self.location}/quarantine/{source_table}"
-
-    def quarantine(self, source_table: str, rejected: DataFrame) -> DataFrame:
-        """Set rejected rows aside, outside the catalog, and return them as stored."""
-        return store(rejected.hint("rebalance"), self.folders.fresh(self.quarantine_folder(source_table)))
-
-    def quarantined(self, source_table: str) -> DataFrame:
-        """Everything that loads have set aside from a source."""
-        options = {"recursiveFileLookup": True, "mergeSchema": True}
-        return self.spark.read.options(**options).parquet(self.quarantine_folder(source_table))

@@ -38,10 +38,14 @@ class Folders:
 
     def claim(self, folder: str) -> None:
         """Note that this run is about to make a folder, unless it is there already."""
-        path = self._path(folder)
-        if not path.getFileSystem(self._hadoop_settings).exists(path):
+        if not self.exists(folder):
             self._made.add(folder)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        path = self._path(name)
+        return path.getFileSystem(self._hadoop_settings).exists(path)
+
     def make(self, folder: str) -> None:
         """Create a folder unless it exists."""
         path = self._path(folder)
@@ -52,6 +56,14 @@ class Folders:
         path = self._path(folder)
         return [child.getPath().getName() for child in path.getFileSystem(self._hadoop_settings).listStatus(path)]
 
+    def move_files(self, folder: str, target: str, prefix: str) -> None:
+        """Put the data files of a fresh folder into another, or leave them there, under prefixed names."""
+        store = self._path(folder).getFileSystem(self._hadoop_settings)
+        for name in self.children(folder):
+            old, new = f"{folder}/{name}", f"{target}/{prefix}{name}"
+            if name.endswith(".parquet") and not store.rename(self._path(old), self._path(new)):
+                raise OSError(f"cannot move {old} to {new}")
+
     def behind(self, scan: DataFrame) -> set[str]:
         """The folders that hold the files of a scan, written as ``qualified`` writes them."""
         uris = {urlsplit(file.rpartition("/")[0]) for file in scan.inputFiles()}
@@ -63,6 +75,6 @@ class Folders:
             if folder in self._made or folder.rpartition("/")[0] in self._made:
                 path = self._path(folder)
                 path.getFileSystem(self._hadoop_settings).delete(path, True)
-            else:
+            elif folder not in self.detached:
                 log.info("nothing uses %s any more", folder)
                 self.detached.append(folder)

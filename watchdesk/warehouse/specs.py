@@ -13,6 +13,8 @@ from watchdesk.functions.times import MONTH_KEY, month_key
 
 LOADED_AT = "loaded_at"
 
+BUCKET, BUCKETS = "bucket", 16
+
 
 @dataclass(frozen=True)
 class Field:
@@ -41,12 +43,16 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table. With ``month_of`` it is partitioned by that column's month, and keys count per month."""
+    """A table. With ``month_of`` it is partitioned by that column's month, and keys count per month.
+
+    A table without a time can be partitioned by a hash of the column ``bucket_of`` instead.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     month_of: str | None = None
+    bucket_of: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, key: Sequence[str] = (), month_of: str | None = None) -> TableSpec:
@@ -57,7 +63,7 @@ class TableSpec:
     @property
     def partition(self) -> list[str]:
         """The partition column, if there is one."""
-        return [MONTH_KEY] if self.month_of else []
+        return [MONTH_KEY] if self.month_of else [BUCKET] if self.bucket_of else []
 
     @property
     def columns(self) -> list[str]:
@@ -75,7 +81,7 @@ class TableSpec:
         return [LOADED_AT] if LOADED_AT in self.columns else []
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Match a delivery's columns by name, fill omitted ones, check the values and derive the month."""
+        """Match a delivery's columns by name, fill omitted ones, check the values and derive the partition."""
         delivered = set(rows.columns)
         if unknown := sorted(delivered - set(self.columns)):
             raise ValueError(f"{self.name} has no columns {unknown}")
@@ -87,6 +93,8 @@ class TableSpec:
             return F.col(field.name) if field.name in delivered else F.expr(field.default or "NULL")
 
         typed = rows.select(*(field.checked(value(field)) for field in self.fields))
+        if self.bucket_of:
+            return typed.withColumn(BUCKET, F.pmod(F.hash(self.bucket_of), F.lit(BUCKETS)))
         return typed.select("*", month_key(F.col(self.month_of))) if self.month_of else typed
 
 
@@ -127,6 +135,13 @@ DIM_EVENT_TYPES = TableSpec(
     key=("mess_low",),
 )
 
+# Every type that an event can have, also one that the dimension rejects for its category.
+SIGNAL_TYPES = TableSpec(
+    "signal_types",
+    tuple(Field("category_id", "bigint") if field.name == "category_id" else field for field in DIM_EVENT_TYPES.fields),
+    key=("mess_low",),
+)
+
 DIM_OUTCOMES = TableSpec(
     "dim_outcomes",
     (Field("result_code", "bigint", required=True), Field("result_description", "string"), _LOAD_TIME),

@@ -2,7 +2,9 @@
 
 Stored files are never changed. A rewrite goes to a fresh folder, and each month's partition is then
 pointed at it, so a job that stops at any moment leaves every month either old or new, and whole.
-A table takes one writer at a time.
+An addition is written to a fresh folder too, and its files then join their months under names that
+begin with the number of the write. Of equally new versions the later write wins, also after the files
+have been copied or restored. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchdesk.functions.times import MONTH_KEY
+from watchdesk.operators.joins import Marker
 from watchdesk.operators.versions import latest
 from watchdesk.runtime import union_all
 from watchdesk.warehouse.folders import Folders
 from watchdesk.warehouse.specs import TableSpec
 
-# A table without partitions is treated as one month with this number.
+# A table without partitions is treated as one month with this number, and buckets are treated as months.
 WHOLE_TABLE = 0
 
 # Ids that differ only in this many low bits are stored together, so that lookups skip the other files.
@@ -26,6 +29,11 @@ ID_BLOCK_BITS = 24
 
 KEY_PROPERTY = "key"
 UNMERGED_PROPERTY = "unmerged_months"
+WRITES_PROPERTY = "additions"
+
+WRITE_NO = "_write_no"
+# Files that a month began with have no number, and so come first.
+_WRITE_NO_SQL = "regexp_extract(_metadata.file_name, '^added-([0-9]+)-')"
 
 
 def quoted(text: object) -> str:
@@ -40,13 +48,15 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
+        self.view_name = f"`{database}`.`current_{spec.name}`"
+        self._partition = spec.partition[0] if spec.partition else MONTH_KEY
         self._location = location
         self._folders = folders
 
     def create(self) -> None:
         """Declare the table unless it exists; an existing one is left exactly as it is."""
         columns = [field.ddl() for field in self.spec.fields] + [f"{name} int" for name in self.spec.partition]
-        layout = f"PARTITIONED BY ({MONTH_KEY})" if self.spec.partition else ""
+        layout = f"PARTITIONED BY ({self._partition})" if self.spec.partition else ""
         location = self._location if self.spec.partition else f"{self._location}/empty"
         self._folders.make(location)
         self.spark.sql(
@@ -54,10 +64,20 @@ class Table:
             f"LOCATION {quoted(location)} TBLPROPERTIES ('watchdesk.{KEY_PROPERTY}' = '{','.join(self.spec.key)}')"
         )
 
+    def declare_view(self) -> None:
+        """Give plain SQL a view of what ``read`` returns. Its filters on month and key still reach the files."""
+        columns = ", ".join(f"`{name}`" for name in self.spec.columns)
+        newest_first = ", ".join(f"{order} DESC" for order in (*self.spec.version, _WRITE_NO_SQL))
+        rank = f"row_number() OVER (PARTITION BY {', '.join(self.spec.row_identity)} ORDER BY {newest_first})"
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.view_name} AS "
+            f"SELECT {columns} FROM (SELECT *, {rank} AS version_rank FROM {self.name}) WHERE version_rank = 1"
+        )
+
     @property
     def month(self) -> Column:
         """The month of a row of this table."""
-        return F.col(MONTH_KEY) if self.spec.partition else F.lit(WHOLE_TABLE).alias(MONTH_KEY)
+        return F.col(self._partition) if self.spec.partition else F.lit(WHOLE_TABLE).alias(MONTH_KEY)
 
     def months(self) -> set[int]:
         """The months that have been written, from the catalog alone."""
@@ -67,9 +87,7 @@ class Table:
 
     def months_in(self, rows: DataFrame) -> set[int]:
         """The months that rows of this table's shape fall into."""
-        if not self.spec.partition:
-            return {WHOLE_TABLE}
-        return {row[MONTH_KEY] for row in rows.select(MONTH_KEY).distinct().collect()}
+        return {month for (month,) in rows.select(self.month).distinct().collect()}
 
     def unmerged_months(self) -> set[int]:
         """The months that may hold several versions of a key."""
@@ -80,6 +98,10 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if months is None else rows.where(self.month.isin(*months))
 
+    def versions(self, months: Collection[int] | None = None) -> DataFrame:
+        """``stored`` with ``WRITE_NO``, which orders the additions since each month was last rewritten."""
+        return self.stored(months).withColumn(WRITE_NO, F.expr(_WRITE_NO_SQL))
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The newest version of each key. Only unmerged months are shuffled; the rest is a plain scan."""
         unmerged = self.unmerged_months()
@@ -87,17 +109,28 @@ class Table:
             unmerged &= set(months)
         if not unmerged:
             return self.stored(months)
-        versions = self.stored(unmerged).select("*", F.col("_metadata.file_modification_time").alias("_written"))
-        newest = latest(versions, self.spec.row_identity, [*self.spec.version, "_written"]).drop("_written")
+        newest = latest(self.versions(unmerged), self.spec.row_identity, [*self.spec.version, WRITE_NO]).drop(WRITE_NO)
         return self.stored(months).where(~self.month.isin(*unmerged)).unionByName(newest)
 
     def insert(self, rows: DataFrame) -> set[int]:
         """Add rows whose keys are new and come once each. Stored files stay untouched."""
-        return self._add(self.spec.conform(rows), may_repeat=False)
+        folder, touched = self._write(self._clustered(self.spec.conform(rows)))
+        return self._add(folder, touched, unmerged=set())
+
+    def append_distinct(self, rows: DataFrame) -> set[int]:
+        """``append`` for rows that come once each: a month needs merging only if it really held one of their keys."""
+        folder, touched = self._write(self._clustered(self.spec.conform(rows)))
+        repeated = touched & self.months()
+        if repeated:
+            delivered, key = self._written(folder, repeated), F.col(self.spec.key[0])
+            nearby = self.stored(repeated).where(key.between(*delivered.agg(F.min(key), F.max(key)).first()))
+            repeated = self.months_in(nearby.join(delivered, self.spec.row_identity, "left_semi"))
+        return self._add(folder, touched, unmerged=repeated)
 
     def append(self, rows: DataFrame) -> set[int]:
         """Add versions of any keys at the cost of the delivery alone; ``read`` and ``compact`` merge them."""
-        return self._add(self.spec.conform(rows), may_repeat=True)
+        folder, touched = self._write(self._clustered(self.spec.conform(rows)))
+        return self._add(folder, touched, unmerged=touched)
 
     def upsert(self, rows: DataFrame) -> set[int]:
         """Merge rows, one per key, into the months that they touch.
@@ -108,7 +141,7 @@ class Table:
         shared = touched & self.months()
         self._switch(folder, touched - shared)
         if shared:
-            delivered = self.spark.read.schema(self.stored().schema).parquet(folder).where(self.month.isin(*shared))
+            delivered = self._written(folder, shared)
             sides = (side.withColumn("_side", F.lit(no)) for no, side in enumerate([self.read(shared), delivered]))
             # A key has two rows at most, so the shuffle that lays out the files also serves the merge.
             ranges = union_all(sides).repartitionByRange(*self.spec.row_identity)
@@ -121,6 +154,28 @@ class Table:
         """Make the rows, one per key, the whole content of the months that they fall into."""
         return self._switch(*self._write(self._clustered(self.spec.conform(rows))))
 
+    def rewrite(self, months: Collection[int], rows: DataFrame) -> None:
+        """``replace`` these months, and remove those of them for which there are no rows."""
+        written = self.replace(rows)
+        self.drop_months(self.months().intersection(months) - written)
+
+    def delete(self, mark: Marker) -> set[int]:
+        """Take the rows that ``mark`` flags out of the files.
+
+        Only months that hold such a row are rewritten. They lose their superseded versions too, so that no
+        older version of a deleted row comes to light.
+        """
+        months = self.months_in(mark(self.stored(), "_doomed").where("_doomed"))
+        if months:
+            self.rewrite(months, mark(self.read(months), "_doomed").where("NOT _doomed").select(*self.spec.columns))
+        return months
+
+    def release_unused_folders(self) -> None:
+        """Give up whatever stopped jobs and earlier runs have left beside the table's own files."""
+        writes = [f"{self._location}/{name}" for name in self._folders.children(self._location) if name != "empty"]
+        written = {self._month_folder(folder, month) for folder in writes for month in self._months_under(folder)}
+        self._folders.release(written - self._folders.behind(self.stored()))
+
     def compact(self) -> set[int]:
         """Rewrite the unmerged months without their superseded versions."""
         unmerged = self.unmerged_months()
@@ -131,7 +186,7 @@ class Table:
         if not months:
             return
         unused = self._folders.behind(self.stored(months))
-        partitions = ", ".join(f"PARTITION ({MONTH_KEY} = {month})" for month in sorted(months))
+        partitions = ", ".join(f"PARTITION ({self._partition} = {month})" for month in sorted(months))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
         self._mark_merged(months)
         self._folders.release(unused)
@@ -159,31 +214,49 @@ class Table:
             return rows.repartitionByRange(*self.spec.key) if self.spec.key else rows
         if self.spec.key and dict(rows.dtypes)[self.spec.key[0]] == "bigint":
             blocks = rows.withColumn("_block", F.shiftright(self.spec.key[0], ID_BLOCK_BITS))
-            return blocks.hint("rebalance", MONTH_KEY, "_block").drop("_block")
-        return rows.hint("rebalance", MONTH_KEY)
+            return blocks.hint("rebalance", self._partition, "_block").drop("_block")
+        return rows.hint("rebalance", self._partition)
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.spec.row_identity) if self.spec.key else rows
 
-    def _add(self, delivery: DataFrame, may_repeat: bool) -> set[int]:
-        stored_months = self.months()
-        if not stored_months and not may_repeat:
-            return self._switch(*self._write(self._clustered(delivery)))
-        touched = self.months_in(delivery)
-        if may_repeat:
+    def _add(self, folder: str, touched: set[int], unmerged: set[int]) -> set[int]:
+        """Let the files of a fresh folder join the table."""
+        if unmerged:
             # Marked first: a stop after this costs readers a shuffle, but never shows them a row twice.
-            self._set_unmerged(self.unmerged_months() | touched)
-        self._switch(self._folders.fresh(self._location), touched - stored_months)
-        self._in_key_order(self._clustered(delivery)).write.insertInto(self.name)
+            self._set_unmerged(self.unmerged_months() | unmerged)
+        if not (stored_months := self.months()):
+            return self._switch(folder, touched)
+
+        write_no = int(self.get_property(WRITES_PROPERTY) or 0) + 1
+        self.set_property(WRITES_PROPERTY, write_no)
+        in_use = self._folders.behind(self.stored(touched & stored_months))
+        homes = {_month_in(home) if self.spec.partition else WHOLE_TABLE: home for home in in_use}
+        try:
+            for month in touched:
+                own = self._month_folder(folder, month)
+                self._folders.move_files(own, homes.get(month, own), f"added-{write_no:010}-")
+        finally:
+            self.spark.catalog.refreshTable(self.name)
+        if not self._switch(folder, touched - homes.keys()):
+            self._folders.release([folder])
+        elif homes:
+            self._folders.release(self._month_folder(folder, month) for month in homes)
         return touched
 
     def _write(self, rows: DataFrame) -> tuple[str, set[int]]:
         """Write rows to a fresh folder that no reader sees yet; return it and the months in it."""
         folder = self._folders.fresh(self._location)
         self._in_key_order(rows).write.partitionBy(*self.spec.partition).parquet(folder)
+        return folder, self._months_under(folder)
+
+    def _months_under(self, folder: str) -> set[int]:
         if not self.spec.partition:
-            return folder, {WHOLE_TABLE}
-        return folder, {_month_in(name) for name in self._folders.children(folder) if name.startswith(MONTH_KEY)}
+            return {WHOLE_TABLE}
+        return {_month_in(name) for name in self._folders.children(folder) if name.startswith(self._partition)}
+
+    def _written(self, folder: str, months: set[int]) -> DataFrame:
+        return self.spark.read.schema(self.stored().schema).parquet(folder).where(self.month.isin(*months))
 
     def _switch(self, folder: str, months: set[int]) -> set[int]:
         """Point the months at their part of a folder, and give up the folders that they had."""
@@ -193,7 +266,7 @@ class Table:
         unused = self._folders.behind(self.stored(replaced)) if replaced else set()
 
         def clause(month: int, keyword: str) -> str:
-            return f"PARTITION ({MONTH_KEY} = {month}) {keyword} {quoted(self._month_folder(folder, month))}"
+            return f"PARTITION ({self._partition} = {month}) {keyword} {quoted(self._month_folder(folder, month))}"
 
         if not self.spec.partition:
             changes = [f"SET LOCATION {quoted(folder)}"]
@@ -209,7 +282,7 @@ class Table:
         return months
 
     def _month_folder(self, folder: str, month: int) -> str:
-        return f"{folder}/{MONTH_KEY}={month}" if self.spec.partition else folder
+        return f"{folder}/{self._partition}={month}" if self.spec.partition else folder
 
     def _mark_merged(self, months: Collection[int]) -> None:
         unmerged = self.unmerged_months()
@@ -221,4 +294,4 @@ class Table:
 
 
 def _month_in(partition_name: str) -> int:
-    return int(partition_name.removeprefix(f"{MONTH_KEY}="))
+    return int(partition_name.rpartition("=")[2])
