@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import write_source
-from watchdesk.operators import components, sequences
+from watchdesk.operators import components, sequences, similarity
 from watchdesk.quality import duplicates
+from watchdesk.reports import alarms
 from watchdesk.session import start_session
+from watchdesk.streaming import links, live
 from watchdesk.warehouse.database import Warehouse
 
 
@@ -29,8 +31,15 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(
+        "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False
+    )
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +59,10 @@ def tiny_tasks(monkeypatch) -> None:
     monkeypatch.setattr(sequences, "SAMPLES_PER_SLICE", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 60)
     monkeypatch.setattr(duplicates, "CARDS_PER_TILE", 2)
+    monkeypatch.setattr(similarity, "FEW_TEXTS", 3)
+    monkeypatch.setattr(alarms, "SIGNALS_PER_PIECE", 2)
+    monkeypatch.setattr(live, "ROWS_PER_LOT", 100)
+    monkeypatch.setattr(links, "BLOCK_BITS", 8)
 
 
 @pytest.fixture

@@ -5,18 +5,19 @@ from __future__ import annotations
 import os
 import random
 import threading
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import add_file, assert_matches_sql, at, event, rows, write_source
+from tests.support import add_file, alarm, assert_matches_sql, at, event, executed_plan, files_of, rows, write_source
 from watchdesk.sources.files import ParquetSource
 from watchdesk.sqlfiles import statement
 from watchdesk.streaming.alerts import EventBursts, GroupOutages
 from watchdesk.streaming.boards import HourlyCounts, ObjectStates
 from watchdesk.streaming.ingest import ArrivingEvents, ExtractedEvents
-from watchdesk.streaming.links import AlarmMatches
+from watchdesk.streaming.links import BLOCK_BITS, AlarmMatches
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.table import Table
 
@@ -44,6 +45,7 @@ def stop_before_noting_the_merge(patch):
     patch.setattr(Table, "set_property", stopping)
 
 
+@pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.name)
 def test_shuffled_files_and_a_stop_give_the_batch_result(spark, warehouse, tmp_path, monkeypatch, job):
     tables = awkward_tables()
@@ -102,5 +104,57 @@ def test_each_file_is_loaded_and_quarantined_once_however_old_it_looks(spark, wa
     stop = threading.Event()
     threading.Timer(3, stop.set).start()
     assert rows(job.follow(0.1, stop), "event_id") == [(1,), (4,)]
-    assert rows(warehouse.quarantined("streamed_event_data"), "eventid", "broken_rule") == [(2, "messlow is missing")]
+    rejected = spark.read.parquet(warehouse.quarantine.folder("streamed_event_data"))
+    assert rows(rejected, "eventid", "broken_rule") == [(2, "messlow is missing")]
     assert not list(Path(warehouse.location.removeprefix("file:"), "streams").rglob("*.parquet"))
+
+
+def stored_files(warehouse) -> set[Path]:
+    return set(Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job, tables", [(HourlyCounts, 1), (ObjectStates, 1), (EventBursts, 2)])
+def test_an_aggregate_lands_few_rows_and_one_event_rewrites_one_partition(spark, warehouse, tmp_path, job, tables):
+    events = [event(no, f"2019-0{1 + no % 3}-10", (1, no % 20)) for no in range(600)]
+    live = job(ParquetSource(spark, write_source(tmp_path, event_data=events)), warehouse)
+    landed, merge = [], live.merge
+    live.merge = lambda arrivals: (landed.append(arrivals.new("partials").count()), merge(arrivals))
+    live.catch_up()
+    before = stored_files(warehouse)
+
+    add_file(tmp_path, "event_data", [event(600, "2019-02-10")])
+    assert_matches_sql(live.catch_up(), statement(STATEMENTS[job]), str(tmp_path))
+    assert landed[0] <= 60
+    assert len(before - stored_files(warehouse)) == tables < len(before) / 2
+
+
+def test_a_late_event_joins_bursts_through_a_month_of_unbroken_chatter(spark, warehouse, tmp_path):
+    chatter = [event(no, at("2018-12-31 22:00") + timedelta(minutes=5 * no)) for no in range(27_000)]
+    job = EventBursts(ParquetSource(spark, write_source(tmp_path, event_data=chatter[:-20] + chatter[-19:])), warehouse)
+    assert rows(job.catch_up(), "events") == [(19,), (26_980,)]
+    add_file(tmp_path, "event_data", [chatter[-20]])
+    assert rows(job.catch_up(), "started_at", "events") == [(at("2018-12-31 22:00"), 27_000)]
+
+
+def test_deliveries_of_new_ids_cost_readers_no_shuffle(spark, warehouse, tmp_path):
+    first = [event(1, "2019-01-01"), event(9, "2019-01-01")]
+    job = ArrivingEvents(ParquetSource(spark, write_source(tmp_path, event_data=first)), warehouse)
+    before = files_of(job.catch_up())
+    add_file(tmp_path, "event_data", [event(5, "2019-01-02")])
+    table = job.catch_up()
+    assert before < files_of(table) and "Exchange" not in executed_plan(table)
+
+
+def test_a_late_link_opens_only_the_blocks_of_its_own_ids(spark, warehouse, tmp_path):
+    ids = [no << BLOCK_BITS for no in range(3)]
+    events, alarms = [event(no, "2019-01-01") for no in ids], [alarm(no, "2019-01-01") for no in ids]
+    source_dir = write_source(tmp_path, event_data=events, alarm=alarms, alarm_event=[(ids[2], ids[2])])
+    job = AlarmMatches(ParquetSource(spark, source_dir), warehouse)
+    job.catch_up()
+
+    # The other blocks are corrupted on purpose, so that opening one would fail.
+    others = [file for file in stored_files(warehouse) if file.parent.name in ("block=1", "block=2")]
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    add_file(tmp_path, "alarm_event", [(0, 0)])
+    assert len(others) == 6 and rows(job.catch_up(), "alarm_id", "event_id") == [(0, 0), (ids[2], ids[2])]

@@ -52,6 +52,12 @@ def month_of(moment: date) -> int:
     return moment.year * 100 + moment.month
 
 
+def add_months(month: int, step: int) -> int:
+    """The month, as YYYYMM, that many months after another."""
+    year, number = divmod(month // 100 * 12 + month % 100 - 1 + step, 12)
+    return year * 100 + number + 1
+
+
 def since_year(moment: Column, first_year: int) -> Column:
     """Whether a time lies in the year or later, as a plain comparison that files and databases apply."""
     return moment >= local_time(datetime(first_year, 1, 1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID, has_object_key
-from watchdesk.functions.times import MONTH_KEY, floor_time, month_key, seconds
+from watchdesk.functions.times import MONTH_KEY, add_months, floor_time, month_key, seconds
 from watchdesk.plans import facts
 from watchdesk.plans.vocabulary import LINK_LOST
 from watchdesk.streaming.live import DELIVERY, LiveAggregate
@@ -26,7 +26,7 @@ class EventBursts(LiveAggregate):
 
     A late event can join any two runs, so all runs are kept, cut at the ends of months. Bursts are
     stitched from the few *notable* ones, which are long or touch a month's end; these lie together in
-    the files, so the rest are skipped.
+    the files, so the rest are skipped. Only the months that a delivery can have affected are stitched again.
     """
 
     name = "event_bursts"
@@ -36,30 +36,51 @@ class EventBursts(LiveAggregate):
         key=("notable", OBJECT_ID, "started_at"),
         month_of="started_at",
     )
-    bursts = TableSpec("event_bursts", _RUN)
+    bursts = TableSpec("event_bursts", _RUN, month_of="started_at")
+    lot_key = (OBJECT_ID, "slot")
+    lot_measures = {"started_at": "min", "ended_at": "max", "events": "sum"}
     gap_seconds = 300
     min_events = 10
 
     def partials(self) -> DataFrame:
         moment = F.col("dttm")
         events = self.event_stream(objects_only=True)
-        return events.select(OBJECT_ID, moment.alias("started_at"), moment.alias("ended_at"), F.lit(1).alias("events"))
+        runs = events.select(OBJECT_ID, moment.alias("started_at"), moment.alias("ended_at"), F.lit(1).alias("events"))
+        return self._with_slot(runs)
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        # Runs that start within one gap-long slot of the clock always join. Merging them first leaves an
-        # object a few thousand rows per month, however many events it sends.
-        slotted = partials.withColumn("slot", floor_time(F.col("started_at"), self.gap_seconds))
-        runs = self._join_close_runs(_merge_runs(slotted, OBJECT_ID, MONTH_KEY, "slot"), OBJECT_ID, MONTH_KEY)
+        # Merging by slot first leaves an object a few thousand rows per month, however many events it sends.
+        slots = _merge_runs(self._with_slot(partials), OBJECT_ID, MONTH_KEY, "slot")
+        runs = self._join_close_runs(slots, OBJECT_ID, MONTH_KEY)
         gap = seconds(self.gap_seconds)
         at_month_end = month_key(F.col("started_at") - gap) != month_key(F.col("ended_at") + gap)
         return runs.withColumn("notable", (F.col("events") >= self.min_events) | at_month_end)
 
     def publish(self, months: set[int]) -> None:
-        stitched = self._join_close_runs(self.table.read().where("notable"), OBJECT_ID)
-        self.warehouse.create_table(self.bursts).replace(stitched.where(F.col("events") >= self.min_events))
+        bursts, affected = self.warehouse.create_table(self.bursts), self._within_reach(months)
+        stitched = self._join_close_runs(self.table.read(self._within_reach(affected)).where("notable"), OBJECT_ID)
+        found = self.bursts.conform(stitched.where(F.col("events") >= self.min_events))
+        if neighbours := affected - months:
+            now, before = found.where(bursts.month.isin(*neighbours)), bursts.read(neighbours)
+            months = months | bursts.months_in(now.exceptAll(before).union(before.exceptAll(now)))
+        bursts.rewrite(months, found.where(bursts.month.isin(*months)))
 
     def read(self) -> DataFrame:
-        return self.warehouse.create_table(self.bursts).read()
+        return self.warehouse.create_table(self.bursts).read().drop(MONTH_KEY)
+
+    def _with_slot(self, runs: DataFrame) -> DataFrame:
+        """Runs that start within one gap-long slot of the clock always join."""
+        return runs.withColumn("slot", floor_time(F.col("started_at"), self.gap_seconds))
+
+    def _within_reach(self, months: set[int]) -> set[int]:
+        """The months that can share a burst with these: their neighbours, and on through any that one run fills."""
+        gap, month = seconds(self.gap_seconds), F.col(MONTH_KEY)
+        fills_month = (month_key(F.col("started_at") - gap) < month) & (month_key(F.col("ended_at") + gap) > month)
+        reached, border, stored = set(months), months, self.table.months()
+        while beside := {add_months(own, step) for own in border for step in (-1, 1)} & (stored - reached):
+            reached |= beside
+            border = self.table.months_in(self.table.read(beside).where(F.col("notable") & fills_month))
+        return reached
 
     def _join_close_runs(self, runs: DataFrame, *group: str) -> DataFrame:
         in_time = Window.partitionBy(*group).orderBy("started_at")
@@ -91,7 +112,10 @@ class GroupOutages(LiveAggregate):
     alerts = TableSpec(
         "group_outages",
         (*_GROUP_WINDOW, Field("cells", "bigint"), Field("losses", "bigint")),
+        month_of="window_start",
     )
+    lot_key = ("grp", "window_start", "mdm")
+    lot_measures = {"losses": "sum"}
     window, slide = "10 minutes", "5 minutes"
     min_cells = 5
 
@@ -108,9 +132,7 @@ class GroupOutages(LiveAggregate):
     def publish(self, months: set[int]) -> None:
         windows = self.table.read(months).groupBy("grp", "window_start")
         counted = windows.agg(F.count("*").alias("cells"), F.sum("losses").alias("losses"))
-        alerts = self.warehouse.create_table(self.alerts)
-        unchanged = alerts.read().where(~month_key(F.col("window_start")).isin(*months))
-        alerts.replace(unchanged.unionByName(counted.where(F.col("cells") >= self.min_cells)))
+        self.warehouse.create_table(self.alerts).replace(counted.where(F.col("cells") >= self.min_cells))
 
     def read(self) -> DataFrame:
-        return self.warehouse.create_table(self.alerts).read()
+        return self.warehouse.create_table(self.alerts).read().drop(MONTH_KEY)

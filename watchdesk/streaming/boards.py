@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions.keys import OBJECT_ID
-from watchdesk.functions.times import HOUR_SECONDS, floor_time
+from watchdesk.functions.times import HOUR_SECONDS, MONTH_KEY, floor_time
 from watchdesk.plans.vocabulary import ARMED, DISARMED
 from watchdesk.streaming.live import DELIVERY, LiveAggregate
 from watchdesk.warehouse.specs import Field, TableSpec
 
+_LAST_SIGNAL = ("last_dttm", "last_event_id", "last_mess_low")
+_LAST_SWITCH = ("switch_dttm", "switch_event_id", "guard_state")
+
 
 class HourlyCounts(LiveAggregate):
     """Events and alarm signals per hour and event category."""
@@ -25,7 +28,10 @@ class HourlyCounts(LiveAggregate):
             Field("alarm_signals", "bigint"),
             Field(DELIVERY, "int"),
         ),
+        month_of="hour_start",
     )
+    lot_key = ("hour_start", "category_name")
+    lot_measures = {"events": "sum", "alarm_signals": "sum"}
 
     def partials(self) -> DataFrame:
         return self.lookups.with_signal_type(self.event_stream(), "category_name", "is_alarm").select(
@@ -40,7 +46,7 @@ class HourlyCounts(LiveAggregate):
         return per_hour.agg(F.sum("events").alias("events"), F.sum("alarm_signals").alias("alarm_signals"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DELIVERY)
+        return self.table.read().drop(DELIVERY, MONTH_KEY)
 
 
 class ObjectStates(LiveAggregate):
@@ -60,7 +66,12 @@ class ObjectStates(LiveAggregate):
             Field("guard_state", "string"),
             Field(DELIVERY, "int"),
         ),
+        bucket_of=OBJECT_ID,
     )
+    lot_key = (OBJECT_ID,)
+    # "last" passes over nulls, and so over the events that are no switch.
+    lot_measures = {"events": "sum"} | dict.fromkeys((*_LAST_SIGNAL, *_LAST_SWITCH), "last")
+    lot_order = ("last_dttm", "last_event_id")
 
     def partials(self) -> DataFrame:
         codes, code = self.lookups.codes_worded(ARMED, DISARMED), F.col("mess_low")
@@ -73,17 +84,18 @@ class ObjectStates(LiveAggregate):
             F.col("mess_low").alias("last_mess_low"),
             F.when(state.isNotNull(), F.col("dttm")).alias("switch_dttm"),
             F.when(state.isNotNull(), F.col("event_id")).alias("switch_event_id"),
-            F.coalesce(state, F.lit("unknown")).alias("guard_state"),
+            state.alias("guard_state"),
         )
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        # Nulls sort first, so any real switch beats "unknown".
+        # Nulls sort first, so any real switch beats none.
         per_object = partials.groupBy(OBJECT_ID).agg(
             F.sum("events").alias("events"),
-            F.max(F.struct("last_dttm", "last_event_id", "last_mess_low")).alias("last"),
-            F.max(F.struct("switch_dttm", "switch_event_id", "guard_state")).alias("switch"),
+            F.max(F.struct(*_LAST_SIGNAL)).alias("last"),
+            F.max(F.struct(*_LAST_SWITCH)).alias("switch"),
         )
         return per_object.select(OBJECT_ID, "events", "last.*", "switch.*")
 
     def read(self) -> DataFrame:
-        return self.table.read().select(OBJECT_ID, "events", "last_dttm", "last_mess_low", "guard_state")
+        states = self.table.read().fillna({"guard_state": "unknown"})
+        return states.select(OBJECT_ID, "events", "last_dttm", "last_mess_low", "guard_state")

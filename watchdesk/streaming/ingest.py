@@ -34,8 +34,7 @@ class _EventLoad(LiveTable):
 
     def _store(self, events: DataFrame) -> None:
         """Another job, or a stopped attempt of this one, may have stored the same events already."""
-        write = self.table.append if self.table.months() else self.table.insert
-        write(facts.with_object_ref(events.drop(DELIVERY), dimensions.card_ids(self.source)))
+        self.table.append_distinct(facts.with_object_ref(events.drop(DELIVERY), dimensions.card_ids(self.source)))
 
 
 class ArrivingEvents(_EventLoad):

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchdesk.functions.times import seconds_between
 from watchdesk.plans import facts
-from watchdesk.runtime import materialize, union_all
-from watchdesk.streaming.live import Arrivals, LiveTable
+from watchdesk.runtime import Scratch, union_all
+from watchdesk.streaming.live import DELIVERY, Arrivals, LiveTable
 from watchdesk.warehouse.specs import Field, TableSpec
 
+# Kept rows are filed by blocks of neighbouring ids. The numbers wrap around, which bounds a delivery's folders.
+BLOCK_BITS, BLOCKS = 20, 4096
+
+_ENDS = {"alarms": "alarm_id", "events": "event_id"}
+_PAIR = list(_ENDS.values())
+
 
 class AlarmMatches(LiveTable):
     """Appends each linked pair once, as soon as the last of its alarm, event and link has arrived.
 
-    The three may be any time apart, so the landed rows are this job's state.
+    The three may be any time apart, so the landed rows are this job's state. A link is filed twice, once
+    under each of its ends, and a delivery opens only the blocks that its own ids name.
     """
 
     name = "alarm_matches"
     keeps_landed = True
+    landed_by = ("filed_by", "block")
     spec = TableSpec(
         "alarm_event_matches",
         (
@@ -35,32 +43,44 @@ class AlarmMatches(LiveTable):
     def streams(self) -> dict[str, DataFrame]:
         alarms = facts.alarms(self.source.stream("alarm"), self.first_year, self.lookups.loaded_at).accepted
         return {
-            "links": facts.link_ends(self.source.stream("alarm_event")),
-            "alarms": alarms.select("alarm_id", "created"),
-            "events": self.event_stream().select("event_id", "dttm", "mess_low"),
+            "links": _filed(facts.link_ends(self.source.stream("alarm_event")), *_PAIR),
+            "alarms": _filed(alarms.select("alarm_id", "created"), "alarm_id"),
+            "events": _filed(self.event_stream().select("event_id", "dttm", "mess_low"), "event_id"),
         }
 
     def merge(self, arrivals: Arrivals) -> None:
-        pair = ["alarm_id", "event_id"]
-        # A pair can become a match only through a new link, or an old link with a new end.
-        candidates = [arrivals.new("links")]
-        if arrivals.merged:
-            for stream, key in (("alarms", "alarm_id"), ("events", "event_id")):
-                ends = arrivals.new(stream)
-                candidates.append(_in_range_of(arrivals.old("links"), ends, key).join(ends, key, "left_semi"))
-        pairs = union_all(candidates).select(*pair).distinct()
-
-        alarms, events = arrivals.landed["alarms"], arrivals.landed["events"]
-        if self.table.months():
-            pairs = materialize(pairs, "pairs")
-            alarms, events = _in_range_of(alarms, pairs, "alarm_id"), _in_range_of(events, pairs, "event_id")
-            pairs = pairs.join(_in_range_of(self.table.read(), pairs, "alarm_id"), pair, "left_anti")
-
-        matches = pairs.join(alarms, "alarm_id").join(events, "event_id")
-        lag = seconds_between(F.col("dttm"), F.col("created"))
-        self.table.insert(matches.withColumn("lag_seconds", lag).select(*self.spec.columns))
-
-
-def _in_range_of(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
-    """Skip the files below a delivery's smallest id, which are most of them, as ids rise with time."""
-    return history.where(F.col(key) >= recent.agg(F.min(key)).scalar())
+        with Scratch(self.warehouse.spark) as scratch:
+            pairs = matches = scratch.keep(_touched_pairs(arrivals), "pairs")
+            for stream, key in _ENDS.items():
+                joined = matches.join(_in_blocks_of(arrivals.landed[stream], pairs, key), key)
+                matches = joined.withColumn("whole_in", F.greatest("whole_in", DELIVERY)).drop(DELIVERY)
+            matches = matches.where(F.col("whole_in") > arrivals.merged)
+            if arrivals.resumed:
+                matches = matches.join(self.table.read().join(pairs, _PAIR, "left_semi"), _PAIR, "left_anti")
+            lag = seconds_between(F.col("dttm"), F.col("created"))
+            self.table.insert(matches.withColumn("lag_seconds", lag).select(*self.spec.columns))
+
+
+def _touched_pairs(arrivals: Arrivals) -> DataFrame:
+    """The pairs with a new link or a new end, and as ``whole_in`` the delivery that first linked each."""
+    links = arrivals.new("links").where(F.col("filed_by") == "alarm_id")
+    found = [links]
+    if arrivals.merged:
+        found.append(_in_blocks_of(arrivals.old("links"), links, "alarm_id").join(links, _PAIR, "left_semi"))
+        for stream, key in _ENDS.items():
+            ends = arrivals.new(stream)
+            found.append(_in_blocks_of(arrivals.old("links"), ends, key).join(ends, key, "left_semi"))
+    return union_all(found).groupBy(*_PAIR).agg(F.min(DELIVERY).alias("whole_in"))
+
+
+def _block(key: str) -> Column:
+    return F.pmod(F.shiftright(key, BLOCK_BITS), F.lit(BLOCKS)).cast("int").alias("block")
+
+
+def _filed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.select("*", F.inline(F.array(*(F.struct(F.lit(key).alias("filed_by"), _block(key)) for key in keys))))
+
+
+def _in_blocks_of(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    named = [row.block for row in recent.select(_block(key)).distinct().collect()]
+    return history.where((F.col("filed_by") == key) & F.col("block").isin(named)).drop("filed_by", "block")

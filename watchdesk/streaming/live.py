@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ from watchdesk.warehouse.specs import TableSpec
 
 DELIVERY = "delivery"
 
+# A task combines its partial results in lots of about this many.
+ROWS_PER_LOT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -59,12 +63,14 @@ class Arrivals:
 class LiveTable(ABC):
     """A job, called ``name``, that keeps the table ``spec`` current.
 
-    Landed rows are given up once they are merged, unless the job ``keeps_landed`` rows as its state.
+    Landed rows are given up once they are merged, unless the job ``keeps_landed`` rows as its state. Within a
+    delivery they are filed by the columns ``landed_by``.
     """
 
     name: str
     spec: TableSpec
     keeps_landed = False
+    landed_by: Sequence[str] = ()
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse, first_year: int = FIRST_YEAR) -> None:
         self.source = source
@@ -130,12 +136,12 @@ class LiveTable(ABC):
         """Run all streams side by side up to the newest file, and return scans of all that they have landed."""
         numbered = {name: rows.withColumn(DELIVERY, F.lit(delivery)) for name, rows in streams.items()}
         writers = {
-            name: rows.writeStream.partitionBy(DELIVERY).option("path", self._landing(name))
+            name: rows.writeStream.partitionBy(DELIVERY, *self.landed_by).option("path", self._landing(name))
             for name, rows in numbered.items()
         }
         for source_table, rows in self.rejects().items():
             name = f"streamed_{source_table}"
-            writers[name] = rows.writeStream.option("path", self.warehouse.quarantine_folder(name))
+            writers[name] = rows.writeStream.option("path", self.warehouse.quarantine.folder(name))
 
         with ExitStack() as running:
             queries = []
@@ -155,8 +161,15 @@ class LiveAggregate(LiveTable):
 
     Each stored row carries the delivery that it is complete up to. Months are swapped in whole, so
     after a stop that number tells which landed rows a month still lacks.
+
+    Before partial results are landed, each task merges those that agree in ``lot_key``. ``lot_measures`` names
+    the Arrow aggregate for every other column, and ``lot_order`` the order that ``last`` goes by.
     """
 
+    lot_key: Sequence[str]
+    lot_measures: Mapping[str, str]
+    lot_order: Sequence[str] = ()
+
     @abstractmethod
     def partials(self) -> DataFrame:
         """A stream with one partial result per event, in the table's columns."""
@@ -169,10 +182,10 @@ class LiveAggregate(LiveTable):
         """Update what is derived from the table, after these months of it changed."""
 
     def streams(self) -> dict[str, DataFrame]:
-        return {"partials": self.partials()}
+        return {"partials": _combined_in_tasks(self.partials(), self.lot_key, self.lot_measures, self.lot_order)}
 
     def merge(self, arrivals: Arrivals) -> None:
-        new = self.spec.conform(arrivals.new("partials"))
+        new = self.spec.conform(arrivals.new("partials").drop(*set(self.lot_key) - set(self.spec.columns)))
         if self.table.months():
             new = self._with_stored(new, arrivals.resumed)
         self.publish(self.table.replace(self.combine(new).withColumn(DELIVERY, F.lit(arrivals.delivery))))
@@ -184,3 +197,24 @@ class LiveAggregate(LiveTable):
             for month, complete_up_to in stored.groupBy(table.month).agg(F.max(DELIVERY)).collect():
                 new = new.where((table.month != month) | (F.col(DELIVERY) > complete_up_to))
         return stored.unionByName(new)
+
+
+def _combined_in_tasks(
+    rows: DataFrame, key: Sequence[str], measures: Mapping[str, str], order: Sequence[str]
+) -> DataFrame:
+    """Aggregate within each task. Spark's own streaming aggregation would keep every group in its state for ever."""
+    names, lot_rows = [*key, *measures], ROWS_PER_LOT
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            lot = [first]
+            while sum(map(len, lot)) < lot_rows and (following := next(batches, None)) is not None:
+                lot.append(following)
+            table = pa.Table.from_batches(lot)
+            if order:
+                table = table.sort_by([(name, "ascending") for name in order])
+            merged = table.group_by(list(key), use_threads=False).aggregate(list(measures.items()))
+            yield from merged.rename_columns(names).cast(table.schema).to_batches()
+
+    ordered = rows.select(*names)
+    return ordered.mapInArrow(combine, ordered.schema)
