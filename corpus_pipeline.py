@@ -6,12 +6,15 @@ that they were given. See the operators for what becomes of null texts, repeated
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchdesk.llm import mixing, packing, quality_classifier, queries, secret_scan, simhash
 from watchdesk.llm.tokens import tokenizer_file
-from watchdesk.runtime import materialize
+from watchdesk.runtime import Scratch, materialize
+from watchdesk.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each copy its place in a sequence, with a checksum of its token ids."""
+    """Cut each copy into pieces of token ids, each with a checksum and its place in a sequence."""
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = packing.cut_pieces(docs, tokenizer, queries.PACKING_END_ID, queries.SEQUENCE_TOKENS)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), queries.SEQUENCE_TOKENS)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -51,8 +54,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, keeping each one's result as Parquet in shared scratch space."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and only the last is kept."""
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with Scratch(spark) as scratch:
+        for name, stage in earlier:
+            docs = scratch.keep(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    settings = parser.parse_args()
+    packing.assemble_sequences(run(start_session(SparkSession.builder), settings.source)).write.parquet(settings.output)
+
+
+if __name__ == "__main__":
+    main()
