@@ -106,6 +106,9 @@ class _Notice:
         """The edits, start and end of the best occurrence that begins within ``max_edits`` of where a seed puts it."""
         first = max(0, expected_start - self.max_edits - 1)
         stretch = plain[first : expected_start + len(self.wording) + self.max_edits + 1]
+        # An edit spoils at most two pairs of neighbouring characters, so this rules out no occurrence.
+        if sum(one + other not in stretch for one, other in pairwise(self.wording)) > 2 * self.max_edits:
+            return None
         best, allowed = None, self.max_edits
         while allowed >= 0 and (match := regex.search(f" ((?:{self.wording}){{e<={allowed}}}) ", stretch)):
             best = (sum(match.fuzzy_counts), first + match.start(1), first + match.end(1))
