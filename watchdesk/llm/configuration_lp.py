@@ -17,8 +17,9 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# At the start, a configuration that leaves a thousandth of a sequence empty is used e**3 times less than a full one.
-SHARPNESS = 3000.0
+# A configuration whose prices fall short of a whole sequence by one part in this many is used e times less often.
+# The sharpness grows with each pricing: prices move fast while it is low, and waste vanishes when it is high.
+FIRST_SHARPNESS, SHARPENING, LAST_SHARPNESS = 100.0, 1.08, 3000.0
 UPDATES_PER_PRICING = 15
 FIRST_PRICINGS, LATER_PRICINGS = 70, 4
 ROUNDINGS = 10
@@ -64,7 +65,8 @@ class _Program:
     """The configurations found so far, as a sparse matrix, and the weights, which carry over to the next solve."""
 
     def __init__(self, capacity: int) -> None:
-        self.log_weights = SHARPNESS * np.arange(capacity + 1) / capacity
+        self.sharpness = FIRST_SHARPNESS
+        self.log_weights = self.sharpness * np.arange(capacity + 1) / capacity
         self.configurations: dict[Configuration, int] = {}
         self.entries = np.empty((3, 0), np.int64)
 
@@ -73,6 +75,8 @@ class _Program:
         lengths = np.flatnonzero(demand)
         scale = demand[lengths].mean()
         for _ in range(pricings):
+            sharper = min(self.sharpness * SHARPENING, LAST_SHARPNESS)
+            self.log_weights, self.sharpness = self.log_weights * sharper / self.sharpness, sharper
             self._admit(best_configurations(self.log_weights, lengths))
             usage = self._update_weights(demand, scale)
         return usage * scale
@@ -91,7 +95,7 @@ class _Program:
         number, length, times = self.entries[:, usable[self.entries[0]]]
         pieces = np.bincount(number, times, count)[number]
         for _ in range(UPDATES_PER_PRICING):
-            gain = np.bincount(number, times * self.log_weights[length], count) - SHARPNESS
+            gain = np.bincount(number, times * self.log_weights[length], count) - self.sharpness
             usage = np.exp(gain.clip(-500, 30)) * usable
             held = usage[number] * times
             cover = np.bincount(length, held, len(demand))[needed]
