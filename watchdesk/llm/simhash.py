@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.llm.batches import map_texts
+from watchdesk.llm.columns import constant
 from watchdesk.operators.components import connected_components
 from watchdesk.operators.joins import lookup
-from watchdesk.runtime import Scratch, materialize, small_frame, union_all
+from watchdesk.runtime import Scratch, materialize, union_all
 
 BITS = 64
 HASH_SEED = 42
@@ -86,9 +87,9 @@ def close_links(fingerprints: DataFrame, radius: int, scratch: Scratch) -> DataF
     # Each pass about halves the free bits, and a bucket of distinct values holds at most 2 ** free of them.
     # So there are three or four passes, and the number of masks does not depend on the data.
     while masks:
-        families = [(mask, [_signed(finer) for finer in covering_masks(mask % 2**BITS, radius)]) for mask in masks]
-        finer = small_frame(fingerprints.sparkSession, families, "mask bigint, finer array<bigint>")
-        entries = pending.join(F.broadcast(finer), "mask").select("fingerprint", F.explode("finer").alias("mask"))
+        families = {mask: [_signed(finer) for finer in covering_masks(mask % 2**BITS, radius)] for mask in masks}
+        family = constant(families, "map<string, array<bigint>>")[F.col("mask").cast("string")]
+        entries = pending.select("fingerprint", F.explode(family).alias("mask"))
         entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
         crowded = scratch.keep(entries.groupBy(*bucket).count().where(F.col("count") > MAX_BUCKET), "crowded_buckets")
