@@ -23,6 +23,7 @@ from watchdesk.llm.batches import map_texts, utf8_bytes
 # What a worker may spend on remembering fragments and their ids: enough for about 1.5 million words.
 MEMORY_BYTES = 80 << 20
 FRAGMENTS_PER_CALL = 128
+_MOST_CHUNKS = 100
 
 # A tokenizer that encodes this differently in fragments gets every text whole.
 _PROBE = "It's a test,  isn't it?\n\n They'll pay 1234.50 € (x_y2z) \t for\u00a0 é e\u0301 ΟΔΟΣ 語 🙂 of the \r\nend. "
@@ -108,11 +109,16 @@ class FragmentEncoder:
 
         new = fragments.take(missing)
         ids = [self._encode_together(new[:sharing].to_pylist()), self._encode_apart(new[sharing:].to_pylist())]
-        self.known = pa.concat_tables([self.known, pa.table({"fragment": new, "ids": pa.concat_arrays(ids)})])
+        self._remember(pa.table({"fragment": new, "ids": pa.concat_arrays(ids)}))
+        return pa.concat_arrays([*found.chunks, *ids]).take(np.argsort(np.concatenate([recalled, missing])))
+
+    def _remember(self, new: pa.Table) -> None:
+        self.known = pa.concat_tables([self.known, new])
         while self.known.nbytes > MEMORY_BYTES:
             # Common fragments are met early, so the older half is the more useful one.
             self.known = self.known.take(np.arange(len(self.known) // 2))
-        return pa.concat_arrays([*found.chunks, *ids]).take(np.argsort(np.concatenate([recalled, missing])))
+        if self.known["ids"].num_chunks > _MOST_CHUNKS:
+            self.known = self.known.combine_chunks()
 
     def _encode_together(self, fragments: list[str]) -> pa.Array:
         """A call costs the library as much as a word does, so fragments share one, with a rare word between them."""
