@@ -8,7 +8,8 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from watchdesk.llm.columns import matches, replace_spans, running
+from watchdesk.llm.columns import matches, running
+from watchdesk.llm.redaction import replace_spans
 from watchdesk.runtime import small_frame
 
 

@@ -63,26 +63,3 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
-
-
-def replace_spans(text: Column, spans: Column, marker: str) -> Column:
-    """The text with one ``marker`` in place of each stretch that spans (``start``, ``end``) cover. Null stays null."""
-    # UTF-32 can be cut at a code point without reading up to it. Its decoder drops one leading byte order mark.
-    byte_order_mark = F.lit(b"\x00\x00\xfe\xff")
-
-    def between(wide: Column, gap: Column) -> Column:
-        cut = F.substring(wide, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
-        return F.decode(F.concat(byte_order_mark, cut), "UTF-32")
-
-    def gaps(ordered: Column) -> Column:
-        starts = F.array_prepend(running(ordered["end"], F.greatest), 0)
-        ends = F.array_append(ordered["start"], F.length(text))
-        found = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-        return F.filter(found, lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(ordered)))
-
-    def replaced(ordered: Column) -> Column:
-        kept = let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps(ordered), lambda gap: between(wide, gap)))
-        return F.when(F.size(ordered) > 0, F.array_join(kept, marker)).otherwise(text)
-
-    places = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
-    return let(F.sort_array(places), replaced)

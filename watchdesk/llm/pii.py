@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from watchdesk.llm.batches import map_texts
 from watchdesk.llm.boosting import BoostedTrees
 from watchdesk.llm.calibration import Calibration
-from watchdesk.llm.columns import replace_spans
 from watchdesk.llm.pii_candidates import KINDS, Span, candidate_spans, describe, rule_spans
 from watchdesk.llm.pii_examples import Example
+from watchdesk.llm.redaction import redact
 
 # Every rule and every generator of candidates needs one of these, and most texts have none.
 _ANY_SIGN = r"(?i)[0-9@:]|[\[({]at[\])}]| at [^ .]+(\.[^\s]| ?[\[({]dot| dot )"
@@ -86,9 +86,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, marker: str = "[PERSONAL]") -> DataFrame:
-    """The same rows and columns, with ``marker`` for each span and any ``n_chars`` counted anew. Null stays null."""
-    redacted = docs.withColumn("text", replace_spans(F.col("text"), pii_spans(F.col("text"), model), marker))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    """The same rows and columns, with ``marker`` for each span and a changed text's ``n_chars`` counted anew."""
+    return redact(docs, pii_spans(F.col("text"), model), marker)
 
 
 def pii_spans(text: Column, model: PiiModel) -> Column:

@@ -75,7 +75,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the learned quality score, the verdict, and whether its label was held out."""
+    """Per document, the learned quality score, the predicted label, and whether its own was held out."""
     docs = read_documents(spark, folder)
     score = quality_classifier.quality_score(F.col("text"), fit_on_training_folds(docs, folder))
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))

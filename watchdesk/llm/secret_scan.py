@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.llm import randomness
-from watchdesk.llm.columns import constant, let, matches, or_empty, replace_spans
+from watchdesk.llm.columns import constant, let, matches, or_empty
+from watchdesk.llm.redaction import redact
 from watchdesk.runtime import with_computed_once
 
 # Known forms of credentials. An assignment counts, from its keyword on, if its value (group 2) is long enough.
@@ -43,17 +44,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.02) -> DataFrame:
-    """The same rows and columns, with ``marker`` for each secret and ``n_chars``, if there, counted anew.
+    """The same rows and columns, with ``marker`` for each secret and a changed text's ``n_chars`` counted anew.
 
     Overlapping secrets share one marker. A null text stays null.
     """
-    spans = secret_spans(F.col("text"), clearing_levels(docs, false_discovery_rate))
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    redacted = with_computed_once(packed, replace_spans(F.col("text"), spans, marker).alias("clean"))
-    row = F.col("row").withField("text", F.col("clean"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("clean").cast("bigint"))
-    return redacted.select(row.alias("row")).select("row.*")
+    return redact(docs, secret_spans(F.col("text"), clearing_levels(docs, false_discovery_rate)), marker)
 
 
 def clearing_levels(docs: DataFrame, false_discovery_rate: float) -> list[int]:
