@@ -9,3 +9,13 @@ from pyspark.sql import functions as F
 def total_where(condition: Column, count: str) -> Column:
     """``count_if`` for pre-aggregated rows: the sum of ``count`` where the condition holds, 0 if nowhere."""
     return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+
+
+def id_word(name: str) -> Column:
+    """The 64-bit ``word`` of a bitmap in which the id of this column lies."""
+    return F.shiftright(name, 6).alias("word")
+
+
+def id_bit(name: str) -> Column:
+    """The id's bit in its ``id_word``, for ``bit_or``."""
+    return F.expr(f"shiftleft(1L, int({name} & 63))")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchdesk.functions.aggregates import id_bit, id_word
 from watchdesk.functions.keys import OBJECT_ID, line_object_id
 from watchdesk.functions.times import month_key
 from watchdesk.operators.sequences import last_before, with_previous
@@ -68,7 +69,7 @@ def _id_landmarks(source: Source) -> DataFrame:
     """
     archived, extracted = source.table("event_data"), source.table("event_feed")
     extracted = extracted.where(F.col("eventid") < archived.agg(F.max("eventid")).scalar())
-    word, bit = F.shiftright("eventid", 6).alias("word"), F.expr("shiftleft(1L, int(eventid & 63))")
+    word, bit = id_word("eventid"), id_bit("eventid")
     ids = union_all([archived.select(word, bit.alias("archived")), extracted.select(word, bit.alias("extracted"))])
     words = ids.groupBy("word").agg(*(F.bit_or(name).alias(name) for name in ("archived", "extracted"))).fillna(0)
 
