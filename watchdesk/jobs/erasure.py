@@ -35,7 +35,7 @@ def erase_client(warehouse: Warehouse, client_id: int) -> DataFrame:
     with Scratch(warehouse.spark) as scratch:
 
         def doomed(spec: TableSpec, mark: Marker, column: str) -> DataFrame:
-            places = [warehouse.table(spec).stored(), *_quarantined(warehouse, spec)]
+            places = [warehouse.table(spec).read(), *_quarantined(warehouse, spec)]
             values = union_all(mark(rows, "doomed").where("doomed").select(_value(rows, column)) for rows in places)
             return scratch.keep(values.distinct(), "erased_ids")
 

@@ -174,7 +174,10 @@ class Table:
         """Give up whatever stopped jobs and earlier runs have left beside the table's own files."""
         writes = [f"{self._location}/{name}" for name in self._folders.children(self._location) if name != "empty"]
         written = {self._month_folder(folder, month) for folder in writes for month in self._months_under(folder)}
-        self._folders.release(written - self._folders.behind(self.stored()))
+        in_use = self._folders.behind(self.stored())
+        if not in_use <= written:
+            raise ValueError(f"{self.name} has files outside {self._location}")
+        self._folders.release(written - in_use)
 
     def compact(self) -> set[int]:
         """Rewrite the unmerged months without their superseded versions."""
