@@ -19,6 +19,7 @@ from watchdesk.operators.joins import lookup
 from watchdesk.runtime import Scratch, with_computed_once
 
 SHELLS_PER_NAT = 64
+BINS_PER_LEAST_SPREAD = 4
 SETTLED_LOG_DETERMINANT = 0.01
 MAX_STEPS = 50
 NORMAL_QUARTILE_RANGE = 1.349
@@ -53,23 +54,37 @@ def squared_distance(dimensions: int) -> Column:
 
 
 def _starts(points: DataFrame, least_spread: Sequence[float]) -> DataFrame:
-    coordinates = [F.col("x")[i] for i in range(len(least_spread))]
-    summary = points.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, coordinates)).alias("means"),
-        F.array(*map(F.stddev_pop, coordinates)).alias("deviations"),
-        F.array(*(F.percentile_approx(value, [0.25, 0.5, 0.75], 1000) for value in coordinates)).alias("quartiles"),
+    """Two rough estimates without correlations, from a histogram of each coordinate."""
+    value, count, least = F.col("value"), F.col("count"), F.lit(list(least_spread))[F.col("axis")]
+    rounded = F.round(value / least * BINS_PER_LEAST_SPREAD) * least / BINS_PER_LEAST_SPREAD
+    coordinates = points.select("group", F.posexplode("x").alias("axis", "value"))
+    bins = coordinates.groupBy("group", "axis", rounded.alias("value")).count()
+    axis = Window.partitionBy("group", "axis")
+    ranked = bins.withColumn("reached", F.sum(count).over(axis.orderBy(value)) / F.sum(count).over(axis))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("reached") >= share, value))
+
+    def start(name: str, center: Column, variance: Column) -> Column:
+        return F.struct(F.lit(name).alias("start"), center.alias("center"), (1 / (variance + least**2)).alias("weight"))
+
+    def diagonal_row(own: Column) -> Column:
+        return F.array_insert(F.array_repeat(F.lit(0.0), len(least_spread) - 1), own["axis"] + 1, own["weight"])
+
+    mean = F.sum(count * value) / F.sum(count)
+    both = F.array(
+        start("mean", mean, F.sum(count * value**2) / F.sum(count) - mean**2),
+        start("median", quantile(0.5), ((quantile(0.75) - quantile(0.25)) / NORMAL_QUARTILE_RANGE) ** 2),
+    )
+    return (
+        ranked.groupBy("group", "axis")
+        .agg(F.sum(count).alias("size"), both.alias("both"))
+        .select("group", "axis", "size", F.inline("both"))
+        .groupBy("group", "size", "start")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "center", "weight"))).alias("axes"))
+        .withColumn("precision", F.flatten(F.transform("axes", diagonal_row)))
+        .select("group", "size", "start", "axes.center", "precision", F.lit(math.inf).alias("log_determinant"))
     )
-
-    def start(name: str, center: Column, spread: Column) -> Column:
-        entries = [F.lit(0.0)] * len(least_spread) ** 2
-        entries[:: len(least_spread) + 1] = [1 / (spread[i] ** 2 + least**2) for i, least in enumerate(least_spread)]
-        return F.struct(F.lit(name).alias("start"), center.alias("center"), F.array(*entries).alias("precision"))
-
-    medians = F.transform("quartiles", lambda three: three[1])
-    ranges = F.transform("quartiles", lambda three: (three[2] - three[0]) / NORMAL_QUARTILE_RANGE)
-    both = F.array(start("mean", F.col("means"), F.col("deviations")), start("median", medians, ranges))
-    return summary.select("group", "size", F.lit(math.inf).alias("log_determinant"), F.inline(both))
 
 
 class _ConcentrationStep:
