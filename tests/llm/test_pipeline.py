@@ -37,6 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder_of):
     ]
     assert set(mixed.collect()) < set(redacted.collect()) and max(Counter(mixed.collect()).values()) in (2, 3)
     assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
+    assert packed.where("length(ids) <> 4 * length").isEmpty()
     assert rows(corpus_pipeline.run(spark, folder)) == rows(packed)
 
 

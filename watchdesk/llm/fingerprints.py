@@ -20,7 +20,8 @@ from watchdesk.llm.columns import let, or_empty, total, words
 from watchdesk.runtime import with_computed_once
 
 # The winning bid is exponential with the text's length as its rate, so it exceeds 25 / length about once in 10**11
-# draws. A word that a bound free of logarithms, c >= 1 - x * y, already puts above that need not work its bid out.
+# draws. A word need not work its bid out if two bounds free of logarithms already put it above that:
+# c >= 1 - x * y, and (u * v) ** t >= v / weight.
 HOPELESS_BID = 25.0
 
 _BID = """
