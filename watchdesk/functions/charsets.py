@@ -21,6 +21,12 @@ def decode_windows_1251(raw: Column) -> Column:
     return F.when(~F.contains(raw, F.lit(_UNASSIGNED_1251)), text)
 
 
+def is_well_formed(raw: Column, charset: Column) -> Column:
+    """Whether ``decode`` would give a text, at a fraction of its cost."""
+    all_assigned = ~F.contains(raw, F.lit(_UNASSIGNED_1251))
+    return F.when(charset == WINDOWS_1251, all_assigned).otherwise(F.is_valid_utf8(raw.cast("string")))
+
+
 def decode(raw: Column, charset: Column) -> Column:
     """Text from bytes marked ``WIN1251`` or else in UTF-8; null if they are malformed."""
     utf8 = F.try_validate_utf8(raw.cast("string"))

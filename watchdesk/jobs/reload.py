@@ -57,10 +57,10 @@ def _extracted_events(source: Source, first_year: int, extracted_from: datetime)
 
 def ingest_dumps(source: Source, warehouse: Warehouse) -> Screened:
     """Decode the card dumps into a staging table and quarantine broken lines; return both as stored."""
-    parsed = dumps.parse_lines(source.table("defobj_dump"))
+    dump = source.table("defobj_dump")
     writes = [
-        lambda: warehouse.stage("defobj_dump", dumps.good_lines(parsed)),
-        lambda: warehouse.quarantine.add("defobj_dump", dumps.broken_lines(parsed)),
+        lambda: warehouse.stage("defobj_dump", dumps.good_lines(dump)),
+        lambda: warehouse.quarantine.add("defobj_dump", dumps.broken_lines(dump)),
     ]
     return Screened(*run_together(warehouse.spark, writes))
 
@@ -78,7 +78,7 @@ def upsert_card_dumps(source: Source, warehouse: Warehouse, masks: Masks = with_
 
 def valid_dump_cards(source: Source) -> DataFrame:
     """Every dumped version of a card that ``upsert_card_dumps`` accepts, typed but not masked."""
-    return dimensions.typed_dump_cards(dumps.good_lines(dumps.parse_lines(source.table("defobj_dump")))).accepted
+    return dimensions.typed_dump_cards(dumps.good_lines(source.table("defobj_dump"))).accepted
 
 
 def write_status_history(source: Source, warehouse: Warehouse) -> DataFrame:

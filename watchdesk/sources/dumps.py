@@ -27,33 +27,31 @@ CODE_RULES = (
 LINE_RULES = (*CODE_RULES, Rule("created_date"))
 
 
-def parse_lines(dump: DataFrame) -> DataFrame:
-    """Decode and split every line, keeping its bytes.
-
-    ``line_status`` is ``empty``, ``bad_encoding``, ``bad_fields`` (not twelve) or ``ok``. Only ``ok``
-    lines have fields, as untrimmed text.
-    """
-    split = F.split(charsets.decode(F.col("raw_line"), F.col("charset")), r"\|")
-    decoded = with_computed_once(dump, split.alias("fields"))
-    whole = F.size("fields") == len(FIELDS)
-    status = (
-        F.when(F.coalesce(F.length("raw_line"), F.lit(0)) == 0, "empty")
-        .when(F.col("fields").isNull(), "bad_encoding")
-        .when(~whole, "bad_fields")
+def line_status() -> Column:
+    """``empty``, ``bad_encoding``, ``bad_fields`` (not twelve) or ``ok``, from the bytes and without decoding them."""
+    # In both character sets no other character holds the byte of the bar.
+    raw = F.col("raw_line")
+    bars = F.length(raw) - F.octet_length(F.replace(raw.cast("string"), F.lit("|")))
+    return (
+        F.when(F.coalesce(F.length(raw), F.lit(0)) == 0, "empty")
+        .when(~charsets.is_well_formed(raw, F.col("charset")), "bad_encoding")
+        .when(bars != len(FIELDS) - 1, "bad_fields")
         .otherwise(OK)
     )
-    fields = (F.when(whole, null_if_empty(F.get("fields", no))).alias(name) for no, name in enumerate(FIELDS))
-    return decoded.select("line_id", "dumped_at", "charset", "raw_line", status.alias("line_status"), *fields)
 
 
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that gave twelve fields."""
-    return parsed.where(F.col("line_status") == OK).select("line_id", "dumped_at", *FIELDS)
+def good_lines(dump: DataFrame) -> DataFrame:
+    """The lines that give twelve fields, with those as untrimmed text."""
+    split = F.split(charsets.decode(F.col("raw_line"), F.col("charset")), r"\|")
+    decoded = with_computed_once(dump.where(line_status() == OK), split.alias("fields"))
+    fields = (null_if_empty(F.get("fields", no)).alias(name) for no, name in enumerate(FIELDS))
+    return decoded.select("line_id", "dumped_at", *fields)
 
 
-def broken_lines(parsed: DataFrame) -> DataFrame:
+def broken_lines(dump: DataFrame) -> DataFrame:
     """The other lines, with their bytes and status."""
-    return parsed.where(F.col("line_status") != OK).drop(*FIELDS)
+    judged = dump.select("line_id", "dumped_at", "charset", "raw_line", line_status().alias("line_status"))
+    return judged.where(F.col("line_status") != OK)
 
 
 def line_keys(dump: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def line_keys(dump: DataFrame) -> DataFrame:
 
     ``key_is_whole`` is false if the line ends within the key, which may then be cut short.
     """
-    # In both character sets no other character holds the byte of the bar, and Latin-1 keeps every byte.
+    # Latin-1 keeps every byte, so the line can be cut before it is decoded.
     line = F.decode("raw_line", "ISO-8859-1")
     key = charsets.decode(F.encode(F.substring_index(line, "|", 2), "ISO-8859-1"), F.col("charset"))
     split = with_computed_once(dump, F.split(key, r"\|").alias("key")).where(F.size("key") == 2)

@@ -10,5 +10,5 @@ from watchdesk.sources.files import ParquetSource
 
 def coerce_dump_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """The numbers and dates of every good dump line in the warehouse's types; junk becomes null."""
-    lines = dumps.good_lines(dumps.parse_lines(ParquetSource(spark, source_dir).table("defobj_dump")))
+    lines = dumps.good_lines(ParquetSource(spark, source_dir).table("defobj_dump"))
     return dumps.with_typed_fields(lines).drop("dumped_at", *dumps.FIELDS)
