@@ -47,14 +47,13 @@ def load_warehouse(
     rejected = load_star(SourceStar(source, first_year, loaded_at, masks), warehouse)
 
     frames = {(spec, "rejected"): rows for spec, rows in rejected.items() if rows is not None}
-    for spec, source_table in MAIN_SOURCES.items():
-        frames[spec, "source"] = source.table(source_table)
-        frames[spec, "stored"] = warehouse.table(spec).read()
-    counts = count_rows(frames)
+    frames |= {(spec, "stored"): warehouse.table(spec).read() for spec in MAIN_SOURCES}
+    counting = [partial(source.row_counts, MAIN_SOURCES.values()), partial(count_rows, frames)]
+    source_rows, counts = run_together(warehouse.spark, counting)
 
     def summary(spec: TableSpec) -> tuple:
-        months = len(warehouse.table(spec).months()) if spec.partition else None
-        return spec.name, counts[spec, "source"], counts[spec, "stored"], counts.get((spec, "rejected"), 0), months
+        sizes = source_rows[MAIN_SOURCES[spec]], counts[spec, "stored"], counts.get((spec, "rejected"), 0)
+        return spec.name, *sizes, len(warehouse.table(spec).months()) if spec.partition else None
 
     return small_frame(warehouse.spark, map(summary, MAIN_SOURCES), _SUMMARY)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchdesk.runtime import require_settings
+from watchdesk.runtime import count_rows, require_settings
 from watchdesk.sources.schemas import SCHEMAS
 
 
@@ -29,6 +30,10 @@ class ParquetSource:
         """The columns of one of the table's files."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
 
+    def row_counts(self, names: Collection[str]) -> dict[str, int]:
+        """The sizes of tables, for which Spark reads only the files' footers."""
+        return count_rows({name: self.table(name) for name in names})
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, ``files_per_batch`` at a time if that is set."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import Protocol
 
@@ -51,6 +51,9 @@ class Source(Protocol):
     def found_columns(self, name: str) -> list[str]:
         """The columns that the table really has."""
 
+    def row_counts(self, names: Collection[str]) -> dict[str, int]:
+        """The sizes of tables, found without fetching their rows."""
+
 
 def require_columns(source: Source, tables: Sequence[str]) -> None:
     """Fail if a table is absent or lacks a declared column, which a Parquet scan would read as nulls."""
