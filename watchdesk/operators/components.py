@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchdesk.operators.joins import lookup
-from watchdesk.runtime import materialize
+from watchdesk.runtime import Scratch, materialize, small_frame
 
 # A task holds its edges in memory. Below the minimum, more tasks would cost more than they save.
 MIN_EDGES_PER_TASK = 100_000
@@ -50,15 +50,18 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     from a long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    arcs = materialize(edges.where(F.col("src") != F.col("dst")).select(F.inline(both_ways)).distinct(), "arcs")
-    size = arcs.count()
-    fair_share = size / edges.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(size / min(max(fair_share, MIN_EDGES_PER_TASK), MAX_EDGES_PER_TASK))
-    if tasks == 0:
-        return arcs.toDF("node", "root")
-
-    ranges = arcs.repartitionByRange(tasks, "src", "dst")
-    pieces = materialize(ranges.mapInArrow(_piece_finder(level), "node bigint, piece bigint, home boolean"), "pieces")
+    spark = edges.sparkSession
+    with Scratch(spark) as scratch:
+        arcs = scratch.keep(edges.where(F.col("src") != F.col("dst")).select(F.inline(both_ways)).distinct(), "arcs")
+        size = arcs.count()
+        fair_share = size / spark.sparkContext.defaultParallelism
+        tasks = math.ceil(size / min(max(fair_share, MIN_EDGES_PER_TASK), MAX_EDGES_PER_TASK))
+        if tasks == 0:
+            return small_frame(spark, [], "node bigint, root bigint")
+
+        ranges = arcs.repartitionByRange(tasks, "src", "dst")
+        found = ranges.mapInArrow(_piece_finder(level), "node bigint, piece bigint, home boolean")
+        pieces = materialize(found, "pieces")
     if tasks == 1:
         return pieces.select("node", F.col("piece").alias("root"))
 

@@ -59,13 +59,23 @@ class Scratch:
         self._made.append(scratch_folder(self._spark, purpose))
         return store(rows, self._made[-1])
 
+    def keep_only(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``keep`` the next link of a chain, and then delete all that was kept before it."""
+        kept = self.keep(rows, purpose)
+        self._delete_first(len(self._made) - 1)
+        return kept
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for folder in self._made:
+        self._delete_first(len(self._made))
+
+    def _delete_first(self, count: int) -> None:
+        for folder in self._made[:count]:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        del self._made[:count]
 
 
 def full_width(spark: SparkSession) -> int:
