@@ -354,3 +354,31 @@ def test_a_later_run_names_the_old_folders_that_still_hold_an_erased_client(spar
     assert later_run.quarantine.read("defobj").isEmpty()
     assert f"{later_run.quarantine.folder('defobj')}/load-1.0" in later_run.folders.detached
     assert len(later_run.folders.detached) == 9
+
+
+@pytest.mark.usefixtures("two_clients")
+def test_an_erasure_reaches_the_dumps_and_spares_other_clients(spark, warehouse, tmp_path_factory):
+    # The name is made up, and the lines from 6 on are damaged on purpose.
+    name = "Выдумкин"
+    own, other = (dump_line(0, "2020-03-01", fields)[-1] for fields in (card(7, 1, kodorg=7, naimobj=name), card(1, 7)))
+    damaged = [own[:21], own + b"\xff", other + own, other[:10] + own, other[:10], other + other]
+    lines = [
+        dump_line(1, "2020-02-01", card(7, 1, kodorg=2)),
+        dump_line(2, "2020-03-01", card(7, 1, kodorg=7, naimobj=name)),
+        dump_line(3, "2020-03-01", card(7, 3, kodorg="+7.0", naimobj=name), "WIN1251"),
+        dump_line(4, "2020-03-01", card(7, 4, kodorg=7, naimobj=name, created=None)),
+        dump_line(5, "2020-03-01", card(1, 7, created=None)),
+        *((no, at("2020-03-01"), None, raw) for no, raw in enumerate(damaged, 6)),
+    ]
+    source = ParquetSource(spark, write_source(tmp_path_factory.mktemp("dumps"), defobj_dump=lines))
+    reload.upsert_card_dumps(source, warehouse)
+    reload.write_status_history(source, warehouse)
+    erasure.erase_client(warehouse, 7)
+
+    assert rows(warehouse.staging.read("defobj_dump"), "line_id") == [(1,), (5,)]
+    assert rows(warehouse.quarantine.read("defobj_dump"), "line_id") == [(5,), (10,), (11,)]
+    assert [rows(table.read(), "client_id") for table in reload.history_tables(warehouse)] == [[(2,)], [(2,)]]
+    for file in Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"):
+        for row in pq.ParquetFile(file).read().to_pylist():
+            assert row.get("client_id") != 7 and name not in row.values()
+            assert name.encode() not in row.get("raw_line", b"")

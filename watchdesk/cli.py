@@ -183,7 +183,7 @@ def purge_moved(run: Run) -> None:
 
 
 def erase(run: Run) -> DataFrame:
-    """Remove one client's cards, events, alarms and links from the tables and the quarantine."""
+    """Remove one client's cards, events, alarms and links from the tables, the quarantine and the kept dumps."""
     return erasure.erase_client(run.warehouse, run.client)
 
 

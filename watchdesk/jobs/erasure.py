@@ -1,4 +1,4 @@
-"""Erasure of one client, on request, from the six tables and from the quarantine."""
+"""Erasure of one client, on request, from the six tables, the quarantine and what is kept of the card dumps."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchdesk.functions.keys import OBJECT_ID, is_sentinel, row_object_id
+from watchdesk.functions.keys import OBJECT_ID, is_sentinel, line_object_id, row_object_id
 from watchdesk.functions.times import MONTH_KEY
 from watchdesk.jobs.load import MAIN_SOURCES
 from watchdesk.jobs.maintenance import monthly_sizes
+from watchdesk.jobs.reload import history_tables
 from watchdesk.operators.joins import Marker, flag_membership
 from watchdesk.runtime import Scratch, count_rows, run_together, small_frame, union_all
+from watchdesk.sources import dumps
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import DIM_OBJECTS, FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS, TableSpec
 
@@ -23,6 +25,9 @@ REJECTED_BY = {source_table: spec for spec, source_table in MAIN_SOURCES.items()
 def erase_client(warehouse: Warehouse, client_id: int) -> DataFrame:
     """Remove a client's cards, the events and alarms of their ids, and the links to those; report the rows left.
 
+    The client's dump lines, staged or rejected, and periods in the status history go too, though the report does not
+    count them. Lines and periods from a time when the premises were another client's stay.
+
     Links go first and cards last, since each is found through the next. So a stopped erasure is completed by
     running it again. Folders of earlier runs that may still hold the rows are listed in
     ``warehouse.folders.detached``; the erasure is done once they are deleted and derived tables made anew.
@@ -46,6 +51,10 @@ def erase_client(warehouse: Warehouse, client_id: int) -> DataFrame:
         _delete(warehouse, FACT_ALARM_EVENTS, partial(_mark_any, ends))
         deletions = [partial(_delete, warehouse, spec, mark_facts) for spec in (RAW_EVENTS, RAW_ALARMS)]
         run_together(warehouse.spark, deletions)
+        for lines in (warehouse.staging, warehouse.quarantine):
+            lines.delete("defobj_dump", partial(_mark_lines, client_id, ids))
+        for table in history_tables(warehouse):
+            _delete(warehouse, table.spec, mark_cards)
         _delete(warehouse, DIM_OBJECTS, mark_cards)
 
     after = _sizes(warehouse, "rows_after")
@@ -72,6 +81,13 @@ def _mark_any(lists: list[DataFrame], rows: DataFrame, flag: str) -> DataFrame:
     return marked
 
 
+def _mark_lines(client_id: int, ids: DataFrame, lines: DataFrame, flag: str) -> DataFrame:
+    """Flag the dump lines that name the client, or that name nobody and begin with one of the client's keys."""
+    keyed = flag_membership(dumps.owners(lines).withColumn(OBJECT_ID, line_object_id()), ids, OBJECT_ID, "own_key")
+    is_named = F.exists("clients", lambda client: client == F.lit(client_id)).eqNullSafe(True)
+    return keyed.select("line.*", (is_named | (F.col("own_key") & (F.size("clients") == 0))).alias(flag))
+
+
 def _quarantined(warehouse: Warehouse, spec: TableSpec) -> list[DataFrame]:
     found = (warehouse.quarantine.read(source_table) for source_table, own in REJECTED_BY.items() if own == spec)
     return [rows for rows in found if rows is not None]

@@ -18,9 +18,16 @@ from watchdesk.sources import dumps
 from watchdesk.sources.schemas import Source
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import DIM_OBJECTS, LOADED_AT, RAW_EVENTS, TableSpec
+from watchdesk.warehouse.table import Table
 
 TRACKED_COLUMNS = ("guard_code", "hardware_code", "client_id")
 
+# The tables that remember earlier dumps, each with its key and the time by whose month it is stored.
+_HISTORY = {
+    "dumped_states": ([OBJECT_ID, "dumped_at"], "dumped_at"),
+    "object_status_history": ([OBJECT_ID, "version_no"], None),
+}
+
 
 def upsert_event_feed(
     source: Source, warehouse: Warehouse, first_year: int, extracted_from: datetime = datetime.min
@@ -59,7 +66,7 @@ def ingest_dumps(source: Source, warehouse: Warehouse) -> Screened:
     """Decode the card dumps into a staging table and quarantine broken lines; return both as stored."""
     dump = source.table("defobj_dump")
     writes = [
-        lambda: warehouse.stage("defobj_dump", dumps.good_lines(dump)),
+        lambda: warehouse.staging.add("defobj_dump", dumps.good_lines(dump)),
         lambda: warehouse.quarantine.add("defobj_dump", dumps.broken_lines(dump)),
     ]
     return Screened(*run_together(warehouse.spark, writes))
@@ -90,7 +97,7 @@ def write_status_history(source: Source, warehouse: Warehouse) -> DataFrame:
     cards = valid_dump_cards(source).select(OBJECT_ID, "dumped_at", "line_id", *TRACKED_COLUMNS)
     # One row per dump is left of an object, however many lines it has, which bounds the windows below.
     per_dump = latest(cards, [OBJECT_ID, "dumped_at"], ["line_id"]).drop("line_id")
-    states = warehouse.create_table(TableSpec.like("dumped_states", per_dump, [OBJECT_ID, "dumped_at"], "dumped_at"))
+    states = warehouse.create_table(_history_spec("dumped_states", per_dump))
     states.upsert(per_dump)
 
     in_time = Window.partitionBy(OBJECT_ID).orderBy("dumped_at")
@@ -103,6 +110,17 @@ def write_status_history(source: Source, warehouse: Warehouse) -> DataFrame:
         F.lead("dumped_at").over(in_time).alias("valid_to"),
         *TRACKED_COLUMNS,
     )
-    table = warehouse.create_table(TableSpec.like("object_status_history", periods, key=[OBJECT_ID, "version_no"]))
+    table = warehouse.create_table(_history_spec("object_status_history", periods))
     table.replace(periods)
     return table.read()
+
+
+def history_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables that ``write_status_history`` has made in this warehouse."""
+    spark = warehouse.spark
+    made = (name for name in _HISTORY if spark.catalog.tableExists(f"`{warehouse.database}`.{name}"))
+    return [warehouse.table(_history_spec(name, spark.table(f"`{warehouse.database}`.{name}"))) for name in made]
+
+
+def _history_spec(name: str, rows: DataFrame) -> TableSpec:
+    return TableSpec.like(name, rows, *_HISTORY[name])

@@ -67,6 +67,26 @@ def line_keys(dump: DataFrame) -> DataFrame:
     return split.select("dumped_at", *parts, line.rlike(r"\A[^|]*\|[^|]*\|").alias("key_is_whole"))
 
 
+def owners(lines: DataFrame) -> DataFrame:
+    """Each good or broken line as ``line``, with the ``grp`` and ``mdm`` that begin it and the ``clients`` it names.
+
+    Lines that ran together name several clients, and a line that ends before or within the client names none.
+    """
+    readings = {"raw_line": F.split(F.decode("raw_line", "ISO-8859-1"), r"\|"), "kodorg": F.array(*FIELDS)}
+    fields = F.coalesce(*(reading for column, reading in readings.items() if column in lines.columns))
+    count, place = F.size("fields"), FIELDS.index("kodorg")
+
+    def is_client(_: Column, no: Column) -> Column:
+        # Where two lines meet, the last field of one and the first of the other become one.
+        from_the_start = (no % (len(FIELDS) - 1) == place) & (no < count - 1)
+        return from_the_start | ((count > len(FIELDS)) & (no == count - len(FIELDS) + place))
+
+    clients = F.array_compact(F.transform(F.filter("fields", is_client), coercion.to_integer))
+    key = (null_if_empty(F.get("fields", no)).alias(name) for no, name in enumerate(FIELDS[:2]))
+    split = lines.select(F.struct("*").alias("line"), fields.alias("fields"))
+    return split.select("line", *key, clients.alias("clients"))
+
+
 def with_typed_fields(lines: DataFrame) -> DataFrame:
     """Add the warehouse's numbers and dates to good lines.
 

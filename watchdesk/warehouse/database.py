@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from watchdesk.operators.validation import Screened
-from watchdesk.runtime import count_rows, require_settings, run_together, scratch_folder, small_frame, store
+from watchdesk.runtime import count_rows, require_settings, run_together, scratch_folder, small_frame
 from watchdesk.warehouse.folders import Folders
-from watchdesk.warehouse.quarantine import Quarantine
+from watchdesk.warehouse.quarantine import Quarantine, UnmaskedRows
 from watchdesk.warehouse.specs import STAR_TABLES, TableSpec
 from watchdesk.warehouse.table import KEY_PROPERTY, Table, quoted
 
@@ -45,6 +45,7 @@ class Warehouse:
         self.folders = Folders(spark)
         self.location = self.folders.qualified(location)
         self.quarantine = Quarantine(spark, f"{self.location}/quarantine", self.folders)
+        self.staging = UnmaskedRows(spark, f"{self.location}/staging", self.folders)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -90,7 +91,3 @@ class Warehouse:
         """Hand accepted rows to one of a table's write methods while the rejected ones go to quarantine."""
         actions = [partial(write, rows.accepted), partial(self.quarantine.add, source_table, rows.rejected)]
         return Delivered(*run_together(self.spark, actions))
-
-    def stage(self, source_table: str, rows: DataFrame) -> DataFrame:
-        """Keep decoded source rows outside the catalog, since they are unmasked, and return them as stored."""
-        return store(rows, self.folders.fresh(f"{self.location}/staging/{source_table}"))

@@ -1,4 +1,4 @@
-"""Source rows that loads have rejected. They are unmasked, so they stay outside the catalog."""
+"""Source rows that loads have staged or rejected. They are unmasked, so they stay outside the catalog."""
 
 from __future__ import annotations
 
@@ -12,31 +12,31 @@ from watchdesk.warehouse.folders import Folders
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-class Quarantine:
+class UnmaskedRows:
     """A folder per source table and in it one per load, ``load-<number>.<revision>``. Restrict it like the source.
 
     An erasure writes a load's next revision, and only the last complete one counts.
     """
 
     def __init__(self, spark: SparkSession, location: str, folders: Folders | None = None) -> None:
-        require_settings(quarantine=location)
+        require_settings(location=location)
         self._spark = spark
         self._folders = folders or Folders(spark)
         self._location = self._folders.qualified(location)
 
     def folder(self, source_table: str) -> str:
-        """Where a source's rejected rows lie."""
+        """Where a source's rows lie."""
         return f"{self._location}/{source_table}"
 
-    def add(self, source_table: str, rejected: DataFrame) -> DataFrame:
-        """Set one load's rejected rows aside, and return them as stored."""
+    def add(self, source_table: str, rows: DataFrame) -> DataFrame:
+        """Set one load's rows aside, and return them as stored."""
         number = 1 + max((load for load, _ in self._revisions(source_table)), default=0)
-        return self._store(rejected, source_table, number, 0)
+        return self._store(rows, source_table, number, 0)
 
     def read(self, source_table: str) -> DataFrame | None:
         """What loads have set aside from a source, or ``None`` if none has read it.
 
-        A row that several loads rejected comes as often as the last of them met it, so reruns add nothing.
+        A row that several loads brought comes as often as the last of them met it, so reruns add nothing.
         """
         if (rows := self._stored(source_table)) is None:
             return None
@@ -64,7 +64,7 @@ class Quarantine:
     def _store(self, rows: DataFrame, source_table: str, load: int, revision: int) -> DataFrame:
         folder = self._path(source_table, load, revision)
         self._folders.claim(folder)
-        return store(rows.hint("rebalance"), folder)
+        return store(rows, folder)
 
     def _revisions(self, source_table: str) -> list[tuple[int, int]]:
         folder = self.folder(source_table)
@@ -82,3 +82,10 @@ class Quarantine:
             return None
         load = F.regexp_extract("_metadata.file_path", r"/load-([0-9]+)\.[0-9]+/[^/]+$", 1).cast("int")
         return self._spark.read.parquet(*paths, mergeSchema=True).withColumn("_load", load)
+
+
+class Quarantine(UnmaskedRows):
+    """Rejected rows. Every task of a load finds a few, so they are gathered into well-sized files."""
+
+    def add(self, source_table: str, rows: DataFrame) -> DataFrame:
+        return super().add(source_table, rows.hint("rebalance"))
