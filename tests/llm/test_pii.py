@@ -99,6 +99,18 @@ def test_form_and_context_decide(model, sentence, kind, value):
     assert found_in(model, sentence.format(value)) == ([(kind, value)] if kind else [])
 
 
+def test_a_table_of_plain_numbers_is_left_alone(model):
+    draw = Random(5)
+    table = "\n".join(" ".join(str(draw.randrange(10 ** draw.randint(1, 4))) for _ in range(10)) for _ in range(300))
+    assert [span for span in model.find(pa.array([table]))[0] if not span["by_rule"]] == []
+
+
+@pytest.mark.parametrize("kind, form", [("phone", "(415) 555-01{:02}"), ("ssn", "219-09-99{:02}")])
+def test_a_list_of_personal_numbers_is_not_taken_for_a_table(model, kind, form):
+    values = list(map(form.format, range(30)))
+    assert found_in(model, "\n".join(values)) == [(kind, value) for value in values]
+
+
 @pytest.mark.parametrize("run", ["a", "1", "1.", "a.", "@", " at a", "+1 ", "a dot ", ":"])
 def test_long_runs_take_linear_time(model, run):
     started = time.process_time()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from watchdesk.llm.batches import map_texts
 from watchdesk.llm.boosting import BoostedTrees
 from watchdesk.llm.calibration import Calibration
-from watchdesk.llm.pii_candidates import KINDS, Span, candidate_spans, describe, rule_spans
+from watchdesk.llm.pii_candidates import KINDS, Span, described_candidates, rule_spans
 from watchdesk.llm.pii_examples import Example
 from watchdesk.llm.redaction import redact
 
@@ -43,9 +43,9 @@ class PiiModel:
         redacting costs least, if a miss is ``miss_cost`` times as bad as a needless redaction.
         """
         described = [
-            (describe(text, span), span in spans, span.kind, number % 4 == 0)
+            (own, span in spans, span.kind, number % 4 == 0)
             for number, (text, spans) in enumerate(islice(examples, max_examples))
-            for span in candidate_spans(text)
+            for span, own in described_candidates(text)
         ]
         if len({(is_true, held) for _, is_true, _, held in described}) < 4:
             raise ValueError("the examples give too few true and false candidates to learn from")
@@ -68,10 +68,10 @@ class PiiModel:
         return [_select(looked_at[row], accepted[row]) if row in looked_at else [] for row in range(len(texts))]
 
     def _accepted(self, texts: dict[int, str]) -> Iterator[tuple[int, Span, float]]:
-        candidates = ((row, span) for row, text in texts.items() for span in candidate_spans(text))
+        candidates = ((row, *found) for row, text in texts.items() for found in described_candidates(text))
         while batch := list(islice(candidates, _CANDIDATES_AT_ONCE)):
-            logits = self.trees.logits(_matrix([describe(texts[row], span) for row, span in batch]))
-            for (row, span), chance in zip(batch, self.calibration.probability(logits).tolist(), strict=True):
+            logits = self.trees.logits(_matrix([features for _, _, features in batch]))
+            for (row, span, _), chance in zip(batch, self.calibration.probability(logits).tolist(), strict=True):
                 if chance >= self.thresholds[span.kind]:
                     yield row, span, chance
 

@@ -32,6 +32,7 @@ _GROUP = regex.compile(r"[+(]?([0-9]+)")
 _SEPARATORS = {"", " ", "-", ".", "/", ")", ") ", ")-", " - "}
 _DATE = regex.compile(r"\b(?:(?:19|20)\d\d[-./][01]?\d[-./][0-3]?\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d)\b")
 _LETTERS = regex.compile(r"\p{L}+|[$€£#%]")
+_NO_LETTERS = regex.compile(r"\P{L}*")
 MAX_GROUPS = 7
 CONTEXT_CHARACTERS = 32
 
@@ -47,7 +48,7 @@ CUES = {
     "version": ("version", "release", "build", "firmware", "section", "v"),
     "amount": ("total", "price", "usd", "eur", "km", "bytes", "people", "$", "€", "£", "%"),
 }
-_CUE_SETS = [frozenset(cues) for cues in CUES.values()]
+_CUE_SETS = {topic: frozenset(cues) for topic, cues in CUES.items()}
 
 
 class Span(NamedTuple):
@@ -77,37 +78,12 @@ def candidate_spans(text: str) -> Iterator[Span]:
     yield from _number_spans(text)
 
 
-def describe(text: str, span: Span) -> bytes:
-    """The features of a candidate, one byte each: of its own form, of its neighbours, and of the words around it."""
-    found = text[span.start : span.end]
-    before = text[max(0, span.start - CONTEXT_CHARACTERS) : span.start]
-    after = text[span.end : span.end + CONTEXT_CHARACTERS]
-    groups = _DIGITS.findall(found)
-    sizes, digits = [len(group) for group in groups] or [0], "".join(groups)
-    form = [
-        *(span.kind == kind for kind in KINDS),
-        is_valid(span.kind, found),
-        len(found),
-        len(digits),
-        len(set(digits)),
-        int(digits[:1] or 0),
-        len(groups),
-        sizes[0],
-        sizes[-1],
-        min(sizes),
-        max(sizes),
-        *map(found.count, " -./:+@"),
-        sum(map(found.__contains__, " -./")),
-        sum(map(found.count, "([{")),
-        found.count("(") != found.count(")"),
-        "dot" in found.lower(),
-        bool(_DATE.search(found)),
-    ]
-    neighbours = [_character_class(side[place : place + 1]) for side in (before[::-1], after) for place in (0, 1)]
-    leading, trailing = _LETTERS.findall(before.lower())[-3:], _LETTERS.findall(after.lower())[:1]
-    cues = [not cues.isdisjoint(leading) for cues in _CUE_SETS]
-    context = [cues[KINDS.index(span.kind)], *cues[len(KINDS) :], not _CUE_SETS[-1].isdisjoint(trailing)]
-    return bytes(min(value, 255) for value in (*form, *neighbours, *context))
+def described_candidates(text: str) -> Iterator[tuple[Span, bytes]]:
+    """Each candidate with its features, one byte each: of its own form, and of what stands before and after it."""
+    for span in candidate_spans(text):
+        kind, start, end = span
+        before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[end : end + CONTEXT_CHARACTERS]
+        yield span, _features_of_form(kind, text[start:end]) + _features_before(kind, before) + _features_after(after)
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -137,6 +113,48 @@ def iban_remainder(compact: str) -> int:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
 
 
+def _features_of_form(kind: str, found: str) -> bytes:
+    groups = _DIGITS.findall(found)
+    sizes, digits = [len(group) for group in groups] or [0], "".join(groups)
+    form = [
+        *map(kind.__eq__, KINDS),
+        is_valid(kind, found),
+        len(found),
+        len(digits),
+        len(set(digits)),
+        int(digits[:1] or 0),
+        len(groups),
+        sizes[0],
+        sizes[-1],
+        min(sizes),
+        max(sizes),
+        *map(found.count, " -./:+@"),
+        sum(map(found.__contains__, " -./")),
+        sum(map(found.count, "([{")),
+        found.count("(") != found.count(")"),
+        "dot" in found.lower(),
+        bool(_DATE.search(found)),
+    ]
+    return bytes(form if len(found) <= 255 else (min(value, 255) for value in form))
+
+
+def _features_before(kind: str, before: str) -> bytes:
+    last_words = _LETTERS.findall(before.lower())[-3:]
+    announced = (not _CUE_SETS[topic].isdisjoint(last_words) for topic in (kind, "other", "version", "amount"))
+    return _neighbours(before[::-1]) + bytes(announced)
+
+
+def _features_after(after: str) -> bytes:
+    is_unit = not _CUE_SETS["amount"].isdisjoint(_LETTERS.findall(after.lower())[:1])
+    return _neighbours(after) + bytes([is_unit])
+
+
+def _neighbours(outwards: str) -> bytes:
+    """The two nearest characters, and how many more numbers come before a word does, which gives a table away."""
+    numbers = len(_DIGITS.findall(_NO_LETTERS.match(outwards)[0]))
+    return bytes([_character_class(outwards[:1]), _character_class(outwards[1:2]), numbers])
+
+
 def _number_spans(text: str) -> Iterator[Span]:
     """Every stretch of neighbouring groups of digits that has as many digits as a kind needs."""
     recent: deque[regex.Match] = deque(maxlen=MAX_GROUPS)

@@ -1,7 +1,8 @@
 """Labelled sentences for the personal-data model, for those who have none of their own. Every value is made up.
 
 Values of each kind, in their usual spellings, and numbers and codes that resemble them are set among invented
-words, with or without a word that announces them.
+words, with or without a word that announces them. Some stand in lists, and some examples are rows of a table of plain
+numbers, in which neighbours happen to spell one of the forms.
 """
 
 from __future__ import annotations
@@ -62,24 +63,49 @@ _AMBIGUOUS = {
 
 _FRAMES = ("{}",) * 8 + ("{}.", "{},", "({})", '"{}"', "{}!!", "<{}>", "{};", "{}\n", "\n{}", "*{}*", "| {} |")
 _TOPICS = (*KINDS, "card", "phone", "phone", *["other"] * 6, "version", "amount")
+# Single cells, and runs of cells that look personal and that chance alone would give too rarely to learn from.
+_TABLE_CELLS = (
+    "9", "99", "99", "N99", "999", "9999", "9999", "99999", "Y", "99.9", "999.999", "999 99 9999", "999 999 9999",
+)
+_SENTENCES_PER_LIST, _SENTENCES_PER_TABLE = 20, 12
 
 
 def made_up_examples(count: int = 6000, seed: int = 0) -> Iterator[Example]:
+    """So many sentences, and a smaller number of lists and of rows of tables."""
     random = Random(seed)
-    for _ in range(count):
-        text, spans = "", []
-        for _ in range(random.randint(1, 3)):
-            topic = random.choice(_TOPICS)
-            needs_cue = topic in _AMBIGUOUS and random.random() < 0.2
-            value = _value(topic, random.choice((_AMBIGUOUS if needs_cue else _CLEAR)[topic]), random)
-            text += "".join(f"{_word(random)} " for _ in range(random.choice((0, 1, 2, 3, 4, 5, 6, 7))))
-            if needs_cue or random.random() < 0.3:
-                text += random.choice(CUES[topic]) + random.choice((" ", ": ", " number ", " is ", " no. ", " me on "))
-            opening, closing = random.choice(_FRAMES).split("{}")
-            if topic in KINDS:
-                spans.append(Span(topic, len(text + opening), len(text + opening + value)))
-            text += f"{opening}{value}{closing} "
-        yield Example((text + _word(random)) if random.random() < 0.8 else text.rstrip(), spans)
+    yield from (_sentence(random) for _ in range(count))
+    yield from (_list(random) for _ in range(count // _SENTENCES_PER_LIST))
+    yield from (_table_row(random) for _ in range(count // _SENTENCES_PER_TABLE))
+
+
+def _sentence(random: Random) -> Example:
+    text, spans = "", []
+    for _ in range(random.randint(1, 3)):
+        topic = random.choice(_TOPICS)
+        needs_cue = topic in _AMBIGUOUS and random.random() < 0.2
+        value = _value(topic, random.choice((_AMBIGUOUS if needs_cue else _CLEAR)[topic]), random)
+        text += "".join(f"{_word(random)} " for _ in range(random.randrange(8)))
+        if needs_cue or random.random() < 0.3:
+            text += random.choice(CUES[topic]) + random.choice((" ", ": ", " number ", " is ", " no. ", " me on "))
+        opening, closing = random.choice(_FRAMES).split("{}")
+        if topic in KINDS:
+            spans.append(Span(topic, len(text + opening), len(text + opening + value)))
+        text += f"{opening}{value}{closing} "
+    return Example((text + _word(random)) if random.random() < 0.8 else text.rstrip(), spans)
+
+
+def _list(random: Random) -> Example:
+    text, spans, separator = "", [], random.choice((", ", "; ", "\n", "\t", " | ", " ", " "))
+    for kind in random.choices(random.choices(KINDS, k=2), k=random.randint(2, 4)):
+        value = _value(kind, random.choice(_CLEAR[kind]), random)
+        spans.append(Span(kind, len(text), len(text + value)))
+        text += value + separator
+    return Example(text, spans)
+
+
+def _table_row(random: Random) -> Example:
+    cells = [_value("other", form, random) for form in random.choices(_TABLE_CELLS, k=random.randint(2, 7))]
+    return Example("".join(cell + random.choice("    \n") for cell in cells), [])
 
 
 def _word(random: Random) -> str:
