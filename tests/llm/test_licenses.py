@@ -69,6 +69,13 @@ def test_spans_point_into_the_original_text():
     assert found == [("mit", "M1T license", 1), ("reserved", "ALL RIGHTS RESERVD", 1)]
 
 
+def test_boilerplate_is_verified_once_and_reported_everywhere():
+    scanner, line = LicenseScanner(PHRASES, NOTICES, 11), "Under the Genral Public License.\n"
+    found = scanner.scan(line * 2000)["notices"]
+    assert [(own["start"], own["end"]) for own in found] == [(33 * no + 10, 33 * no + 31) for no in range(2000)]
+    assert scanner.closest_match.cache_info().misses < 100
+
+
 def test_ordinary_text_has_no_notice():
     near_misses = " a transmit license, the general public, all rights of way"
     assert SCANNER.scan(prose(0, 20_000) + near_misses)["notices"] == []

@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -58,6 +59,9 @@ NOTICES = {
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _TO_WORDS = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
+# Notices are boilerplate, so the same stretches come up for verification again and again.
+REMEMBERED_STRETCHES = 4096
+
 _FINDINGS = """
     n_words bigint,
     phrases array<struct<label: string, word: bigint>>,
@@ -102,16 +106,19 @@ class _Notice:
         borders = [len(self.wording) * part // (self.max_edits + 1) for part in range(self.max_edits + 2)]
         return ((self.wording[start:end], end) for start, end in pairwise(borders))
 
-    def closest_match(self, plain: str, expected_start: int) -> tuple[int, int, int] | None:
-        """The edits, start and end of the best occurrence that begins within ``max_edits`` of where a seed puts it."""
-        first = max(0, expected_start - self.max_edits - 1)
-        stretch = plain[first : expected_start + len(self.wording) + self.max_edits + 1]
+    def reach(self, expected_start: int) -> slice:
+        """The places of any occurrence that begins within ``max_edits`` of where a seed puts it, with its blanks."""
+        slack = self.max_edits + 1
+        return slice(max(0, expected_start - slack), expected_start + len(self.wording) + slack)
+
+    def closest_match(self, stretch: str) -> tuple[int, int, int] | None:
+        """The edits, start and end of the best occurrence in a short stretch of text."""
         # An edit spoils at most two pairs of neighbouring characters, so this rules out no occurrence.
         if sum(one + other not in stretch for one, other in pairwise(self.wording)) > 2 * self.max_edits:
             return None
         best, allowed = None, self.max_edits
         while allowed >= 0 and (match := regex.search(f" ((?:{self.wording}){{e<={allowed}}}) ", stretch)):
-            best = (sum(match.fuzzy_counts), first + match.start(1), first + match.end(1))
+            best = (sum(match.fuzzy_counts), *match.span(1))
             allowed = best[0] - 1
         return best
 
@@ -132,6 +139,7 @@ class LicenseScanner:
         for seed, owned in owners.items():
             self.seeds.add_word(seed, owned)
         self.seeds.make_automaton()
+        self.closest_match = lru_cache(REMEMBERED_STRETCHES)(_Notice.closest_match)
 
     def scan(self, text: str) -> dict:
         joined = plain_words(text)
@@ -156,9 +164,11 @@ class LicenseScanner:
         candidates = {(notice, last + 1 - seed_end) for last, owned in hits for notice, seed_end in owned}
         verified = []
         for notice, expected_start in candidates:
-            if match := notice.closest_match(plain, expected_start):
+            reach = notice.reach(expected_start)
+            if match := self.closest_match(notice, plain[reach]):
                 edits, start, end = match
-                verified.append((notice.label, start, end, edits, 1 - edits / len(notice.wording)))
+                likeness = 1 - edits / len(notice.wording)
+                verified.append((notice.label, reach.start + start, reach.start + end, edits, likeness))
 
         kept: list[dict] = []
         for label, start, end, edits, likeness in sorted(verified):
