@@ -8,11 +8,11 @@ from random import Random
 
 import numpy as np
 
-from tests.llm.corpus import ODD_RECORDS, corpus, junk, numbered, prose, record
+from tests.llm.corpus import ODD_RECORDS, cluttered, corpus, junk, numbered, prose, record
 from tests.support import assert_same_rows, executed_plan, rows
 from watchdesk.llm import quality_rules, queries
 from watchdesk.llm.robust_covariance import robust_estimates
-from watchdesk.runtime import Scratch, small_frame
+from watchdesk.runtime import Scratch, materialize, small_frame
 
 
 def counted(text: str) -> tuple:
@@ -63,3 +63,13 @@ def test_texts_are_judged_against_their_own_source(spark):
     tiny_source = [record(3000, prose("tiny"), source=None), record(3001, junk(400), source=None)]
     judged = quality_rules.judge_quality(corpus(spark, clean + spoiled + usual_there + tiny_source))
     assert rows(judged.where("NOT kept"), "doc_id") == [(row[0],) for row in (*spoiled, tiny_source[1])]
+
+
+def test_the_filter_keeps_whole_rows_and_shuffles_no_text(spark):
+    usual = numbered(map(prose, range(60))) + [row for row in ODD_RECORDS if not counted(row[1] or "")[-1]]
+    unusual = numbered(map(junk, range(8)), 1000) + [row for row in ODD_RECORDS if row not in usual]
+    kept = quality_rules.drop_unusual(materialize(cluttered(corpus(spark, usual + unusual)), "documents"))
+    wanted = cluttered(corpus(spark, usual))
+    assert kept.dtypes == wanted.dtypes
+    assert_same_rows(kept.collect(), wanted.collect())
+    assert "hashpartitioning" not in executed_plan(kept)

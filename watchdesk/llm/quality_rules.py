@@ -1,10 +1,12 @@
 """Quality rules that need no labels: two fixed ones, and how far a text lies from the bulk of its language and source.
 
-Everything here is built-in Spark functions. The texts are read once and never shuffled.
+Everything here is built-in Spark functions. No text is shuffled while the estimates can be broadcast.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,39 +30,37 @@ FEATURES = {
 }
 
 
-def judge_quality(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    max_distance: float = 7.0,
-    min_peers: int = 30,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """What a text must keep to.
+
+    A source with fewer than ``min_peers`` different texts in a language is measured against the whole language.
+    """
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    max_distance: float = 7.0
+    min_peers: int = 30
+
+
+def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each row its ``doc_id``, the ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts that are too short, as null and empty ones are, or too repetitive. Among the others,
     each language and source gets a robust estimate of its usual statistics, in which copies count once. A text is
-    kept within a Mahalanobis ``distance`` of ``max_distance`` from it. A source with fewer than ``min_peers``
-    different texts in a language is measured against the whole language. Null is a language, or source, of its own.
+    kept within a Mahalanobis ``distance`` of ``max_distance`` from it. Null is a language, or source, of its own.
     """
-    described = with_computed_once(docs.select("doc_id", "lang", "source", "text"), text_statistics(F.col("text")))
-    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = materialize(described.select("doc_id", "lang", "source", "statistics.*"), "text_statistics").withColumn(
-        "base_failed", (F.col("n_words") < min_words) | repetitive
-    )
-    vectors = measured.withColumn("x", F.array(*map(F.expr, FEATURES)))
-    own_source, own_language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
+    measured = materialize(_measured(docs, F.col("doc_id"), limits), "text_statistics")
+    return _judged(measured, _usual_statistics(measured), limits)
 
-    groups = F.explode(F.array(own_source, own_language)).alias("group")
-    with Scratch(docs.sparkSession) as scratch:
-        points = scratch.keep(vectors.where(~F.col("base_failed")).select(groups, "x").distinct(), "statistic_vectors")
-        estimates = materialize(robust_estimates(points, list(FEATURES.values()), scratch), "usual_statistics")
 
-    sized = lookup(vectors.withColumn("group", own_source), estimates.select("group", "size"), "group")
-    assigned = sized.withColumn("group", F.when(F.col("size") >= min_peers, own_source).otherwise(own_language))
-    judged = lookup(assigned.drop("size"), estimates, "group").select(
-        *measured.drop("lang", "source").columns, F.sqrt(squared_distance(len(FEATURES))).alias("distance")
-    )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
+def drop_unusual(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps.
+
+    The texts are measured a second time, which spares the shuffle of joining them to their verdicts.
+    """
+    estimates = _usual_statistics(_measured(docs, F.col("doc_id"), limits))
+    return _judged(_measured(docs, F.struct("*").alias("row"), limits), estimates, limits).where("kept").select("row.*")
 
 
 def text_statistics(text: Column) -> Column:
@@ -91,6 +91,42 @@ def text_statistics(text: Column) -> Column:
     return let(words(text), lambda found: let(worded_lines, lambda lines: counts(found, lines))).alias("statistics")
 
 
+def _measured(docs: DataFrame, carried: Column, limits: Limits) -> DataFrame:
+    rows = docs.select(carried, "lang", "source", "text")
+    described = with_computed_once(rows, text_statistics(F.col("text"))).select("*", "statistics.*")
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < limits.min_words) | repetitive
+    return described.drop("text", "statistics").withColumn("base_failed", failed)
+
+
+def _vector() -> Column:
+    return F.array(*map(F.expr, FEATURES)).alias("x")
+
+
+def _peer_groups() -> tuple[Column, Column]:
+    """The names of a text's source within its language, and of its whole language."""
+    return F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
+
+
+def _usual_statistics(measured: DataFrame) -> DataFrame:
+    groups = F.explode(F.array(*_peer_groups())).alias("group")
+    vectors = measured.where(~F.col("base_failed")).select(groups, _vector())
+    with Scratch(measured.sparkSession) as scratch:
+        points = scratch.keep(vectors.distinct(), "statistic_vectors")
+        return materialize(robust_estimates(points, list(FEATURES.values()), scratch), "usual_statistics")
+
+
+def _judged(measured: DataFrame, estimates: DataFrame, limits: Limits) -> DataFrame:
+    own_source, own_language = _peer_groups()
+    vectors = measured.select("*", _vector(), own_source.alias("group"))
+    sized = lookup(vectors, estimates.select("group", "size"), "group")
+    assigned = sized.withColumn("group", F.when(F.col("size") >= limits.min_peers, own_source).otherwise(own_language))
+    judged = lookup(assigned.drop("size"), estimates, "group").select(
+        *measured.drop("lang", "source").columns, F.sqrt(squared_distance(len(FEATURES))).alias("distance")
+    )
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limits.max_distance))
+
+
 def _repeated_words(all_words: Column) -> Column:
     """Sorting the windows brings equal ones side by side."""
 
