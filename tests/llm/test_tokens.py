@@ -14,10 +14,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.corpus import ODD_RECORDS, corpus, numbered, prose
+from tests.llm.corpus import ODD_RECORDS, corpus, numbered, prose, record
 from tests.support import assert_same_rows, executed_plan, rows
 from watchdesk.llm import queries, tokens
-from watchdesk.llm.token_files import Layout, read_tokens, with_starts, write_tokens
+from watchdesk.llm.token_files import Layout, read_token_range, read_tokens, with_starts, write_tokens
 from watchdesk.llm.tokens import FragmentEncoder, tokenizer_file
 
 AWKWARD_PARTS = [*"ab'sAΣéİ \n\t\r\x1c\x7f.,1²語😀\u0301\xa0\x85\u2003\u3000\u1680", "'ll", "  ", "<|endoftext|>"]
@@ -86,3 +86,17 @@ def test_files_have_the_layout_asked_for_and_can_be_read_in_part(spark, tmp_path
     starts = with_starts(read_tokens(spark, folder)).select("doc_id", "start")
     assert rows(starts) == list(zip(range(600), accumulate(map(len, encoded), initial=0)))
     assert "ids" not in executed_plan(starts)
+
+
+def test_a_range_of_places_equals_that_slice_of_all_ids(spark, tmp_path):
+    records = [record(None, prose("no id")), *numbered(map(prose, range(60))), *[record(60, None)] * 2]
+    path, folder = tokenizer_file(queries.EXPORT_TOKENIZER), str(tmp_path / "tokens")
+    write_tokens(corpus(spark, records), folder, path, 1, files=3)
+    tokenizer = Tokenizer.from_file(path)
+    everything = [own for _, text, *_ in records for own in library_ids(tokenizer, text, 1)]
+
+    for start, end in [(5, 5), (0, 3), (7, 900), (len(everything) - 1, 10**12), (3000, 9000)]:
+        parts = read_token_range(spark, folder, start, end)
+        placed = [pair for first, ids in rows(parts, "start", "ids") for pair in enumerate(ids, first)]
+        assert placed == list(enumerate(everything))[start:end]
+    assert "GreaterThanOrEqual(doc_id" in executed_plan(parts)

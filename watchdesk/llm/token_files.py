@@ -82,3 +82,20 @@ def with_starts(stored: DataFrame) -> DataFrame:
     file_starts = total_before(sizes, [], ["first_id", "file"], F.col("size"), "start").select("file", "start")
     within_file = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")
     return stored.drop("start").join(file_starts, "file").withColumn("start", F.col("start") + within_file)
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The ids at the places from ``start`` up to ``end`` of the whole corpus, such as one trainer's share.
+
+    One row per document that has ids there: ``doc_id``, the ``start`` of its part, and that part's ``ids``. The
+    documents are found from the lengths alone, and only their pages of ids are read.
+    """
+    stored = read_tokens(spark, folder)
+    first, last = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
+    wanted = materialize(with_starts(stored.drop("ids")).where(first < last), "token_range")
+
+    lowest, highest, has_null = wanted.agg(F.min("doc_id"), F.max("doc_id"), F.bool_or(F.isnull("doc_id"))).first()
+    pages = stored.where(F.col("doc_id").between(lowest, highest) | (F.isnull("doc_id") & F.lit(has_null)))
+    ids = F.slice("ids", (first - F.col("start") + 1).cast("int"), (last - first).cast("int"))
+    found = pages.join(wanted.select("file", "row", "start"), ["file", "row"])
+    return found.select("doc_id", first.alias("start"), ids.alias("ids"))
