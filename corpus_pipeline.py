@@ -7,11 +7,13 @@ that they were given. See the operators for what becomes of null texts, repeated
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchdesk.llm import mixing, packing, quality_classifier, queries, secret_scan, simhash
+from watchdesk.llm.resuming import digest_of_files, stored_once
 from watchdesk.llm.tokens import tokenizer_file
 from watchdesk.runtime import Scratch, materialize
 from watchdesk.session import start_session
@@ -54,21 +56,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and only the last is kept."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written as Parquet and deleted once the next is, so scratch space holds two of them at most.
+    """
     docs = queries.read_documents(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
     with Scratch(spark) as scratch:
         for name, stage in earlier:
-            docs = scratch.keep(stage(spark, docs, sf_dir), name)
+            docs = scratch.keep_only(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Give what ``run`` gives, but keep every result under ``work_dir`` and skip the stages finished there.
+
+    Results count only for the very input files that they came from. After changing a stage, take a new folder.
+    """
+    inputs = digest_of_files(spark, [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"])
+    docs = queries.read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{work_dir}/{inputs}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="folder that keeps the stages' results, so that a stopped run can go on")
     settings = parser.parse_args()
-    packing.assemble_sequences(run(start_session(SparkSession.builder), settings.source)).write.parquet(settings.output)
+    spark = start_session(SparkSession.builder)
+    pieces = resume(spark, settings.source, settings.work) if settings.work else run(spark, settings.source)
+    packing.assemble_sequences(pieces).write.parquet(settings.output)
 
 
 if __name__ == "__main__":
