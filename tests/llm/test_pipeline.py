@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_RECORDS, junk, prose, record
-from tests.support import rows
+from tests.support import files_of, rows
 from watchdesk.llm import queries
 from watchdesk.llm.fingerprints import with_signatures
 from watchdesk.runtime import materialize
@@ -64,3 +64,34 @@ def test_next_to_no_input_gives_as_many_rows(spark, folder_of, job, records):
 
 def test_no_rows_have_no_signatures(spark, folder_of):
     assert with_signatures(queries.read_documents(spark, folder_of([]))).collect() == []
+
+
+def test_a_stages_result_is_deleted_once_the_next_is_written(spark, folder_of, monkeypatch):
+    inputs, still_there = [], []
+
+    def look_back(spark, docs, folder):
+        inputs.append(files_of(docs).pop())
+        still_there.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, look_back) for name in "abcd"])
+    assert corpus_pipeline.run(spark, folder_of([record(1, "a")])).count() == 1
+    assert still_there[-1] == [True, False, False, True]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder_of, monkeypatch, tmp_path):
+    seen = []
+
+    def count_up(spark, docs, folder):
+        seen.append(docs.first().doc_id)
+        if len(seen) == 3:
+            raise ConnectionError
+        return docs.withColumn("doc_id", docs.doc_id + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, count_up) for name in "abc"])
+    folder, other_folder = folder_of([record(0, "a")]), folder_of([record(10, "a")])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.resume(spark, folder, str(tmp_path))
+    assert rows(corpus_pipeline.resume(spark, folder, str(tmp_path)), "doc_id") == [(3,)]
+    assert rows(corpus_pipeline.resume(spark, other_folder, str(tmp_path)), "doc_id") == [(13,)]
+    assert seen == [0, 1, 2, 2, 10, 11, 12]
