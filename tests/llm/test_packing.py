@@ -98,3 +98,12 @@ def test_sequences_give_back_every_text_whatever_the_partitions(spark):
     for doc_id, _, sequence_id, offset, length in rows(placed, "doc_id", "piece", "sequence_id", "offset", "length"):
         restored[doc_id] += np.frombuffer(sequences[sequence_id], "<u4")[offset : offset + length].tolist()
     assert Tokenizer.from_file(path).decode_batch([ids[:-1] for ids in restored.values()]) == texts
+
+
+@pytest.mark.parametrize("doc_id", ["7L", "CAST(NULL AS bigint)"])
+def test_documents_of_one_id_are_spread_over_tasks(spark, set_conf, doc_id):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pieces = spark.range(8000).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", "16L AS length", "id AS ids_crc32")
+    placed = packing.place_pieces(pieces, 32).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_gapless(placed, 32)
+    assert len(placed) == 8000 and max(Counter(piece.task for piece in placed).values()) < 8000 / 3

@@ -45,16 +45,18 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 and leave no gaps.
 
     Every row gets a place of its own, also if it repeats another. The same rows always get the same places.
+    Pieces are dealt to tasks by all that they hold, so an id that many documents share, or lack, crowds none.
     """
-    pieces = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")), "pieces")
+    rows = pieces.select("length", F.struct("*").alias("row"))
+    pieces = materialize(rows.withColumn("draw", F.xxhash64("row")), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     lot_pieces = max(MIN_LOT_PIECES, -(-sum(histogram.values()) // MAX_LOTS))
     lots = constant([histogram.get(length, 0) // lot_pieces + 1 for length in range(capacity + 1)], "array<bigint>")
-    dealt = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), lots[F.col("length").cast("int")]))
+    dealt = pieces.withColumn("lot", F.pmod("draw", lots[F.col("length").cast("int")]))
 
     earlier_lots = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     lot_starts = dealt.groupBy("length", "lot").count().select("length", "lot", earlier_lots.alias("lot_start"))
-    in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("doc_id", "piece", F.xxhash64("row")))
+    in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("draw", "row.doc_id", "row.piece"))
     ranked = dealt.withColumn("in_lot", in_lot).join(F.broadcast(lot_starts), ["length", "lot"])
 
     slot = _slot(plan_sequences(histogram, capacity), F.col("length"), F.col("lot_start") + F.col("in_lot") - 1)
