@@ -100,3 +100,15 @@ def test_a_range_of_places_equals_that_slice_of_all_ids(spark, tmp_path):
         placed = [pair for first, ids in rows(parts, "start", "ids") for pair in enumerate(ids, first)]
         assert placed == list(enumerate(everything))[start:end]
     assert "GreaterThanOrEqual(doc_id" in executed_plan(parts)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_documents_of_one_id_are_spread_over_files_and_stay_in_order(spark, tmp_path, doc_id):
+    texts, folder = list(map(prose, range(200))), str(tmp_path / "tokens")
+    path = tokenizer_file(queries.EXPORT_TOKENIZER)
+    write_tokens(corpus(spark, [record(doc_id, text) for text in texts]), folder, path, 1, files=4)
+
+    stored, tokenizer = read_tokens(spark, folder), Tokenizer.from_file(path)
+    assert max(count for _, count in stored.groupBy("file").count().collect()) < len(texts) / 3
+    encoded = [library_ids(tokenizer, text, 1) for text in sorted(texts)]
+    assert rows(with_starts(stored), "start", "ids") == list(zip(accumulate(map(len, encoded), initial=0), encoded))

@@ -18,6 +18,9 @@ from watchdesk.runtime import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
+# Where many rows share an id, or lack one, this much of each text decides between their files.
+_SPLIT_CHARACTERS = 128
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -58,8 +61,8 @@ def write_tokens(
     A null or empty text is just ``end_id``. Null ids come first, and rows of one id are ordered by their text.
     Without a number of ``files``, Spark chooses it by the size of the texts.
     """
-    texts = docs.select("doc_id", "text")
-    ranges = texts.repartitionByRange(files, "doc_id") if files else texts.repartitionByRange("doc_id")
+    texts, order = docs.select("doc_id", "text"), ["doc_id", F.substring("text", 1, _SPLIT_CHARACTERS)]
+    ranges = texts.repartitionByRange(files, *order) if files else texts.repartitionByRange(*order)
     ids = token_ids(docs.sparkSession, F.col("text"), tokenizer_path, end_id)
     encoded = ranges.sortWithinPartitions("doc_id", "text").select("doc_id", ids.alias("ids"))
     stored = encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
