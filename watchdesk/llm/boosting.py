@@ -61,4 +61,5 @@ class BoostedTrees:
         return result
 
     def _descend(self, tree: int, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return 2 * node + (rows[np.arange(len(rows)), self.features[tree, node]] > self.thresholds[tree, node])
+        tested = rows.take(np.arange(0, rows.size, rows.shape[1]) + self.features[tree].take(node))
+        return 2 * node + (tested > self.thresholds[tree].take(node))

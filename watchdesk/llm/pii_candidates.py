@@ -5,6 +5,7 @@ from __future__ import annotations
 import ipaddress
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import regex
@@ -79,11 +80,15 @@ def candidate_spans(text: str) -> Iterator[Span]:
 
 
 def described_candidates(text: str) -> Iterator[tuple[Span, bytes]]:
-    """Each candidate with its features, one byte each: of its own form, and of what stands before and after it."""
+    """Each candidate with its features, one byte each: of its own form, and of what stands before and after it.
+
+    In a table of numbers, many overlapping candidates share a start or an end, whose context is described once.
+    """
+    describe_before, describe_after = map(lru_cache(len(KINDS) * MAX_GROUPS), (_features_before, _features_after))
     for span in candidate_spans(text):
         kind, start, end = span
         before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[end : end + CONTEXT_CHARACTERS]
-        yield span, _features_of_form(kind, text[start:end]) + _features_before(kind, before) + _features_after(after)
+        yield span, _features_of_form(kind, text[start:end]) + describe_before(kind, before) + describe_after(after)
 
 
 def is_valid(kind: str, found: str) -> bool:
