@@ -1,4 +1,4 @@
-"""Erasure of one client, on request, from the six tables, the quarantine and what is kept of the card dumps."""
+"""Erasure of one client, on request, from the six tables, the quarantine, the kept card dumps and the live tables."""
 
 from __future__ import annotations
 
@@ -15,18 +15,25 @@ from watchdesk.jobs.reload import history_tables
 from watchdesk.operators.joins import Marker, flag_membership
 from watchdesk.runtime import Scratch, count_rows, run_together, small_frame, union_all
 from watchdesk.sources import dumps
+from watchdesk.streaming.alerts import EventBursts, GroupOutages
+from watchdesk.streaming.boards import ObjectStates
+from watchdesk.streaming.links import AlarmMatches
 from watchdesk.warehouse.database import Warehouse
 from watchdesk.warehouse.specs import DIM_OBJECTS, FACT_ALARM_EVENTS, RAW_ALARMS, RAW_EVENTS, TableSpec
 
 # The table that each quarantined source's rows were meant for.
 REJECTED_BY = {source_table: spec for spec, source_table in MAIN_SOURCES.items()} | {"event_feed": RAW_EVENTS}
 
+# The live tables whose rows each belong to one object.
+LIVE_BY_OBJECT = (ObjectStates.spec, EventBursts.spec, EventBursts.bursts, GroupOutages.spec)
+
 
 def erase_client(warehouse: Warehouse, client_id: int) -> DataFrame:
     """Remove a client's cards, the events and alarms of their ids, and the links to those; report the rows left.
 
-    The client's dump lines, staged or rejected, and periods in the status history go too, though the report does not
-    count them. Lines and periods from a time when the premises were another client's stay.
+    The client's dump lines, staged or rejected, periods in the status history and rows in the live tables go too,
+    though the report does not count them. Lines and periods from a time when the premises were another client's
+    stay, and so do live totals over many objects and the rows that streams have landed. Stop the streams first.
 
     Links go first and cards last, since each is found through the next. So a stopped erasure is completed by
     running it again. Folders of earlier runs that may still hold the rows are listed in
@@ -48,9 +55,8 @@ def erase_client(warehouse: Warehouse, client_id: int) -> DataFrame:
         mark_facts = partial(_mark_any, [ids])
         ends = [doomed(RAW_EVENTS, mark_facts, "event_id"), doomed(RAW_ALARMS, mark_facts, "alarm_id")]
 
-        _delete(warehouse, FACT_ALARM_EVENTS, partial(_mark_any, ends))
-        deletions = [partial(_delete, warehouse, spec, mark_facts) for spec in (RAW_EVENTS, RAW_ALARMS)]
-        run_together(warehouse.spark, deletions)
+        _delete_together(warehouse, [FACT_ALARM_EVENTS, AlarmMatches.spec], partial(_mark_any, ends))
+        _delete_together(warehouse, [RAW_EVENTS, RAW_ALARMS, *LIVE_BY_OBJECT], mark_facts)
         for lines in (warehouse.staging, warehouse.quarantine):
             lines.delete("defobj_dump", partial(_mark_lines, client_id, ids))
         for table in history_tables(warehouse):
@@ -102,6 +108,11 @@ def _delete(warehouse: Warehouse, spec: TableSpec, mark: Marker) -> None:
             warehouse.quarantine.delete(source_table, mark)
 
 
+def _delete_together(warehouse: Warehouse, specs: list[TableSpec], mark: Marker) -> None:
+    present = [spec for spec in specs if warehouse.has_table(spec.name)]
+    run_together(warehouse.spark, [partial(_delete, warehouse, spec, mark) for spec in present])
+
+
 def _sizes(warehouse: Warehouse, name: str) -> DataFrame:
     places = {spec.name: _quarantined(warehouse, spec) for spec in MAIN_SOURCES}
     frames = {table_name: union_all(found) for table_name, found in places.items() if found}

@@ -117,8 +117,7 @@ def write_status_history(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def history_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that ``write_status_history`` has made in this warehouse."""
-    spark = warehouse.spark
-    made = (name for name in _HISTORY if spark.catalog.tableExists(f"`{warehouse.database}`.{name}"))
+    spark, made = warehouse.spark, filter(warehouse.has_table, _HISTORY)
     return [warehouse.table(_history_spec(name, spark.table(f"`{warehouse.database}`.{name}"))) for name in made]
 
 

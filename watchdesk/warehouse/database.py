@@ -53,6 +53,10 @@ class Warehouse:
         location = scratch_folder(spark, "warehouse")
         return cls(spark, location.rpartition("/")[2], location)
 
+    def has_table(self, name: str) -> bool:
+        """Whether some job has created such a table."""
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
+
     def table(self, spec: TableSpec) -> Table:
         """A table that exists already."""
         return Table(self.spark, self.database, f"{self.location}/{spec.name}", spec, self.folders)
