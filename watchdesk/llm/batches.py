@@ -22,9 +22,14 @@ def map_texts(text: Column, compute: Callable[[pa.Array], object], result_type:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
+    def over_slice(texts: pa.Array) -> pa.Array:
+        result = pa.array(compute(texts), arrow_type)
+        # Arrow keeps the pages that it has freed, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
+        return result
+
     def over_batch(texts: pa.Array) -> pa.Array:
-        results = [pa.array(compute(part), arrow_type) for part in _slices(texts)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+        return pa.chunked_array(list(map(over_slice, _slices(texts))), arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, spark_type)(F.coalesce(text, F.lit("")))
 
