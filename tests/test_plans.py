@@ -12,12 +12,14 @@ from tests.support import LOOKUPS, alarm, assert_same_rows, card, event, execute
 from watchdesk import runtime
 from watchdesk.jobs.load import load_star
 from watchdesk.operators import similarity
+from watchdesk.plans import facts
 from watchdesk.plans.star import StoredStar, archive
 from watchdesk.quality.queries import duplicate_object_cards
 from watchdesk.registry import STAR_REPORTS
 from watchdesk.reports import queries
 from watchdesk.runtime import SHARED_FOLDER_SETTING, scratch_folder
 from watchdesk.warehouse.database import Warehouse
+from watchdesk.warehouse.specs import RAW_EVENTS
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython")
 
@@ -60,6 +62,21 @@ def test_a_key_is_hashed_once(spark, awkward_dir, query):
     assert executed_plan(query(spark, awkward_dir)).count("sha2(") == 1
 
 
+def test_events_are_flagged_without_a_shuffle_and_alike_for_any_size_of_fleet(spark, tmp_path, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [(1, no) for no in range(4000)] + [(0, 5), (None, 1)]
+    cards = [card(*key) for key in keys[::2]] * 2
+    events = [event(no, "2019-01-01", key) for no, key in enumerate(keys)]
+    star = archive(spark, write_source(tmp_path, defobj=cards, event_data=events))
+    wanted = [(no, no % 2 == 0) for no in range(len(keys))]
+
+    assert rows(star.table(RAW_EVENTS), "event_id", "has_object_ref") == wanted
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", executed_plan(star.table(RAW_EVENTS)))
+    monkeypatch.setattr(facts, "MAX_BROADCAST_CARDS", 10)
+    assert rows(star.table(RAW_EVENTS), "event_id", "has_object_ref") == wanted
+    assert "Broadcast" not in executed_plan(star.table(RAW_EVENTS))
+
+
 def test_alarms_left_open_for_years_make_no_row_per_day(spark, tmp_path):
     alarms = [alarm(no, f"2017-01-{no:02}", seconds=10**9) for no in range(1, 30)] + [alarm(99, "2031-01-01")]
     peaks = queries.open_alarm_peaks(spark, write_source(tmp_path, alarm=alarms))

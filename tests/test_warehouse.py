@@ -68,6 +68,35 @@ def test_the_newest_version_wins_within_its_month_and_the_later_delivery_on_a_ti
     assert files_of(events.stored([201901])) == january
 
 
+def test_a_month_that_is_delivered_whole_is_written_once(spark, events, monkeypatch):
+    writes, write = [], events._write
+    monkeypatch.setattr(events, "_write", lambda frame: writes.append(frame) or write(frame))
+    again = [(1, JANUARY, 1, 3), (2, JANUARY, 1, 3), (3, FEBRUARY, 1, 2), (4, FEBRUARY, 1, 2), (10**6, FEBRUARY, 1, 1)]
+    assert events.upsert(delivery(spark, *again)) == {201901, 201902}
+    assert seen(events) == [(201901, 1, 1), (201901, 2, 1), (201902, 3, 1), (201902, 4, 1), (201902, 10**6, 1)]
+    assert len(writes) == 1
+
+
+@pytest.mark.parametrize(
+    "delivered, wanted",
+    [
+        pytest.param([(1, 3), (5, 3)], [(1, 1), (2, 0), (5, 1)], id="an id is missing"),
+        pytest.param([(-32767, 3), (32770, 3)], [(-32767, 1), (1, 0), (2, 0), (32770, 1)], id="only low bits agree"),
+        pytest.param([(1, 3), (2, 1)], [(1, 1), (2, 0)], id="a row is older"),
+        pytest.param([(1, 3), (2, 3), (2, 3)], [(1, 1), (2, 1)], id="an id comes twice"),
+    ],
+)
+def test_a_month_that_only_seems_whole_is_merged(spark, events, delivered, wanted):
+    events.upsert(delivery(spark, *((no, JANUARY, 1, day) for no, day in delivered)))
+    assert rows(events.stored([201901]), "event_id", "mess_low") == wanted
+
+
+def test_rising_ids_and_times_take_little_room(spark, warehouse):
+    table = warehouse.create_table(RAW_EVENTS)
+    table.insert(delivery(spark, *((97 * no, str(at(JANUARY) + timedelta(seconds=no)), 0, 1) for no in range(20_000))))
+    assert sum(file.stat().st_size for file in files_of(table.stored())) < 20_000
+
+
 def test_the_later_write_wins_a_tie_whatever_the_files_times(spark, events):
     events.declare_view()
     for code in (1, 2):

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchdesk.functions.aggregates import id_bit, id_word, total_where
+from watchdesk.functions.aggregates import id_range, ids_in_range, total_where
 from watchdesk.functions.keys import OBJECT_ID, is_sentinel
 from watchdesk.functions.times import MONTH_KEY
 from watchdesk.plans.facts import FIRST_YEAR
@@ -34,19 +34,19 @@ def enriched(star: Star, include_orphans: bool = True) -> DataFrame:
 def alarm_conversion(star: Star) -> DataFrame:
     """The share of events that are linked to an alarm, per month and category; an event counts once.
 
-    Neighbouring ids are packed into the bits of one word before the shuffle, so words are joined and not events.
+    Neighbouring ids are packed into one row before the shuffle, so ranges of ids are joined and not events.
     """
-    word, bits = id_word("event_id"), F.bit_or(id_bit("event_id"))
-    linked = star.links().join(star.alarms(), "alarm_id", "left_semi").groupBy(word).agg(bits.alias("linked"))
+    neighbours, ids = id_range("event_id"), ids_in_range("event_id")
+    linked = star.links().join(star.alarms(), "alarm_id", "left_semi").groupBy(neighbours).agg(ids.alias("linked"))
     typed = star.with_signal_type(star.events(), "category_name")
-    converted = F.col("sent").bitwiseAND(F.coalesce("linked", F.lit(0)))
+    converted = F.coalesce(F.array_size(F.array_intersect("sent", "linked")), F.lit(0))
     return (
-        typed.groupBy(word, MONTH_KEY, "category_name")
-        .agg(bits.alias("sent"))
-        .join(linked, "word", "left")
+        typed.groupBy(neighbours, MONTH_KEY, "category_name")
+        .agg(ids.alias("sent"))
+        .join(linked, "id_range", "left")
         .groupBy(MONTH_KEY, "category_name")
-        .agg(F.sum(F.bit_count("sent")).alias("events"), F.sum(F.bit_count(converted)).alias("converted"))
-        .withColumn("rate", F.col("converted") / F.col("events"))
+        .agg(F.sum(F.array_size("sent")).alias("events"), F.sum(converted).alias("converted"))
+        .withColumn("rate", F.try_divide("converted", "events"))
     )
 
 
