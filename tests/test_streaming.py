@@ -8,12 +8,27 @@ import threading
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import add_file, alarm, assert_matches_sql, at, event, executed_plan, files_of, rows, write_source
+from tests.support import (
+    ARM,
+    DISARM,
+    add_file,
+    alarm,
+    assert_matches_sql,
+    at,
+    event,
+    executed_plan,
+    files_of,
+    rows,
+    write_source,
+)
 from watchdesk.sources.files import ParquetSource
 from watchdesk.sqlfiles import statement
+from watchdesk.streaming import live as live_tables
 from watchdesk.streaming.alerts import EventBursts, GroupOutages
 from watchdesk.streaming.boards import HourlyCounts, ObjectStates
 from watchdesk.streaming.ingest import ArrivingEvents, ExtractedEvents
@@ -128,6 +143,26 @@ def test_an_aggregate_lands_few_rows_and_one_event_rewrites_one_partition(spark,
     assert len(before - stored_files(warehouse)) == tables < len(before) / 2
 
 
+def test_a_worker_holds_a_few_megabytes_at_a_time(spark, monkeypatch):
+    signals = spark.range(800_000).selectExpr("md5(string(id)) AS object", "1L AS events", "id")
+    batches = signals.toArrow().to_batches(10_000)
+    monkeypatch.setattr(type(signals), "mapInArrow", lambda _, combine, schema: combine)
+    combine = live_tables._combined_in_tasks(signals, ["object"], {"events": "sum", "id": "last"}, ["id"])
+    at_start = pa.total_allocated_bytes()
+    results = [(len(batch), pa.total_allocated_bytes() - at_start) for batch in combine(iter(batches))]
+    assert sum(size for size, _ in results) == 800_000
+    assert max(held for _, held in results) < 24 << 20
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_late_switch_in_another_lot_sets_the_state(spark, warehouse, tmp_path, set_conf):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    pings = [event(no, "2019-01-03") for no in range(1, 300)]
+    events = [event(0, "2019-01-01", code=ARM), *pings, event(300, "2019-01-02", code=DISARM)]
+    job = ObjectStates(ParquetSource(spark, write_source(tmp_path, event_data=events)), warehouse)
+    assert rows(job.catch_up(), "events", "guard_state") == [(301, "disarmed")]
+
+
 def test_a_late_event_joins_bursts_through_a_month_of_unbroken_chatter(spark, warehouse, tmp_path):
     chatter = [event(no, at("2018-12-31 22:00") + timedelta(minutes=5 * no)) for no in range(27_000)]
     job = EventBursts(ParquetSource(spark, write_source(tmp_path, event_data=chatter[:-20] + chatter[-19:])), warehouse)

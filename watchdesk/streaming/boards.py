@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchdesk.functions.keys import OBJECT_ID
 from watchdesk.functions.times import HOUR_SECONDS, MONTH_KEY, floor_time
 from watchdesk.plans.vocabulary import ARMED, DISARMED
-from watchdesk.streaming.live import DELIVERY, LiveAggregate
+from watchdesk.streaming.live import DELIVERY, LiveAggregate, tasks_for
 from watchdesk.warehouse.specs import Field, TableSpec
 
 _LAST_SIGNAL = ("last_dttm", "last_event_id", "last_mess_low")
@@ -88,8 +88,10 @@ class ObjectStates(LiveAggregate):
         )
 
     def combine(self, partials: DataFrame) -> DataFrame:
+        # An object has landed one row per lot at most, however many events it sends.
+        dealt = partials.repartition(tasks_for(partials), OBJECT_ID)
         # Nulls sort first, so any real switch beats none.
-        per_object = partials.groupBy(OBJECT_ID).agg(
+        per_object = dealt.groupBy(OBJECT_ID).agg(
             F.sum("events").alias("events"),
             F.max(F.struct(*_LAST_SIGNAL)).alias("last"),
             F.max(F.struct(*_LAST_SWITCH)).alias("switch"),

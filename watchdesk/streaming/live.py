@@ -14,6 +14,7 @@ that some of the landed rows may be in the table already.
 
 from __future__ import annotations
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -34,8 +35,13 @@ from watchdesk.warehouse.specs import TableSpec
 
 DELIVERY = "delivery"
 
-# A task combines its partial results in lots of about this many.
+# A task combines its partial results in lots of about this many rows or bytes, whichever is reached first.
+# Sorting and grouping a lot takes several times its bytes, outside the memory that Spark manages.
 ROWS_PER_LOT = 1_000_000
+BYTES_PER_LOT = 8 << 20
+
+# A task of the batch step merges about this many partial results.
+ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -199,22 +205,43 @@ class LiveAggregate(LiveTable):
         return stored.unionByName(new)
 
 
+def tasks_for(partials: DataFrame) -> int:
+    """The tasks among which to deal out partial results, so that more rows make more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, of which these rows take many times as much once sorted or grouped.
+    """
+    return max(math.ceil(partials.count() / ROWS_PER_TASK), partials.sparkSession.sparkContext.defaultParallelism)
+
+
 def _combined_in_tasks(
     rows: DataFrame, key: Sequence[str], measures: Mapping[str, str], order: Sequence[str]
 ) -> DataFrame:
-    """Aggregate within each task. Spark's own streaming aggregation would keep every group in its state for ever."""
-    names, lot_rows = [*key, *measures], ROWS_PER_LOT
+    """Aggregate within each task. Spark's own streaming aggregation would keep every group in its state for ever.
+
+    A worker holds one lot at a time. A lot's result never enters another: its ``last`` values can come from
+    different rows, so that ``order`` no longer ranks them.
+    """
+    names, lot_rows, lot_bytes = [*key, *measures], ROWS_PER_LOT, BYTES_PER_LOT
+
+    def merged(lot: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(lot)
+        if order:
+            table = table.sort_by([(name, "ascending") for name in order])
+        groups = table.group_by(list(key), use_threads=False).aggregate(list(measures.items()))
+        return groups.rename_columns(names).cast(table.schema).to_batches()
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            lot = [first]
-            while sum(map(len, lot)) < lot_rows and (following := next(batches, None)) is not None:
-                lot.append(following)
-            table = pa.Table.from_batches(lot)
-            if order:
-                table = table.sort_by([(name, "ascending") for name in order])
-            merged = table.group_by(list(key), use_threads=False).aggregate(list(measures.items()))
-            yield from merged.rename_columns(names).cast(table.schema).to_batches()
+        lot, filled = [], 0.0
+        for batch in batches:
+            lot.append(batch)
+            filled += max(len(batch) / lot_rows, batch.nbytes / lot_bytes)
+            if filled >= 1:
+                yield from merged(lot)
+                lot, filled = [], 0.0
+                # Arrow keeps the pages that it has freed, and a worker outlives its task.
+                pa.default_memory_pool().release_unused()
+        if lot:
+            yield from merged(lot)
 
     ordered = rows.select(*names)
     return ordered.mapInArrow(combine, ordered.schema)
