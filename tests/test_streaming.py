@@ -163,6 +163,16 @@ def test_a_late_switch_in_another_lot_sets_the_state(spark, warehouse, tmp_path,
     assert rows(job.catch_up(), "events", "guard_state") == [(301, "disarmed")]
 
 
+def test_more_runs_are_joined_by_more_tasks_and_not_by_larger_ones(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "ROWS_PER_TASK", 1000, raising=False)
+    job = EventBursts(ParquetSource(spark, write_source(tmp_path)), warehouse)
+    moment = "TIMESTAMP_NTZ '2019-01-10' + INTERVAL '1' HOUR * (id % 4)"
+    columns = "string(id DIV 4) AS object_id_anon", f"{moment} AS started_at", f"{moment} AS ended_at", "1 AS events"
+    runs = job.combine(job.spec.conform(spark.range(40_000).selectExpr(*columns)))
+    sizes = [size for _, size in runs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 1500
+
+
 def test_a_late_event_joins_bursts_through_a_month_of_unbroken_chatter(spark, warehouse, tmp_path):
     chatter = [event(no, at("2018-12-31 22:00") + timedelta(minutes=5 * no)) for no in range(27_000)]
     job = EventBursts(ParquetSource(spark, write_source(tmp_path, event_data=chatter[:-20] + chatter[-19:])), warehouse)

@@ -9,7 +9,7 @@ from watchdesk.functions.keys import OBJECT_ID, has_object_key
 from watchdesk.functions.times import MONTH_KEY, add_months, floor_time, month_key, seconds
 from watchdesk.plans import facts
 from watchdesk.plans.vocabulary import LINK_LOST
-from watchdesk.streaming.live import DELIVERY, LiveAggregate
+from watchdesk.streaming.live import DELIVERY, LiveAggregate, tasks_for
 from watchdesk.warehouse.specs import Field, TableSpec
 
 _RUN = (
@@ -49,9 +49,11 @@ class EventBursts(LiveAggregate):
         return self._with_slot(runs)
 
     def combine(self, partials: DataFrame) -> DataFrame:
+        tasks = tasks_for(partials)
+        dealt = self._with_slot(partials).repartition(tasks, OBJECT_ID, "slot")
         # Merging by slot first leaves an object a few thousand rows per month, however many events it sends.
-        slots = _merge_runs(self._with_slot(partials), OBJECT_ID, MONTH_KEY, "slot")
-        runs = self._join_close_runs(slots, OBJECT_ID, MONTH_KEY)
+        slots = _merge_runs(dealt, OBJECT_ID, MONTH_KEY, "slot")
+        runs = self._join_close_runs(slots.repartition(tasks, OBJECT_ID, MONTH_KEY), OBJECT_ID, MONTH_KEY)
         gap = seconds(self.gap_seconds)
         at_month_end = month_key(F.col("started_at") - gap) != month_key(F.col("ended_at") + gap)
         return runs.withColumn("notable", (F.col("events") >= self.min_events) | at_month_end)
@@ -127,7 +129,8 @@ class GroupOutages(LiveAggregate):
         return losses.select("grp", window_start.alias("window_start"), "mdm", F.lit(1).alias("losses"))
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("grp", "window_start", "mdm").agg(F.sum("losses").alias("losses"))
+        dealt = partials.repartition(tasks_for(partials), *self.lot_key)
+        return dealt.groupBy(*self.lot_key).agg(F.sum("losses").alias("losses"))
 
     def publish(self, months: set[int]) -> None:
         windows = self.table.read(months).groupBy("grp", "window_start")
